@@ -1,0 +1,44 @@
+"""The main job: four CSV extracts in, one FHIR R4 Patient per real person out."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from patientfold.operators.consolidation import Consolidation
+from patientfold.operators.quality import stage_counts
+from patientfold.settings import RegistrySettings
+from patientfold.sources.extracts import read_csv_extracts
+from patientfold.sources.ndjson import write_documents
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Export:
+    """The lines that were written, as (id, patient_fhir), and the number of rows at each stage."""
+
+    documents: DataFrame
+    row_counts: dict[str, int]
+
+
+def export_patients(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: RegistrySettings | None = None,
+    single_file: bool = False,
+    multi_line: bool = True,
+) -> Export:
+    """Consolidate the CSV extracts in `input_dir` and write them as NDJSON to `<output_dir>/patients_fhir`.
+
+    The resources depend only on the rows of the extracts and on `settings`, whose run date defaults to
+    today. Earlier output is replaced, so the job can be run again at any time, also after a failure.
+    See `write_documents` for `single_file` and `read_csv_extract` for `multi_line`.
+    """
+    extracts = read_csv_extracts(spark, input_dir, multi_line)
+    documents = Consolidation.of(extracts).documents(settings or RegistrySettings())
+    written = write_documents(documents, output_dir, single_file)
+    row_counts = dict(stage_counts(extracts, written).collect())
+    log.info("Rows per stage: %s", row_counts)
+    return Export(written, row_counts)
