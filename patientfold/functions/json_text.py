@@ -35,7 +35,7 @@ def has_empty_value(text: Column | str) -> Column:
     """Whether well-formed JSON holds a null, "", [] or {} as a value at any depth."""
     unescaped = F.regexp_replace(text, r"\\.", "_")
     skeleton = F.regexp_replace(unescaped, '"[^"]*"', "_")
-    return unescaped.rlike(r'""(?!\s*:)') | skeleton.rlike(r"null|\[\s*\]|\{\s*\}")
+    return unescaped.rlike(r'""(?!\s*:)') | skeleton.rlike(r"[:,\[]\s*(?:null|\[\s*\]|\{\s*\})")
 
 
 def is_present(value: Column) -> Column:

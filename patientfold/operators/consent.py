@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patientfold.operators.identity import resolve
-from patientfold.operators.skew import lookup
+from patientfold.operators.skew import balanced_join
 
 
 def deciding_answer() -> Column:
@@ -25,7 +25,7 @@ def latest_answers(answers: DataFrame, links: DataFrame, ignore_nulls: bool = Fa
     The answers are reduced per id before they meet the links, so a catch-all id joins as one row.
     """
     counted = answers.where("opted_out IS NOT NULL") if ignore_nulls else answers
-    return latest_by(resolve(latest_by(counted, "source_id"), links), "master_id")
+    return latest_by(resolve(latest_by(counted, "source_id"), links, reduced=True), "master_id")
 
 
 def research_cohort(masters: DataFrame, answers: DataFrame, links: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def lost_objections(master_ids: DataFrame, answers: DataFrame, links: DataFrame)
         "master_id", "opted_out IS NOT NULL AS shows_answer"
     )
     return (
-        lookup(resolve(objections, links), published, ["master_id"], "source_id")
+        balanced_join(resolve(objections, links, reduced=True), published, ["master_id"], "left")
         .groupBy("source_id", "recorded_on")
         .agg(F.expr("bool_or(shows_answer) AS accounted_for"))
         .where("accounted_for IS NOT TRUE")
@@ -106,3 +106,21 @@ def objection_rates(masters: DataFrame, latest: DataFrame) -> DataFrame:
         .fillna("all", ["gender", "birth_decade"])
         .withColumn("opt_out_rate", F.try_divide("n_opted_out", "n_answered"))
     )
+
+
+def objections_elsewhere(cohort: DataFrame, persons: DataFrame, answers: DataFrame) -> DataFrame:
+    """The cohort's patients for whom the latest explicit answer under any id of their cluster is an objection.
+
+    `persons` gives (id, cluster_id). The result names the id and the day of that objection.
+    """
+    explicit = latest_by(answers.where("opted_out IS NOT NULL"), "source_id")
+    objections = (
+        persons.join(explicit, F.expr("id = source_id"))
+        .groupBy("cluster_id")
+        .agg(F.expr("max(struct(recorded_on, opted_out, source_id)) AS answer"))
+        .where("answer.opted_out")
+    )
+    members = persons.join(cohort.selectExpr("master_id AS id"), "id", "semi")
+    return balanced_join(members, objections, ["cluster_id"]).selectExpr(
+        "id AS master_id", "answer.source_id AS objecting_id", "answer.recorded_on"
+    )

@@ -59,7 +59,7 @@ class Consolidation:
     @cached_property
     def master_ids(self) -> DataFrame:
         """The id of each patient."""
-        return identity.master_ids(self.resolved_identities)
+        return identity.master_ids(self.identities, self.redirects)
 
     @cached_property
     def kept_addresses(self) -> DataFrame:

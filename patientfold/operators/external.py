@@ -34,7 +34,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     checked = materialize(parsed.select("line_id", _text("id").alias("id"), broken.alias("rules")), "checked")
 
     named = checked.where("id IS NOT NULL").drop("rules")
-    repeated = with_group_totals(named, ["id"], "line_id", n_lines=(F.sum, F.lit(1))).where("n_lines > 1")
+    repeated = with_group_totals(named, ["id"], "count(*) AS n_lines").where("n_lines > 1")
     own_faults = checked.selectExpr("line_id", "explode(rules) AS rule")
     return own_faults.union(repeated.selectExpr("line_id", "'duplicate_id'"))
 

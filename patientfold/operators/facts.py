@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patientfold.operators import cleaning
 from patientfold.operators.consolidation import Consolidation
 from patientfold.operators.identity import redirects
+from patientfold.operators.skew import balanced_join
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, LIFE_CYCLE, PATIENTS, Extracts
 
 FACT_SCHEMA = (
@@ -81,7 +82,7 @@ def scope_of(delivery: DataFrame, log: DataFrame) -> DataFrame:
     links = log.where("target_id IS NOT NULL").select("source_id", "target_id")
     named = delivery.select("source_id").distinct()
     affected = named.union(links.join(named, "source_id", "semi").select("target_id")).distinct()
-    contributing = links.join(affected.toDF("target_id"), "target_id", "semi")
+    contributing = balanced_join(links, affected.toDF("target_id"), ["target_id"], "semi")
     superseding = log.where(f"message_id IS NOT NULL AND extract_name IN {(PATIENTS, LIFE_CYCLE)}")
     newest = "max(if(extract_name = '{0}', struct(sent_at, message_id), NULL)).message_id AS newest_{0}"
     return (
@@ -99,5 +100,5 @@ def current_in_scope(log: DataFrame, scope: DataFrame) -> DataFrame:
     newest = (
         f"CASE extract_name WHEN '{PATIENTS}' THEN newest_{PATIENTS} WHEN '{LIFE_CYCLE}' THEN newest_{LIFE_CYCLE} END"
     )
-    in_scope = f"source_id = scope_id AND message_id <=> coalesce({newest}, message_id)"
-    return log.join(scope.withColumnRenamed("source_id", "scope_id"), F.expr(in_scope), "semi")
+    in_scope = balanced_join(log, scope, ["source_id"])
+    return in_scope.where(f"message_id <=> coalesce({newest}, message_id)").selectExpr(*log.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patientfold.functions.codes import UNKNOWN_GENDER
 from patientfold.functions.text import fold_accents
-from patientfold.operators.skew import with_group_totals
+from patientfold.operators.skew import balanced_join, with_group_totals
 from patientfold.sources.scratch import materialize
 
 # Patients whose id ends in one of these are kept out of training, to measure the model on.
@@ -23,10 +23,9 @@ def suggest_genders(masters: DataFrame) -> DataFrame:
         F.expr(f"count_if({in_training} AND gender = 'female') AS n_female"),
         F.expr(f"count_if({in_training} AND gender = 'male') AS n_male"),
     )
-    return (
-        patients.where(f"NOT ({in_training})")
-        .join(materialize(_female_chances(names), "chances"), "given_names")
-        .selectExpr("master_id", "gender", "p_female", "if(p_female >= 0.5, 'female', 'male') AS suggested")
+    chances = materialize(_female_chances(names), "chances")
+    return balanced_join(patients.where(f"NOT ({in_training})"), chances, ["given_names"]).selectExpr(
+        "master_id", "gender", "p_female", "if(p_female >= 0.5, 'female', 'male') AS suggested"
     )
 
 
@@ -43,9 +42,8 @@ def _female_chances(names: DataFrame) -> DataFrame:
             transform(parts, part -> 'part ' || part),
             transform(parts, part -> 'ending ' || right(part, 3))))) AS (position, clue)""",
     )
-    totals = {"women": (F.sum, F.col("n_female")), "men": (F.sum, F.col("n_male"))}
     return (
-        with_group_totals(clues, ["clue"], "given_names", **totals)
+        with_group_totals(materialize(clues, "clues"), ["clue"], "sum(n_female) AS women", "sum(n_male) AS men")
         .groupBy("given_names")
         .agg(
             F.expr("sum(if(position = 0, women, 0)) AS women"),

@@ -1,8 +1,8 @@
 """Following links over any number of hops.
 
 Both algorithms need a number of passes that is logarithmic in the longest path. Each pass is written
-to a scratch table, so plans stay short, a lost executor costs one pass at most, and every join is
-between plain tables, which lets adaptive execution split the rows of a much-linked id.
+to a scratch table, so plans stay short and a lost executor costs one pass at most. The rows of a
+much-linked id are spread over many tasks.
 """
 
 from functools import reduce
@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patientfold.operators.skew import lookup, with_group_totals
+from patientfold.operators.skew import balanced_join, with_group_totals
 from patientfold.sources.scratch import materialize, materialize_and_count
 
 
@@ -34,15 +34,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
         onward = reduce(DataFrame.union, finished, walks).selectExpr(
             "source_id AS reached", "struct(status, reached, hops) AS onward"
         )
-        longer = (
-            walks.where("status IS NULL")
-            .join(onward, "reached", "left")
-            .selectExpr(
-                "source_id",
-                "if(onward IS NULL, 'resolved', onward.status) AS status",
-                "coalesce(onward.reached, reached) AS reached",
-                "hops + coalesce(onward.hops, 0) AS hops",
-            )
+        longer = balanced_join(walks.where("status IS NULL"), onward, ["reached"], "left").selectExpr(
+            "source_id",
+            "if(onward IS NULL, 'resolved', onward.status) AS status",
+            "coalesce(onward.reached, reached) AS reached",
+            "hops + coalesce(onward.hops, 0) AS hops",
         )
         finished.append(walks.where("status IS NOT NULL"))
         walks, (n_unfinished, n_ended) = materialize_and_count(longer, "walks", "status IS NULL", "status IS NOT NULL")
@@ -59,8 +55,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def final_redirects(chains: DataFrame, identities: DataFrame) -> DataFrame:
     """Links straight to the end of each chain, where that end has a patient record; other ids stay their own."""
     ends = chains.where("status = 'resolved'").selectExpr("source_id", "master_id AS target_id")
-    recorded = identities.selectExpr("source_id AS target_id", "true AS has_record").distinct()
-    return lookup(ends, recorded, ["target_id"], "source_id").where("has_record").select("source_id", "target_id")
+    recorded = identities.selectExpr("source_id AS target_id").distinct()
+    return balanced_join(ends, recorded, ["target_id"], "semi").select("source_id", "target_id")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,10 +72,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         leaders = materialize(_leaders(remaining, seed), "leaders")
         memberships.append(leaders)
+        one_end = balanced_join(remaining.where("id < neighbour"), leaders, ["id"])
         between_leaders = (
-            remaining.where("id < neighbour")
-            .join(leaders, "id")
-            .join(leaders.toDF("neighbour", "other_leader"), "neighbour")
+            balanced_join(one_end, leaders.toDF("neighbour", "other_leader"), ["neighbour"])
             .where("leader != other_leader")
             .selectExpr("leader AS id", "other_leader AS neighbour")
         )
@@ -88,20 +83,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("leader", "later_leader"), "leader", "left")
-        return joined.selectExpr("id", "coalesce(later_leader, leader) AS leader")
+        joined = balanced_join(earlier, later.toDF("leader", "later_leader"), ["leader"], "left")
+        return materialize(joined.selectExpr("id", "coalesce(later_leader, leader) AS leader"), "members")
 
-    members = materialize(reduce(follow, reversed(memberships)), "members")
-    totals = {"cluster_id": (F.min, F.col("id")), "cluster_size": (F.sum, F.lit(1))}
-    return with_group_totals(members, ["leader"], "id", **totals).drop("leader")
+    members = reduce(follow, reversed(memberships))
+    return with_group_totals(members, ["leader"], "min(id) AS cluster_id", "count(*) AS cluster_size").drop("leader")
 
 
 def identity_clusters(links: DataFrame, master_ids: DataFrame) -> DataFrame:
     """The ids connected by redirects, with the number of patients that each cluster ends up as."""
-    members = connected_components(links).join(master_ids.selectExpr("master_id AS id", "1 AS n"), "id", "left")
-    counted = with_group_totals(
-        materialize(members, "clusters"), ["cluster_id"], "id", n_masters=(F.sum, F.zeroifnull("n"))
-    )
+    members = connected_components(links).join(master_ids, F.expr("id = master_id"), "left")
+    counted = with_group_totals(materialize(members, "clusters"), ["cluster_id"], "count(master_id) AS n_masters")
     return counted.selectExpr("id AS source_id", "cluster_id", "cluster_size", "n_masters")
 
 
@@ -114,5 +106,5 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each id, the id with the lowest hash among those at most two links away."""
     nearest = links.groupBy("id").agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)) AS best"))
-    offers = materialize(nearest, "offers").withColumnRenamed("id", "neighbour")
-    return links.join(offers, "neighbour").groupBy("id").agg(F.expr("min(best).neighbour AS leader"))
+    offers = balanced_join(links, nearest.withColumnRenamed("id", "neighbour"), ["neighbour"])
+    return offers.groupBy("id").agg(F.expr("min(best).neighbour AS leader"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patientfold.functions.rules import nulls_last
 from patientfold.operators.cleaning import IDENTITY_COLUMNS
+from patientfold.operators.skew import balanced_join
 
 
 def redirects(life_cycle: DataFrame) -> DataFrame:
@@ -15,18 +16,15 @@ def redirects(life_cycle: DataFrame) -> DataFrame:
     return links.where("source_id IS NOT NULL AND target_id IS NOT NULL").distinct()
 
 
-def resolve(rows: DataFrame, links: DataFrame) -> DataFrame:
+def resolve(rows: DataFrame, links: DataFrame, reduced: bool = False) -> DataFrame:
     """Add `master_id`: the target of the row's `source_id` in `links`, or else that id itself.
 
     One hop is followed. A row whose id has several targets belongs to each, and a row without an id to
-    nobody. The links grow with the data, so they carry no broadcast hint; where the join is shuffled,
-    both sides are plain shuffles and adaptive execution splits the partition of a catch-all id.
+    nobody. Rows that are already `reduced` to a few per id need no search for catch-all ids.
     """
-    return (
-        rows.where("source_id IS NOT NULL")
-        .join(links, "source_id", "left")
-        .selectExpr("coalesce(target_id, source_id) AS master_id", "* EXCEPT (target_id)")
-    )
+    join = DataFrame.join if reduced else balanced_join
+    linked = join(rows.where("source_id IS NOT NULL"), links, ["source_id"], "left")
+    return linked.selectExpr("coalesce(target_id, source_id) AS master_id", "* EXCEPT (target_id)")
 
 
 def master_records(resolved_identities: DataFrame, **also: Column) -> DataFrame:
@@ -52,9 +50,10 @@ def master_records(resolved_identities: DataFrame, **also: Column) -> DataFrame:
     )
 
 
-def master_ids(resolved_identities: DataFrame) -> DataFrame:
+def master_ids(identities: DataFrame, links: DataFrame) -> DataFrame:
     """The ids of `master_records`, found from the id columns alone."""
-    return resolved_identities.where("source_id = master_id").select("master_id").distinct()
+    ids = resolve(identities.select("source_id").distinct(), links, reduced=True)
+    return ids.where("source_id = master_id").selectExpr("source_id AS master_id")
 
 
 @cache

@@ -10,8 +10,9 @@ from patientfold.functions.dates import ENDLESS
 from patientfold.functions.rules import all_that_apply, first_that_applies
 from patientfold.operators.cleaning import source_id
 from patientfold.operators.identity import master_records, redirects
-from patientfold.operators.skew import lookup, with_group_totals
+from patientfold.operators.skew import balanced_join, with_group_totals
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, PATIENTS, Extracts
+from patientfold.sources.scratch import materialize
 
 # The identity fields as text, null where a record says nothing.
 _FIELD_VALUES = {
@@ -102,14 +103,17 @@ def crosswalk(links: DataFrame, identities: DataFrame) -> DataFrame:
     `in_resource` is false for an old id without a record of its own, which the resource does not list.
     `n_masters` above 1 marks an id that leads to several resources.
     """
-    roles = _id_roles(links, identities)
-    usual = roles.where("is_master").selectExpr("id AS source_id", "id AS master_id", "true AS in_resource")
+    roles = materialize(_id_roles(links, identities), "roles")
+    usual = roles.where("is_master").selectExpr("id AS source_id", "id AS master_id")
     old = _with_target_roles(links.where("source_id != target_id"), roles).where("target.is_master")
-    sources = roles.selectExpr("id AS source_id", "has_record AS in_resource")
-    old = lookup(old.selectExpr("source_id", "target_id AS master_id"), sources, ["source_id"], "master_id")
-    pairs = with_group_totals(usual.unionByName(old), ["source_id"], "master_id", n_masters=(F.sum, F.lit(1)))
-    return pairs.selectExpr(
-        "source_id", "master_id", "if(source_id = master_id, 'usual', 'old') AS id_use", "in_resource", "n_masters"
+    pairs = materialize(usual.union(old.select("source_id", "target_id")), "pairs")
+    sources = pairs.groupBy("source_id").count().join(roles.withColumnRenamed("id", "source_id"), "source_id")
+    return balanced_join(pairs, sources, ["source_id"]).selectExpr(
+        "source_id",
+        "master_id",
+        "if(source_id = master_id, 'usual', 'old') AS id_use",
+        "has_record AS in_resource",
+        "count AS n_masters",
     )
 
 
@@ -183,4 +187,4 @@ def _id_roles(links: DataFrame, identities: DataFrame) -> DataFrame:
 
 def _with_target_roles(links: DataFrame, roles: DataFrame) -> DataFrame:
     """The links with the roles of their target as the struct `target`, null for an unknown id."""
-    return lookup(links, roles.selectExpr("id AS target_id", "struct(*) AS target"), ["target_id"], "source_id")
+    return balanced_join(links, roles.selectExpr("id AS target_id", "struct(*) AS target"), ["target_id"], "left")

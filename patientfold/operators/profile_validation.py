@@ -117,7 +117,7 @@ def _broken_rules() -> Column:
                       OR (type IN ('integer', 'positiveInt', 'unsignedInt') AND try_cast(text AS int) IS NULL)"""
     value_faults = {
         "empty_element": F.expr("is_variant_null(value) OR text = ''"),
-        "wrong_type": F.expr(f"json_type != {found_type}"),
+        "wrong_type": F.expr(f"json_type = 'object' OR json_type != {found_type}"),
         "bad_format": ~well_formed | F.expr(out_of_range),
         "unknown_code": F.expr("NOT array_contains(codes, text)"),
     }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patientfold.functions import codes
 from patientfold.functions.dates import parse_date, written_format
-from patientfold.functions.rules import all_that_apply
+from patientfold.functions.rules import all_that_apply, computed_once
 from patientfold.functions.text import trimmed
 from patientfold.operators import cleaning
 from patientfold.operators.consolidation import Consolidation
@@ -61,7 +61,7 @@ def with_broken_rules(raw: DataFrame, name: str, run_date: date) -> DataFrame:
     """The raw rows of an extract with their `source_id` and the array `rules` of the rules they break."""
     columns = EXTRACT_COLUMNS[name]
     rules = all_that_apply(row_rules(run_date)[name])
-    return _CLEANERS[name](raw, *columns).select(*columns, "source_id", rules.alias("rules"))
+    return _CLEANERS[name](raw, *columns).select(*columns, "source_id", computed_once(rules.alias("rules")))
 
 
 def accepted_rows(raw: DataFrame, name: str, run_date: date) -> DataFrame:

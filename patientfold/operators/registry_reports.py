@@ -60,8 +60,8 @@ def check_structure(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     identifiers = checked.selectExpr("id", "explode(value) AS value")
     shared = (
-        with_group_totals(identifiers, ["value"], "id", lowest=(F.min, F.col("id")), highest=(F.max, F.col("id")))
-        .where("lowest != highest")
+        with_group_totals(identifiers, ["value"], "min(id) != max(id) AS in_several")
+        .where("in_several")
         .groupBy("id", F.lit("shared_identifier").alias("rule"))
         .agg(F.expr("count(*) AS n_elements"))
     )

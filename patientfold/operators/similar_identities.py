@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patientfold.functions.similarity import trigrams
 from patientfold.operators.duplicates import equal_groups, member_pairs
-from patientfold.operators.skew import with_group_totals
+from patientfold.operators.skew import shuffle_partitions, with_group_totals
 from patientfold.sources.scratch import materialize, materialize_and_count
 
 # Two identities are similar if this many of every hundred trigrams in either are in both.
@@ -26,6 +26,7 @@ def similar_pairs(members: DataFrame, crowded_above: int = 64) -> DataFrame:
     texts = (
         members.where("master_id = group_id")
         .selectExpr("group_id", "group_size", "concat(family, replace(string(birth_date), '-'), given) AS text")
+        .repartition(shuffle_partitions(members), "group_id")
         .select("group_id", "group_size", trigrams("text").alias("pieces"))
     )
     filed = materialize(_buckets(texts), "buckets")
@@ -77,18 +78,18 @@ def _pairs_by_rare_trigrams(crowded: DataFrame, texts: DataFrame) -> DataFrame:
         "group_id", "size(pieces) AS size", "explode(pieces) AS piece"
     )
     ranked = (
-        with_group_totals(pieces, ["piece"], "group_id", frequency=(F.sum, F.lit(1)))
+        with_group_totals(materialize(pieces, "trigrams"), ["piece"], "count(*) AS frequency")
         .selectExpr("*", "size + 1 - row_number() OVER (PARTITION BY group_id ORDER BY frequency, piece) AS n_left")
         .where(f"n_left * 100 >= size * {MIN_PERCENT}")
     )
     early = materialize(ranked.join(crowded, "group_id"), "rare-trigrams")
     very_early = early.where(f"n_left * {100 + MIN_PERCENT} >= size * {2 * MIN_PERCENT}")
+    larger, smaller = (
+        rows.selectExpr("bucket", "piece", f"struct(size, group_id, n_left) AS {name}")
+        for rows, name in ((early, "a"), (very_early, "b"))
+    )
     return (
-        early.selectExpr("bucket", "piece", "struct(size, group_id, n_left) AS larger")
-        .join(very_early.selectExpr("bucket", "piece", "struct(size, group_id, n_left) AS smaller"), ["bucket", "piece"])
-        .where("smaller < larger")
-        .where(f"least(smaller.n_left, larger.n_left) * {100 + MIN_PERCENT} >= (smaller.size + larger.size) * {MIN_PERCENT}")
-        .selectExpr(
-            "least(smaller.group_id, larger.group_id) AS id_a", "greatest(smaller.group_id, larger.group_id) AS id_b"
-        )
+        larger.join(smaller, ["bucket", "piece"])
+        .where(f"b < a AND least(a.n_left, b.n_left) * {100 + MIN_PERCENT} >= (a.size + b.size) * {MIN_PERCENT}")
+        .selectExpr("least(a.group_id, b.group_id) AS id_a", "greatest(a.group_id, b.group_id) AS id_b")
     )

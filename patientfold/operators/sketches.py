@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patientfold.operators.cleaning import source_id
+from patientfold.operators.skew import SKETCH_GROUPS, frequent_values
 from patientfold.sources.extracts import Extracts
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -25,12 +26,14 @@ def patients_per_city(resolved_addresses: DataFrame) -> DataFrame:
 
 def extract_overlap(extracts: Extracts) -> DataFrame:
     """For each two extracts, estimates of their numbers of ids and of the ids they share."""
-    sketches = _ids(extracts).agg(
-        *(
-            F.expr(f"theta_sketch_agg(source_id, {_LOG_SKETCH_SIZE}) FILTER (WHERE extract_name = '{name}') AS {name}")
-            for name in extracts
-        )
+    partial = (
+        _ids(extracts)
+        .withColumn("part", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("extract_name", "part")
+        .agg(F.theta_sketch_agg("source_id", _LOG_SKETCH_SIZE).alias("sketch"))
     )
+    merged = f"theta_union_agg(sketch, {_LOG_SKETCH_SIZE})"
+    sketches = partial.selectExpr(*(f"{merged} FILTER (WHERE extract_name = '{name}') AS {name}" for name in extracts))
     pairs = [f"'{one}', '{other}', {one}, {other}" for one, other in combinations(sorted(extracts), 2)]
     return (
         sketches.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (extract_a, extract_b, a, b)")
@@ -40,24 +43,14 @@ def extract_overlap(extracts: Extracts) -> DataFrame:
 
 
 def hot_ids(extracts: Extracts, share: float = 0.01) -> DataFrame:
-    """The ids that hold at least `share` of an extract's identified rows, and none with under half of that.
-
-    The frequent-items sketch is sized so that a count is off by less than a twentieth of `share`.
-    """
-    top = f"approx_top_k(source_id, {int(2 / share)}, {int(100 / share)}) AS top"
-    return (
-        _ids(extracts)
-        .groupBy("extract_name")
-        .agg(F.expr(top), F.expr("count(*) AS n_total"))
-        .selectExpr("extract_name", "n_total", "inline(top) AS (source_id, n_rows)")
-        .where(F.col("n_rows") >= F.col("n_total") * (0.75 * share))
-        .drop("n_total")
-    )
+    """The ids that hold at least `share` of an extract's identified rows, and none with under half of that."""
+    frequent = frequent_values(_ids(extracts), "source_id", share, per=["extract_name"])
+    return frequent.selectExpr("extract_name", "value AS source_id", "n_rows")
 
 
 def age_quantiles(masters: DataFrame, run_date: date) -> DataFrame:
-    """The `PERCENTILES` of the age in days of living patients, by gender, to within a ten-thousandth of the ranks."""
-    quantiles = F.percentile_approx(F.datediff(F.lit(run_date), "birth_date"), [p / 100 for p in PERCENTILES], 10_000)
+    """The `PERCENTILES` of the age in days of living patients, by gender, to within 0.05% of the ranks."""
+    quantiles = F.percentile_approx(F.datediff(F.lit(run_date), "birth_date"), [p / 100 for p in PERCENTILES], 2000)
     return (
         masters.where("birth_date IS NOT NULL AND death_date IS NULL")
         .groupBy("gender")

@@ -1,17 +1,74 @@
-"""Window-like operators for tables in which one key may hold a large share of the rows.
+"""Joins and windows for tables in which one key may hold a large share of the rows.
 
-A plain window sends all rows of a key to one task. These operators give the same results while
-spreading every key over as many tasks as it needs.
+A plain window or shuffled join sends all rows of a key to one task. Adaptive execution splits some of
+those joins, but not one whose other side is an aggregate, nor one whose hot rows compress well. These
+operators give the plain results while spreading every key over as many tasks as it needs.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patientfold.sources.scratch import materialize
 
+# Sketches are merged in this many groups first, so that no task receives one from every input partition.
+SKETCH_GROUPS = 256
+
+# A key with a smaller share of the rows than this is left to adaptive execution.
+_SMALLEST_HOT_SHARE = 0.001
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle has in the session of `rows`."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def frequent_values(rows: DataFrame, value: str, share: float, per: Sequence[str] = ()) -> DataFrame:
+    """(`per`, value, n_rows, n_total) for the values of an SQL expression that hold `share` of the rows or more.
+
+    One scan with frequent-item sketches. A count is off by less than 0.3 times that share of the rows,
+    and no value with under half the share appears, which bounds the result.
+    """
+    top = f"approx_top_k({value}, {math.ceil(4 / share)}, {math.ceil(100 / share)}) AS top"
+    return (
+        rows.withColumn("_group", F.expr(f"spark_partition_id() % {SKETCH_GROUPS}"))
+        .groupBy(*per, "_group")
+        .agg(F.expr(top), F.expr("count(*) AS n_in_group"))
+        .selectExpr(*per, "n_in_group", "posexplode_outer(top) AS (place, entry)")
+        .groupBy(*per, F.expr("entry.item AS value"))
+        .agg(F.expr("sum(entry.count) AS n_rows"), F.expr("sum(if(place > 0, 0, n_in_group)) AS n_total"))
+        .withColumn("n_total", F.sum("n_total").over(Window.partitionBy(*per)))
+        .where(f"n_rows >= n_total * {0.6 * share}D")
+    )
+
+
+def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join on `keys`, of which one may be very frequent in `rows`.
+
+    If `other` is within the session's broadcast threshold, Spark broadcasts it and nothing is shuffled.
+    Otherwise one scan of the keys finds those that would overload a task. Their rows are salted by the
+    partition they come from, which also parts exact copies, and only their matches are replicated.
+    """
+    hot = {} if _fits_broadcast(other) else _hot_key_shares(rows, keys)
+    if not hot:
+        return rows.join(other, list(keys), how)
+    n_salts = math.ceil(4 * max(hot.values()) * shuffle_partitions(rows))
+    salts = f"if({_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)}), {n_salts}, 1)"
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    replicated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
+    """Add to each row named SQL aggregates over all rows with its `keys`. Rows with a null key are left out.
+
+    `rows` is read more than once, so it should be a stored table or cheap to compute.
+    """
+    return balanced_join(rows, rows.groupBy(*keys).agg(*map(F.expr, totals)), keys)
+
 
 @dataclass(frozen=True)
 class Running:
@@ -28,7 +85,7 @@ class Running:
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate of `value` as a window. Looking ahead reverses the order, which keeps it linear."""
-        window: WindowSpec = Window.partitionBy(*keys).orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
+        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -74,40 +131,18 @@ def with_running(rows: DataFrame, key: str, order: str, **aggregates: Running) -
     return numbered.join(F.broadcast(carried), [key, "_slice"], "left").withColumns(totals).drop("_slice", "_place")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions a shuffle has in the session of `rows`."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimiser's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def salt(rows: DataFrame, *columns: str) -> Column:
-    """A number that deals rows out over the shuffle partitions by their `columns`, alike on every retry."""
-    return F.expr(f"pmod(xxhash64({', '.join(columns)}), {shuffle_partitions(rows)})")
+def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of the keys that alone would fill about half a shuffle partition, with their shares of the rows."""
+    share = max(0.5 / shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
+    frequent = frequent_values(rows, _key_hash(keys), share).collect()
+    return {key.value: key.n_rows / key.n_total for key in frequent if key.n_rows > 1}
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[[Column], Column], Column]
-) -> DataFrame:
-    """Add to each row totals over all rows with its non-null `keys`.
-
-    Each total is a pair such as (F.sum, value) or (F.min, value). Groups are salted by `spread_by`:
-    the totals are formed per salt, combined across the few salts of a group, and joined back by salt.
-    """
-    salted = rows.withColumn("_salt", salt(rows, spread_by))
-    whole_group = Window.partitionBy(*keys)
-    combined = (
-        salted.groupBy(*keys, "_salt")
-        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in totals.items()))
-        .withColumns({name: aggregate(F.col(name)).over(whole_group) for name, (aggregate, _) in totals.items()})
-    )
-    return salted.join(combined, [*keys, "_salt"]).drop("_salt")
-
-
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join `rows` to `facts`, which has at most one row per key, without gathering a key in one task.
-
-    Adaptive execution cannot split a skewed join whose other side comes straight out of an aggregation.
-    So the rows are salted by `spread_by`, and each fact is copied to just the salts that ask for it.
-    """
-    salted = rows.withColumn("_salt", salt(rows, spread_by))
-    wanted = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
-    return salted.join(wanted, [*keys, "_salt"], "left").drop("_salt")
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

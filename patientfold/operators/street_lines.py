@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patientfold.functions.rules import first_that_applies
 from patientfold.functions.streets import dictionary_form
 from patientfold.functions.text import empty_to_null, fold_accents, title_case, words
+from patientfold.operators.skew import balanced_join
 from patientfold.sources.scratch import materialize
 
 # Words that may follow a house number.
@@ -45,10 +46,10 @@ def distinct_lines(raw_addresses: DataFrame) -> DataFrame:
 
 def expand_labels(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Title each line, replace every token that the dictionary lists, and join the tokens with single spaces."""
+    tokens = lines.select("*", F.posexplode_outer(words(title_case("raw_line"))).alias("position", "token"))
+    tokens = tokens.withColumn("abbreviation", dictionary_form(F.col("token")))
     return (
-        lines.select("*", F.posexplode_outer(words(title_case("raw_line"))).alias("position", "token"))
-        .withColumn("abbreviation", dictionary_form(F.col("token")))
-        .join(dictionary, "abbreviation", "left")
+        balanced_join(tokens, dictionary, ["abbreviation"], "left")
         .groupBy("raw_line", "n_rows")
         .agg(
             F.expr("sort_array(collect_list(struct(position, coalesce(full_word, token) AS word))) AS tokens"),
@@ -90,7 +91,7 @@ def parse_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     tokens = materialize(tokens.withColumn("form", _form(F.col("token"))), "tokens")
     in_order = F.sort_array(F.collect_list(F.struct("position", "token", "full_word", "kind")))
     described = (
-        tokens.join(_vocabulary(tokens, dictionary), "form", "left")
+        balanced_join(tokens, _vocabulary(tokens, dictionary), ["form"], "left")
         .withColumn("kind", _token_kind())
         .groupBy("raw_line", "n_rows")
         .agg(in_order.alias("tokens"))

@@ -1,15 +1,18 @@
-"""The main job: four CSV extracts in, one FHIR R4 Patient per real person out."""
+"""The main job, from four CSV extracts to one FHIR R4 Patient per real person, and the way back in."""
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patientfold.operators import external
 from patientfold.operators.consolidation import Consolidation
 from patientfold.operators.quality import stage_counts
 from patientfold.settings import RegistrySettings
 from patientfold.sources.extracts import read_csv_extracts
+from patientfold.sources.files import replace_table
 from patientfold.sources.ndjson import write_documents
+from patientfold.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,3 +45,13 @@ def export_patients(
     row_counts = dict(stage_counts(extracts, written).collect())
     log.info("Rows per stage: %s", row_counts)
     return Export(written, row_counts)
+
+
+def import_patients(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Store NDJSON `lines` as the nested table `imported_resources`, one row per id, and return that table.
+
+    Lines that hold no Patient with an id go to `unusable_lines`.
+    """
+    parsed = materialize(external.parse_lines(lines), "lines")
+    replace_table(external.unusable_lines(parsed), output_dir, "unusable_lines")
+    return replace_table(external.latest_resources(parsed), output_dir, "imported_resources")

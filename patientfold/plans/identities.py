@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patientfold.operators import cleaning, graph, identity_audit
+from patientfold.operators import api_feed, cleaning, graph, identity_audit
 from patientfold.plans.common import consolidation, output_or_scratch
 from patientfold.plans.registry import id_redirects
 from patientfold.sources.extracts import LIFE_CYCLE, PATIENTS, read_extract_tables, read_table
@@ -41,6 +41,12 @@ def identifier_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | N
     return replace_table(lookup, output_or_scratch(spark, output_dir), "crosswalk")
 
 
+def replaced_patient_stubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An inactive Patient for each merged id, so that a client that asks for the old id is led to the new one."""
+    lookup = identity_audit.crosswalk(id_redirects(spark, data_dir), _recorded_ids(spark, data_dir))
+    return api_feed.replaced_patients(lookup)
+
+
 def redirect_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each deprecated id ends up after any number of hops, with cycles and forks flagged."""
     return graph.follow_chains(id_redirects(spark, data_dir))

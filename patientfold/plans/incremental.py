@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patientfold.operators.api_feed import change_bundles
 from patientfold.plans.common import PINNED_SETTINGS, open_registry, output_or_scratch
 from patientfold.plans.registry_store import RegistryStore
 from patientfold.settings import RegistrySettings
@@ -33,6 +34,13 @@ def registry_change_set(
     return replace_table(registry.changes(since=0), output_dir, "change_set")
 
 
+def fhir_change_bundles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = PINNED_SETTINGS
+) -> DataFrame:
+    """The change set as FHIR batch Bundles of a hundred requests each, ready to be posted to a server."""
+    return change_bundles(registry_change_set(spark, data_dir, output_dir, settings))
+
+
 def registry_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = PINNED_SETTINGS
 ) -> DataFrame:

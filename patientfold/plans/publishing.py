@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patientfold.operators import external, profile_validation, registry_reports, sketches
 from patientfold.plans.common import PINNED_SETTINGS, consolidation, output_or_scratch, report
+from patientfold.plans.exchange import import_patients
 from patientfold.settings import RegistrySettings
 from patientfold.sources.extracts import EXTERNAL_RESOURCES, read_table
 from patientfold.sources.files import replace_table
@@ -48,9 +49,13 @@ def fhir_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return external.validate_lines(read_table(spark, data_dir, EXTERNAL_RESOURCES, spread=True))
 
 
+def external_profile_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line of another clinic's export with its verdict under the full Patient profile."""
+    lines = read_table(spark, data_dir, EXTERNAL_RESOURCES, spread=True)
+    return profile_validation.validate(lines.toDF("id", "patient_fhir")).withColumnRenamed("id", "line_id")
+
+
 def fhir_ndjson_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import another clinic's export into `imported_resources` and `unusable_lines`; return one flat row per id."""
-    output_dir = output_or_scratch(spark, output_dir)
-    parsed = materialize(external.parse_lines(read_table(spark, data_dir, EXTERNAL_RESOURCES, spread=True)), "lines")
-    replace_table(external.unusable_lines(parsed), output_dir, "unusable_lines")
-    return external.flatten(replace_table(external.latest_resources(parsed), output_dir, "imported_resources"))
+    lines = read_table(spark, data_dir, EXTERNAL_RESOURCES, spread=True)
+    return external.flatten(import_patients(lines, output_or_scratch(spark, output_dir)))

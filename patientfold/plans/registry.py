@@ -36,7 +36,7 @@ def id_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract and id, the master ids that its rows go to and the number of those rows."""
     counts = identity_audit.rows_per_id(read_extract_tables(spark, data_dir))
-    resolved = identity.resolve(counts, id_redirects(spark, data_dir))
+    resolved = identity.resolve(counts, id_redirects(spark, data_dir), reduced=True)
     return resolved.select("extract_name", "source_id", "master_id", "n_rows")
 
 

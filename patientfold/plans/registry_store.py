@@ -18,7 +18,7 @@ FACTS, RESOURCES, VERSIONS = "facts", "resources", "versions"
 
 _TABLES = {
     FACTS: Table(facts.FACT_SCHEMA),
-    RESOURCES: Table("id string, active boolean, valid_until date, patient_fhir string", keys=("id",)),
+    RESOURCES: Table("id string, active boolean, valid_until date, patient_fhir string, digest bigint", keys=("id",)),
     VERSIONS: Table(
         "id string, version int, valid_from date, valid_to date, patient_fhir string", keys=("id", "version")
     ),
@@ -70,11 +70,11 @@ class RegistryStore:
         active = is_valid_on(F.col("valid_until"), self.settings.run_date)
         document = fhir.to_document(F.from_json("patient_fhir", fhir.PATIENT_SCHEMA).withField("active", active))
         stale = self.tables.read(RESOURCES).where(F.col("active") != active)
-        changes = stale.withColumns({"active": active, "patient_fhir": document})
+        changes = _with_digest(stale.withColumns({"active": active, "patient_fhir": document}))
         if not stale.isEmpty():
             with self.tables.new_batch() as batch:
                 changes = self._publish(batch, changes, self.settings.run_date)
-        return changes.drop("active")
+        return changes.drop("active", "digest")
 
     def documents(self, as_of: int | None = None) -> DataFrame:
         """The (id, patient_fhir) of every patient, now or as of an earlier batch."""
@@ -91,27 +91,29 @@ class RegistryStore:
 
     def _pending(self, updates: DataFrame) -> tuple[DataFrame, list[date]]:
         applied = self.tables.read(FACTS).where("message_id IS NOT NULL")
-        unseen = updates.join(applied.select("message_id"), "message_id", "anti")
-        pending = materialize(facts.message_facts(unseen).sortWithinPartitions("received_on"), "pending")
+        unseen = facts.message_facts(updates).join(applied.select("message_id"), "message_id", "anti")
+        pending = materialize(unseen.sortWithinPartitions("received_on"), "pending")
         return pending, sorted(day for (day,) in pending.select("received_on").distinct().collect())
 
     def _apply(self, messages: DataFrame, day: date) -> None:
+        """Rebuild the affected patients. Stored resources are compared by digest, so their text is not read."""
         with self.tables.new_batch() as batch:
             delivery = batch.write(FACTS, messages)
-            log = self.tables.read(FACTS).union(delivery)
+            log = self.tables.read(FACTS, including=batch)
             scope = materialize(facts.scope_of(delivery, log), "scope")
             affected = scope.where("affected").selectExpr("source_id AS id")
-            rebuilt = self._build(facts.current_in_scope(log, scope)).join(affected, "id", "semi")
-            stored = self.tables.read(RESOURCES, matching=affected).selectExpr("id", "patient_fhir AS stored")
-            self._publish(batch, rebuilt.join(stored, "id", "full").where("patient_fhir IS DISTINCT FROM stored"), day)
+            rebuilt = self._build(materialize(facts.current_in_scope(log, scope), "facts")).join(affected, "id", "semi")
+            stored = self.tables.read(RESOURCES, matching=affected).selectExpr("id", "digest AS stored")
+            self._publish(batch, rebuilt.join(stored, "id", "full").where("digest IS DISTINCT FROM stored"), day)
 
     def _build(self, current_facts: DataFrame) -> DataFrame:
-        return facts.consolidate(current_facts).patients.select(
+        built = facts.consolidate(current_facts).patients.select(
             F.col("master_id").alias("id"),
             is_valid_on(F.col("valid_until"), self.settings.run_date).alias("active"),
             "valid_until",
             resources.document_column(self.settings),
         )
+        return _with_digest(built)
 
     def _publish(self, batch: Batch, changes: DataFrame, day: date) -> DataFrame:
         """Write changed resources, a null document being a delete, and close and open their versions."""
@@ -128,5 +130,9 @@ class RegistryStore:
         return changes
 
 
+def _with_digest(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("digest", F.xxhash64("patient_fhir"))
+
+
 def _open_period(valid_from: str) -> tuple[str, str]:
     return f"date({valid_from}) AS valid_from", "date(NULL) AS valid_to"

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patientfold.operators import consent
+from patientfold.operators import consent, duplicates
+from patientfold.operators.graph import connected_components
 from patientfold.plans.common import consolidation, output_or_scratch
+from patientfold.sources.extracts import REVIEWS, read_table
 from patientfold.sources.files import replace_table
+from patientfold.sources.scratch import materialize
 
 
 def research_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,6 +23,16 @@ def lost_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
     return consent.lost_objections(run.master_ids, run.answers, run.redirects)
 
 
+def cohort_objection_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients in the research cohort who object under another id: down a redirect chain, or on a likely duplicate."""
+    run = consolidation(spark, data_dir)
+    rejected = duplicates.rejected_pairs(read_table(spark, data_dir, REVIEWS))
+    links = run.redirects.union(duplicates.spanning_links(duplicates.trait_groups(run.masters), rejected))
+    cohort = consent.research_cohort(run.masters, run.answers, run.redirects).select("master_id")
+    persons = materialize(connected_components(links), "persons")
+    return consent.objections_elsewhere(materialize(cohort, "cohort"), persons, run.answers)
+
+
 def opt_out_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's answers as periods of objection and non-objection."""
     return consent.answer_periods(consolidation(spark, data_dir, spread=False).resolved_answers)

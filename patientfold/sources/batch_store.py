@@ -78,12 +78,16 @@ class BatchStore:
         with self._attempt(number, _CHANGES, last) as batch:
             yield batch
 
-    def read(self, table: str, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: str, as_of: int | None = None, matching: DataFrame | None = None, including: Batch | None = None
+    ) -> DataFrame:
         """The rows of `table`, now or `as_of` a batch; with `matching`, only those that agree with one of its rows.
 
-        The oldest batch is as a rule by far the largest. It is only filtered by the keys of the later ones.
+        A writer sees its own unfinished batch by `including` it. The oldest batch, as a rule by far the
+        largest, is not sorted or grouped but only filtered by the keys of the later ones.
         """
-        names, keys = self._batches(table, as_of), list(self.tables[table].keys)
+        names = self._batches(table, as_of) + ([including.name] if including else [])
+        keys = list(self.tables[table].keys)
 
         def rows_of(batches: list[str]) -> DataFrame:
             rows = self.scan(table, batches)

@@ -23,3 +23,21 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an export as (id, patient_fhir)."""
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("patient_fhir"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file or a folder as (line_id, json_text), numbered from 1 through the files in name order.
+
+    Each split numbers its own lines. Only the splits' line counts are added up in one place.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "value",
+        "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS position",
+    )
+    offsets = (
+        lines.groupBy("split")
+        .agg(F.expr("count(*) AS n_lines"), F.expr("max(position) AS last_position"))
+        .selectExpr("split", "sum(n_lines) OVER (ORDER BY split) - last_position AS offset")
+    )
+    return lines.join(offsets, "split").selectExpr("position + offset AS line_id", "value AS json_text")

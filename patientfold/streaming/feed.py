@@ -15,11 +15,9 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The messages in a folder of Parquet files, or in one file, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[UPDATES])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[UPDATES]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that only it fits.
     return reader.parquet(re.sub(r"[^/]+\Z", r"{\g<0>}", path) if is_file(spark, path) else path)
 

@@ -12,11 +12,11 @@ from patientfold.functions.dates import is_unreadable_date
 from patientfold.operators import addresses, cleaning, consent
 from patientfold.operators.consolidation import Consolidation
 from patientfold.operators.identity import resolve
+from patientfold.operators.skew import balanced_join
 from patientfold.plans.registry_store import RegistryStore
 from patientfold.sources.batch_store import Batch, BatchStore, Table
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, DATE_COLUMNS, EXTRACT_COLUMNS, PATIENTS, SCHEMAS, UPDATES
-from patientfold.sources.files import child
-from patientfold.sources.scratch import materialize, temporary_scratch
+from patientfold.sources.scratch import temporary_scratch
 from patientfold.streaming.feed import staged, start, start_batches
 
 QUARANTINE = "quarantine"
@@ -108,7 +108,7 @@ def track_answers(feed: DataFrame, run: Consolidation, output_dir: str, every: s
     """Keep each master id's deciding answer current, starting from the answers and the redirects of `run`."""
     latest = Table(f"master_id string, {cleaning.ANSWER_SCHEMA}, n_messages bigint", keys=("master_id",))
     store = BatchStore(feed.sparkSession, output_dir, {"answers": latest, "redirects": _REDIRECTS})
-    _seed(store, answers=run.latest_answers.selectExpr("*", "0L AS n_messages"), redirects=run.redirects)
+    _seed(store, answers=lambda: run.latest_answers.selectExpr("*", "0L n_messages"), redirects=lambda: run.redirects)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         arrived = resolve(staged(rows, store.spark), store.read("redirects"))
@@ -133,8 +133,8 @@ def track_homes(feed: DataFrame, run: Consolidation, output_dir: str, every: str
     schema = f"master_id string, {cleaning.ADDRESS_SCHEMA}, first_place array<string>, has_news boolean"
     tables = {"homes": Table(schema, keys=("master_id",)), "redirects": _REDIRECTS}
     store = BatchStore(feed.sparkSession, output_dir, tables)
-    first_homes = run.homes.selectExpr("*", f"{place} AS first_place", "false AS has_news")
-    _seed(store, homes=first_homes, redirects=run.redirects)
+    at_first = ("*", f"{place} AS first_place", "false AS has_news")
+    _seed(store, homes=lambda: run.homes.selectExpr(*at_first), redirects=lambda: run.redirects)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         arrived = addresses.homes(resolve(staged(rows, store.spark), store.read("redirects")))
@@ -179,10 +179,9 @@ def flag_missing_answers(feed: DataFrame, output_dir: str, every: str | None = N
         known = store.read("answer_days", matching=ids).union(batch.write("answer_days", per_day(answers)))
         waiting = store.read("unanswered", matching=ids).selectExpr("*", "true AS listed")
         admitted = rows.where("is_admission").selectExpr("message_id", "source_id", "sent_at", "false AS listed")
+        asking = waiting.union(admitted).selectExpr("*", "explode(array(date(sent_at), date(sent_at) + 1)) AS day")
         judged = (
-            waiting.union(admitted)
-            .selectExpr("*", "explode(array(date(sent_at), date(sent_at) + 1)) AS day")
-            .join(materialize(per_day(known), "answer-days"), ["source_id", "day"], "left")
+            balanced_join(asking, per_day(known), ["source_id", "day"], "left")
             .groupBy("message_id", "source_id", "sent_at")
             .agg(
                 F.expr("bool_or(latest >= sent_at AND earliest <= sent_at + INTERVAL 24 HOURS) IS TRUE AS answered"),
@@ -200,18 +199,19 @@ def flag_missing_answers(feed: DataFrame, output_dir: str, every: str | None = N
 def alert_on_deprecated_ids(feed: DataFrame, links: DataFrame, output_dir: str, every: str | None = None) -> RunningJob:
     """Append an alert for each message that carries data under an id that points to another one.
 
-    Repeats are dropped after the join, so only the few messages that raise an alert are remembered.
+    Alerts are rare, so repeats are recognised from the alerts themselves and the stream needs no state.
     """
-    spark, path = feed.sparkSession, child(output_dir, "alerts")
-    alerts = (
-        _messages(feed, PATIENTS, ADDRESSES, ANSWERS)
-        .select("message_id", cleaning.source_id(), "extract_name", "sent_at")
-        .join(materialize(links.where("source_id != target_id"), "redirects"), "source_id")
-        .dropDuplicates(["message_id", "target_id"])
-        .select("message_id", "target_id", "source_id", "extract_name", "sent_at")
-    )
-    query = start(spark, alerts.writeStream.format("parquet").option("path", path), output_dir, every)
-    return RunningJob(query, lambda: spark.read.schema(alerts.schema).parquet(path))
+    schema = "message_id bigint, target_id string, source_id string, extract_name string, sent_at timestamp_ntz"
+    store = BatchStore(feed.sparkSession, output_dir, {"alerts": Table(schema), "redirects": _REDIRECTS})
+    _seed(store, redirects=lambda: links.where("source_id != target_id"))
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        alerts = balanced_join(staged(rows, store.spark), store.read("redirects"), ["source_id"]).distinct()
+        batch.write("alerts", alerts.join(store.read("alerts"), "message_id", "anti"))
+
+    senders = _messages(feed, PATIENTS, ADDRESSES, ANSWERS)
+    senders = senders.select("message_id", cleaning.source_id(), "extract_name", "sent_at")
+    return RunningJob(start_batches(senders, store, write, every), lambda: store.read("alerts"))
 
 
 def _messages(feed: DataFrame, *extract_names: str) -> DataFrame:
@@ -223,12 +223,12 @@ def _once(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def _seed(store: BatchStore, **tables: DataFrame) -> None:
+def _seed(store: BatchStore, **tables: Callable[[], DataFrame]) -> None:
     """Write the starting state, unless an earlier run did."""
     if store.last_batch() < 0:
         with store.new_batch() as batch:
             for table, rows in tables.items():
-                batch.write(table, rows)
+                batch.write(table, rows())
 
 
 def _upsert(aggregate: DataFrame, output_dir: str, name: str, table: Table, every: str | None) -> RunningJob:
