@@ -23,7 +23,7 @@ def street_label(line: Column | str, abbreviations: Mapping[str, str] = STREET_A
     worth_searching = F.lit(False)
     for short, full in abbreviations.items():
         expanded = F.regexp_replace(expanded, _as_word(short), re.escape(full))
-        worth_searching |= label.contains(short)
+        worth_searching |= F.upper(line).contains(short.upper())
     return F.when(worth_searching, expanded).otherwise(label)
 
 

@@ -15,6 +15,9 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 _UNCASED_NON_SPACE = r"[^ \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _WORD_BREAK = "| "
 
+# The usual shape of a name or a street line, which `initcap` alone gets right.
+_PLAIN_WORDS = r"\A(?:[0-9]++ )?[a-zA-Z à-öø-ÿÀ-ÖØ-ß]*+\z"
+
 # A Hangul syllable is numbered by its leading consonant, its vowel and its optional trailing consonant.
 _HANGUL_FIRST, _HANGUL_LAST = chr(0xAC00), chr(0xD7A3)
 _HANGUL_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
@@ -45,7 +48,8 @@ def title_case(text: Column | str) -> Column:
     character and taken out afterwards. A bar in the text gets a break of its own and so survives.
     """
     with_breaks = F.regexp_replace(F.btrim(text, F.lit(WHITE_SPACE)), _UNCASED_NON_SPACE, "$0" + _WORD_BREAK)
-    return F.replace(F.initcap(with_breaks), F.lit(_WORD_BREAK))
+    in_general = F.replace(F.initcap(with_breaks), F.lit(_WORD_BREAK))
+    return F.when(F.rlike(text, F.lit(_PLAIN_WORDS)), F.initcap(F.trim(text))).otherwise(in_general)
 
 
 def titled(text: Column | str) -> Column:

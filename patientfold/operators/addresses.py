@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from patientfold.functions.dates import ENDLESS, last_day_number
 from patientfold.functions.rules import nulls_last
 from patientfold.operators.cleaning import ADDRESS_COLUMNS
+from patientfold.operators.identity import resolve
 from patientfold.operators.skew import rows_before, with_running
 
 # The columns that make two rows the same address. The country is too often missing to count.
 PLACE_COLUMNS = ("line", "city", "postal_code")
 
+_COPIES_AT_A_TIME = 10_000
+
 
 @cache
-def newest_first() -> Column:
+def newest_first(text_columns: tuple[str, ...] = (*PLACE_COLUMNS, "country")) -> Column:
     """A cleaned address as a struct that sorts from newest to oldest.
 
     A later start comes first and a missing one last; then open before closed, then the later end. The
@@ -24,7 +27,7 @@ def newest_first() -> Column:
     return F.struct(
         F.coalesce(-F.unix_date("start_date"), F.lit(ENDLESS)).alias("start_order"),
         (-last_day_number("end_date")).alias("end_order"),
-        *nulls_last(*PLACE_COLUMNS, "country"),
+        *nulls_last(*text_columns),
         "start_date",
         "end_date",
     )
@@ -38,23 +41,24 @@ def address_fields(struct_name: str) -> list[str]:
 def drop_repeated_open_periods(resolved: DataFrame) -> DataFrame:
     """Keep every closed row, and an open row only if it is the newest row of its patient and place.
 
-    Every row competes to be the newest of its place, and a closed row is also counted in its own right.
-    Both happen in one aggregation, so the input is cleaned once and open repeats collapse before the
-    shuffle. Closed copies are counted per input partition, so no task has to restore more than one read.
+    Every row competes to be the newest of its place, and a closed row is also counted as history in a
+    group of its own. One aggregation does both, so the input is cleaned once and repeats collapse before
+    the shuffle. History is counted per input partition, so many tasks share the restoring of many copies.
     """
-    entries = resolved.select("master_id", *PLACE_COLUMNS, newest_first().alias("address")).selectExpr(
+    entries = resolved.selectExpr(
         "*",
         "spark_partition_id() AS origin",
-        "explode(if(address.end_date IS NULL, array(false), array(false, true))) AS as_history",
-    )
-    history_key = F.expr("if(as_history, struct(address.country, address.start_date, address.end_date, origin), NULL)")
-    groups = entries.groupBy("master_id", *PLACE_COLUMNS, history_key.alias("history_key")).agg(
-        F.min("address").alias("address"), F.expr("greatest(count_if(as_history), 1) AS copies")
+        "explode(if(end_date IS NULL, array(false), array(false, true))) AS is_history",
     )
+    history = ("origin", "country", "start_date", "end_date")
+    history_keys = (F.expr(f"if(is_history, {name}, NULL) AS history_{name}") for name in history)
     return (
-        groups.where("history_key IS NOT NULL OR address.end_date IS NULL")
-        .selectExpr("master_id", *address_fields("address"), "explode(sequence(1, copies)) AS copy")
-        .drop("copy")
+        entries.groupBy("master_id", *PLACE_COLUMNS, *history_keys)
+        .agg(F.min(newest_first(("country",))).alias("newest"), F.expr("greatest(count_if(is_history), 1) AS copies"))
+        .where("history_end_date IS NOT NULL OR newest.end_date IS NULL")
+        .selectExpr("*", "newest.*", f"explode(sequence(copies, 1, -{_COPIES_AT_A_TIME})) AS copies_left")
+        .selectExpr("*", f"explode(array_repeat(true, int(least(copies_left, {_COPIES_AT_A_TIME}))))")
+        .select("master_id", *ADDRESS_COLUMNS)
     )
 
 
@@ -69,14 +73,17 @@ def timeline(kept: DataFrame) -> DataFrame:
     )
 
 
-def homes(resolved: DataFrame) -> DataFrame:
-    """The row that `timeline` would label `home`, found without ranking the others.
+def homes(addresses: DataFrame, links: DataFrame) -> DataFrame:
+    """The row of each master id that `timeline` would label `home`, found without ranking the others.
 
-    The newest row of a patient is also the newest of its place, so it makes no difference whether
-    repeated open periods were dropped first.
+    The newest row of a patient is also the newest of its id and of its place, so each id is reduced to
+    one row first, and it makes no difference that repeated open periods were not dropped.
     """
-    newest = resolved.groupBy("master_id").agg(F.min(newest_first()).alias("home"))
-    return newest.selectExpr("master_id", *address_fields("home"))
+
+    def newest_by(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.min(newest_first()).alias("newest")).selectExpr(key, *address_fields("newest"))
+
+    return newest_by(resolve(newest_by(addresses, "source_id"), links, reduced=True), "master_id")
 
 
 def places(resolved: DataFrame, **also: Column) -> DataFrame:
@@ -92,13 +99,11 @@ def places(resolved: DataFrame, **also: Column) -> DataFrame:
     )
 
 
-def nested_history(resolved: DataFrame) -> DataFrame:
-    """Per master id, the rows of `timeline` as one array `addresses`, ready to go into a resource.
+def nested_history(kept: DataFrame, master_ids: DataFrame) -> DataFrame:
+    """Per patient, the rows of `timeline` as one array `addresses`, ready to go into a resource.
 
-    Open repeats collapse per place before anything is shuffled, so only rows that the resource will
-    list are ever gathered.
+    Only rows that a resource will list are gathered: open repeats are gone by now, and the rows of ids
+    that are no patient are dropped first, by a join that shares its shuffle with the gathering.
     """
-    closed = F.collect_list(F.when(F.isnotnull("end_date"), newest_first()))
-    kept = "if(newest.end_date IS NULL, concat(closed, array(newest)), closed)"
-    history = F.expr(f"sort_array(flatten(collect_list({kept}))) AS addresses")
-    return places(resolved, closed=closed).groupBy("master_id").agg(history)
+    listed = kept.join(master_ids, "master_id", "semi")
+    return listed.groupBy("master_id").agg(F.sort_array(F.collect_list(newest_first())).alias("addresses"))

@@ -54,7 +54,7 @@ class Consolidation:
     @cached_property
     def masters(self) -> DataFrame:
         """One master record per patient."""
-        return identity.master_records(self.resolved_identities)
+        return identity.master_records(self.identities, self.redirects)
 
     @cached_property
     def master_ids(self) -> DataFrame:
@@ -69,7 +69,7 @@ class Consolidation:
     @cached_property
     def homes(self) -> DataFrame:
         """The home address of each master id that has an address."""
-        return addresses.homes(self.resolved_addresses)
+        return addresses.homes(self.addresses, self.redirects)
 
     @cached_property
     def latest_answers(self) -> DataFrame:
@@ -79,12 +79,18 @@ class Consolidation:
     @cached_property
     def patients(self) -> DataFrame:
         """The master records with their address history and their answer."""
-        return resources.attach(self.masters, addresses.nested_history(self.resolved_addresses), self.latest_answers)
+        histories = addresses.nested_history(self.kept_addresses, self.master_ids)
+        return resources.attach(self.masters, histories, self.latest_answers)
 
     def registry(self, settings: RegistrySettings) -> DataFrame:
         """One typed, nested Patient resource per patient."""
         return self.patients.select(*resources.resource_columns(settings))
 
+    def registry_of_homes(self, settings: RegistrySettings) -> DataFrame:
+        """The registry without its old addresses, which spares reports on the present from gathering histories."""
+        homes = self.homes.selectExpr("master_id", "array(struct(*)) AS addresses")
+        return resources.attach(self.masters, homes, self.latest_answers).select(*resources.resource_columns(settings))
+
     def documents(self, settings: RegistrySettings) -> DataFrame:
         """One (id, patient_fhir) per patient, the resource being compact JSON."""
         return self.patients.select(F.col("master_id").alias("id"), resources.document_column(settings))

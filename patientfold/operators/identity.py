@@ -27,37 +27,48 @@ def resolve(rows: DataFrame, links: DataFrame, reduced: bool = False) -> DataFra
     return linked.selectExpr("coalesce(target_id, source_id) AS master_id", "* EXCEPT (target_id)")
 
 
-def master_records(resolved_identities: DataFrame, **also: Column) -> DataFrame:
+def master_records(identities: DataFrame, links: DataFrame) -> DataFrame:
     """One row per patient: `master_id`, `source_ids` (the master id first) and the surviving identity.
 
     The survivor is a row filed under the master id itself; its gaps are never filled from deprecated
-    records, and a group without a survivor is no patient. It takes a single aggregation, which is
-    combined on the map side and holds one candidate row per patient however many rows an id has.
-    Further aggregates over all of a patient's rows can be named in `also`.
+    records, and a group without a survivor is no patient. Whole records are shuffled once, after each
+    id's rows have been reduced to the best one. Only bare ids travel to another id's record.
     """
-    is_own_row = F.expr("source_id = master_id")
-    groups = resolved_identities.groupBy("master_id").agg(
-        F.bool_or(is_own_row).alias("has_survivor"),
-        F.min(F.when(is_own_row, _survivor_order())).alias("survivor"),
-        F.expr("collect_set(nullif(source_id, master_id)) AS old_ids"),
-        *(aggregate.alias(name) for name, aggregate in also.items()),
+    best = identities.groupBy("source_id").agg(F.min(survivor_order()).alias("survivor"))
+    old_ids = (
+        links.where("source_id != target_id")
+        .join(_distinct_ids(identities), "source_id")
+        .groupBy(F.col("target_id").alias("master_id"))
+        .agg(F.expr("sort_array(collect_list(source_id)) AS old_ids"))
     )
-    return groups.where("has_survivor").selectExpr(
-        "master_id",
-        "concat(array(master_id), sort_array(old_ids)) AS source_ids",
-        *(f"survivor.{name}" for name in IDENTITY_COLUMNS),
-        *also,
+    return (
+        _own_masters(best, links)
+        .join(old_ids, "master_id", "left")
+        .selectExpr(
+            "master_id",
+            "concat(array(master_id), coalesce(old_ids, array())) AS source_ids",
+            *(f"survivor.{name}" for name in IDENTITY_COLUMNS),
+        )
     )
 
 
 def master_ids(identities: DataFrame, links: DataFrame) -> DataFrame:
     """The ids of `master_records`, found from the id columns alone."""
-    ids = resolve(identities.select("source_id").distinct(), links, reduced=True)
-    return ids.where("source_id = master_id").selectExpr("source_id AS master_id")
+    return _own_masters(_distinct_ids(identities), links)
 
 
 @cache
-def _survivor_order() -> Column:
-    """Of conflicting survivors the most complete sorts first; their values break ties, so reruns agree."""
+def survivor_order() -> Column:
+    """An identity as a struct that sorts the most complete first. The values break ties, so reruns agree."""
     n_nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in IDENTITY_COLUMNS))
     return F.struct(n_nulls.alias("n_nulls"), *nulls_last(*IDENTITY_COLUMNS))
+
+
+def _distinct_ids(identities: DataFrame) -> DataFrame:
+    return identities.select("source_id").where("source_id IS NOT NULL").distinct()
+
+
+def _own_masters(one_row_per_id: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of the ids that resolve to themselves, still partitioned by that id, which is now `master_id`."""
+    own = resolve(one_row_per_id, links, reduced=True).where("source_id = master_id")
+    return own.drop("master_id").withColumnRenamed("source_id", "master_id")

@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patientfold.functions.codes import ACTIVE, DEPRECATED, UNKNOWN_GENDER
 from patientfold.functions.dates import ENDLESS
 from patientfold.functions.rules import all_that_apply, first_that_applies
 from patientfold.operators.cleaning import source_id
-from patientfold.operators.identity import master_records, redirects
+from patientfold.operators.identity import redirects, survivor_order
 from patientfold.operators.skew import balanced_join, with_group_totals
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, PATIENTS, Extracts
 from patientfold.sources.scratch import materialize
@@ -145,7 +145,7 @@ def conflicts(resolved_identities: DataFrame) -> DataFrame:
     variants = {f"all_{field}": F.expr(f"collect_set({value})") for field, value in _STABLE_FIELDS.items()}
     fields = ", ".join(f"'{field}', all_{field}, {value}" for field, value in _STABLE_FIELDS.items())
     return (
-        master_records(resolved_identities, **variants)
+        _beside_survivor(resolved_identities, variants)
         .selectExpr("master_id", f"stack({len(_STABLE_FIELDS)}, {fields}) AS (field, variants, kept_value)")
         .where("size(variants) > 1")
         .withColumn("variants", F.sort_array("variants"))
@@ -163,13 +163,21 @@ def gap_suggestions(resolved_identities: DataFrame) -> DataFrame:
     }
     fields = ", ".join(f"'{field}', offer_{field}, {value}" for field, value in _FIELD_VALUES.items())
     return (
-        master_records(resolved_identities, **offers)
+        _beside_survivor(resolved_identities, offers)
         .selectExpr("master_id", f"stack({len(_FIELD_VALUES)}, {fields}) AS (field, offer, kept_value)")
         .where("kept_value IS NULL AND offer.agreed IS NOT NULL")
         .selectExpr("master_id", "field", "offer.agreed AS suggested_value", "sort_array(offer.donors) AS donor_ids")
     )
 
 
+def _beside_survivor(resolved_identities: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+    """Each patient's surviving identity, with `aggregates` over all of their records."""
+    survivor = F.min(F.when(F.expr("source_id = master_id"), survivor_order())).alias("survivor")
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    groups = resolved_identities.groupBy("master_id").agg(survivor, *named)
+    return groups.where("survivor IS NOT NULL").select("master_id", "survivor.*", *aggregates)
+
+
 def _id_roles(links: DataFrame, identities: DataFrame) -> DataFrame:
     """One row per id with a record or a redirect. It is a master id if it has a record that stays its own."""
     records = identities.where("source_id IS NOT NULL").selectExpr("source_id", "string(NULL) AS target_id")

@@ -36,7 +36,7 @@ def patient_search_index(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def patients_by_area(spark: SparkSession, data_dir: str, settings: RegistrySettings = PINNED_SETTINGS) -> DataFrame:
     """The hospital's catchment: living, active patients by the postal area of their home."""
-    return registry_reports.catchment(consolidation(spark, data_dir).registry(settings))
+    return registry_reports.catchment(consolidation(spark, data_dir).registry_of_homes(settings))
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str, settings: RegistrySettings = PINNED_SETTINGS) -> DataFrame:

@@ -137,7 +137,7 @@ def track_homes(feed: DataFrame, run: Consolidation, output_dir: str, every: str
     _seed(store, homes=lambda: run.homes.selectExpr(*at_first), redirects=lambda: run.redirects)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        arrived = addresses.homes(resolve(staged(rows, store.spark), store.read("redirects")))
+        arrived = addresses.homes(staged(rows, store.spark), store.read("redirects"))
         stored = store.read("homes", matching=arrived.select("master_id"))
         merged = (
             stored.unionByName(arrived, allowMissingColumns=True)
