@@ -1,4 +1,4 @@
-"""The extracts and the later messages as one log of cleaned facts, and the part of it that a delivery affects.
+"""The extracts and the later messages as one log of cleaned facts, and the part of it that deliveries affect.
 
 A fact has the cleaned columns of its own extract; those of the other extracts are null. Facts from the
 extracts have no `message_id`. Addresses and answers pile up, whereas the newest identity message of an
@@ -15,6 +15,7 @@ from patientfold.operators.consolidation import Consolidation
 from patientfold.operators.identity import redirects
 from patientfold.operators.skew import balanced_join
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, LIFE_CYCLE, PATIENTS, Extracts
+from patientfold.sources.scratch import materialize
 
 FACT_SCHEMA = (
     "extract_name string, source_id string, message_id bigint, sent_at timestamp_ntz, target_id string, "
@@ -27,6 +28,7 @@ _FACT_COLUMNS = {
     ADDRESSES: cleaning.ADDRESS_COLUMNS,
     ANSWERS: cleaning.ANSWER_COLUMNS,
 }
+_SUPERSEDING = (PATIENTS, LIFE_CYCLE)
 
 
 def extract_facts(extracts: Extracts) -> DataFrame:
@@ -41,7 +43,7 @@ def extract_facts(extracts: Extracts) -> DataFrame:
 
 
 def message_facts(updates: DataFrame) -> DataFrame:
-    """One fact per message that names an id and a known extract, with the day it was `received_on`."""
+    """One fact per message that names an id and a known extract, with the `day` on which it arrived."""
     cleaned = {
         **cleaning.identity_columns(),
         **cleaning.life_cycle_columns(),
@@ -54,7 +56,7 @@ def message_facts(updates: DataFrame) -> DataFrame:
         "source_id",
         "message_id",
         "sent_at",
-        "date(received_at) AS received_on",
+        "date(received_at) AS day",
         *(
             f"if(extract_name = '{name}', {column}, NULL) AS {column}"
             for name, columns in _FACT_COLUMNS.items()
@@ -72,33 +74,48 @@ def consolidate(current_facts: DataFrame) -> Consolidation:
     return Consolidation(rows[PATIENTS], redirects(rows[LIFE_CYCLE]), rows[ADDRESSES], rows[ANSWERS])
 
 
-def scope_of(delivery: DataFrame, log: DataFrame) -> DataFrame:
-    """The ids whose facts are needed to apply `delivery`, which the `log` already holds.
+def scope_of(deliveries: DataFrame, log: DataFrame) -> DataFrame:
+    """Per `day`, the ids whose facts are needed to apply that day's messages.
 
-    An id is `affected` if the delivery names it, or names an id that points or ever pointed to it; only
-    those resources can change. The ids that point to an affected id are needed as well. Each id comes
-    with its newest message per extract that supersedes.
+    The `log` holds the stored facts, with a null `day`, and the `deliveries`. An id is `affected` if the
+    day's messages name it, or name an id that has ever pointed to it; only those resources can change.
+    The ids that point to an affected id are needed as well. Each comes with the messages that, by that
+    day, supersede its other identity and life-cycle facts.
     """
     links = log.where("target_id IS NOT NULL").select("source_id", "target_id")
-    named = delivery.select("source_id").distinct()
-    affected = named.union(links.join(named, "source_id", "semi").select("target_id")).distinct()
-    contributing = balanced_join(links, affected.toDF("target_id"), ["target_id"], "semi")
-    superseding = log.where(f"message_id IS NOT NULL AND extract_name IN {(PATIENTS, LIFE_CYCLE)}")
+    named = deliveries.select("day", "source_id").distinct()
+    affected = named.union(balanced_join(links, named, ["source_id"]).select("day", "target_id")).distinct()
+    contributing = balanced_join(links, affected.toDF("day", "target_id"), ["target_id"])
+    needed = (
+        affected.selectExpr("*", "true AS affected")
+        .union(contributing.selectExpr("day", "source_id", "false"))
+        .groupBy("day", "source_id")
+        .agg(F.expr("bool_or(affected) AS affected"))
+    )
+    needed = materialize(needed, "needed-ids")
     newest = "max(if(extract_name = '{0}', struct(sent_at, message_id), NULL)).message_id AS newest_{0}"
-    return (
-        affected.selectExpr("source_id", "true AS affected")
-        .union(contributing.selectExpr("source_id", "false"))
-        .unionByName(superseding.select("source_id", "extract_name", "sent_at", "message_id"), allowMissingColumns=True)
-        .groupBy("source_id")
-        .agg(F.expr("bool_or(affected) AS affected"), *(F.expr(newest.format(name)) for name in (PATIENTS, LIFE_CYCLE)))
-        .where("affected IS NOT NULL")
+    superseding = (
+        _known_by_day(log.where(f"message_id IS NOT NULL AND extract_name IN {_SUPERSEDING}"), needed)
+        .groupBy("day", "source_id")
+        .agg(*(F.expr(newest.format(name)) for name in _SUPERSEDING))
     )
+    return materialize(needed.join(superseding, ["day", "source_id"], "left"), "scope")
+
 
+def patients_by_day(log: DataFrame, scope: DataFrame) -> DataFrame:
+    """The rows of `Consolidation.patients` as they stand after each `day`, right for that day's affected ids.
 
-def current_in_scope(log: DataFrame, scope: DataFrame) -> DataFrame:
-    """The facts of the ids in `scope` that no message has superseded."""
-    newest = (
-        f"CASE extract_name WHEN '{PATIENTS}' THEN newest_{PATIENTS} WHEN '{LIFE_CYCLE}' THEN newest_{LIFE_CYCLE} END"
+    Every id is paired with the day for the duration, so that one run consolidates all days side by side.
+    """
+    newest = "CASE extract_name " + " ".join(f"WHEN '{name}' THEN newest_{name}" for name in _SUPERSEDING) + " END"
+    current = _known_by_day(log, scope).where(f"message_id <=> coalesce({newest}, message_id)")
+    dated = {name: F.expr(f"if({name} IS NULL, NULL, struct(day, {name} AS id))") for name in ("source_id", "target_id")}
+    return consolidate(materialize(current.withColumns(dated), "facts")).patients.selectExpr(
+        "master_id.day", "master_id.id AS master_id", "source_ids.id AS source_ids", "* EXCEPT (master_id, source_ids)"
     )
-    in_scope = balanced_join(log, scope, ["source_id"])
-    return in_scope.where(f"message_id <=> coalesce({newest}, message_id)").selectExpr(*log.columns)
+
+
+def _known_by_day(log: DataFrame, scope: DataFrame) -> DataFrame:
+    """For each (day, source_id) of `scope`, that id's facts that had arrived by that day."""
+    paired = balanced_join(log.withColumnRenamed("day", "arrived_on"), scope, ["source_id"])
+    return paired.where("arrived_on IS NULL OR arrived_on <= day")

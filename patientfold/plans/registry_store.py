@@ -1,8 +1,10 @@
 """A stored registry that is kept current by rebuilding only the patients that new messages affect."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patientfold.functions import fhir
@@ -10,7 +12,7 @@ from patientfold.functions.dates import is_valid_on
 from patientfold.operators import facts, resources
 from patientfold.operators.registry_reports import change_set
 from patientfold.settings import RegistrySettings
-from patientfold.sources.batch_store import Batch, BatchStore, Table
+from patientfold.sources.batch_store import BatchStore, Table
 from patientfold.sources.extracts import Extracts
 from patientfold.sources.scratch import materialize, temporary_scratch
 
@@ -24,6 +26,9 @@ _TABLES = {
     ),
 }
 
+# Of a backlog, this many deliveries are worked out from one scan of the store.
+_DELIVERIES_PER_SCAN = 10
+
 
 class RegistryStore:
     """The facts received so far and the resources built from them, and on request every past version.
@@ -46,16 +51,17 @@ class RegistryStore:
                 raise ValueError(f"The registry in {self.tables.path} was built without versions")
             return
         with self.tables.new_batch() as batch:
-            built = batch.write(RESOURCES, self._build(batch.write(FACTS, facts.extract_facts(extracts))))
+            stored_facts = batch.write(FACTS, facts.extract_facts(extracts))
+            built = batch.write(RESOURCES, self._resources(facts.consolidate(stored_facts).patients))
             if keep_versions:
-                batch.write(VERSIONS, built.selectExpr("*", "1 AS version", *_open_period("NULL")))
+                batch.write(VERSIONS, built.selectExpr("*", "1 version", "date(NULL) valid_from", "date(NULL) valid_to"))
 
     def merge_deliveries(self, updates: DataFrame) -> list[date]:
-        """Apply the messages not applied yet, one day of arrival at a time, oldest first. Returns those days."""
+        """Apply the messages not applied yet, as one batch per day of arrival, oldest first. Returns those days."""
         with temporary_scratch(self.spark):
             pending, days = self._pending(updates)
-            for day in days:
-                self._apply(pending.where(F.col("received_on") == day), day)
+            for next_days in batched(days, _DELIVERIES_PER_SCAN):
+                self._apply(pending.where(F.col("day").isin(*next_days)), next_days)
         return days
 
     def merge(self, updates: DataFrame) -> None:
@@ -63,18 +69,18 @@ class RegistryStore:
         with temporary_scratch(self.spark):
             pending, days = self._pending(updates)
             if days:
-                self._apply(pending, days[-1])
+                self._apply(pending.withColumn("day", F.lit(days[-1])), days[-1:])
 
     def refresh_active_flags(self) -> DataFrame:
         """Bring `active` up to the run date, rewriting only the resources that change, which are returned."""
-        active = is_valid_on(F.col("valid_until"), self.settings.run_date)
+        today = self.settings.run_date
+        active = is_valid_on(F.col("valid_until"), today)
         document = fhir.to_document(F.from_json("patient_fhir", fhir.PATIENT_SCHEMA).withField("active", active))
         stale = self.tables.read(RESOURCES).where(F.col("active") != active)
-        changes = _with_digest(stale.withColumns({"active": active, "patient_fhir": document}))
+        changes = _with_digest(stale.withColumns({"active": active, "patient_fhir": document, "day": F.lit(today)}))
         if not stale.isEmpty():
-            with self.tables.new_batch() as batch:
-                changes = self._publish(batch, changes, self.settings.run_date)
-        return changes.drop("active", "digest")
+            self._commit([today], changes)
+        return changes.select("id", "valid_until", "patient_fhir")
 
     def documents(self, as_of: int | None = None) -> DataFrame:
         """The (id, patient_fhir) of every patient, now or as of an earlier batch."""
@@ -92,47 +98,61 @@ class RegistryStore:
     def _pending(self, updates: DataFrame) -> tuple[DataFrame, list[date]]:
         applied = self.tables.read(FACTS).where("message_id IS NOT NULL")
         unseen = facts.message_facts(updates).join(applied.select("message_id"), "message_id", "anti")
-        pending = materialize(unseen.sortWithinPartitions("received_on"), "pending")
-        return pending, sorted(day for (day,) in pending.select("received_on").distinct().collect())
+        pending = _by_day(unseen, "pending")
+        return pending, sorted(day for (day,) in pending.select("day").distinct().collect())
 
-    def _apply(self, messages: DataFrame, day: date) -> None:
+    def _apply(self, deliveries: DataFrame, days: Sequence[date]) -> None:
         """Rebuild the affected patients. Stored resources are compared by digest, so their text is not read."""
-        with self.tables.new_batch() as batch:
-            delivery = batch.write(FACTS, messages)
-            log = self.tables.read(FACTS, including=batch)
-            scope = materialize(facts.scope_of(delivery, log), "scope")
-            affected = scope.where("affected").selectExpr("source_id AS id")
-            rebuilt = self._build(materialize(facts.current_in_scope(log, scope), "facts")).join(affected, "id", "semi")
-            stored = self.tables.read(RESOURCES, matching=affected).selectExpr("id", "digest AS stored")
-            self._publish(batch, rebuilt.join(stored, "id", "full").where("digest IS DISTINCT FROM stored"), day)
-
-    def _build(self, current_facts: DataFrame) -> DataFrame:
-        built = facts.consolidate(current_facts).patients.select(
-            F.col("master_id").alias("id"),
-            is_valid_on(F.col("valid_until"), self.settings.run_date).alias("active"),
-            "valid_until",
-            resources.document_column(self.settings),
+        log = self.tables.read(FACTS).unionByName(deliveries, allowMissingColumns=True)
+        scope = facts.scope_of(deliveries, log)
+        affected = scope.where("affected").selectExpr("day", "source_id AS id")
+        rebuilt = affected.join(self._resources(facts.patients_by_day(log, scope), "day"), ["day", "id"], "left")
+        stored = self.tables.read(RESOURCES, matching=affected.select("id")).select("id", "digest")
+        changes = (
+            rebuilt.unionByName(stored, allowMissingColumns=True)
+            .withColumn("previous", F.lag("digest").over(Window.partitionBy("id").orderBy("day")))
+            .where("day IS NOT NULL AND digest IS DISTINCT FROM previous")
+        )
+        self._commit(days, _by_day(changes, "changes"), deliveries)
+
+    def _resources(self, patients: DataFrame, *keep: str) -> DataFrame:
+        active = is_valid_on(F.col("valid_until"), self.settings.run_date).alias("active")
+        document = resources.document_column(self.settings)
+        return _with_digest(patients.select(F.col("master_id").alias("id"), active, "valid_until", document, *keep))
+
+    def _commit(self, days: Sequence[date], changes: DataFrame, deliveries: DataFrame | None = None) -> None:
+        """Write one batch per day: its messages, its changed resources (null for a delete) and their versions."""
+        versions = _by_day(self._version_changes(changes), "versions") if self.tables.holds(VERSIONS) else None
+        for day in days:
+            on_that_day = F.col("day") == day
+            with self.tables.new_batch() as batch:
+                batch.write(RESOURCES, changes.where(on_that_day), deleted_if="patient_fhir IS NULL")
+                for table, rows in ((FACTS, deliveries), (VERSIONS, versions)):
+                    if rows is not None:
+                        batch.write(table, rows.where(on_that_day))
+
+    def _version_changes(self, changes: DataFrame) -> DataFrame:
+        """Per day, the version that each change closes, if one was open, and the one it opens, unless it deletes."""
+        stored = self.tables.read(VERSIONS, matching=changes.select("id"))
+        in_order = Window.partitionBy("id").orderBy("day", "version")
+        number = F.zeroifnull(F.max("version").over(in_order)) + F.count_if("opens").over(in_order)
+        before = F.lag(F.struct("valid_from", "valid_to", "patient_fhir")).over(in_order)
+        steps = (
+            changes.selectExpr("id", "day", "day AS valid_from", "patient_fhir", "patient_fhir IS NOT NULL AS opens")
+            .unionByName(stored, allowMissingColumns=True)
+            .withColumns({"number": number.cast("int"), "before": before})
+            .where("day IS NOT NULL")
         )
-        return _with_digest(built)
-
-    def _publish(self, batch: Batch, changes: DataFrame, day: date) -> DataFrame:
-        """Write changed resources, a null document being a delete, and close and open their versions."""
-        changes = batch.write(RESOURCES, changes, deleted_if="patient_fhir IS NULL")
-        if self.tables.holds(VERSIONS):
-            earlier = self.tables.read(VERSIONS, matching=changes.select("id"))
-            closed = earlier.where("valid_to IS NULL").withColumn("valid_to", F.lit(day))
-            opened = (
-                changes.where("patient_fhir IS NOT NULL")
-                .join(earlier.groupBy("id").agg(F.expr("max(version) AS last")), "id", "left")
-                .selectExpr("id", "coalesce(last, 0) + 1 AS version", *_open_period(f"'{day}'"), "patient_fhir")
-            )
-            batch.write(VERSIONS, closed.unionByName(opened))
-        return changes
+        closed = "number - int(opens), before.valid_from, day, if(before.valid_to IS NULL, before.patient_fhir, NULL)"
+        opened = "number, day, NULL, patient_fhir"
+        both = f"stack(2, {closed}, {opened}) AS (version, valid_from, valid_to, patient_fhir)"
+        return steps.selectExpr("day", "id", both).where("patient_fhir IS NOT NULL")
 
 
 def _with_digest(documents: DataFrame) -> DataFrame:
     return documents.withColumn("digest", F.xxhash64("patient_fhir"))
 
 
-def _open_period(valid_from: str) -> tuple[str, str]:
-    return f"date({valid_from}) AS valid_from", "date(NULL) AS valid_to"
+def _by_day(rows: DataFrame, label: str) -> DataFrame:
+    """A scratch table from which one day's rows can be read without the others."""
+    return materialize(rows.sortWithinPartitions("day"), label)

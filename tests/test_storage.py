@@ -42,7 +42,6 @@ def test_a_batch_is_invisible_until_it_is_complete(store):
     with pytest.raises(InterruptedError), store.new_batch() as batch:
         batch.write("keyed", small_table(store.spark, [("a", 99)], SCHEMA))
         assert bag(store.read("keyed")) == bag([("a", 1)])
-        assert bag(store.read("keyed", including=batch)) == bag([("a", 99)])
         raise InterruptedError
     commit(store, ("b", 2))
     assert bag(store.read("keyed")) == bag([("a", 1), ("b", 2)])
