@@ -1,6 +1,5 @@
 """Trimming, casing and accent handling."""
 
-import sys
 import unicodedata
 from functools import cache
 
@@ -18,6 +17,8 @@ _WORD_BREAK = "| "
 # The usual shape of a name or a street line, which `initcap` alone gets right.
 _PLAIN_WORDS = r"\A(?:[0-9]++ )?[a-zA-Z à-öø-ÿÀ-ÖØ-ß]*+\z"
 
+_END_OF_DECOMPOSABLES = 0x30000
+
 # A Hangul syllable is numbered by its leading consonant, its vowel and its optional trailing consonant.
 _HANGUL_FIRST, _HANGUL_LAST = chr(0xAC00), chr(0xD7A3)
 _HANGUL_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
@@ -105,7 +106,7 @@ def _split_hangul(text: Column) -> Column:
 @cache
 def _base_letters() -> dict[str, str]:
     """Each letter that has a canonical decomposition, with the letter that this starts with."""
-    listed = filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))
+    listed = filter(unicodedata.decomposition, map(chr, range(_END_OF_DECOMPOSABLES)))
     bases = {char: unicodedata.normalize("NFD", char)[0] for char in listed if char.isalpha()}
     return {char: base for char, base in bases.items() if base != char}
 

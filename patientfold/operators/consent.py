@@ -96,15 +96,17 @@ def objection_rates(masters: DataFrame, latest: DataFrame) -> DataFrame:
     patients = masters.join(latest, "master_id", "left").selectExpr(
         "gender", "coalesce(string(year(birth_date) DIV 10 * 10), 'unknown') AS birth_decade", "opted_out"
     )
-    return (
+    counts = (
         patients.cube("gender", "birth_decade")
-        .agg(
-            F.expr("count(*) AS n_patients"),
-            F.expr("count(opted_out) AS n_answered"),
-            F.expr("count_if(opted_out) AS n_opted_out"),
-        )
+        .agg(F.expr("count(*) AS n"), F.expr("count(opted_out) AS answered"), F.expr("count_if(opted_out) AS objected"))
         .fillna("all", ["gender", "birth_decade"])
-        .withColumn("opt_out_rate", F.try_divide("n_opted_out", "n_answered"))
+    )
+    even_if_empty = counts.union(counts.sparkSession.sql("VALUES ('all', 'all', 0L, 0L, 0L)"))
+    return even_if_empty.groupBy("gender", "birth_decade").agg(
+        F.expr("sum(n) AS n_patients"),
+        F.expr("sum(answered) AS n_answered"),
+        F.expr("sum(objected) AS n_opted_out"),
+        F.expr("try_divide(sum(objected), sum(answered)) AS opt_out_rate"),
     )
 
 

@@ -109,7 +109,7 @@ def patients_by_day(log: DataFrame, scope: DataFrame) -> DataFrame:
     """
     newest = "CASE extract_name " + " ".join(f"WHEN '{name}' THEN newest_{name}" for name in _SUPERSEDING) + " END"
     current = _known_by_day(log, scope).where(f"message_id <=> coalesce({newest}, message_id)")
-    dated = {name: F.expr(f"if({name} IS NULL, NULL, struct(day, {name} AS id))") for name in ("source_id", "target_id")}
+    dated = {key: F.expr(f"if({key} IS NULL, NULL, struct(day, {key} AS id))") for key in ("source_id", "target_id")}
     return consolidate(materialize(current.withColumns(dated), "facts")).patients.selectExpr(
         "master_id.day", "master_id.id AS master_id", "source_ids.id AS source_ids", "* EXCEPT (master_id, source_ids)"
     )

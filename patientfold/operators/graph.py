@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         memberships.append(leaders)
         one_end = balanced_join(remaining.where("id < neighbour"), leaders, ["id"])
         between_leaders = (
-            balanced_join(one_end, leaders.toDF("neighbour", "other_leader"), ["neighbour"])
+            balanced_join(one_end, leaders.toDF("neighbour", "other_leader"), ["neighbour"], keys_like=remaining)
             .where("leader != other_leader")
             .selectExpr("leader AS id", "other_leader AS neighbour")
         )

@@ -1,12 +1,12 @@
 """Validating JSON documents against the FHIR R4 Patient profile.
 
 The documents are opened one level at a time. The keys of each level are joined to the table of element
-definitions, so any depth of nesting is covered, and nothing is shuffled but the findings.
+definitions, so any depth of nesting is covered, and nothing is shuffled but ids and findings.
 """
 
 import re
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ from patientfold.sources.scratch import materialize_and_count
 
 _DEFINITION_SCHEMA = "parent string, key string, type string, json_type string, repeats boolean, codes array<string>"
 
+# Enough for an ordinary Patient, so that only findings and unusually deep objects are ever written down.
+_LEVELS_PER_PASS = 3
+
+_SEEN = "seen"
+
 
 def validate(documents: DataFrame) -> DataFrame:
     """One row per (id, patient_fhir): whether it is `valid`, and its `issues` as sorted (path, rule).
@@ -26,34 +31,30 @@ def validate(documents: DataFrame) -> DataFrame:
     Checked are unknown and missing elements, lists, JSON types, empty values, the formats of primitive
     types, required value sets, choices, and the invariants that the profile states for these types.
     """
-    found = findings(documents).groupBy("id").agg(F.expr("sort_array(collect_list(struct(path, rule))) AS issues"))
-    return (
-        documents.select("id")
-        .join(found, "id", "left")
-        .selectExpr("id", "issues IS NULL AS valid", "coalesce(issues, array()) AS issues")
-    )
+    issue = f"if(fault = '{_SEEN}', NULL, struct(path, fault AS rule))"
+    found = _walk(documents).groupBy("id").agg(F.expr(f"sort_array(collect_list({issue})) AS issues"))
+    return found.selectExpr("id", "size(issues) = 0 AS valid", "issues")
 
 
-def findings(documents: DataFrame) -> DataFrame:
-    """One row (id, path, rule) per violation."""
+def _walk(documents: DataFrame) -> DataFrame:
+    """One row (id, path, fault) per violation, and one with the fault `_SEEN` per document."""
     definitions = F.broadcast(small_table(documents.sparkSession, _definitions(), _DEFINITION_SCHEMA))
-    parsed = documents.withColumn("value", F.when(is_json_object("patient_fhir"), F.try_parse_json("patient_fhir")))
-    items = parsed.selectExpr(
-        "id",
-        "value",
+    parsed = F.when(is_json_object("patient_fhir"), F.try_parse_json("patient_fhir"))
+    roots = documents.select("id", computed_once(parsed.alias("value"))).selectExpr(
+        "*",
         "'Patient' AS path",
         "'Patient' AS type",
         "'object' AS json_type",
         "CAST(NULL AS array<string>) AS codes",
-        "if(value IS NULL, 'malformed', NULL) AS fault",
+        f"explode(array('{_SEEN}', if(value IS NULL, 'malformed', NULL))) AS fault",
     )
-    levels = []
+    rows = _judge(roots)
     while True:
-        level, (n_objects,) = materialize_and_count(_judge(items), "elements", "fields IS NOT NULL")
-        levels.append(level.selectExpr("id", "path", "explode(rules) AS rule"))
-        if not n_objects:
-            return reduce(DataFrame.union, levels)
-        items = _children(level, definitions)
+        for _ in range(_LEVELS_PER_PASS):
+            rows = _judge(_children(rows, definitions))
+        rows, (n_unopened,) = materialize_and_count(rows, "elements", "fields IS NOT NULL")
+        if not n_unopened:
+            return rows
 
 
 def _elements(parent: str) -> dict[str, tuple[str, str]]:
@@ -74,34 +75,36 @@ def _definitions() -> Iterator[tuple]:
         yield "Extension", f"value{kind}", kind, "object", False, None
 
 
-def _children(objects: DataFrame, definitions: DataFrame) -> DataFrame:
-    """One item per value inside the objects. A null may hold a place in a list that has a twin."""
-    members = objects.where("fields IS NOT NULL").selectExpr(
-        "id", "path", "type AS parent", "map_keys(fields) AS keys", "explode(fields) AS (key, member)"
-    )
-    fault = """CASE WHEN type IS NULL THEN 'unknown_element'
+def _children(rows: DataFrame, definitions: DataFrame) -> DataFrame:
+    """One item per value inside the objects; findings pass through. A null may hold a place in a list with a twin."""
+    members = rows.selectExpr(
+        "id", "path", "fault AS found", "type AS parent", "map_keys(fields) AS keys", "explode_outer(fields)"
+    ).withColumnRenamed("value", "member")
+    fault = """CASE WHEN found IS NOT NULL THEN found
+                    WHEN type IS NULL THEN 'unknown_element'
                     WHEN size(list) = 0 OR is_variant_null(member) THEN 'empty_element'
                     WHEN repeats != (list IS NOT NULL) THEN 'wrong_cardinality' END AS fault"""
     has_twin = "left(key, 1) = '_' OR array_contains(keys, '_' || key)"
+    index = "if(fault IS NULL AND repeats, '[' || position || ']', '')"
     return (
         members.join(definitions, ["parent", "key"], "left")
         .selectExpr("*", "try_cast(member AS array<variant>) AS list", fault)
         .selectExpr("*", "posexplode(if(fault IS NULL AND repeats, list, array(member))) AS (position, value)")
         .where(f"NOT (fault IS NULL AND is_variant_null(value) AND ({has_twin}))")
-        .withColumn("path", F.expr("path || '.' || key || if(fault IS NULL AND repeats, '[' || position || ']', '')"))
+        .withColumn("path", F.expr(f"concat_ws('.', path, key) || {index}"))
     )
 
 
 def _judge(items: DataFrame) -> DataFrame:
-    """The items that break `rules` or whose `fields` are still to be looked into."""
+    """A finding for each rule that an item breaks, and a row with the `fields` of each object to look into."""
     described = items.selectExpr(
         "*",
         "if(fault IS NULL AND json_type = 'object', try_cast(value AS map<string, variant>), NULL) AS fields",
         "if(json_type = 'object', NULL, try_cast(value AS string)) AS text",
     )
-    to_open = F.expr(f"if(type IN {tuple(ELEMENTS)}, fields, NULL) AS fields")
-    judged = described.select("id", "path", "type", computed_once(_broken_rules(), to_open))
-    return judged.where("size(rules) > 0 OR fields IS NOT NULL")
+    to_open = F.expr(f"if(size(fields) > 0 AND type IN {tuple(ELEMENTS)}, array(string(NULL)), array())")
+    judged = described.select("id", "path", "type", "fields", F.explode(F.concat(_broken_rules(), to_open)))
+    return judged.selectExpr("id", "path", "type", "col AS fault", "if(col IS NULL, fields, NULL) AS fields")
 
 
 @cache
@@ -123,7 +126,7 @@ def _broken_rules() -> Column:
     }
     value_rules = F.array_remove(F.array(F.coalesce("fault", first_that_applies(value_faults, otherwise=""))), "")
     object_rules = all_that_apply({rule: F.expr(test) for rule, test in _object_faults().items()})
-    return F.when(F.isnull("fields"), value_rules).otherwise(object_rules).alias("rules")
+    return F.when(F.isnull("fields"), value_rules).otherwise(object_rules)
 
 
 def _object_faults() -> dict[str, str]:

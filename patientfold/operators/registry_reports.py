@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patientfold.functions import fhir
 from patientfold.functions.codes import is_domestic, is_domestic_postcode
-from patientfold.functions.rules import all_that_apply
+from patientfold.functions.rules import all_that_apply, computed_once
 from patientfold.functions.text import match_key
 from patientfold.operators.addresses import places
 from patientfold.operators.skew import with_group_totals
@@ -114,8 +114,9 @@ def search_index(masters: DataFrame, master_ids: DataFrame, resolved_addresses:
     )
     return (
         names.unionByName(cities)
-        .where(F.col("text").rlike(r"\p{L}"))
-        .groupBy("master_id", "kind", match_key("text").alias("match_key"))
+        .select("*", computed_once(match_key("text").alias("match_key")))
+        .where("match_key IS NOT NULL")
+        .groupBy("master_id", "kind", "match_key")
         .agg(F.expr("sum(n_values) AS n_values"))
     )
 

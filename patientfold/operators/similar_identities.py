@@ -23,11 +23,12 @@ def similar_pairs(members: DataFrame, crowded_above: int = 64) -> DataFrame:
     The text is the family key, the birth date and the given key. A bucket of more than `crowded_above`
     texts, as a stand-in birth date causes, is split by rare trigrams in a way that loses none of its pairs.
     """
-    texts = (
+    texts = materialize(
         members.where("master_id = group_id")
         .selectExpr("group_id", "group_size", "concat(family, replace(string(birth_date), '-'), given) AS text")
         .repartition(shuffle_partitions(members), "group_id")
-        .select("group_id", "group_size", trigrams("text").alias("pieces"))
+        .select("group_id", "group_size", trigrams("text").alias("pieces")),
+        "texts",
     )
     filed = materialize(_buckets(texts), "buckets")
     sizes, (n_crowded,) = materialize_and_count(
@@ -59,12 +60,9 @@ def similar_pairs(members: DataFrame, crowded_above: int = 64) -> DataFrame:
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    first_few = f"slice(sort_array(transform(hashes, piece -> xxhash64(band, piece))), 1, {_TRIGRAMS_PER_BAND})"
-    return (
-        texts.selectExpr("group_id", "transform(pieces, piece -> xxhash64(piece)) AS hashes")
-        .selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
-        .selectExpr(f"xxhash64({first_few}) AS bucket", "group_id")
-    )
+    first_few = f"slice(sort_array(transform(pieces, piece -> xxhash64(band, piece))), 1, {_TRIGRAMS_PER_BAND})"
+    bands = texts.selectExpr("*", f"explode(sequence(1L, {_BANDS})) AS band")
+    return bands.selectExpr(f"xxhash64({first_few}) AS bucket", "group_id")
 
 
 def _pairs_by_rare_trigrams(crowded: DataFrame, texts: DataFrame) -> DataFrame:

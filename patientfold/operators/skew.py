@@ -45,14 +45,17 @@ def frequent_values(rows: DataFrame, value: str, share: float, per: Sequence[str
     )
 
 
-def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join on `keys`, of which one may be very frequent in `rows`.
 
     If `other` is within the session's broadcast threshold, Spark broadcasts it and nothing is shuffled.
     Otherwise one scan of the keys finds those that would overload a task. Their rows are salted by the
     partition they come from, which also parts exact copies, and only their matches are replicated.
+    Where `rows` is costly to compute, `keys_like` names a cheaper table to scan that has the same keys.
     """
-    hot = {} if _fits_broadcast(other) else _hot_key_shares(rows, keys)
+    hot = {} if _fits_broadcast(other) else _hot_key_shares(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.join(other, list(keys), how)
     n_salts = math.ceil(4 * max(hot.values()) * shuffle_partitions(rows))

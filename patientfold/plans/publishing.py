@@ -8,7 +8,6 @@ from patientfold.plans.exchange import import_patients
 from patientfold.settings import RegistrySettings
 from patientfold.sources.extracts import EXTERNAL_RESOURCES, read_table
 from patientfold.sources.files import replace_table
-from patientfold.sources.scratch import materialize
 
 
 def registry_structure_check(
@@ -24,7 +23,7 @@ def fhir_profile_validation(
     spark: SparkSession, data_dir: str, settings: RegistrySettings = PINNED_SETTINGS
 ) -> DataFrame:
     """Every exported resource with its verdict under the FHIR R4 Patient profile and the path of each issue."""
-    return profile_validation.validate(materialize(consolidation(spark, data_dir).documents(settings), "documents"))
+    return profile_validation.validate(consolidation(spark, data_dir).documents(settings))
 
 
 def patient_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

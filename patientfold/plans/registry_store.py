@@ -54,7 +54,8 @@ class RegistryStore:
             stored_facts = batch.write(FACTS, facts.extract_facts(extracts))
             built = batch.write(RESOURCES, self._resources(facts.consolidate(stored_facts).patients))
             if keep_versions:
-                batch.write(VERSIONS, built.selectExpr("*", "1 version", "date(NULL) valid_from", "date(NULL) valid_to"))
+                first_version = ("1 AS version", "date(NULL) AS valid_from", "date(NULL) AS valid_to")
+                batch.write(VERSIONS, built.selectExpr("*", *first_version))
 
     def merge_deliveries(self, updates: DataFrame) -> list[date]:
         """Apply the messages not applied yet, as one batch per day of arrival, oldest first. Returns those days."""
@@ -73,14 +74,14 @@ class RegistryStore:
 
     def refresh_active_flags(self) -> DataFrame:
         """Bring `active` up to the run date, rewriting only the resources that change, which are returned."""
-        today = self.settings.run_date
+        today, before = self.settings.run_date, self.tables.last_batch()
         active = is_valid_on(F.col("valid_until"), today)
         document = fhir.to_document(F.from_json("patient_fhir", fhir.PATIENT_SCHEMA).withField("active", active))
         stale = self.tables.read(RESOURCES).where(F.col("active") != active)
         changes = _with_digest(stale.withColumns({"active": active, "patient_fhir": document, "day": F.lit(today)}))
         if not stale.isEmpty():
             self._commit([today], changes)
-        return changes.select("id", "valid_until", "patient_fhir")
+        return self.tables.written_after(RESOURCES, before).select("id", "valid_until", "patient_fhir")
 
     def documents(self, as_of: int | None = None) -> DataFrame:
         """The (id, patient_fhir) of every patient, now or as of an earlier batch."""
@@ -88,7 +89,7 @@ class RegistryStore:
 
     def changes(self, since: int, as_of: int | None = None) -> DataFrame:
         """The change set between two batches. Only ids that were written in between are compared."""
-        written = self.tables.keys_written(RESOURCES, since, as_of)
+        written = self.tables.written_after(RESOURCES, since, as_of).select("id")
         return change_set(self.tables.read(RESOURCES, since, written), self.tables.read(RESOURCES, as_of, written))
 
     def versions(self) -> DataFrame:

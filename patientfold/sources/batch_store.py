@@ -97,10 +97,10 @@ class BatchStore:
             rows = rows_of(names)
         return rows.where("NOT _deleted").selectExpr(*self.tables[table].columns)
 
-    def keys_written(self, table: str, after: int, as_of: int | None = None) -> DataFrame:
-        """The keys that the batches `after` one batch and up to another have inserted, updated or deleted."""
+    def written_after(self, table: str, after: int, as_of: int | None = None) -> DataFrame:
+        """The rows, deleting ones included, that the batches `after` one batch and up to another wrote."""
         names = [name for name in self._written(table, as_of) if _number(name) > after and _CHANGES in name]
-        return self.scan(table, names).select(*self.tables[table].keys)
+        return self.scan(table, names).drop("_batch", "_deleted")
 
     def compact(self) -> None:
         """Write the present state of every table as one snapshot, from which later reads start."""

@@ -20,6 +20,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _own_folder = ContextVar("own_folder", default=f"patientfold-{uuid4().hex}")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that has not been used before and that every executor can reach."""
     return child(_scratch_root(spark), f"{label}-{uuid4().hex}")
@@ -63,7 +68,7 @@ def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="patientfold-"))
         shared = context.getCheckpointDir()

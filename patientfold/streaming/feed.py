@@ -1,7 +1,9 @@
 """Reading the update feed, and running a stream so that each micro-batch takes effect exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,10 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from patientfold.sources.batch_store import Batch, BatchStore
 from patientfold.sources.extracts import SCHEMAS, UPDATES
 from patientfold.sources.files import child, is_file
-from patientfold.sources.scratch import scratch_folder, temporary_scratch
+from patientfold.sources.scratch import is_local, scratch_folder, temporary_scratch
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The ids of the messages seen are remembered for good, so state belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_lending = Lock()
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -25,17 +34,15 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> Da
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
     """Start a stream whose checkpoint lies beside its output, so that neither outlives the other.
 
-    It runs `every` interval, such as "1 minute", or else until the feed is exhausted. The ids of the
-    messages seen are remembered for good, so state goes to disk unless the session names a state store.
+    It runs `every` interval, such as "1 minute", or else until the feed is exhausted.
     """
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Each shuffle partition gets a state store of its own, and nothing coalesces them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_set(spark, defaults):
         return writer.option("checkpointLocation", child(output_dir, "_checkpoint")).start()
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
 
 
 def start_batches(
@@ -59,3 +66,17 @@ def staged(rows: DataFrame, spark: SparkSession) -> DataFrame:
     path = scratch_folder(spark, "micro-batch")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings it has not chosen itself. A stream copies them when it starts."""
+    with _lending:
+        lent = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+        for setting in lent:
+            spark.conf.set(setting, defaults[setting])
+        try:
+            yield
+        finally:
+            for setting in lent:
+                spark.conf.unset(setting)

@@ -9,119 +9,140 @@ from datetime import datetime, timedelta
 
 CATCH_ALL = "999999999"
 
-_DAYS = ["2019-12-31", "2020-01-01", "02/01/2020", "2020/02/29", "15-06-2021", "2023-12-31", "2024-01-01"]
-_DAYS += ["2024-12-31", "2025-01-01", "9999-12-31", "1500-03-01"]
-_NO_DAYS = [None, "", " ", "2021-02-29", " 2020-01-01", "2020-01-01\n", "1/2/2020", "2020-01/01", "0000-00-00"]
-_BIRTHS = ["1980-05-17", "17/05/1980", "1980-05-18", "1981-05-17", "1900-01-01", "1899-12-31", "2031-01-01", None, "?"]
-_FAMILIES = ["Tessel", " TESSEL ", "tèssel", "Tesel", "Tassol", "d'Évrac", "DEVRAC", "Œrlo", "Зорук", "--", "  ", None]
-_GIVEN = [json.dumps(names) for names in (["Ana"], ["ana", "Zoë"], [" ANA\xa0"], ["Anna"], ["jean-luc"], [None, " "], [])]
-_GIVEN += ['["Ana"', '["Ana"] x', "['Ana']", '"Ana"', '{"a":"Ana"}', '[7,"Ana"]', None]
-_LINES = ["1 bd Haut", "1 BOULEVARD HAUT", "2 av. R. Bas", "r.x", '3 "ru" du\tPuits, bat 4\\5', "4b ter imp.\nSt Z", " ", None]
-_CITIES = ["Orvé", "ORVE ", "Orvée", "saint-ul", "Saint Ull", "Lointaine-sur-Ombe", "Lointane sur Omb", "12", " ", None]
-_ANSWERS = ["O", "oui ", "Opposé", "OPPOSE", "N", "non", "0", "non opposé", "oui\t", " ", None]
-_STATUSES = ["DEPRECIE", "déprécié", " Dèprecie ", "ACTIF", "actif", "DEPRECIEE", None]
-_CSV_PIECES = ["001", "ipp", "", " a ", '""', '"x,""y""\n"', "b\\", '"cut', 'a"b', '"a"b', "a\r", "a;b"]
+DAYS = ["2019-12-31", "2020-01-01", "02/01/2020", "2020/02/29", "15-06-2021", "2023-12-31", "2024-01-01"]
+DAYS += ["2024-12-31", "2025-01-01", "9999-12-31", "1500-03-01"]
+NO_DAYS = [None, "", " ", "2021-02-29", " 2020-01-01", "2020-01-01\n", "1/2/2020", "2020-01/01", "0000-00-00"]
+BIRTHS = ["1980-05-17", "17/05/1980", "1980-05-18", "1981-05-17", "1900-01-01", "1899-12-31", "2031-01-01", None, "?"]
+FHIR_BIRTHS = ["1980-05-17"] * 4 + ["1980-05-18", "1980", "1980-05", "1980-13", "1981-02-29", "17/05/1980"]
+FAMILIES = ["Tessel", " TESSEL ", "tèssel", "Tesel", "Tassol", "d'Évrac", "DEVRAC", "Œrlo", "Зорук", "--", "  ", None]
+GIVEN = [json.dumps(names) for names in (["Ana"], ["ana", "Zoë"], [" ANA\xa0"], ["Anna"], ["jean-luc"])]
+ODD_GIVEN = ['[null," "]', "[]", '["Ana"', '["Ana"] x', "['Ana']", '"Ana"', '{"a":"Ana"}', '[7,"Ana"]', None]
+LINES = ["1 bd Haut", "1 BOULEVARD HAUT"] * 5
+LINES += ["2 av. R. Bas", "r.x", '3 "ru" du\tPuits, bat 4\\5', "4b ter imp.\nSt Z", " ", None]
+CITIES = ["Orvé"] * 9 + ["ORVE ", "Orvée", "saint-ul", "Saint Ull", "Lointaine-sur-Ombe", "Lointane sur Omb"]
+CITIES += ["12", " ", None]
+ANSWERS = ["O", "oui ", "Opposé", "OPPOSE", "N", "non", "0", "non opposé", "oui\t", " ", None]
+STATUSES = ["DEPRECIE", "déprécié", " Dèprecie ", "ACTIF", "actif", "DEPRECIEE", None]
+CSV_FIELDS = ["001", "ipp", "", " a ", '""', '"x,""y""\n"', "b\\"] * 10 + ['"cut', 'a"b', '"a"b', "a\r", "a;b"]
+CSV_WIDTHS = {"patients": 9, "identifiants_ipp": 4, "adresses": 8, "opposition_recherche": 3, "unknown": 3}
+TOWNS = [("01000", "Orvé"), ("01000", "Saint-Ul"), ("02000", "Saint-Ul"), ("02000", "Orvéa")]
+TOWNS += [("03000", "Lointaine-sur-Ombe"), ("04000", "-")]
+ABBREVIATIONS = {"bd": "Boulevard", "r": "Rue", "av": "R"}
 
 
-def awkward_tables(seed, n_ids=150):
-    """Rows for every table, by table name. A third of the addresses, answers and messages have the catch-all id."""
-    chance = random.Random(seed)
-    pick = chance.choice
+class RowMaker(random.Random):
+    """Makes one random row at a time."""
+
+    def __init__(self, seed, n_ids):
+        super().__init__(seed)
+        self.n_ids = n_ids
+        self.extracts = {
+            "patients": self.patient,
+            "identifiants_ipp": self.status,
+            "adresses": self.address,
+            "opposition_recherche": self.answer,
+        }
 
-    def some_id(catch_all=0.02, among=n_ids):
-        if chance.random() < catch_all:
+    def some_id(self, catch_all=0.02, among=1.0):
+        if self.random() < catch_all:
             return CATCH_ALL
-        number = f"{chance.randrange(among):09d}"
-        return pick([number] * 20 + [f" {number} ", f"{number}\t", "  ", None])
-
-    def day(missing=0.2):
-        return pick(_NO_DAYS if chance.random() < missing else _DAYS)
-
-    makers = {
-        "patients": lambda: {
-            "ipp": some_id(),
-            "nom_naissance": pick(_FAMILIES),
-            "nom_usuel": pick([None] * 20 + _FAMILIES),
-            "prenoms": pick(_GIVEN[:5] * 4 + _GIVEN),
-            "date_naissance": pick(_BIRTHS),
-            "sexe": pick(["M", "1", " f", "Femme", "I", None]),
-            "date_deces": day(0.85),
-            "date_fin_validite": day(0.6),
-        },
-        "identifiants_ipp": lambda: {
-            "ipp": some_id(0, n_ids // 2),
-            "statut": pick(_STATUSES),
-            "ipp_principal": some_id(0.15, pick([n_ids // 10, n_ids // 2, n_ids + 20])),
-            "date_modification": day(),
-        },
-        "adresses": lambda: {
-            "ipp": some_id(0.33, n_ids + 20),
-            "ligne_adresse": pick(_LINES[:2] * 4 + _LINES),
-            "code_postal": pick(["01000"] * 8 + [" 01000", "02000", "03000", "99999", "1000", "AB1 2C", " ", None]),
-            "ville": pick(_CITIES[:1] * 8 + _CITIES),
-            "pays": pick(["France", " FRANCE", "Suisse", " ", None]),
-            "type_adresse": pick(["actuelle", " Ancienne", None]),
-            "date_debut": day(),
-            "date_fin": day(0.5),
-        },
-        "opposition_recherche": lambda: {
-            "ipp": some_id(0.33, n_ids + 20),
-            "opposition": pick(_ANSWERS),
-            "date_recueil": day(),
-        },
-    }
+        number = f"{self.randrange(int(self.n_ids * among)):09d}"
+        return self.choice([number] * 20 + [f" {number} ", f"{number}\t", "  ", None])
+
+    def day(self, missing=0.2):
+        return self.choice(NO_DAYS if self.random() < missing else DAYS)
+
+    def patient(self):
+        return {
+            "ipp": self.some_id(),
+            "nom_naissance": self.choice(FAMILIES),
+            "nom_usuel": self.choice([None] * 20 + FAMILIES),
+            "prenoms": self.choice(GIVEN * 5 + ODD_GIVEN),
+            "date_naissance": self.choice(BIRTHS),
+            "sexe": self.choice(["M", "1", " f", "Femme", "I", None]),
+            "date_deces": self.day(0.85),
+            "date_fin_validite": self.day(0.6),
+        }
 
-    def update(message_id):
+    def status(self):
+        return {
+            "ipp": self.some_id(0, among=0.5),
+            "statut": self.choice(STATUSES),
+            "ipp_principal": self.some_id(0.15, among=self.choice([0.1, 0.5, 1.15])),
+            "date_modification": self.day(),
+        }
+
+    def address(self):
+        return {
+            "ipp": self.some_id(0.33, among=1.15),
+            "ligne_adresse": self.choice(LINES),
+            "code_postal": self.choice(["01000"] * 8 + [" 01000", "02000", "03000", "99999", "1000", "AB1", " ", None]),
+            "ville": self.choice(CITIES),
+            "pays": self.choice(["France", " FRANCE", "Suisse", " ", None]),
+            "type_adresse": self.choice(["actuelle", " Ancienne", None]),
+            "date_debut": self.day(),
+            "date_fin": self.day(0.5),
+        }
+
+    def answer(self):
+        return {"ipp": self.some_id(0.33, among=1.15), "opposition": self.choice(ANSWERS), "date_recueil": self.day()}
+
+    def message(self, number):
         """The clocks of Paris skip an hour on 31 March 2024. Columns of the other extracts are filled too."""
-        name = pick([*makers] * 5 + ["sejours", "Patients"])
-        sent = datetime(2024, 3, 30) + timedelta(hours=2 * chance.randrange(18), microseconds=pick([0, 0, 1]))
-        columns = {column: value for make in makers.values() for column, value in make().items()}
-        own = makers[name]() if name in makers else {}
-        delay = timedelta(hours=pick([0, 0, 1, 1, 2, 30]))
-        return {**columns, **own, "message_id": message_id, "extract_name": name, "sent_at": sent, "received_at": sent + delay}
-
-    def csv_record(record_id):
-        name, n_fields = pick([("patients", 9), ("identifiants_ipp", 4), ("adresses", 8), ("opposition_recherche", 3)])
-        text = ",".join(pick(_CSV_PIECES[:7] * 9 + _CSV_PIECES) for _ in range(n_fields + pick([0, 0, 0, 1, -1])))
-        return {"record_id": record_id, "extract_name": pick([name] * 9 + ["x"]), "csv_text": pick([text] * 18 + ["", None])}
-
-    def resource(line_id):
+        name = self.choice([*self.extracts] * 5 + ["sejours", "Patients"])
+        sent = datetime(2024, 3, 30) + timedelta(hours=2 * self.randrange(18), microseconds=self.choice([0, 0, 1]))
+        received = sent + timedelta(hours=self.choice([0, 0, 1, 1, 2, 30]))
+        others = {column: value for make in self.extracts.values() for column, value in make().items()}
+        own = self.extracts.get(name, dict)()
+        return {**others, **own, "message_id": number, "extract_name": name, "sent_at": sent, "received_at": received}
+
+    def csv_record(self, number):
+        name = self.choice(list(CSV_WIDTHS))
+        text = ",".join(self.choices(CSV_FIELDS, k=CSV_WIDTHS[name] + self.choice([0, 0, 0, 1, -1])))
+        return {"record_id": number, "extract_name": name, "csv_text": self.choice([text] * 18 + ["", None])}
+
+    def resource(self, number):
+        pick = self.choice
         period = {"start": pick(["2020-01-01", "2021"]), "end": pick(["2020-01-01", "2020-06", "2022-01-01"])}
         fields = {
             "resourceType": pick(["Patient"] * 9 + ["patient", None]),
-            "id": pick([f"E-{chance.randrange(150)}"] * 12 + ["", "a b", "x" * 65, 7]),
+            "id": pick([f"E-{self.randrange(150)}"] * 12 + ["", "a b", "x" * 65, 7]),
             "identifier": pick([[], [{"value": "1"}], [{"value": "1"}, {"value": 'null, {} and ""'}]]),
             "name": [
-                {"use": pick(["usual", "official"]), "family": pick(_FAMILIES[:9]), "given": [pick(["Ana", "Anna"]), "Z"]}
-                for _ in range(2)
+                {"use": use, "family": pick(FAMILIES[:9]), "given": [pick(["Ana", "Anna"]), "Z"]}
+                for use in self.choices(["usual", "official"], k=2)
             ],
             "gender": pick(["female", "other", "F", None]),
-            "birthDate": pick(["1980-05-17"] * 4 + ["1980-05-18", "1980", "1980-05", "1980-13", "1981-02-29", "17/05/1980"]),
+            "birthDate": pick(FHIR_BIRTHS),
             "address": [{"use": pick(["home", "old"]), "city": pick(["Orvé", "Ul"]), "period": period}],
             "extension": [{"url": pick(["a/opposition", "a/opposition2"]), "valueBoolean": pick([True, False])}],
             "other": pick([1, 2, "a\\", {"": 1}, [[{"deep": [pick([None, "", [], {}])]}]]]),
         }
-        kept = chance.sample(sorted(fields), pick([9, 9, 9, 8, 5]))
-        text = json.dumps({key: fields[key] for key in kept})
-        broken = [text[:-1], f"{text}}}", f"{text} x", f"[{text}]", f"{text},{text}", text.replace('"', "'"), "{}", "", None]
-        return {"line_id": line_id, "json_text": pick([text] * 40 + [f" {text} "] + broken)}
+        text = json.dumps({key: fields[key] for key in self.sample(sorted(fields), pick([9, 9, 9, 8, 5]))})
+        broken = [text[:-1], f"{text}}}", f"{text} x", f"[{text}]", f"{text},{text}", text.replace('"', "'")]
+        return {"line_id": number, "json_text": pick([text] * 40 + [f" {text} ", *broken, "{}", "", None])}
+
+    def review(self, number):
+        ids = {"ipp_a": self.some_id() or "", "ipp_b": self.some_id() or ""}
+        return {"review_id": number, **ids, "same_person": self.choice([False, False, False, True, None])}
+
+    def with_copies(self, rows):
+        return rows + self.sample(rows, len(rows) // 8)
 
-    def with_copies(rows):
-        return rows + chance.sample(rows, len(rows) // 8)
 
-    sizes = {"patients": 2 * n_ids, "identifiants_ipp": n_ids, "adresses": 5 * n_ids, "opposition_recherche": 3 * n_ids}
-    towns = [("01000", "Orvé"), ("01000", "Saint-Ul"), ("02000", "Saint-Ul"), ("03000", "Lointaine-sur-Ombe")]
+def awkward_tables(seed, n_ids=150):
+    """Rows for every table, by table name. A third of the addresses and of the answers have the catch-all id."""
+    make = RowMaker(seed, n_ids)
+    rows_per_id = {"patients": 2, "identifiants_ipp": 1, "adresses": 5, "opposition_recherche": 3}
     return {
-        **{name: with_copies([makers[name]() for _ in range(size)]) for name, size in sizes.items()},
-        "extract_updates": with_copies([update(number) for number in range(2 * n_ids)]),
-        "raw_csv_records": [csv_record(number) for number in range(300)],
-        "external_resources": [resource(number) for number in range(300)],
-        "identity_reviews": [
-            {"review_id": number, "ipp_a": some_id() or "", "ipp_b": some_id() or "", "same_person": verdict}
-            for number, verdict in enumerate(chance.choices([False, False, False, True, None], k=20 * n_ids))
-        ],
-        "postal_directory": [{"code_postal": code, "ville": town} for code, town in [*towns, ("02000", "Orvéa"), ("04000", "-")]],
-        "street_abbreviations": [
-            {"abbreviation": short, "full_word": full} for short, full in {"bd": "Boulevard", "r": "Rue", "av": "R"}.items()
-        ],
+        **{
+            name: make.with_copies([make.extracts[name]() for _ in range(n_rows * n_ids)])
+            for name, n_rows in rows_per_id.items()
+        },
+        "extract_updates": make.with_copies([make.message(number) for number in range(2 * n_ids)]),
+        "raw_csv_records": [make.csv_record(number) for number in range(300)],
+        "external_resources": [make.resource(number) for number in range(300)],
+        "identity_reviews": [make.review(number) for number in range(20 * n_ids)],
+        "postal_directory": [{"code_postal": code, "ville": town} for code, town in TOWNS],
+        "street_abbreviations": [{"abbreviation": short, "full_word": full} for short, full in ABBREVIATIONS.items()],
     }

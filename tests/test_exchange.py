@@ -107,7 +107,8 @@ def test_files_with_nothing_but_a_header_give_an_empty_export(spark, tmp_path):
 
 
 def test_csv_values_are_read_as_written(spark, tmp_path):
-    values = ["007", "  padded ", "#not a comment", 'a "b", c', "two\nlines", "cr\rlf\r\nend", "back\\", '\\"', "é" * 5000]
+    values = ["007", "  padded ", "#not a comment", 'a "b", c', "two\nlines", "cr\rlf\r\nend", "back\\", '\\"']
+    values.append("é" * 5000)
     columns = EXTRACT_COLUMNS[ADDRESSES]
     write_csv(tmp_path / "adresses.csv", columns, [dict.fromkeys(columns, value) for value in [*values, None]])
     assert bag(read_csv_extract(spark, tmp_path, ADDRESSES)) == bag((value,) * 8 for value in [*values, None])

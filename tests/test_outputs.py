@@ -15,6 +15,7 @@ ROWS_WHEN_EMPTY = {
     "anomaly_counters": 12,
     "extract_column_profile": 23,
     "approx_extract_overlap": 6,
+    "opt_out_rates": 1,
 }
 
 
@@ -44,7 +45,8 @@ def test_each_csv_record_lands_in_one_table_however_often_it_is_loaded(spark, aw
 def test_a_new_objector_disappears_from_the_stored_cohort(spark, tmp_path, written):
     people, objection = [patient("a"), patient("b")], [answer("a", "O", "2020-01-01"), answer("a", "?", "2021-01-01")]
     JOBS["research_cohort"](spark, write_tables(tmp_path / "before", patients=people), tmp_path)
-    JOBS["research_cohort"](spark, write_tables(tmp_path / "after", patients=people, opposition_recherche=objection), tmp_path)
+    after = write_tables(tmp_path / "after", patients=people, opposition_recherche=objection)
+    JOBS["research_cohort"](spark, after, tmp_path)
     assert bag(written("research_cohort")) == bag([("b", ["b"], "no_answer", None)])
 
 

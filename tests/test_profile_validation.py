@@ -26,16 +26,21 @@ RICH = {
     "link": [{"other": {"display": "Ana"}, "type": "replaced-by"}],
 }
 
+DEEP_FAULT = ("link[0].other.identifier.type.coding[0].code", "bad_format")
+
 CASES = [
     (RICH, []),
     ({"resourceType": "Person"}, [("resourceType", "unknown_code")]),
     ({"id": "a b"}, [("id", "bad_format")]),
-    ({"nickname": "x", "name": [{"famly": "x"}]}, [("name[0].famly", "unknown_element"), ("nickname", "unknown_element")]),
+    ({"nickname": "x"}, [("nickname", "unknown_element")]),
+    ({"name": [{"famly": "x"}]}, [("name[0].famly", "unknown_element")]),
     ({"active": "true", "id": 7}, [("active", "wrong_type"), ("id", "wrong_type")]),
     ({"name": ["Ana"], "gender": {"code": "F"}}, [("gender", "wrong_type"), ("name[0]", "wrong_type")]),
     ({"name": {"family": "x"}, "gender": ["male"]}, [("gender", "wrong_cardinality"), ("name", "wrong_cardinality")]),
     ({"name": [], "gender": None}, [("gender", "empty_element"), ("name", "empty_element")]),
-    ({"address": [{"line": ["x", None]}, {}]}, [("address[0].line[1]", "empty_element"), ("address[1]", "empty_element")]),
+    ({"address": [{"line": ["x", None]}]}, [("address[0].line[1]", "empty_element")]),
+    ({"address": [{"city": "x"}, {}]}, [("address[1]", "empty_element")]),
+    ({"link": [{"type": "refer", "other": {"identifier": {"type": {"coding": [{"code": " "}]}}}}]}, [DEEP_FAULT]),
     ({"name": [{"family": "", "text": " "}]}, [("name[0].family", "empty_element"), ("name[0].text", "bad_format")]),
     ({"gender": "F", "address": [{"use": "main"}]}, [("address[0].use", "unknown_code"), ("gender", "unknown_code")]),
     ({"birthDate": "1981-02-29"}, [("birthDate", "bad_format")]),
@@ -60,7 +65,8 @@ CASES = [
 @pytest.fixture(scope="module")
 def verdicts(spark):
     texts = [json.dumps({"resourceType": "Patient", **doc}) if isinstance(doc, dict) else doc for doc, _ in CASES]
-    return {row.id: row for row in validate(small_table(spark, enumerate(texts), "id int, patient_fhir string")).collect()}
+    documents = small_table(spark, enumerate(texts), "id int, patient_fhir string")
+    return {row.id: row for row in validate(documents).collect()}
 
 
 @pytest.mark.parametrize("number", range(len(CASES)))

@@ -45,7 +45,8 @@ def test_patients_of_a_large_city(spark):
 
 def test_patients_per_city_in_the_sample(spark, sample_dir):
     addresses = plain_sql.statement("resolved_addresses")
-    _, exact = sql_rows(sample_dir, f"SELECT city, count(DISTINCT master_id) FROM ({addresses}) WHERE city != '' GROUP BY 1")
+    sql = f"SELECT city, count(DISTINCT master_id) FROM ({addresses}) WHERE city IS NOT NULL GROUP BY city"
+    _, exact = sql_rows(sample_dir, sql)
     assert dict(approx_patients_per_city(spark, sample_dir).collect()) == pytest.approx(dict(exact), rel=0.05, abs=2)
 
 

@@ -32,7 +32,7 @@ def test_later_batches_replace_and_delete_keys_and_earlier_states_stay_readable(
 
     assert bag(store.read("keyed")) == bag([("a", 2), ("b", 3), ("c", 1)])
     assert bag(store.read("keyed", as_of=1)) == bag([("a", 2), ("c", 1), ("d", 2)])
-    assert bag(store.read("keyed", 0, store.keys_written("keyed", after=0))) == bag([("a", 1), ("b", 1)])
+    assert bag(store.read("keyed", 0, store.written_after("keyed", 0).select("key"))) == bag([("a", 1), ("b", 1)])
     assert store.read("log").count() == 8
     assert not any("0000000000-" in path for path in store.read("keyed").inputFiles())
 

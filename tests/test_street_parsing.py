@@ -37,11 +37,13 @@ KNOWN = {
 
 def assembled_lines():
     chance = random.Random(4)
-    types = {"Rue": "r. ru", "Avenue": "av avn avenu", "Boulevard": "bd boulvard", "Chemin": "chm chemni", "Allée": "allee"}
+    types = {"Rue": "r. ru", "Avenue": "av avn avenu", "Boulevard": "bd boulvard", "Chemin": "chm chemni"}
+    types["Allée"] = "allee"
     lines = {}
     for _ in range(500):
         number = f"{chance.randint(1, 300)}{chance.choice(['', '', 'B', ' Bis'])}"
-        kind, name = chance.choice(list(types)), chance.choice(["Du Puits", "Ivo Tessel", "De La Gare", "Des Trois Ifs"])
+        kind = chance.choice(list(types))
+        name = chance.choice(["Du Puits", "Ivo Tessel", "De La Gare", "Des Trois Ifs"])
         written = chance.choice([kind, *types[kind].split()])
         complement = chance.choice([None, "Appartement 3", "Bâtiment C"])
         parts = [chance.choice([f"{number} {written} {name}", f"{written} {name} {number}"]), complement]
@@ -62,7 +64,8 @@ def test_known_lines(parsed, line):
 
 
 def test_only_unlisted_spellings_count_as_guessed(parsed):
-    assert {line for line in KNOWN if parsed[line].type_guessed} == {"7 bvd Haut", "7 aveneu Ulm", "7 ure Ulm", "mpasse Ulm"}
+    guessed = {line for line in KNOWN if parsed[line].type_guessed}
+    assert guessed == {"7 bvd Haut", "7 aveneu Ulm", "7 ure Ulm", "mpasse Ulm"}
 
 
 def test_assembled_lines_come_apart_again(parsed):
