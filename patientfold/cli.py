@@ -35,11 +35,8 @@ def _list_jobs() -> None:
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    export = export_patients(
-        spark, arguments.input, arguments.output, _settings(arguments), arguments.single_file, arguments.multi_line
-    )
-    for stage, n_rows in export.row_counts.items():
-        print(f"{stage:24}{n_rows:>12}")
+    settings = _settings(arguments)
+    export_patients(spark, arguments.input, arguments.output, settings, arguments.single_file, arguments.multi_line)
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:

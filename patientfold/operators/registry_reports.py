@@ -40,8 +40,8 @@ def audit_view(masters: DataFrame, resolved_addresses: DataFrame, latest_answers
 
 
 def preview(stage: DataFrame, n_rows: int = 20) -> DataFrame:
-    """The first rows by master id of the audit view or of any other stage of a run."""
-    return stage.orderBy("master_id").limit(n_rows)
+    """The first rows of the audit view, the timeline or any other stage, by master id and then the other columns."""
+    return stage.orderBy("master_id", *stage.columns).limit(n_rows)
 
 
 def check_structure(registry: DataFrame) -> tuple[DataFrame, DataFrame]:

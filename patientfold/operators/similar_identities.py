@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patientfold.functions.similarity import trigrams
 from patientfold.operators.duplicates import equal_groups, member_pairs
-from patientfold.operators.skew import shuffle_partitions, with_group_totals
+from patientfold.operators.skew import balanced_join, shuffle_partitions, with_group_totals
 from patientfold.sources.scratch import materialize, materialize_and_count
 
 # Two identities are similar if this many of every hundred trigrams in either are in both.
@@ -31,14 +31,13 @@ def similar_pairs(members: DataFrame, crowded_above: int = 64) -> DataFrame:
         "texts",
     )
     filed = materialize(_buckets(texts), "buckets")
-    sizes, (n_crowded,) = materialize_and_count(
-        filed.groupBy("bucket").count().where("count > 1"), "bucket-sizes", f"count > {crowded_above}"
-    )
-    small = filed.join(sizes.where(f"count <= {crowded_above}"), "bucket", "semi")
+    sizes = materialize(filed.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
+    shared = balanced_join(filed, sizes, ["bucket"])
+    shared, (n_crowded,) = materialize_and_count(shared, "shared-buckets", f"count > {crowded_above}")
+    small, crowded = (shared.where(f"count {test} {crowded_above}").drop("count") for test in ("<=", ">"))
     candidates = small.toDF("bucket", "id_a").join(small.toDF("bucket", "id_b"), "bucket").where("id_a < id_b")
     candidates = candidates.drop("bucket")
     if n_crowded:
-        crowded = materialize(filed.join(sizes.where(f"count > {crowded_above}"), "bucket", "semi"), "crowded")
         candidates = candidates.union(_pairs_by_rare_trigrams(crowded, texts))
 
     def side(name: str) -> DataFrame:

@@ -29,10 +29,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def frequent_values(rows: DataFrame, value: str, share: float, per: Sequence[str] = ()) -> DataFrame:
     """(`per`, value, n_rows, n_total) for the values of an SQL expression that hold `share` of the rows or more.
 
-    One scan with frequent-item sketches. A count is off by less than 0.3 times that share of the rows,
+    One scan with frequent-item sketches. A count is off by less than a fifth of that share of the rows,
     and no value with under half the share appears, which bounds the result.
     """
-    top = f"approx_top_k({value}, {math.ceil(4 / share)}, {math.ceil(100 / share)}) AS top"
+    top = f"approx_top_k({value}, {math.ceil(8 / share)}, {math.ceil(32 / share)}) AS top"
     return (
         rows.withColumn("_group", F.expr(f"spark_partition_id() % {SKETCH_GROUPS}"))
         .groupBy(*per, "_group")
@@ -41,7 +41,7 @@ def frequent_values(rows: DataFrame, value: str, share: float, per: Sequence[str
         .groupBy(*per, F.expr("entry.item AS value"))
         .agg(F.expr("sum(entry.count) AS n_rows"), F.expr("sum(if(place > 0, 0, n_in_group)) AS n_total"))
         .withColumn("n_total", F.sum("n_total").over(Window.partitionBy(*per)))
-        .where(f"n_rows >= n_total * {0.6 * share}D")
+        .where(f"n_rows >= n_total * {0.7 * share}D")
     )
 
 

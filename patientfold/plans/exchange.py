@@ -43,7 +43,8 @@ def export_patients(
     documents = Consolidation.of(extracts).documents(settings or RegistrySettings())
     written = write_documents(documents, output_dir, single_file)
     row_counts = dict(stage_counts(extracts, written).collect())
-    log.info("Rows per stage: %s", row_counts)
+    for stage, n_rows in row_counts.items():
+        log.info("%-24s%12d rows", stage, n_rows)
     return Export(written, row_counts)
 
 

@@ -177,9 +177,10 @@ def flag_missing_answers(feed: DataFrame, output_dir: str, every: str | None = N
             "source_id", "date(sent_at) AS day", "sent_at AS earliest", "sent_at AS latest"
         )
         known = store.read("answer_days", matching=ids).union(batch.write("answer_days", per_day(answers)))
-        waiting = store.read("unanswered", matching=ids).selectExpr("*", "true AS listed")
+        waiting = balanced_join(store.read("unanswered"), ids, ["source_id"], "semi").selectExpr("*", "true AS listed")
         admitted = rows.where("is_admission").selectExpr("message_id", "source_id", "sent_at", "false AS listed")
-        asking = waiting.union(admitted).selectExpr("*", "explode(array(date(sent_at), date(sent_at) + 1)) AS day")
+        asking = waiting.unionByName(admitted)
+        asking = asking.selectExpr("*", "explode(array(date(sent_at), date(sent_at) + 1)) AS day")
         judged = (
             balanced_join(asking, per_day(known), ["source_id", "day"], "left")
             .groupBy("message_id", "source_id", "sent_at")
