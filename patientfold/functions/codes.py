@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from patientfold.functions.text import fold_accents
 
+Spellings = Mapping[str, Sequence[str]] | Mapping[bool, Sequence[str]]
+
 # The spellings of each sex, in lower case.
 GENDER_CODES = {"male": ("m", "1", "homme", "male", "h"), "female": ("f", "2", "femme", "female")}
 UNKNOWN_GENDER = "unknown"
@@ -21,25 +23,25 @@ DEPRECATED = "DEPRECIE"
 HOME_COUNTRY = "France"
 
 
-def decode(code: Column, spellings: Mapping[str | bool, Sequence[str]]) -> Column:
+def decode(code: Column, spellings: Spellings) -> Column:
     """The meaning that lists `code` among its spellings; null if none does."""
     entries = (F.lit(item) for meaning, codes in spellings.items() for text in codes for item in (text, meaning))
     return F.try_element_at(F.create_map(*entries), code)
 
 
-def known_gender(code: Column | str) -> Column:
+def known_gender(code: Column | str, spellings: Spellings = GENDER_CODES) -> Column:
     """`male`, `female` or null, whatever the case and the outer spaces."""
-    return decode(F.lower(F.trim(code)), GENDER_CODES)
+    return decode(F.lower(F.trim(code)), spellings)
 
 
-def gender(code: Column | str) -> Column:
+def gender(code: Column | str, spellings: Spellings = GENDER_CODES) -> Column:
     """The FHIR gender: `male`, `female`, or `unknown` for a missing or unrecognised code."""
-    return F.coalesce(known_gender(code), F.lit(UNKNOWN_GENDER))
+    return F.coalesce(known_gender(code, spellings), F.lit(UNKNOWN_GENDER))
 
 
-def opt_out_flag(answer: Column | str) -> Column:
+def opt_out_flag(answer: Column | str, spellings: Spellings = OPT_OUT_CODES) -> Column:
     """True for an objection to research, false for none, null for a blank or unreadable answer."""
-    return decode(F.lower(fold_accents(F.trim(answer))), OPT_OUT_CODES)
+    return decode(F.lower(fold_accents(F.trim(answer))), spellings)
 
 
 def id_status(status: Column | str) -> Column:

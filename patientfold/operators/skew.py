@@ -6,7 +6,7 @@ operators give the plain results while spreading every key over as many tasks as
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,7 +59,7 @@ def balanced_join(
     if not hot:
         return rows.join(other, list(keys), how)
     n_salts = math.ceil(4 * max(hot.values()) * shuffle_partitions(rows))
-    salts = f"if({_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)}), {n_salts}, 1)"
+    salts = f"if({_is_among(keys, hot)}, {n_salts}, 1)"
     salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     replicated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
@@ -86,10 +86,11 @@ class Running:
     combine: Callable[[Column, Column], Column]
     looks_ahead: bool = False
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+    def over(self, value: Column, keys: Sequence[str], order: str) -> Column:
         """The aggregate of `value` as a window. Looking ahead reverses the order, which keeps it linear."""
-        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        window = Window.partitionBy(*keys).orderBy(F.desc(order) if self.looks_ahead else order)
+        so_far = self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return self.combine(so_far, F.lit(None))
 
 
 def rows_before() -> Running:
@@ -105,33 +106,44 @@ def max_after(value: Column) -> Running:
 def with_running(rows: DataFrame, key: str, order: str, **aggregates: Running) -> DataFrame:
     """Add running `aggregates` per non-null `key`, in ascending `order`; equal rows follow one another.
 
-    The rows are cut into evenly sized slices by range of (key, order), and each slice runs its own
-    window. Only keys that straddle a cut need totals from other slices. There are at most two such keys
-    per slice, which bounds the table that is broadcast to correct them.
+    The rows of hot keys are cut into evenly sized slices by range of (key, order), and each slice runs
+    its own window; every other key is one slice. The totals of the other slices are then added from a
+    table that can be broadcast, since it has no more rows than there are hot keys and slices.
     """
+    rows = materialize(rows, "to-number")
+    hot = _hot_key_shares(rows, [key])
+    if not hot:
+        return _with_local_totals(rows, [key], order, aggregates)
+
+    is_hot = _is_among([key], hot)
     sliced = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
+        rows.where(is_hot)
+        .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(key, order, "_origin")
         .selectExpr("* EXCEPT (_origin)", "spark_partition_id() AS _slice"),
         "slices",
     )
-    edges = sliced.groupBy("_slice").agg(F.explode(F.array(F.min(key), F.max(key))).alias(key))
+    elsewhere = (running.over(F.col(name), [key], "_slice").alias(name) for name, running in aggregates.items())
     carried = (
-        sliced.join(F.broadcast(edges), [key, "_slice"], "semi")
-        .groupBy(key, "_slice")
+        sliced.groupBy(key, "_slice")
         .agg(*(running.aggregate(running.value).alias(name) for name, running in aggregates.items()))
-        .select(
-            key,
-            "_slice",
-            *(running.over(F.col(name), [key], ["_slice"]).alias(name) for name, running in aggregates.items()),
-        )
+        .select(key, "_slice", F.struct(*elsewhere).alias("_carried"))
+    )
+    all_slices = rows.where(f"NOT {is_hot}").selectExpr("*", "0 AS _slice").union(sliced)
+    totals = {name: running.combine(F.col(name), F.col(f"_carried.{name}")) for name, running in aggregates.items()}
+    return (
+        _with_local_totals(all_slices, [key, "_slice"], order, aggregates)
+        .join(F.broadcast(carried), [key, "_slice"], "left")
+        .withColumns(totals)
+        .select(*rows.columns, *aggregates)
     )
-    numbered = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(order)))
-    totals = {
-        name: running.combine(F.col(name), running.over(running.value, [key, "_slice"], ["_place"]))
-        for name, running in aggregates.items()
-    }
-    return numbered.join(F.broadcast(carried), [key, "_slice"], "left").withColumns(totals).drop("_slice", "_place")
+
+
+def _with_local_totals(rows: DataFrame, keys: list[str], order: str, aggregates: dict[str, Running]) -> DataFrame:
+    """Equal rows are numbered first, so that looking back and looking ahead agree on which comes before which."""
+    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+    totals = {name: running.over(running.value, keys, "_place") for name, running in aggregates.items()}
+    return numbered.withColumns(totals).drop("_place")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -147,5 +159,9 @@ def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {key.value: key.n_rows / key.n_total for key in frequent if key.n_rows > 1}
 
 
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

@@ -99,7 +99,9 @@ def read_csv_extract(spark: SparkSession, input_dir: str, name: str, multi_line:
     if missing:
         raise ValueError(f"The header of {path} lacks the columns {', '.join(missing)}")
     schema = StructType([StructField(column, StringType()) for column in header])
-    rows = spark.read.options(**options).schema(schema).csv(path).select(*EXTRACT_COLUMNS[name])
+    # Spark can make sure that all files have this same header, unless one of its columns has no name.
+    has_unnamed = any(column == f"_c{place}" for place, column in enumerate(header))
+    rows = spark.read.options(**options).csv(path, schema, enforceSchema=has_unnamed).select(*EXTRACT_COLUMNS[name])
     return _spread(rows, path, splittable=not multi_line)
 
 

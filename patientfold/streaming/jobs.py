@@ -26,9 +26,10 @@ _REDIRECTS = Table("source_id string, target_id string")
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started stream, and a function that reads what it has committed so far."""
+    """A started stream, the store that it writes to, and a function that reads its result so far."""
 
     query: StreamingQuery
+    store: BatchStore
     read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
@@ -54,7 +55,7 @@ def land_updates(feed: DataFrame, output_dir: str, every: str | None = None) ->
         return rows.selectExpr("message_id", f"'{table}' AS destination", "source_id", "date(received_at) received_on")
 
     query = start_batches(_once(feed), store, write, every)
-    return RunningJob(query, lambda: reduce(DataFrame.union, map(landed, store.tables)))
+    return RunningJob(query, store, lambda: reduce(DataFrame.union, map(landed, store.tables)))
 
 
 def refresh_registry(feed: DataFrame, registry: RegistryStore, every: str | None = None) -> RunningJob:
@@ -65,7 +66,7 @@ def refresh_registry(feed: DataFrame, registry: RegistryStore, every: str | None
             registry.merge(staged(rows, registry.spark))
 
     query = start(registry.spark, feed.writeStream.foreachBatch(merge), registry.tables.path, every)
-    return RunningJob(query, registry.documents)
+    return RunningJob(query, registry.tables, registry.documents)
 
 
 def upsert_patients(feed: DataFrame, output_dir: str, every: str | None = None) -> RunningJob:
@@ -121,7 +122,7 @@ def track_answers(feed: DataFrame, run: Consolidation, output_dir: str, every: s
         batch.write("answers", merged.select("*", "answer.*"))
 
     answers = cleaning.clean_answers(_once(_messages(feed, ANSWERS)))
-    return RunningJob(start_batches(answers, store, write, every), lambda: store.read("answers"))
+    return RunningJob(start_batches(answers, store, write, every), store, lambda: store.read("answers"))
 
 
 def track_homes(feed: DataFrame, run: Consolidation, output_dir: str, every: str | None = None) -> RunningJob:
@@ -150,7 +151,8 @@ def track_homes(feed: DataFrame, run: Consolidation, output_dir: str, every: str
         moved = f"first_place IS DISTINCT FROM {place} AS moved"
         return store.read("homes").where("has_news").selectExpr("* EXCEPT (first_place, has_news)", moved)
 
-    return RunningJob(start_batches(cleaning.clean_addresses(_messages(feed, ADDRESSES)), store, write, every), read)
+    moves = cleaning.clean_addresses(_messages(feed, ADDRESSES))
+    return RunningJob(start_batches(moves, store, write, every), store, read)
 
 
 def flag_missing_answers(feed: DataFrame, output_dir: str, every: str | None = None) -> RunningJob:
@@ -194,7 +196,7 @@ def flag_missing_answers(feed: DataFrame, output_dir: str, every: str | None = N
     is_admission = F.expr(f"extract_name = '{PATIENTS}' AS is_admission")
     events = cleaning.clean_answers(_messages(feed, PATIENTS, ANSWERS), "message_id", "sent_at", is_admission)
     query = start_batches(events.where("is_admission OR opted_out IS NOT NULL"), store, write, every)
-    return RunningJob(query, lambda: store.read("unanswered"))
+    return RunningJob(query, store, lambda: store.read("unanswered"))
 
 
 def alert_on_deprecated_ids(feed: DataFrame, links: DataFrame, output_dir: str, every: str | None = None) -> RunningJob:
@@ -212,7 +214,7 @@ def alert_on_deprecated_ids(feed: DataFrame, links: DataFrame, output_dir: str,
 
     senders = _messages(feed, PATIENTS, ADDRESSES, ANSWERS)
     senders = senders.select("message_id", cleaning.source_id(), "extract_name", "sent_at")
-    return RunningJob(start_batches(senders, store, write, every), lambda: store.read("alerts"))
+    return RunningJob(start_batches(senders, store, write, every), store, lambda: store.read("alerts"))
 
 
 def _messages(feed: DataFrame, *extract_names: str) -> DataFrame:
@@ -236,4 +238,4 @@ def _upsert(aggregate: DataFrame, output_dir: str, name: str, table: Table, ever
     """Mirror a streaming aggregate in a keyed table, writing only the groups that each micro-batch changed."""
     store = BatchStore(aggregate.sparkSession, output_dir, {name: table})
     query = start_batches(aggregate, store, lambda rows, batch: batch.write(name, rows), every)
-    return RunningJob(query, lambda: store.read(name))
+    return RunningJob(query, store, lambda: store.read(name))

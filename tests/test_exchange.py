@@ -120,6 +120,14 @@ def test_a_header_that_lacks_a_column_is_refused(spark, tmp_path):
         read_csv_extract(spark, tmp_path, ANSWERS)
 
 
+def test_files_of_one_extract_must_have_the_same_header(spark, tmp_path):
+    columns = EXTRACT_COLUMNS[ANSWERS]
+    for name, order in {"a.csv": columns, "b.csv": columns[::-1]}.items():
+        write_csv(tmp_path / f"{ANSWERS}.csv" / name, order, [{"ipp": "1"}])
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv_extract(spark, tmp_path, ANSWERS).collect()
+
+
 def test_a_folder_with_someone_elses_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "registry").mkdir()
     (tmp_path / "registry" / "notes.txt").write_text("keep me")

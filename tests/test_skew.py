@@ -70,3 +70,10 @@ def test_frequent_values_are_found_among_far_more_values_than_a_sketch_holds(ses
     found = skew.frequent_values(session.range(200_000, numPartitions=5), value, share=0.1).collect()
     assert [(row.value, row.n_total) for row in found] == [(-1, 200_000)]
     assert found[0].n_rows == pytest.approx(20_000, abs=0.03 * 200_000)
+
+
+def test_running_aggregates_of_even_keys_need_no_slices(session):
+    rows = session.range(300).selectExpr("id % 100 AS key", "id AS place")
+    running = skew.with_running(rows, "key", "place", n=skew.rows_before())
+    assert bag(running) == bag((place % 100, place, place // 100) for place in range(300))
+    assert "Join" not in plan_of(running)
