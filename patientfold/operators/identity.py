@@ -35,9 +35,11 @@ def master_records(identities: DataFrame, links: DataFrame) -> DataFrame:
     id's rows have been reduced to the best one. Only bare ids travel to another id's record.
     """
     best = identities.groupBy("source_id").agg(F.min(survivor_order()).alias("survivor"))
+    recorded = _distinct_ids(identities)
     old_ids = (
         links.where("source_id != target_id")
-        .join(_distinct_ids(identities), "source_id")
+        .join(recorded, "source_id")
+        .join(recorded.toDF("target_id"), "target_id")
         .groupBy(F.col("target_id").alias("master_id"))
         .agg(F.expr("sort_array(collect_list(source_id)) AS old_ids"))
     )

@@ -97,6 +97,7 @@ class RegistryStore:
         return self.tables.read(VERSIONS)
 
     def _pending(self, updates: DataFrame) -> tuple[DataFrame, list[date]]:
+        """The messages that are not in the log yet, and the calendar days on which they arrived."""
         applied = self.tables.read(FACTS).where("message_id IS NOT NULL")
         unseen = facts.message_facts(updates).join(applied.select("message_id"), "message_id", "anti")
         pending = _by_day(unseen, "pending")

@@ -1,4 +1,4 @@
-"""What ends up in a Patient resource, scenario by scenario. Each scenario has ids of its own."""
+"""What ends up in a Patient resource, scenario by scenario. Each has ids of its own, and all are made up."""
 
 import json
 import random
