@@ -38,14 +38,14 @@ def address_fields(struct_name: str) -> list[str]:
     return [f"{struct_name}.{name}" for name in ADDRESS_COLUMNS]
 
 
-def drop_repeated_open_periods(resolved: DataFrame) -> DataFrame:
-    """Keep every closed row, and an open row only if it is the newest row of its patient and place.
+def drop_repeated_open_periods(addresses: DataFrame, key: str = "master_id") -> DataFrame:
+    """Keep every closed row, and an open row only if it is the newest row of its `key` and place.
 
     Every row competes to be the newest of its place, and a closed row is also counted as history in a
     group of its own. One aggregation does both, so the input is cleaned once and repeats collapse before
     the shuffle. History is counted per input partition, so many tasks share the restoring of many copies.
     """
-    entries = resolved.selectExpr(
+    entries = addresses.selectExpr(
         "*",
         "spark_partition_id() AS origin",
         "explode(if(end_date IS NULL, array(false), array(false, true))) AS is_history",
@@ -53,12 +53,12 @@ def drop_repeated_open_periods(resolved: DataFrame) -> DataFrame:
     history = ("origin", "country", "start_date", "end_date")
     history_keys = (F.expr(f"if(is_history, {name}, NULL) AS history_{name}") for name in history)
     return (
-        entries.groupBy("master_id", *PLACE_COLUMNS, *history_keys)
+        entries.groupBy(key, *PLACE_COLUMNS, *history_keys)
         .agg(F.min(newest_first(("country",))).alias("newest"), F.expr("greatest(count_if(is_history), 1) AS copies"))
         .where("history_end_date IS NOT NULL OR newest.end_date IS NULL")
         .selectExpr("*", "newest.*", f"explode(sequence(copies, 1, -{_COPIES_AT_A_TIME})) AS copies_left")
         .selectExpr("*", f"explode(array_repeat(true, int(least(copies_left, {_COPIES_AT_A_TIME}))))")
-        .select("master_id", *ADDRESS_COLUMNS)
+        .select(key, *ADDRESS_COLUMNS)
     )
 
 

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patientfold.operators import cleaning
+from patientfold.operators.addresses import drop_repeated_open_periods
+from patientfold.operators.consent import latest_by
 from patientfold.operators.consolidation import Consolidation
-from patientfold.operators.identity import redirects
+from patientfold.operators.identity import best_records, redirects
+from patientfold.operators.prefilter import possibly_among
 from patientfold.operators.skew import balanced_join
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, LIFE_CYCLE, PATIENTS, Extracts
 from patientfold.sources.scratch import materialize
@@ -32,14 +35,21 @@ _SUPERSEDING = (PATIENTS, LIFE_CYCLE)
 
 
 def extract_facts(extracts: Extracts) -> DataFrame:
-    """The facts of the four extracts."""
-    run = Consolidation.of(extracts)
-    cleaned = {PATIENTS: run.identities, LIFE_CYCLE: run.redirects, ADDRESSES: run.addresses, ANSWERS: run.answers}
+    """The facts of the four extracts, without those that lose to another row of their own id.
+
+    Such a row can never win again, however ids are merged later. Leaving it out keeps a catch-all id,
+    which every delivery touches, from dragging its endless repeats into each of them.
+    """
+    run = Consolidation.of({name: rows.where("trim(ipp) != ''") for name, rows in extracts.items()})
+    cleaned = {
+        PATIENTS: best_records(run.identities),
+        LIFE_CYCLE: run.redirects,
+        ADDRESSES: drop_repeated_open_periods(run.addresses, "source_id"),
+        ANSWERS: latest_by(run.answers, "source_id"),
+    }
     tagged = (rows.withColumn("extract_name", F.lit(name)) for name, rows in cleaned.items())
     facts = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
-    return facts.where("source_id IS NOT NULL").selectExpr(
-        "*", "bigint(NULL) AS message_id", "CAST(NULL AS timestamp_ntz) AS sent_at"
-    )
+    return facts.selectExpr("*", "bigint(NULL) AS message_id", "CAST(NULL AS timestamp_ntz) AS sent_at")
 
 
 def message_facts(updates: DataFrame) -> DataFrame:
@@ -117,5 +127,5 @@ def patients_by_day(log: DataFrame, scope: DataFrame) -> DataFrame:
 
 def _known_by_day(log: DataFrame, scope: DataFrame) -> DataFrame:
     """For each (day, source_id) of `scope`, that id's facts that had arrived by that day."""
-    paired = balanced_join(log.withColumnRenamed("day", "arrived_on"), scope, ["source_id"])
-    return paired.where("arrived_on IS NULL OR arrived_on <= day")
+    candidates = possibly_among(log.withColumnRenamed("day", "arrived_on"), scope, "source_id")
+    return balanced_join(candidates, scope, ["source_id"]).where("arrived_on IS NULL OR arrived_on <= day")

@@ -27,6 +27,12 @@ def resolve(rows: DataFrame, links: DataFrame, reduced: bool = False) -> DataFra
     return linked.selectExpr("coalesce(target_id, source_id) AS master_id", "* EXCEPT (target_id)")
 
 
+def best_records(identities: DataFrame) -> DataFrame:
+    """The one row of each id that would survive a merge."""
+    best = identities.groupBy("source_id").agg(F.min(survivor_order()).alias("best"))
+    return best.selectExpr("source_id", *(f"best.{name}" for name in IDENTITY_COLUMNS))
+
+
 def master_records(identities: DataFrame, links: DataFrame) -> DataFrame:
     """One row per patient: `master_id`, `source_ids` (the master id first) and the surviving identity.
 
@@ -34,7 +40,6 @@ def master_records(identities: DataFrame, links: DataFrame) -> DataFrame:
     records, and a group without a survivor is no patient. Whole records are shuffled once, after each
     id's rows have been reduced to the best one. Only bare ids travel to another id's record.
     """
-    best = identities.groupBy("source_id").agg(F.min(survivor_order()).alias("survivor"))
     recorded = _distinct_ids(identities)
     old_ids = (
         links.where("source_id != target_id")
@@ -43,15 +48,9 @@ def master_records(identities: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy(F.col("target_id").alias("master_id"))
         .agg(F.expr("sort_array(collect_list(source_id)) AS old_ids"))
     )
-    return (
-        _own_masters(best, links)
-        .join(old_ids, "master_id", "left")
-        .selectExpr(
-            "master_id",
-            "concat(array(master_id), coalesce(old_ids, array())) AS source_ids",
-            *(f"survivor.{name}" for name in IDENTITY_COLUMNS),
-        )
-    )
+    source_ids = "concat(array(master_id), coalesce(old_ids, array())) AS source_ids"
+    survivors = _own_masters(best_records(identities), links)
+    return survivors.join(old_ids, "master_id", "left").selectExpr("master_id", source_ids, *IDENTITY_COLUMNS)
 
 
 def master_ids(identities: DataFrame, links: DataFrame) -> DataFrame:

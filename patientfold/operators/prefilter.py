@@ -1,0 +1,30 @@
+"""Thinning out a large table before a selective join whose other side is too large to broadcast."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from patientfold.operators.skew import fits_broadcast
+
+_BITS_PER_KEY = 32
+
+# The bitmap is broadcast, so it never grows beyond 128 MiB.
+_MOST_BITS = 1 << 30
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Every row whose `key` is in the stored table `wanted`, and a few others; `rows` is not shuffled.
+
+    The wanted keys are hashed into a bitmap. About one unwanted row in thirty passes it, and more once
+    there are tens of millions of keys. If `wanted` can be broadcast itself, the join needs no help.
+    """
+    if fits_broadcast(wanted):
+        return rows
+    slot = f"pmod(xxhash64({key}), {min(_BITS_PER_KEY * (wanted.count() + 1), _MOST_BITS)}) + 1"
+    place = (f"bitmap_bucket_number({slot}) AS _page", f"int(bitmap_bit_position({slot})) AS _bit")
+    pages = wanted.selectExpr(*place).groupBy("_page").agg(F.expr("bitmap_construct_agg(_bit) AS _bitmap"))
+    return (
+        rows.selectExpr("*", *place)
+        .join(F.broadcast(pages), "_page")
+        .where("getbit(int(conv(hex(substr(_bitmap, int(_bit DIV 8) + 1, 1)), 16, 10)), _bit % 8) = 1")
+        .drop("_page", "_bit", "_bitmap")
+    )

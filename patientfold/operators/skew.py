@@ -26,6 +26,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimiser's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def frequent_values(rows: DataFrame, value: str, share: float, per: Sequence[str] = ()) -> DataFrame:
     """(`per`, value, n_rows, n_total) for the values of an SQL expression that hold `share` of the rows or more.
 
@@ -55,7 +61,7 @@ def balanced_join(
     partition they come from, which also parts exact copies, and only their matches are replicated.
     Where `rows` is costly to compute, `keys_like` names a cheaper table to scan that has the same keys.
     """
-    hot = {} if _fits_broadcast(other) else _hot_key_shares(rows if keys_like is None else keys_like, keys)
+    hot = {} if fits_broadcast(other) else _hot_key_shares(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.join(other, list(keys), how)
     n_salts = math.ceil(4 * max(hot.values()) * shuffle_partitions(rows))
@@ -146,12 +152,6 @@ def _with_local_totals(rows: DataFrame, keys: list[str], order: str, aggregates:
     return numbered.withColumns(totals).drop("_place")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimiser's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the keys that alone would fill about half a shuffle partition, with their shares of the rows."""
     share = max(0.5 / shuffle_partitions(rows), _SMALLEST_HOT_SHARE)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patientfold.operators import skew
+from patientfold.operators.prefilter import possibly_among
 from tests.support import bag, plan_of
 
 N_ROWS = 6000
@@ -77,3 +78,11 @@ def test_running_aggregates_of_even_keys_need_no_slices(session):
     running = skew.with_running(rows, "key", "place", n=skew.rows_before())
     assert bag(running) == bag((place % 100, place, place // 100) for place in range(300))
     assert "Join" not in plan_of(running)
+
+
+@pytest.mark.parametrize("n_wanted", [0, 5000])
+def test_the_prefilter_keeps_every_wanted_row_and_few_others(session, n_wanted):
+    passed = possibly_among(session.range(100_000), session.range(n_wanted), "id")
+    wanted, others = passed.selectExpr(f"count_if(id < {n_wanted})", f"count_if(id >= {n_wanted})").first()
+    assert wanted == n_wanted
+    assert others < 100_000 / 25
