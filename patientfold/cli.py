@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from patientfold.catalog import JOBS
 from patientfold.plans.exchange import export_patients, import_patients
 from patientfold.settings import RegistrySettings
-from patientfold.sources.files import child, replace_table
+from patientfold.sources.files import replace_table
 from patientfold.sources.ndjson import read_lines
 from patientfold.sources.scratch import temporary_scratch
 
@@ -44,11 +44,13 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """A job that takes an output folder writes its own tables; for any other, the result is written here."""
     job = JOBS[arguments.job]
     offered = {"output_dir": arguments.output, "settings": _settings(arguments)}
     wanted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = replace_table(job(spark, arguments.input, **wanted), child(arguments.output, "results"), arguments.job)
-    print(f"{result.count()} rows written")
+    result = job(spark, arguments.input, **wanted)
+    if "output_dir" not in wanted:
+        result = replace_table(result, arguments.output, arguments.job)
     if arguments.show:
         result.show(arguments.show, truncate=False)
 
@@ -81,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     importer = commands.add_parser("import", parents=[folders], help="FHIR NDJSON files in, a nested table out")
     importer.set_defaults(command=_import)
 
-    run = commands.add_parser("run", parents=[folders, settings], help="run a job; its result goes to results/JOB")
+    run = commands.add_parser("run", parents=[folders, settings], help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names that `list` prints")
     run.add_argument("--show", type=int, default=0, metavar="N", help="also print the first N rows")
     run.set_defaults(command=_run)

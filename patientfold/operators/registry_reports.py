@@ -44,38 +44,41 @@ def preview(stage: DataFrame, n_rows: int = 20) -> DataFrame:
     return stage.orderBy("master_id", *stage.columns).limit(n_rows)
 
 
-def check_structure(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Find the resources that a FHIR API would reject or confuse.
-
-    Returns the findings (id, rule, n_elements) and a summary (rule, n_checked, n_failed).
-    """
-    own_faults = {
+def inspect_resources(registry: DataFrame) -> DataFrame:
+    """Per resource, its identifier values and how many of its elements break each rule that concerns it alone."""
+    faults = {
         "bad_id": (~F.col("id").rlike(fhir.ID_PATTERN)).cast("int"),
         "empty_name": F.expr("array_size(filter(name, n -> n.family IS NULL AND n.given IS NULL))"),
         "period_reversed": F.expr("array_size(filter(address, a -> a.period.end < a.period.start))"),
         "death_before_birth": F.expr("int(deceasedDateTime < birthDate)"),
     }
-    checked = materialize(
-        registry.select("id", "identifier.value", *(count.alias(rule) for rule, count in own_faults.items())), "checked"
-    )
-    identifiers = checked.selectExpr("id", "explode(value) AS value")
+    counts = F.map_from_arrays(F.lit(list(faults)), F.array(*faults.values()))
+    return materialize(registry.select("id", "identifier.value", counts.alias("faults")), "inspected")
+
+
+def structure_findings(inspected: DataFrame) -> DataFrame:
+    """One row (id, rule, n_elements) for each reason why a FHIR API would reject or confuse a resource."""
+    identifiers = inspected.selectExpr("id", "explode(value) AS value")
     shared = (
         with_group_totals(identifiers, ["value"], "min(id) != max(id) AS in_several")
         .where("in_several")
         .groupBy("id", F.lit("shared_identifier").alias("rule"))
         .agg(F.expr("count(*) AS n_elements"))
     )
-    own = checked.unpivot("id", list(own_faults), "rule", "n_elements").where("n_elements > 0")
-    findings = materialize(shared.unionByName(own), "findings")
+    own = inspected.selectExpr("id", "explode(faults) AS (rule, n_elements)").where("n_elements > 0")
+    return shared.unionByName(own)
+
 
+def structure_summary(inspected: DataFrame, findings: DataFrame) -> DataFrame:
+    """One row (rule, n_checked, n_failed) per rule, those that no resource breaks included."""
     tallies = ", ".join(f"'{rule}', count_if(rule = '{rule}')" for rule in STRUCTURE_RULES)
-    summary = (
+    return (
         findings.select("rule")
-        .union(checked.selectExpr("string(NULL)"))
+        .union(inspected.selectExpr("string(NULL)"))
         .selectExpr("count_if(rule IS NULL) AS n_checked", f"map({tallies}) AS failures")
         .selectExpr("explode(failures) AS (rule, n_failed)", "n_checked")
+        .select("rule", "n_checked", "n_failed")
     )
-    return findings, summary.select("rule", "n_checked", "n_failed")
 
 
 def catchment(registry: DataFrame) -> DataFrame:

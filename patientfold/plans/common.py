@@ -28,9 +28,9 @@ def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
 
 
-def report(summary: DataFrame, output_dir: str | None, name: str) -> None:
+def report(summary: DataFrame, output_dir: str, name: str) -> None:
     """Write a summary of a few rows as the table `name`, and log it."""
-    written = replace_table(summary, output_or_scratch(summary.sparkSession, output_dir), name)
+    written = replace_table(summary, output_dir, name)
     log.info("%s: %s", name, [row.asDict() for row in written.collect()])
 
 

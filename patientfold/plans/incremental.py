@@ -18,7 +18,7 @@ A_YEAR_LATER = RegistrySettings(run_date=date(2025, 1, 1))
 def registry_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = PINNED_SETTINGS
 ) -> DataFrame:
-    """Merge the daily deliveries into the stored registry, touching only the patients that change."""
+    """Merge the daily deliveries into `registry_store`, touching only the patients that change."""
     registry = open_registry(spark, data_dir, output_dir, settings)
     registry.merge_deliveries(read_table(spark, data_dir, UPDATES))
     return registry.documents()
@@ -37,8 +37,10 @@ def registry_change_set(
 def fhir_change_bundles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = PINNED_SETTINGS
 ) -> DataFrame:
-    """The change set as FHIR batch Bundles of a hundred requests each, ready to be posted to a server."""
-    return change_bundles(registry_change_set(spark, data_dir, output_dir, settings))
+    """Write `change_bundles`: the change set as FHIR batch Bundles of a hundred requests, ready to be posted."""
+    output_dir = output_or_scratch(spark, output_dir)
+    bundles = change_bundles(registry_change_set(spark, data_dir, output_dir, settings))
+    return replace_table(bundles, output_dir, "change_bundles")
 
 
 def registry_version_history(

@@ -13,9 +13,11 @@ from patientfold.sources.files import replace_table
 def registry_structure_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = PINNED_SETTINGS
 ) -> DataFrame:
-    """The resources that a FHIR API would reject or confuse. The totals per rule go to `structure_summary`."""
-    findings, summary = registry_reports.check_structure(consolidation(spark, data_dir).registry(settings))
-    report(summary, output_dir, "structure_summary")
+    """Write `structure_findings`, the resources that a FHIR API would reject or confuse, and `structure_summary`."""
+    output_dir = output_or_scratch(spark, output_dir)
+    inspected = registry_reports.inspect_resources(consolidation(spark, data_dir).registry(settings))
+    findings = replace_table(registry_reports.structure_findings(inspected), output_dir, "structure_findings")
+    report(registry_reports.structure_summary(inspected, findings), output_dir, "structure_summary")
     return findings
 
 

@@ -76,7 +76,7 @@ def patient_registry_table(
 def registry_multi_hop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = PINNED_SETTINGS
 ) -> DataFrame:
-    """Export the registry with whole redirect chains followed, so that repeated merges lose nobody."""
+    """Export `patients_fhir` with whole redirect chains followed, so that repeated merges lose nobody."""
     run = consolidation(spark, data_dir)
     recorded_ids = read_table(spark, data_dir, PATIENTS).select(cleaning.source_id())
     shortcuts = materialize(graph.final_redirects(graph.follow_chains(run.redirects), recorded_ids), "redirects")

@@ -160,6 +160,6 @@ def test_any_job_can_be_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert "research_cohort" in capsys.readouterr().out
 
     cli.main(["run", "patient_documents", "--input", awkward_dir, "--output", str(tmp_path), "--opt-out-url", "urn:no"])
-    documents = spark.read.parquet(str(tmp_path / "results" / "patient_documents")).collect()
+    documents = spark.read.parquet(str(tmp_path / "patient_documents")).collect()
     extensions = [extension for row in documents for extension in json.loads(row.patient_fhir).get("extension", [])]
     assert {extension["url"] for extension in extensions} == {"urn:no"}
