@@ -64,11 +64,20 @@ def balanced_join(
     hot = {} if fits_broadcast(other) else _hot_key_shares(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.join(other, list(keys), how)
-    n_salts = math.ceil(4 * max(hot.values()) * shuffle_partitions(rows))
-    salts = f"if({_is_among(keys, hot)}, {n_salts}, 1)"
-    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-    replicated = other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    rows, other = _salt_and_replicate(rows, other, keys, hot, "_salt")
+    return rows.join(other, [*keys, "_salt"], how).drop("_salt")
+
+
+def two_way_balanced_join(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `balanced_join` in which either side may have hot keys. A key that is hot in both is cut into tiles."""
+    if fits_broadcast(one) or fits_broadcast(other):
+        return one.join(other, list(keys))
+    hot = {"_one_salt": _hot_key_shares(one, keys), "_other_salt": _hot_key_shares(other, keys)}
+    if hot["_one_salt"]:
+        one, other = _salt_and_replicate(one, other, keys, hot["_one_salt"], "_one_salt")
+    if hot["_other_salt"]:
+        other, one = _salt_and_replicate(other, one, keys, hot["_other_salt"], "_other_salt")
+    return one.join(other, [*keys, *filter(hot.get, hot)]).drop(*hot)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
@@ -159,6 +168,17 @@ def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {key.value: key.n_rows / key.n_total for key in frequent if key.n_rows > 1}
 
 
+def _salt_and_replicate(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: dict[int, float], name: str
+) -> tuple[DataFrame, DataFrame]:
+    n_salts = math.ceil(4 * max(hot.values()) * shuffle_partitions(rows))
+    salts = f"if({_is_among(keys, hot)}, {n_salts}, 1)"
+    return (
+        rows.selectExpr("*", f"spark_partition_id() % {salts} AS {name}"),
+        other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {name}"),
+    )
+
+
 def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
     return f"{_key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})"
 

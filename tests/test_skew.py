@@ -43,6 +43,13 @@ def test_a_balanced_join_parts_even_exact_copies(session):
     assert largest_partition(skew.balanced_join(rows, sizes, ["key"]).where("count > 0")) < N_ROWS / 6
 
 
+@pytest.mark.parametrize("also_hot", ["hot", "7"])
+def test_a_two_way_join_equals_the_plain_join_whichever_side_is_hot(session, also_hot):
+    rows = lopsided(session)
+    other = session.range(60, numPartitions=4).selectExpr(f"if(id % 3 = 0, '{also_hot}', string(id)) AS key", "id")
+    assert bag(skew.two_way_balanced_join(other, rows, ["key"])) == bag(other.join(rows, "key"))
+
+
 def test_a_small_side_is_left_to_the_broadcast(spark):
     plan = plan_of(skew.balanced_join(lopsided(spark), spark.range(9).selectExpr("string(id) AS key"), ["key"]))
     assert "BroadcastHashJoin" in plan
