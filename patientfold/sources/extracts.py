@@ -76,7 +76,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(rows, path, splittable=True) if spread else rows
+    return spread_if_few_files(rows, path, splittable=True) if spread else rows
 
 
 def read_extract_tables(spark: SparkSession, data_dir: str, spread: bool = False) -> Extracts:
@@ -102,7 +102,7 @@ def read_csv_extract(spark: SparkSession, input_dir: str, name: str, multi_line:
     # Spark can make sure that all files have this same header, unless one of its columns has no name.
     has_unnamed = any(column == f"_c{place}" for place, column in enumerate(header))
     rows = spark.read.options(**options).csv(path, schema, enforceSchema=has_unnamed).select(*EXTRACT_COLUMNS[name])
-    return _spread(rows, path, splittable=not multi_line)
+    return spread_if_few_files(rows, path, splittable=not multi_line)
 
 
 def read_csv_extracts(spark: SparkSession, input_dir: str, multi_line: bool = True) -> Extracts:
@@ -110,7 +110,8 @@ def read_csv_extracts(spark: SparkSession, input_dir: str, multi_line: bool = Tr
     return {name: read_csv_extract(spark, input_dir, name, multi_line) for name in EXTRACT_COLUMNS}
 
 
-def _spread(rows: DataFrame, path: str, splittable: bool) -> DataFrame:
+def spread_if_few_files(rows: DataFrame, path: str, splittable: bool) -> DataFrame:
+    """Deal out the `rows` read from `path` if they come in too few pieces to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_files, n_bytes = files_and_bytes(rows.sparkSession, path)
     pieces = max(n_files, n_bytes // _ROW_GROUP_BYTES) if splittable else n_files
