@@ -1,11 +1,13 @@
 """Running numpy code over texts inside Spark tasks, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientfold.llm.arrays import run_starts, text_buffers
@@ -21,17 +23,28 @@ def valid_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole rows, each of about `slice_bytes` plus at most one longer text."""
-    starts = text_buffers(texts)[1][:-1] + _ROW_BYTES * np.arange(len(texts))
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code. A worker keeps its copy from task to task."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
+def slices(byte_offsets: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole rows, each of about `slice_bytes` plus at most one longer row."""
+    n_rows = len(byte_offsets) - 1
+    starts = byte_offsets[:-1] + _ROW_BYTES * np.arange(n_rows)
     firsts = np.flatnonzero(run_starts(starts // slice_bytes)).tolist()
-    return (slice(first, after) for first, after in pairwise([*firsts, len(texts)]))
+    return (slice(first, after) for first, after in pairwise([*firsts, n_rows]))
 
 
 def sliced(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into `slices` by their column `text`."""
     for batch in batches:
-        for rows in slices(batch["text"], slice_bytes):
+        for rows in slices(text_buffers(batch["text"])[1], slice_bytes):
             yield batch[rows]
 
 
@@ -39,7 +52,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, slice_b
     """A column with one value for each `valid_text`, which `function` computes a slice at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(text_buffers(texts)[1], slice_bytes)])
 
     return F.arrow_udf(apply, result_type)(valid_text())
 
@@ -51,3 +64,9 @@ def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], sche
         return (pa.record_batch(function(batch)) for batch in sliced(batches))
 
     return rows.withColumn("text", valid_text()).mapInArrow(apply, schema)
+
+
+def rows_to_batches(rows: Iterable[tuple], schema: pa.Schema, batch_rows: int) -> Iterator[pa.RecordBatch]:
+    """A stream of rows as Arrow batches."""
+    for some in batched(rows, batch_rows):
+        yield pa.record_batch([list(column) for column in zip(*some, strict=True)], schema)

@@ -6,17 +6,21 @@ lets an operator tokenize each once and remember the result.
 """
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from patientfold.llm.arrays import as_strings, text_buffers
 
 # A tokenizer is broadcast, so a larger file is refused. Public ones have a few megabytes.
 MAX_TOKENIZER_BYTES = 64 << 20
 
+_MEMO_BYTES = 40 << 20
+
 # The last byte but one, in UTF-8, of all white space beyond ASCII and of the word mark U+2581.
 _MAY_BE_BLANK = (0x80, 0x81, 0x96, 0x9A, 0xC2)
 
@@ -36,13 +40,41 @@ class Fragments:
     offsets: np.ndarray
 
 
-def split_fragments(texts: pa.Array) -> Fragments:
-    """Cut the texts before each space that follows a character which is surely not blank."""
-    data, text_offsets = text_buffers(texts)
+class FragmentMemo:
+    """Remembers a value for each fragment, up to `_MEMO_BYTES`. The frequent fragments come early, and stay."""
+
+    def __init__(self, value_type: pa.DataType):
+        self._fragments, self._values = pa.array([], pa.string()), pa.array([], value_type)
+
+    def values_of(self, distinct: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each of the `distinct` fragments; `compute` is asked for those that are not known."""
+        places = pc.index_in(self._fragments, value_set=distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        fragments = distinct.take(unknown)
+        computed = compute(fragments)
+        values = pa.concat_arrays([self._values.filter(places.is_valid()), computed])
+        if self._fragments.nbytes + self._values.nbytes + fragments.nbytes + computed.nbytes <= _MEMO_BYTES:
+            self._fragments = pa.concat_arrays([self._fragments, fragments])
+            self._values = pa.concat_arrays([self._values, computed])
+        order = np.empty(len(distinct), np.int64)
+        order[np.concatenate([known, unknown])] = np.arange(len(distinct))
+        return values.take(order)
+
+
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 `data`, whether a space stands there after a character that is surely not blank."""
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     last, last_but_one = data[spaces - 1], data[spaces - 2]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _MAY_BE_BLANK))
+    return is_cut
+
+
+def split_fragments(texts: pa.Array) -> Fragments:
+    """Cut the texts at all their `safe_cuts`."""
+    data, text_offsets = text_buffers(texts)
+    is_cut = safe_cuts(data)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     encoded = as_strings(data, cuts).dictionary_encode()

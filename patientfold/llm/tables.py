@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patientfold.sources.extracts import table_path
+from patientfold.sources.extracts import spread_if_few_files, table_path
 from patientfold.sources.scratch import materialize
 
 # Findings of at most this size are broadcast to their documents, which spares shuffling the texts.
@@ -18,7 +18,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `benchmark` or `conversations`."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spread_if_few_files(spark.read.parquet(path), path, splittable=True)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -27,25 +28,24 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def text_check() -> Column:
-    """A short hash that tells apart rows with one id, or none, and different texts."""
-    return F.hash("text").alias("text_check")
+def document_key() -> tuple[Column, Column]:
+    """`doc_id`, and `text_check`: a short hash that tells apart rows with one id, or none, and different texts."""
+    return F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_check")
 
 
-def with_findings(
-    docs: DataFrame, findings: DataFrame, row_bytes: Column, columns: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
+def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """Have a stored table broadcast if its `row_bytes` add up to `BROADCAST_BYTES` at most; a larger one is shuffled."""
+    return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES else table
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Add to every document the `columns` made from its row of `findings`, a struct that is null if it has none.
 
-    `findings` is a stored table with at most one row per (doc_id, text_check). It is broadcast if its
-    `row_bytes` add up to `BROADCAST_BYTES` at most, and joined by a shuffle otherwise. No column of
-    `docs` can clash with one of `findings`.
+    `findings` has at most one row per (doc_id, text_check). None of its columns can clash with one of `docs`.
     """
     key, found = f"key_{uuid4().hex}", f"found_{uuid4().hex}"
     side = findings.select(F.struct("doc_id", "text_check").alias(key), F.struct("*").alias(found))
-    if (findings.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
-        side = F.broadcast(side)
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_check()))
+    keyed = docs.withColumn(key, F.struct(*document_key()))
     return keyed.join(side, key, "left").withColumns(columns(F.col(found))).drop(key, found)
 
 

@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from patientfold.llm.arrays import row_sums
-from patientfold.llm.batches import per_text
-from patientfold.llm.fragments import read_tokenizer, split_fragments
+from patientfold.llm.batches import per_text, share
+from patientfold.llm.fragments import FragmentMemo, read_tokenizer, split_fragments
 
 _WORD_MARK = "▁"
 
-# A worker remembers the counts of this many fragments, of at most this many characters.
-_REMEMBERED, _LONGEST_REMEMBERED = 690_000, 32
-
 _SLICE_BYTES = 4 << 20
 
 
@@ -28,7 +25,7 @@ def with_token_counts(docs: DataFrame, model_path: str | Path) -> DataFrame:
     has no tokens. Rows are counted one by one and nothing is shuffled, so ids, repeated rows and other
     columns do not matter; an earlier `n_tokens` is replaced. A word of n characters takes n log n steps.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(MergeCounter.from_sentencepiece(model_path))
+    shared = share(docs.sparkSession, MergeCounter.from_sentencepiece(model_path))
     return docs.withColumn("n_tokens", per_text(lambda texts: shared.value.count_texts(texts), "long", _SLICE_BYTES))
 
 
@@ -38,7 +35,7 @@ class MergeCounter:
     def __init__(self, ranks: dict[str, int]):
         self._ranks = ranks
         self._characters = frozenset(piece for piece in ranks if len(piece) == 1)
-        self._known: dict[str, int] = {}
+        self._memo = FragmentMemo(pa.int64())
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> "MergeCounter":
@@ -63,8 +60,7 @@ class MergeCounter:
         """The token count of each text. The model puts a space before every text that is not empty."""
         texts = pc.replace_substring(texts, _WORD_MARK, " ")
         fragments = split_fragments(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
-        known, learn = self._known.get, self._count_and_remember
-        counts = np.array([known(fragment) or learn(fragment) for fragment in fragments.distinct.to_numpy(False)], int)
+        counts = self._memo.values_of(fragments.distinct, self._count_each).to_numpy()
         return pa.array(row_sums(counts[fragments.sequence], fragments.offsets))
 
     def count(self, fragment: str) -> int:
@@ -74,11 +70,8 @@ class MergeCounter:
             n_symbols = sum(1 if character in self._characters else len(character.encode()) for character in fragment)
         return n_symbols - self._merges(fragment)
 
-    def _count_and_remember(self, fragment: str) -> int:
-        count = self.count(fragment)
-        if len(self._known) < _REMEMBERED and len(fragment) <= _LONGEST_REMEMBERED:
-            self._known[fragment] = count
-        return count
+    def _count_each(self, fragments: pa.Array) -> pa.Array:
+        return pa.array([self.count(fragment) for fragment in fragments.to_numpy(zero_copy_only=False)], pa.int64())
 
     def _merges(self, fragment: str) -> int:
         """Merge the adjacent pair of lowest rank, the leftmost first, until no pair makes a piece.
