@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patientfold.llm.arrays import as_lists, as_strings, as_structs, offsets_of, ranges, text_buffers
+from patientfold.llm.arrays import as_lists, as_strings, as_structs, offsets_of, ranges, row_numbers, text_buffers
 from patientfold.llm.batches import slices, valid_text
 
 _AUDIT_COLUMNS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -55,7 +55,9 @@ class ChatTemplate:
 
         characters = offsets_of(np.column_stack([pc.utf8_length(segment) for segment in segments]).ravel())
         trained = np.flatnonzero(pc.is_in(roles, pa.array(self.loss_roles, roles.type)))
-        spans = as_structs(start=characters[trained * per_turn + content], end=characters[trained * per_turn + content + 1])
+        origins = characters[turn_offsets * per_turn][row_numbers(turn_offsets)[trained]]
+        masked = trained * per_turn + content
+        spans = as_structs(start=characters[masked] - origins, end=characters[masked + 1] - origins)
         return as_structs(
             formatted=as_strings(buffer, starts[turn_offsets * per_turn]),
             loss_spans=as_lists(spans, np.searchsorted(trained, turn_offsets)),
