@@ -15,12 +15,21 @@ GEAR_WORDS = 64 // GEAR_SHIFT
 
 @dataclass(frozen=True)
 class Chunks:
-    """For each chunk: its text, the range of its words among those of all texts, and its digest."""
+    """The chunks of several texts. Words are numbered through all of them.
+
+    Attributes:
+        rows: each chunk's text.
+        starts, ends: the range of its words.
+        digests: a hash of those words and of the ones that decided the cut before them.
+        led_from, n_led: the consecutive words from which it is the first chunk that any copy has too.
+    """
 
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     digests: np.ndarray
+    led_from: np.ndarray
+    n_led: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -44,16 +53,18 @@ class GearChunker:
         return passage_words - self.margin - (self.longest - 1)
 
     def chunks(self, words: Words, hashes: np.ndarray) -> Chunks:
-        """What lies between two cuts of one text. A digest also covers the words that decided the first cut."""
-        lowest = np.zeros(0, np.int64)
-        if len(hashes) >= self.longest:
-            firsts = np.flatnonzero(words.remaining() >= self.margin) + GEAR_WORDS - 1
-            lowest = firsts + sliding_window_view(gear_hashes(hashes), self.longest).argmin(axis=1)[firsts]
-        last_words = lowest[run_starts(lowest)]
-        rows = np.searchsorted(words.offsets, last_words, "right") - 1
+        """What lies between two cuts of one text."""
+        lowest = firsts = np.flatnonzero(words.remaining() >= self.margin)
+        if len(firsts):
+            warmed_up = firsts + GEAR_WORDS - 1
+            lowest = warmed_up + sliding_window_view(gear_hashes(hashes), self.longest).argmin(axis=1)[warmed_up]
+        is_new = run_starts(lowest)
+        cuts, firsts = lowest[is_new] + 1, firsts[is_new]
+        rows = np.searchsorted(words.offsets, firsts, "right") - 1
         opens = np.flatnonzero(rows[:-1] == rows[1:])
-        starts, ends = last_words[opens] + 1, last_words[opens + 1] + 1
-        return Chunks(rows[opens], starts, ends, hash_sequences(hashes, starts - GEAR_WORDS, ends).view(np.int64))
+        starts, ends = cuts[opens], cuts[opens + 1]
+        digests = hash_sequences(hashes, starts - GEAR_WORDS, ends).view(np.int64)
+        return Chunks(rows[opens], starts, ends, digests, firsts[opens], np.diff(firsts)[opens])
 
 
 def gear_hashes(gears: np.ndarray) -> np.ndarray:

@@ -2,24 +2,30 @@
 
 Every text is cut into chunks by a gear hash, and each digest is owned by the lowest document that has
 it. In any other document, a run of such chunks is a repeat. Chunk boundaries seldom fall where a passage
-ends, so each run is then extended word by word against the owners of its first and last chunk.
+ends, so the ends of the runs are then made exact: the few windows of words that reach over them are
+deduplicated in the same way, among the documents that share the chunks there.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from patientfold.llm.arrays import as_lists, offsets_of, ranges, text_buffers
+from patientfold.llm.arrays import ranges, text_buffers
 from patientfold.llm.batches import map_slices, slices, valid_text
 from patientfold.llm.gear_chunks import GEAR_WORDS, GearChunker
 from patientfold.llm.tables import broadcast_if_small, document_key, store, with_findings
-from patientfold.llm.words import split_words
+from patientfold.llm.words import Words, hash_windows, split_words
 from patientfold.operators.skew import balanced_join
 
-_CUT_TYPE = pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
+_KEY = ["doc_id", "text_check"]
+_PIECE_SCHEMA = "doc_id long, text_check int, start int, length int, digest long"
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_CUT_TYPE = pa.struct({"text": pa.string(), "n_words": pa.int64(), "spans": _SPANS})
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -37,111 +43,93 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError(f"min_words must be {GEAR_WORDS + 3} at least")
     chunker = GearChunker(longest=(min_words - GEAR_WORDS) // 3)
     texts = docs.select(*document_key(), "text").where("doc_id IS NOT NULL")
-    edges = store(_run_edges(texts, chunker, chunker.surely_shared(min_words)), "run-edges")
+    chunks = store(map_slices(texts, partial(_chunk_rows, chunker), _PIECE_SCHEMA), "chunks")
+    repeats = _repeats(chunks).where(f"run_end - start >= {chunker.surely_shared(min_words)}")
+    near_ends = f"start - run_start < {chunker.margin} OR run_end - start < {min_words - GEAR_WORDS}"
+    edges = store(repeats.where(near_ends), "run-edges")
+
+    sharing = balanced_join(chunks, edges.select("digest").distinct(), ["digest"], "semi")
+    asked = store(sharing.groupBy(*_KEY).agg(F.collect_set("start").alias("starts")), "asked")
+    asked = texts.join(broadcast_if_small(asked, 48 + 4 * F.size("starts")), _KEY)
+    windows = store(map_slices(asked, partial(_window_rows, chunker, min_words), _PIECE_SCHEMA), "windows")
     per_document = (
-        balanced_join(edges, store(_surroundings(texts, edges, chunker), "surroundings"), ["digest"])
-        .groupBy("doc_id", "text_check")
-        .agg(F.expr("collect_list(struct(start, end, is_head, if(is_head, before, after) AS beyond)) AS edges"))
+        edges.union(_repeats(windows))
+        .where(f"start = run_start AND run_end - run_start >= {min_words}")
+        .groupBy(*_KEY)
+        .agg(F.expr("sort_array(collect_set(struct(run_start, run_end))) AS runs"))
     )
 
-    def cut_batch(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut(texts[rows], edges[rows], min_words) for rows in slices(text_buffers(texts)[1])])
+    def cut_batch(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(texts[rows], runs[rows]) for rows in slices(text_buffers(texts)[1])])
 
     def columns(found: Column) -> dict[str, Column]:
-        cut = F.arrow_udf(cut_batch, "text string, spans array<struct<start long, end long>>")(
-            valid_text(F.when(found.isNotNull(), F.col("text"))), found["edges"]
-        )
-        n_words = F.aggregate(cut["spans"], F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-        return {"text": F.coalesce(cut["text"], F.col("text")), "n_removed_words": n_words, "removed_spans": cut["spans"]}
-
-    row_bytes = 100 + (64 + 4 * chunker.margin) * F.size("edges")
-    return with_findings(docs, broadcast_if_small(store(per_document, "repeats"), row_bytes), columns)
-
-
-def _run_edges(texts: DataFrame, chunker: GearChunker, min_run_words: int) -> DataFrame:
-    """Two rows for each run of repeated chunks: one with the digest and owner of its head, one with its tail's."""
-
-    def chunk_rows(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"])
-        chunks = chunker.chunks(words, words.hashes())
-        return {
-            **{name: batch[name].take(chunks.rows) for name in ("doc_id", "text_check")},
-            "start": (chunks.starts - words.offsets[chunks.rows]).astype(np.int32),
-            "length": (chunks.ends - chunks.starts).astype(np.int32),
-            "digest": chunks.digests,
-        }
-
-    chunks = store(map_slices(texts, chunk_rows, "doc_id long, text_check int, start int, length int, digest long"), "chunks")
-    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+        affected_text = valid_text(F.when(found.isNotNull(), F.col("text")))
+        cut = F.arrow_udf(cut_batch, from_arrow_type(_CUT_TYPE))(affected_text, found["runs"])
+        return {"text": F.coalesce(cut["text"], "text"), "n_removed_words": cut["n_words"], "removed_spans": cut["spans"]}
+
+    return with_findings(docs, broadcast_if_small(store(per_document, "repeats"), 100 + 32 * F.size("runs")), columns)
+
+
+def _chunk_rows(chunker: GearChunker, batch: pa.RecordBatch) -> dict:
+    words = split_words(batch["text"])
+    chunks = chunker.chunks(words, words.hashes())
+    return _pieces(batch, words, chunks.rows, chunks.starts, chunks.ends, chunks.digests)
+
+
+def _window_rows(chunker: GearChunker, n_words: int, batch: pa.RecordBatch) -> dict:
+    """The windows of `n_words` words whose first chunk begins at one of the text's `starts`."""
+    words = split_words(batch["text"])
+    hashes = words.hashes()
+    chunks = chunker.chunks(words, hashes)
+    wanted = batch["starts"].flatten().to_numpy() + np.repeat(words.offsets[:-1], batch["starts"].value_lengths())
+    chosen = np.isin(chunks.starts, wanted)
+    starts = ranges(chunks.led_from[chosen], chunks.n_led[chosen])
+    starts = starts[words.remaining()[starts] >= n_words]
+    digests = hash_windows(hashes, range(n_words))[starts].view(np.int64)
+    return _pieces(batch, words, words.rows()[starts], starts, starts + n_words, digests)
+
+
+def _pieces(
+    batch: pa.RecordBatch, words: Words, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: np.ndarray
+) -> dict:
+    return {
+        **{name: batch[name].take(rows) for name in _KEY},
+        "start": (starts - words.offsets[rows]).astype(np.int32),
+        "length": (ends - starts).astype(np.int32),
+        "digest": digests,
+    }
+
+
+def _repeats(pieces: DataFrame) -> DataFrame:
+    """The pieces that a lower document owns, each with the range of the unbroken run of such pieces around it."""
+    owners = pieces.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     shared = store(owners.where("owner < last").drop("last"), "owners")
-    in_order = Window.partitionBy("doc_id", "text_check").orderBy("start")
+    forward, backward = (Window.partitionBy(*_KEY).orderBy(order("start")) for order in (F.asc, F.desc))
+    start, end = F.col("start"), F.col("start") + F.col("length")
     return (
-        balanced_join(chunks, shared, ["digest"])
+        balanced_join(pieces, shared, ["digest"])
         .where("doc_id > owner")
-        .withColumn("after_gap", F.col("start") > F.lag(F.expr("start + length")).over(in_order))
-        .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy("doc_id", "text_check", "run")
-        .agg(
-            F.expr("min(start) AS start"),
-            F.expr("max(start + length) AS end"),
-            F.expr("min_by(struct(true AS is_head, digest, owner), start) AS head"),
-            F.expr("max_by(struct(false AS is_head, digest, owner), start) AS tail"),
-        )
-        .where(f"end - start >= {min_run_words}")
-        .selectExpr("doc_id", "text_check", "start", "end", "inline(array(head, tail))")
+        .withColumn("opens", F.coalesce(F.lag(end).over(forward) < start, F.lit(True)))
+        .withColumn("closes", F.coalesce(end < F.lead(start).over(forward), F.lit(True)))
+        .withColumn("run_start", F.max(F.when(F.col("opens"), start)).over(forward))
+        .withColumn("run_end", F.min(F.when(F.col("closes"), end)).over(backward))
+        .select(*_KEY, "digest", "start", "run_start", "run_end")
     )
 
 
-def _surroundings(texts: DataFrame, edges: DataFrame, chunker: GearChunker) -> DataFrame:
-    """(digest, before, after): short hashes of the words around each edge chunk in its owner, the nearest first."""
-
-    def around_chunks(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"])
-        hashes = words.hashes()
-        chunks = chunker.chunks(words, hashes)
-        bounds = np.searchsorted(chunks.rows, np.arange(len(batch) + 1))
-        chosen = np.concatenate(
-            [
-                first + np.intersect1d(chunks.digests[first:after], wanted.values, return_indices=True)[1]
-                for first, after, wanted in zip(bounds[:-1], bounds[1:], batch["digests"], strict=True)
-            ]
-        )
-        rows, starts, ends = chunks.rows[chosen], chunks.starts[chosen], chunks.ends[chosen]
-        n_before = np.minimum(starts - words.offsets[rows], chunker.margin)
-        n_after = np.minimum(words.offsets[rows + 1] - ends, chunker.margin)
-        return {
-            "digest": chunks.digests[chosen],
-            "before": as_lists(_short(hashes[-ranges(1 - starts, n_before)]), offsets_of(n_before)),
-            "after": as_lists(_short(hashes[ranges(ends, n_after)]), offsets_of(n_after)),
-        }
-
-    wanted = store(edges.groupBy(F.expr("owner AS doc_id")).agg(F.collect_set("digest").alias("digests")), "wanted")
-    owners = texts.join(broadcast_if_small(wanted, 40 + 8 * F.size("digests")), "doc_id").select("text", "digests")
-    return map_slices(owners, around_chunks, "digest long, before array<int>, after array<int>")
-
-
-def _cut(texts: pa.Array, edges: pa.Array, min_words: int) -> pa.Array:
-    """Each text without its repeated passages, or null if it has none, and the passages' ranges of words."""
+def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Each text without its runs of words, or null if it has none, and what was cut."""
     words = split_words(texts)
-    hashes = _short(words.hashes())
     results = []
-    for row, own_edges in enumerate(edges.to_pylist()):
+    for row, own_runs in enumerate(runs.to_pylist()):
         own, first_byte = slice(*words.offsets[row : row + 2]), words.text_offsets[row]
-        extended = sorted(_extended(edge, hashes[own]) for edge in own_edges or ())
-        spans = [(start, end) for start, end in _united(extended) if end - start >= min_words]
+        spans = _united([(run["run_start"], run["run_end"]) for run in own_runs or ()])
         text = words.data[first_byte : words.text_offsets[row + 1]].tobytes()
         rest = _without(text, words.starts[own] - first_byte, words.ends[own] - first_byte, spans) if spans else None
-        results.append({"text": rest, "spans": spans})
+        results.append({"text": rest, "n_words": sum(end - start for start, end in spans), "spans": spans})
     return pa.array(results, _CUT_TYPE)
 
 
-def _extended(edge: dict, hashes: np.ndarray) -> tuple[int, int]:
-    start, end, beyond = edge["start"], edge["end"], edge["beyond"]
-    own = (hashes[:start][::-1] if edge["is_head"] else hashes[end:])[: len(beyond)]
-    n_equal = int(np.cumprod(own == beyond[: len(own)]).sum())
-    return (start - n_equal, end) if edge["is_head"] else (start, end + n_equal)
-
-
 def _united(ordered: list[tuple[int, int]]) -> list[tuple[int, int]]:
     united = []
     for start, end in ordered:
@@ -166,7 +154,3 @@ def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, spans: list[tupl
         yield text[resume:]
 
     return b"".join(kept()).decode()
-
-
-def _short(hashes: np.ndarray) -> np.ndarray:
-    return hashes.astype(np.int32)
