@@ -1,20 +1,25 @@
-"""The command line: export the registry from CSV, or run any other job on a folder of Parquet tables."""
+"""The command line: export the registry from CSV, load CSV into tables, or run any other job on tables."""
 
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from patientfold.catalog import JOBS
-from patientfold.plans.exchange import export_patients, import_patients
+from patientfold.plans.exchange import export_patients, import_patients, load_delivery
 from patientfold.settings import RegistrySettings
+from patientfold.sources.csv_extracts import DeliveryError
 from patientfold.sources.files import replace_table
 from patientfold.sources.ndjson import read_lines
 from patientfold.sources.scratch import temporary_scratch
 
+# A secret is taken from the environment, since arguments show in process lists and shell histories.
+STUDY_KEY_VARIABLE = "PATIENTFOLD_STUDY_KEY"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The session takes its settings from `spark-submit` or the Spark defaults."""
@@ -26,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("patientfold").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("patientfold").getOrCreate()
     with temporary_scratch(spark):
-        arguments.command(spark, arguments)
+        try:
+            arguments.command(spark, arguments)
+        except DeliveryError as refusal:
+            raise SystemExit(f"Delivery refused. {refusal}") from None
 
 
 def _list_jobs() -> None:
@@ -39,6 +47,10 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     export_patients(spark, arguments.input, arguments.output, settings, arguments.single_file, arguments.multi_line)
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    load_delivery(spark, arguments.input, arguments.output, _settings(arguments), arguments.multi_line)
+
+
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{import_patients(read_lines(spark, arguments.input), arguments.output).count()} resources imported")
 
@@ -46,8 +58,15 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """A job that takes an output folder writes its own tables; for any other, the result is written here."""
     job = JOBS[arguments.job]
-    offered = {"output_dir": arguments.output, "settings": _settings(arguments)}
+    offered = {
+        "output_dir": arguments.output,
+        "settings": _settings(arguments),
+        "study_key": os.environ.get(STUDY_KEY_VARIABLE),
+        "min_group_size": arguments.min_group_size,
+    }
     wanted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    if "study_key" in wanted and not wanted["study_key"]:
+        raise SystemExit(f"{arguments.job} needs a secret in the environment variable {STUDY_KEY_VARIABLE}")
     result = job(spark, arguments.input, **wanted)
     if "output_dir" not in wanted:
         result = replace_table(result, arguments.output, arguments.job)
@@ -73,19 +92,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patientfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    export = commands.add_parser("export", parents=[folders, settings], help="four CSV extracts in, FHIR NDJSON out")
-    export.add_argument("--single-file", action="store_true", help="write one file instead of one per task")
-    export.add_argument(
+    from_csv = argparse.ArgumentParser(add_help=False, parents=[folders, settings])
+    from_csv.add_argument(
         "--no-multi-line", dest="multi_line", action="store_false", help="no field spans lines, so files can be split"
     )
+
+    export = commands.add_parser("export", parents=[from_csv], help="four CSV extracts in, FHIR NDJSON out")
+    export.add_argument("--single-file", action="store_true", help="write one file instead of one per task")
     export.set_defaults(command=_export)
 
+    load = commands.add_parser("load", parents=[from_csv], help="four CSV extracts in, tables and reports out")
+    load.set_defaults(command=_load)
+
     importer = commands.add_parser("import", parents=[folders], help="FHIR NDJSON files in, a nested table out")
     importer.set_defaults(command=_import)
 
     run = commands.add_parser("run", parents=[folders, settings], help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names that `list` prints")
     run.add_argument("--show", type=int, default=0, metavar="N", help="also print the first N rows")
+    run.add_argument("--min-group-size", type=int, default=5, metavar="K", help="for research_release; default: 5")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)

@@ -81,6 +81,11 @@ def quarantined_rows(extracts: Extracts, run_date: date) -> DataFrame:
     )
 
 
+def broken_rules(quarantined: DataFrame) -> DataFrame:
+    """`quarantined_rows` with a row for each `rule` that is broken."""
+    return quarantined.selectExpr("extract_name", "source_id", "explode(rules) AS rule", "raw_values")
+
+
 def anomaly_counters(extracts: Extracts, run_date: date) -> DataFrame:
     """Per extract and rule, zero counts included: the rows and the ids that break it, and their share of the rows."""
 
@@ -101,21 +106,16 @@ def anomaly_counters(extracts: Extracts, run_date: date) -> DataFrame:
     return _union(map(counters, CHECKED_EXTRACTS))
 
 
-def stage_counts(extracts: Extracts, resources: DataFrame | None = None) -> DataFrame:
-    """The rows of the four extracts, of the cleaned and the merged patients, and of the output.
-
-    Pass the written `resources` to have them counted; otherwise there is one per merged patient.
-    """
-    run = Consolidation.of(extracts)
-    stages = {
-        **extracts,
-        "clean_patients": run.identities.distinct(),
-        "master_records": run.master_ids,
-        "resources": run.master_ids if resources is None else resources,
-    }
+def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """One row (stage, n_rows) for each of the named tables."""
     return _union(rows.selectExpr(f"'{stage}' AS stage", "count(*) AS n_rows") for stage, rows in stages.items())
 
 
+def built_stages(run: Consolidation, resources: DataFrame) -> dict[str, DataFrame]:
+    """The stages that follow the four extracts: the cleaned patients, the merged ones, and the output."""
+    return {"clean_patients": run.identities.distinct(), "master_records": run.masters, "resources": resources}
+
+
 def date_format_profile(extracts: Extracts) -> DataFrame:
     """Per date column, how many values are in each format, missing or unreadable. Each spelling is parsed once."""
     spellings = _value_counts(extracts, DATE_COLUMNS).withColumn("day", parse_date("raw_value"))

@@ -2,17 +2,20 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patientfold.operators import external
+from patientfold.operators.addresses import timeline
 from patientfold.operators.consolidation import Consolidation
-from patientfold.operators.quality import stage_counts
+from patientfold.operators.quality import broken_rules, built_stages, quarantined_rows, stage_counts
+from patientfold.operators.registry_reports import audit_view
 from patientfold.settings import RegistrySettings
-from patientfold.sources.extracts import read_csv_extracts
+from patientfold.sources.csv_extracts import parse_once, read_csv_extracts
 from patientfold.sources.files import replace_table
 from patientfold.sources.ndjson import write_documents
-from patientfold.sources.scratch import materialize
+from patientfold.sources.scratch import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +40,37 @@ def export_patients(
 
     The resources depend only on the rows of the extracts and on `settings`, whose run date defaults to
     today. Earlier output is replaced, so the job can be run again at any time, also after a failure.
-    See `write_documents` for `single_file` and `read_csv_extract` for `multi_line`.
+    See `write_documents` for `single_file` and `read_csv_extracts` for `multi_line`.
     """
-    extracts = read_csv_extracts(spark, input_dir, multi_line)
-    documents = Consolidation.of(extracts).documents(settings or RegistrySettings())
-    written = write_documents(documents, output_dir, single_file)
-    row_counts = dict(stage_counts(extracts, written).collect())
-    for stage, n_rows in row_counts.items():
-        log.info("%-24s%12d rows", stage, n_rows)
-    return Export(written, row_counts)
+    extracts, row_counts = parse_once(read_csv_extracts(spark, input_dir, multi_line))
+    run = Consolidation.of(extracts)
+    written = write_documents(run.documents(settings or RegistrySettings()), output_dir, single_file)
+    return Export(written, _logged(row_counts | dict(stage_counts(built_stages(run, written)).collect())))
+
+
+def load_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: RegistrySettings | None = None,
+    multi_line: bool = True,
+) -> dict[str, int]:
+    """Store the CSV extracts of `input_dir` as tables, report on them, and return their row counts.
+
+    `output_dir` gets `<extract>.parquet`, so that it serves as the input of every other job, and the
+    tables `patient_audit_view`, `address_timeline` and `extract_quarantine`, each in place of an earlier
+    one. All files are checked and parsed first, so a refused delivery leaves earlier output as it is.
+    """
+    extracts, row_counts = parse_once(read_csv_extracts(spark, input_dir, multi_line))
+    run = Consolidation.of(extracts)
+    tables = {
+        **{f"{name}.parquet": rows for name, rows in extracts.items()},
+        "patient_audit_view": audit_view(run.masters, run.resolved_addresses, run.latest_answers),
+        "address_timeline": timeline(run.kept_addresses),
+        "extract_quarantine": broken_rules(quarantined_rows(extracts, (settings or RegistrySettings()).run_date)),
+    }
+    concurrently({name: partial(replace_table, rows, output_dir, name) for name, rows in tables.items()})
+    return _logged(row_counts)
 
 
 def import_patients(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -56,3 +81,9 @@ def import_patients(lines: DataFrame, output_dir: str) -> DataFrame:
     parsed = materialize(external.parse_lines(lines), "lines")
     replace_table(external.unusable_lines(parsed), output_dir, "unusable_lines")
     return replace_table(external.latest_resources(parsed), output_dir, "imported_resources")
+
+
+def _logged(row_counts: dict[str, int]) -> dict[str, int]:
+    for stage, n_rows in row_counts.items():
+        log.info("%-24s%12d rows", stage, n_rows)
+    return row_counts

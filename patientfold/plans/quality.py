@@ -30,7 +30,7 @@ def extract_quarantine(
     for name in quality.CHECKED_EXTRACTS:
         replace_table(quality.accepted_rows(extracts[name], name, settings.run_date), output_dir, f"accepted_{name}")
     quarantine = replace_table(quality.quarantined_rows(extracts, settings.run_date), output_dir, "quarantine")
-    return quarantine.selectExpr("extract_name", "source_id", "explode(rules) AS rule", "raw_values")
+    return quality.broken_rules(quarantine)
 
 
 def anomaly_counters(spark: SparkSession, data_dir: str, settings: RegistrySettings = PINNED_SETTINGS) -> DataFrame:

@@ -85,7 +85,9 @@ def registry_multi_hop(
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage of a run."""
-    return quality.stage_counts(read_extract_tables(spark, data_dir, spread=True))
+    run = consolidation(spark, data_dir)
+    built = quality.built_stages(run, run.documents(PINNED_SETTINGS))
+    return quality.stage_counts({**read_extract_tables(spark, data_dir), **built})
 
 
 def patient_audit_view(spark: SparkSession, data_dir: str) -> DataFrame:

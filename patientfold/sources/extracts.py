@@ -1,9 +1,8 @@
-"""The four hospital extracts, as CSV files or as Parquet tables, and the tables that go with them."""
+"""The four hospital extracts and the tables that go with them: their columns, and reading them from Parquet."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from patientfold.sources.files import child, files_and_bytes
 
@@ -85,31 +84,6 @@ def read_extract_tables(spark: SparkSession, data_dir: str, spread: bool = False
     return {name: read_table(spark, data_dir, name, spread and name in costly) for name in EXTRACT_COLUMNS}
 
 
-def read_csv_extract(spark: SparkSession, input_dir: str, name: str, multi_line: bool = True) -> DataFrame:
-    """Read `<name>.csv`, a file or a folder of files, keeping leading zeros, padding and quoted line breaks.
-
-    Every column is a string. Columns are found by the names in the header; others, such as the unnamed
-    last one of the patient file, are left out. A file whose fields may span lines is read by one task,
-    so deliver large extracts as many files, or pass `multi_line=False` if no field holds a line break.
-    """
-    path = child(input_dir, f"{name}.csv")
-    options = {**CSV_OPTIONS, "multiLine": str(multi_line).lower()}
-    header = spark.read.options(**options).csv(path).columns
-    missing = [column for column in EXTRACT_COLUMNS[name] if column not in header]
-    if missing:
-        raise ValueError(f"The header of {path} lacks the columns {', '.join(missing)}")
-    schema = StructType([StructField(column, StringType()) for column in header])
-    # Spark can make sure that all files have this same header, unless one of its columns has no name.
-    has_unnamed = any(column == f"_c{place}" for place, column in enumerate(header))
-    rows = spark.read.options(**options).csv(path, schema, enforceSchema=has_unnamed).select(*EXTRACT_COLUMNS[name])
-    return spread_if_few_files(rows, path, splittable=not multi_line)
-
-
-def read_csv_extracts(spark: SparkSession, input_dir: str, multi_line: bool = True) -> Extracts:
-    """Read the four extracts from CSV."""
-    return {name: read_csv_extract(spark, input_dir, name, multi_line) for name in EXTRACT_COLUMNS}
-
-
 def spread_if_few_files(rows: DataFrame, path: str, splittable: bool) -> DataFrame:
     """Deal out the `rows` read from `path` if they come in too few pieces to occupy every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,9 +5,10 @@ that Spark broadcasts it only while it is below the session's threshold.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +46,13 @@ def materialize_and_count(rows: DataFrame, label: str, *conditions: str) -> tupl
     return table, list(observation.get.values())
 
 
+def concurrently[Result](steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run a few independent Spark actions at once, with the caller's scratch folder, and wait for all of them."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        started = {name: pool.submit(copy_context().run, step) for name, step in steps.items()}
+    return {name: step.result() for name, step in started.items()}
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder and remove that folder afterwards.

@@ -4,12 +4,15 @@ import json
 import unicodedata
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from patientfold import plain_sql
@@ -101,6 +104,33 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def spark_activity(spark):
+    """Record what Spark runs during the block: `plans`, writes included, and the `rows_read()` from files."""
+    context, activity = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def latest():
+        context.listenerBus().waitUntilEmpty()
+        count = executions.executionsCount()
+        return executions.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    def rows_read_by(stage):
+        # Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            return context.statusStore().lastStageAttempt(stage).inputRecords()
+        return 0
+
+    before = latest()
+    yield activity
+    runs = [
+        run.get() for number in range(before + 1, latest() + 1) if (run := executions.execution(number)).isDefined()
+    ]
+    activity.plans = [run.physicalPlanDescription() for run in runs]
+    stages = {int(stage) for run in runs for stage in run.stages().mkString(" ").split()}
+    activity.rows_read = lambda: sum(map(rows_read_by, stages))
+
+
 def python_match_key(text):
     return "".join(filter(str.isalpha, unicodedata.normalize("NFD", text or "").upper())) or None
 

@@ -6,7 +6,7 @@ import pytest
 
 from patientfold import plain_sql
 from patientfold.catalog import JOBS
-from tests.support import bag, plan_of, side_by_side, sql_rows
+from tests.support import bag, side_by_side, spark_activity, sql_rows
 
 STATED_JOBS = [name for name in JOBS if plain_sql.has_statement(name)]
 
@@ -16,23 +16,32 @@ SETUPS = {"sample": ("spark", "sample_dir"), "awkward": ("cluster_like", "awkwar
 
 def _run(name, spark, data_dir):
     result = JOBS[name](spark, data_dir)
-    return result.columns, result.collect(), plan_of(result)
+    return result.columns, result.collect()
 
 
 @pytest.fixture(scope="module", params=SETUPS)
 def results(request):
     spark, data_dir = map(request.getfixturevalue, SETUPS[request.param])
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    return data_dir, side_by_side({name: partial(_run, name, spark, data_dir) for name in selected})
+    selected = [item.callspec.params.get("name") for item in request.session.items if item.module is request.module]
+    with spark_activity(spark) as activity:
+        outcomes = side_by_side({name: partial(_run, name, spark, data_dir) for name in selected if name})
+    return data_dir, outcomes, activity.plans
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(results, name):
-    data_dir, outcomes = results
-    columns, rows, plan = outcomes[name].result()
+    data_dir, outcomes, _ = results
+    columns, rows = outcomes[name].result()
     expected_columns, expected_rows = sql_rows(data_dir, plain_sql.statement(name))
 
     assert expected_rows, "the tables should exercise the job"
     assert columns == expected_columns
     assert (bag(rows) - bag(expected_rows), bag(expected_rows) - bag(rows)) == ({}, {})
-    assert not any(node in plan for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
+
+
+def test_no_step_of_any_job_runs_python_or_pairs_every_row_with_every_other(results):
+    plans = results[2]
+    assert len(plans) >= len(results[1])
+    assert [
+        plan for plan in plans if any(node in plan for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
+    ] == []

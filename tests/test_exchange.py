@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from patientfold import cli
 from patientfold.functions.fhir import to_document
-from patientfold.plans.exchange import export_patients
+from patientfold.plans.exchange import export_patients, load_delivery
 from patientfold.settings import RegistrySettings
-from patientfold.sources.extracts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, read_csv_extract
+from patientfold.sources.csv_extracts import DeliveryError, read_csv_extracts
+from patientfold.sources.extracts import ADDRESSES, ANSWERS, EXTRACT_COLUMNS, PATIENTS
 from patientfold.sources.files import replace_table
 from patientfold.sources.ndjson import read_lines
 from tests.awkward_tables import awkward_tables
-from tests.support import bag, stated_rows
+from tests.support import bag, spark_activity, stated_rows
 
 SETTINGS = RegistrySettings(date(2024, 1, 1))
 
@@ -64,10 +65,14 @@ def written_lines(output_dir):
     return sorted(line for file in files for line in file.read_text(encoding="utf-8").split("\n") if line)
 
 
-def write_csv(path, columns, rows):
+def read_csv_extract(spark, folder, name):
+    return read_csv_extracts(spark, folder, names=[name])[name]
+
+
+def write_csv(path, columns, rows, line_end="\n", quoting=csv.QUOTE_NOTNULL):
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, columns, lineterminator="\n", quoting=csv.QUOTE_NOTNULL)
+        writer = csv.DictWriter(file, columns, lineterminator=line_end, quoting=quoting)
         writer.writeheader()
         writer.writerows(rows)
 
@@ -106,26 +111,83 @@ def test_files_with_nothing_but_a_header_give_an_empty_export(spark, tmp_path):
     assert set(export_patients(spark, tmp_path, tmp_path, multi_line=False).row_counts.values()) == {0}
 
 
-def test_csv_values_are_read_as_written(spark, tmp_path):
+@pytest.mark.parametrize("quoting", [csv.QUOTE_NOTNULL, csv.QUOTE_MINIMAL])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("last", ["ends in\r", "nul\x00 inside"])
+def test_csv_values_are_read_as_written(spark, tmp_path, line_end, quoting, last):
     values = ["007", "  padded ", "#not a comment", 'a "b", c', "two\nlines", "cr\rlf\r\nend", "back\\", '\\"']
-    values.append("é" * 5000)
+    values += ["é" * 5000, "\r\n", '"', '""', " ", "ipp", last]
     columns = EXTRACT_COLUMNS[ADDRESSES]
-    write_csv(tmp_path / "adresses.csv", columns, [dict.fromkeys(columns, value) for value in [*values, None]])
-    assert bag(read_csv_extract(spark, tmp_path, ADDRESSES)) == bag((value,) * 8 for value in [*values, None])
+    rows = [dict.fromkeys(columns, value) for value in [*values, None, ""]]
+    write_csv(tmp_path / "adresses.csv", columns, rows, line_end, quoting)
+    assert bag(read_csv_extract(spark, tmp_path, ADDRESSES)) == bag((value,) * 8 for value in [*values, None, None])
+
+
+@pytest.mark.parametrize(
+    "text", ["ipp,opposition\n", "ipp,opposition,date_recueil,ipp\n", "1,O,\nipp,opposition,date_recueil\n", ""]
+)
+def test_a_file_whose_header_does_not_name_each_column_once_is_refused(spark, tmp_path, text):
+    write_csv(tmp_path / f"{ANSWERS}.csv" / "a.csv", EXTRACT_COLUMNS[ANSWERS], [{"ipp": "1"}] * 9)
+    (tmp_path / f"{ANSWERS}.csv" / "faulty.csv").write_text(text)
+    with pytest.raises(DeliveryError, match="faulty.csv"):
+        read_csv_extract(spark, tmp_path, ANSWERS)
 
 
-def test_a_header_that_lacks_a_column_is_refused(spark, tmp_path):
-    write_csv(tmp_path / f"{ANSWERS}.csv", ["ipp", "opposition"], [])
-    with pytest.raises(ValueError, match="date_recueil"):
-        read_csv_extract(spark, tmp_path, ANSWERS)
+def test_one_file_may_mix_its_line_ends(spark, tmp_path):
+    (tmp_path / f"{ANSWERS}.csv").write_bytes(
+        b'date_recueil,opposition,ipp\r\n,O,1\n,"a\r\nb",2\r\n\r\n,,\r\n,N,"3"\r\n'
+    )
+    expected = [("1", "O", None), ("2", "a\r\nb", None), (None, None, None), ("3", "N", None)]
+    assert bag(read_csv_extract(spark, tmp_path, ANSWERS)) == bag(expected)
+
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    columns = EXTRACT_COLUMNS[PATIENTS]
+    orders = {
+        "a.csv": [*columns, ""], "b é+%.csv": [*columns[::-1], ""], "c.csv": ["remark", *columns[3:], *columns[:3]]
+    }
+    for name, order in orders.items():
+        write_csv(tmp_path / "patients.csv" / name, order, [{column: f"my {column}" for column in columns}])
+    with_mark = tmp_path / "patients.csv" / "a.csv"
+    with_mark.write_text(with_mark.read_text(), encoding="utf-8-sig")
+    assert bag(read_csv_extract(spark, tmp_path, PATIENTS)) == bag([[f"my {column}" for column in columns]] * 3)
+
+
+def test_an_export_parses_each_extract_once(cluster_like, delivery, tmp_path):
+    with spark_activity(cluster_like) as activity:
+        export_patients(cluster_like, delivery, tmp_path, SETTINGS)
+    assert sum(plan.partition("Initial Plan")[0].count("FileScan csv") for plan in activity.plans) == 4
 
-def test_files_of_one_extract_must_have_the_same_header(spark, tmp_path):
-    columns = EXTRACT_COLUMNS[ANSWERS]
-    for name, order in {"a.csv": columns, "b.csv": columns[::-1]}.items():
-        write_csv(tmp_path / f"{ANSWERS}.csv" / name, order, [{"ipp": "1"}])
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv_extract(spark, tmp_path, ANSWERS).collect()
+
+def test_a_loaded_delivery_gives_its_reports_and_serves_other_jobs(spark, awkward_dir, tmp_path):
+    tables, output = awkward_tables(seed=1), tmp_path / "out"
+    for name, columns in EXTRACT_COLUMNS.items():
+        write_csv(tmp_path / f"{name}.csv" / "0.csv", columns, tables[name][::2])
+        write_csv(tmp_path / f"{name}.csv" / "1.csv", columns[::-1], tables[name][1::2], "\r\n")
+
+    cli.main(["load", "--input", str(tmp_path), "--output", str(output), "--run-date", "2024-01-01"])
+    cli.main(["run", "latest_opt_out", "--input", str(output), "--output", str(output)])
+
+    for name in ("patient_audit_view", "address_timeline", "latest_opt_out"):
+        assert bag(spark.read.parquet(str(output / name))) == bag(stated_rows(awkward_dir, name))
+    suspect = [
+        (*row[:3], [value or None for value in row[3]]) for row in stated_rows(awkward_dir, "extract_quarantine")
+    ]
+    assert bag(spark.read.parquet(str(output / "extract_quarantine"))) == bag(suspect)
+
+
+def test_loading_again_adds_no_rows_and_a_refused_delivery_changes_nothing(spark, delivery, tmp_path):
+    output, counts = tmp_path / "out", {"patients": 3, "identifiants_ipp": 1, "adresses": 2, "opposition_recherche": 2}
+    assert load_delivery(spark, delivery, output) == load_delivery(spark, delivery, output) == counts
+    assert {name: spark.read.parquet(str(output / f"{name}.parquet")).count() for name in counts} == counts
+
+    files = sorted(output.rglob("*"))
+    (delivery / f"{ANSWERS}.csv").write_text("ipp,opposition\n")
+    with pytest.raises(SystemExit, match=f"{ANSWERS}.csv does not name date_recueil"):
+        cli.main(["load", "--input", str(delivery), "--output", str(output)])
+    with pytest.raises(DeliveryError, match="patients is missing"):
+        load_delivery(spark, tmp_path, output)
+    assert sorted(output.rglob("*")) == files
 
 
 def test_a_folder_with_someone_elses_files_is_not_replaced(spark, tmp_path):
