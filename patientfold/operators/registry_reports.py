@@ -1,6 +1,6 @@
 """Views, checks and indexes over the consolidated registry."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patientfold.functions import fhir
@@ -81,14 +81,19 @@ def structure_summary(inspected: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def catchment(registry: DataFrame) -> DataFrame:
-    """Living, active patients by the postal area of their home, with their objections and their main city."""
-    area = (
-        F.when(F.isnull("home"), "none")
-        .when(~is_domestic(F.col("home.country")), "abroad")
-        .when(is_domestic_postcode(F.col("home.postalCode")), F.substring("home.postalCode", 1, 2))
+def postal_area(has_home: Column, country: Column, postal_code: Column) -> Column:
+    """The first two digits of a domestic postcode; else `none` without a home, `abroad` or `unknown`."""
+    return (
+        F.when(~has_home, "none")
+        .when(~is_domestic(country), "abroad")
+        .when(is_domestic_postcode(postal_code), F.substring(postal_code, 1, 2))
         .otherwise("unknown")
     )
+
+
+def catchment(registry: DataFrame) -> DataFrame:
+    """Living, active patients by the postal area of their home, with their objections and their main city."""
+    area = postal_area(F.isnotnull("home"), F.col("home.country"), F.col("home.postalCode"))
     return (
         registry.where("active AND deceasedDateTime IS NULL")
         .withColumn("home", fhir.first_with_use("address", "home"))

@@ -1,14 +1,20 @@
 """Jobs on the patients' objections to the research use of their data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patientfold.operators import consent, duplicates
+from patientfold.operators import consent, duplicates, release
+from patientfold.operators.consolidation import Consolidation
 from patientfold.operators.graph import connected_components
-from patientfold.plans.common import consolidation, output_or_scratch
+from patientfold.operators.registry_reports import postal_area
+from patientfold.plans.common import consolidation, output_or_scratch, report
 from patientfold.sources.extracts import REVIEWS, read_table
 from patientfold.sources.files import replace_table
 from patientfold.sources.scratch import materialize
 
+# For trying the job out. The command line insists on a key of the caller's own.
+EXAMPLE_STUDY_KEY = "study-2024"
+
 
 def research_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `research_cohort`, the patients whose data may be used. A blank answer never lifts an objection."""
@@ -25,12 +31,39 @@ def lost_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_objection_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients in the research cohort who object under another id: down a redirect chain, or on a likely duplicate."""
-    run = consolidation(spark, data_dir)
-    rejected = duplicates.rejected_pairs(read_table(spark, data_dir, REVIEWS))
-    links = run.redirects.union(duplicates.spanning_links(duplicates.trait_groups(run.masters), rejected))
-    cohort = consent.research_cohort(run.masters, run.answers, run.redirects).select("master_id")
-    persons = materialize(connected_components(links), "persons")
-    return consent.objections_elsewhere(materialize(cohort, "cohort"), persons, run.answers)
+    return _cohort_and_leaks(consolidation(spark, data_dir), read_table(spark, data_dir, REVIEWS))[1]
+
+
+def research_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_key: str = EXAMPLE_STUDY_KEY,
+    min_group_size: int = 5,
+) -> DataFrame:
+    """Write `research_release`, a pseudonymised dataset in which nobody stands out, and `release_summary`.
+
+    It holds the research cohort less those who object under another id. Birth year and home area are
+    coarsened until `min_group_size` patients share them; who stands out even then is withheld. Pseudonyms
+    protect nobody unless `study_key` is a secret of the study's own.
+    """
+    run, output_dir = consolidation(spark, data_dir), output_or_scratch(spark, output_dir)
+    pseudonym = release.pseudonym("master_id", study_key).alias("pseudonym")
+    cohort, leaks = _cohort_and_leaks(run, read_table(spark, data_dir, REVIEWS))
+    area = postal_area(F.isnotnull("home"), F.col("home.country"), F.col("home.postal_code"))
+    eligible = (
+        run.masters.join(cohort.join(leaks, "master_id", "anti"), "master_id", "semi")
+        .join(run.homes.selectExpr("master_id", "struct(country, postal_code) AS home"), "master_id", "left")
+        .withColumns({"birth_year": F.year("birth_date"), "area": area})
+    )
+    levelled = release.coarsened(eligible, min_group_size)
+    released = levelled.where("level IS NOT NULL").select(pseudonym, "level", *release.TRAITS)
+    # The order of the rows must not give away that of the ids.
+    released = released.repartition("pseudonym").sortWithinPartitions("pseudonym")
+    written = replace_table(released, output_dir, "research_release")
+    tallies = (f"count_if(level = {level}) AS n_level_{level}" for level in release.LEVELS)
+    report(levelled.selectExpr(*tallies, "count_if(level IS NULL) AS n_withheld"), output_dir, "release_summary")
+    return written
 
 
 def opt_out_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +81,11 @@ def opt_out_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer coverage and objection rates by gender and birth decade, to judge the bias in research data."""
     run = consolidation(spark, data_dir)
     return consent.objection_rates(run.masters, run.latest_answers)
+
+
+def _cohort_and_leaks(run: Consolidation, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rejected = duplicates.rejected_pairs(reviews)
+    links = run.redirects.union(duplicates.spanning_links(duplicates.trait_groups(run.masters), rejected))
+    cohort = materialize(consent.research_cohort(run.masters, run.answers, run.redirects).select("master_id"), "cohort")
+    persons = materialize(connected_components(links), "persons")
+    return cohort, consent.objections_elsewhere(cohort, persons, run.answers)
