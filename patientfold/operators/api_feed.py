@@ -1,20 +1,63 @@
-"""What a FHIR server needs besides the resources themselves in order to follow the registry."""
+"""What a FHIR server needs besides the resources themselves in order to follow the registry.
 
-from pyspark.sql import DataFrame
+The server holds a resource for each patient and a stub for each id that was merged into one. An id is
+deleted there only if it has neither. An id that FHIR does not allow reaches no URL and no reference.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patientfold.functions import fhir
-from patientfold.operators.skew import rows_before, with_running
+from patientfold.functions.rules import first_that_applies
+from patientfold.operators.graph import follow_chains
+from patientfold.operators.skew import balanced_join, rows_before, with_running
+from patientfold.sources.scratch import materialize
+
+
+def merged_ids(links: DataFrame, master_ids: DataFrame) -> DataFrame:
+    """Each redirected id that has no resource, as (id, master_id, reason).
+
+    `master_id` is the first patient that its redirects lead to, over any number of hops. `reason` tells
+    why it can have no stub: `cycle`, `ambiguous`, `no_patient`, `invalid_id` or `invalid_target`.
+    """
+    master_ids = materialize(master_ids.toDF("master_id"), "master-ids")
+    chains = follow_chains(links.join(master_ids.toDF("source_id"), "source_id", "anti"))
+    reasons = {
+        "cycle": F.col("status") == "cycle",
+        "ambiguous": F.col("status") == "ambiguous",
+        "no_patient": F.isnull("published"),
+        "invalid_id": ~_is_allowed("source_id"),
+        "invalid_target": ~_is_allowed("master_id"),
+    }
+    ends = balanced_join(chains, master_ids.withColumn("published", F.lit(True)), ["master_id"], "left")
+    named = ends.select(F.col("source_id").alias("id"), "master_id", first_that_applies(reasons).alias("reason"))
+    return materialize(named, "merged-ids")
+
+
+def stubs(merged: DataFrame) -> DataFrame:
+    """For each of the `merged_ids` that can have one, an inactive Patient that links to its replacement."""
+    stub = """struct(
+        'Patient' AS resourceType, id, false AS active,
+        array(struct(struct('Patient/' || master_id AS reference) AS other, 'replaced-by' AS type)) AS link)"""
+    return merged.where("reason IS NULL").select("id", fhir.to_document(F.expr(stub)).alias("patient_fhir"))
 
 
-def change_bundles(changes: DataFrame, entries_per_bundle: int = 100) -> DataFrame:
-    """Pack a change set, in order of id, into FHIR batch Bundles: (bundle_number, n_entries, bundle_fhir).
+def requests(changes: DataFrame, old_stubs: DataFrame, new_stubs: DataFrame) -> DataFrame:
+    """(id, patient_fhir, sendable): what each id whose resource or stub changes must now hold; null for nothing."""
+    stub_changes = old_stubs.toDF("id", "old").join(new_stubs.toDF("id", "stub"), "id", "full")
+    return changes.join(stub_changes.where("old IS DISTINCT FROM stub"), "id", "full").select(
+        "id", F.coalesce("patient_fhir", "stub").alias("patient_fhir"), _is_allowed("id").alias("sendable")
+    )
+
 
-    Inserts and updates become PUT requests and deletes DELETE requests, so a Bundle can be sent twice.
+def change_bundles(wanted: DataFrame, entries_per_bundle: int = 100) -> DataFrame:
+    """Pack the sendable `requests`, in order of id, into FHIR batch Bundles: (bundle_number, n_entries, bundle_fhir).
+
+    They are PUT and DELETE requests, so a Bundle can be sent twice.
     """
-    request = "to_json(struct(if(change = 'delete', 'DELETE', 'PUT') AS method, 'Patient/' || id AS url))"
+    request = "to_json(struct(if(patient_fhir IS NULL, 'DELETE', 'PUT') AS method, 'Patient/' || id AS url))"
     entry = f"""'{{' || coalesce('"resource":' || patient_fhir || ',', '') || '"request":' || {request} || '}}'"""
-    entries = changes.selectExpr("'Patient' AS resource_type", "id", f"{entry} AS entry")
+    entries = wanted.where("sendable").selectExpr("'Patient' AS resource_type", "id", f"{entry} AS entry")
     return (
         with_running(entries, "resource_type", "id", place=rows_before())
         .groupBy(F.expr(f"place DIV {entries_per_bundle} + 1 AS bundle_number"))
@@ -28,10 +71,5 @@ def change_bundles(changes: DataFrame, entries_per_bundle: int = 100) -> DataFra
     )
 
 
-def replaced_patients(crosswalk: DataFrame) -> DataFrame:
-    """For each old id that leads to exactly one resource, an inactive Patient that links to its replacement."""
-    stub = """struct(
-        'Patient' AS resourceType, source_id AS id, false AS active,
-        array(struct(struct('Patient/' || master_id AS reference) AS other, 'replaced-by' AS type)) AS link)"""
-    replaced = crosswalk.where("id_use = 'old' AND n_masters = 1")
-    return replaced.select(F.col("source_id").alias("id"), fhir.to_document(F.expr(stub)).alias("patient_fhir"))
+def _is_allowed(column: str) -> Column:
+    return F.col(column).rlike(fhir.ID_PATTERN)

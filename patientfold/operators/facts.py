@@ -5,6 +5,7 @@ extracts have no `message_id`. Addresses and answers pile up, whereas the newest
 id supersedes all its other identity facts, and likewise for its life cycle.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ from patientfold.operators.addresses import drop_repeated_open_periods
 from patientfold.operators.consent import latest_by
 from patientfold.operators.consolidation import Consolidation
 from patientfold.operators.identity import best_records, redirects
-from patientfold.operators.prefilter import possibly_among
 from patientfold.operators.skew import balanced_join
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, LIFE_CYCLE, PATIENTS, Extracts
 from patientfold.sources.scratch import materialize
@@ -33,6 +33,9 @@ _FACT_COLUMNS = {
 }
 _SUPERSEDING = (PATIENTS, LIFE_CYCLE)
 
+# Gives the stored rows for the ids of a table, and maybe some others.
+LookUp = Callable[[DataFrame], DataFrame]
+
 
 def extract_facts(extracts: Extracts) -> DataFrame:
     """The facts of the four extracts, without those that lose to another row of their own id.
@@ -75,6 +78,26 @@ def message_facts(updates: DataFrame) -> DataFrame:
     )
 
 
+def named_ids(updates: DataFrame) -> DataFrame:
+    """The `source_id` of each message."""
+    return updates.select(cleaning.source_id())
+
+
+def links_among(facts: DataFrame) -> DataFrame:
+    """The facts that redirect an id."""
+    return facts.where("target_id IS NOT NULL")
+
+
+def redirects_after(links: DataFrame, updates: DataFrame) -> DataFrame:
+    """What is left of the redirects `links` once each id's newest life-cycle message has replaced its own."""
+    newest = (
+        message_facts(updates.where(F.col("extract_name") == LIFE_CYCLE))
+        .groupBy("source_id")
+        .agg(F.expr("max_by(target_id, struct(sent_at, message_id)) AS target_id"))
+    )
+    return links.join(newest, "source_id", "anti").union(links_among(newest))
+
+
 def consolidate(current_facts: DataFrame) -> Consolidation:
     """The stages of a run over facts of which none is superseded."""
     rows = {
@@ -84,18 +107,23 @@ def consolidate(current_facts: DataFrame) -> Consolidation:
     return Consolidation(rows[PATIENTS], redirects(rows[LIFE_CYCLE]), rows[ADDRESSES], rows[ANSWERS])
 
 
-def scope_of(deliveries: DataFrame, log: DataFrame) -> DataFrame:
-    """Per `day`, the ids whose facts are needed to apply that day's messages.
+def scope_of(deliveries: DataFrame, facts_of: LookUp, links_to: LookUp) -> tuple[DataFrame, DataFrame]:
+    """Per `day`, the ids whose facts are needed to apply that day's messages; and a log that has those facts.
 
-    The `log` holds the stored facts, with a null `day`, and the `deliveries`. An id is `affected` if the
-    day's messages name it, or name an id that has ever pointed to it; only those resources can change.
-    The ids that point to an affected id are needed as well. Each comes with the messages that, by that
-    day, supersede its other identity and life-cycle facts.
+    An id is `affected` if the day's messages name it, or name an id that has ever pointed to it; only
+    those resources can change. The ids that point to an affected id are needed as well. Each comes with
+    the messages that, by that day, supersede its other identity and life-cycle facts. The log holds
+    stored facts, with a null `day`, and the `deliveries`.
     """
-    links = log.where("target_id IS NOT NULL").select("source_id", "target_id")
+
+    def with_new_links(stored: DataFrame) -> DataFrame:
+        return links_among(stored.select("source_id", "target_id").union(deliveries.select("source_id", "target_id")))
+
     named = deliveries.select("day", "source_id").distinct()
-    affected = named.union(balanced_join(links, named, ["source_id"]).select("day", "target_id")).distinct()
-    contributing = balanced_join(links, affected.toDF("day", "target_id"), ["target_id"])
+    pointed_to = balanced_join(with_new_links(facts_of(deliveries)), named, ["source_id"]).select("day", "target_id")
+    affected = materialize(named.union(pointed_to).distinct(), "affected-ids")
+    targets = affected.toDF("day", "target_id")
+    contributing = balanced_join(with_new_links(links_to(targets)), targets, ["target_id"])
     needed = (
         affected.selectExpr("*", "true AS affected")
         .union(contributing.selectExpr("day", "source_id", "false"))
@@ -103,13 +131,14 @@ def scope_of(deliveries: DataFrame, log: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(affected) AS affected"))
     )
     needed = materialize(needed, "needed-ids")
+    log = facts_of(needed).unionByName(deliveries, allowMissingColumns=True)
     newest = "max(if(extract_name = '{0}', struct(sent_at, message_id), NULL)).message_id AS newest_{0}"
     superseding = (
         _known_by_day(log.where(f"message_id IS NOT NULL AND extract_name IN {_SUPERSEDING}"), needed)
         .groupBy("day", "source_id")
         .agg(*(F.expr(newest.format(name)) for name in _SUPERSEDING))
     )
-    return materialize(needed.join(superseding, ["day", "source_id"], "left"), "scope")
+    return materialize(needed.join(superseding, ["day", "source_id"], "left"), "scope"), log
 
 
 def patients_by_day(log: DataFrame, scope: DataFrame) -> DataFrame:
@@ -127,5 +156,5 @@ def patients_by_day(log: DataFrame, scope: DataFrame) -> DataFrame:
 
 def _known_by_day(log: DataFrame, scope: DataFrame) -> DataFrame:
     """For each (day, source_id) of `scope`, that id's facts that had arrived by that day."""
-    candidates = possibly_among(log.withColumnRenamed("day", "arrived_on"), scope, "source_id")
-    return balanced_join(candidates, scope, ["source_id"]).where("arrived_on IS NULL OR arrived_on <= day")
+    arrived = log.withColumnRenamed("day", "arrived_on")
+    return balanced_join(arrived, scope, ["source_id"]).where("arrived_on IS NULL OR arrived_on <= day")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patientfold.operators import api_feed, cleaning, graph, identity_audit
+from patientfold.operators.provenance import provenance
 from patientfold.plans.common import consolidation, output_or_scratch
 from patientfold.plans.registry import id_redirects
 from patientfold.sources.extracts import LIFE_CYCLE, PATIENTS, read_extract_tables, read_table
@@ -35,16 +36,26 @@ def identity_gap_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_audit.gap_suggestions(consolidation(spark, data_dir).resolved_identities)
 
 
+def patient_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that supplied each published identity, address and answer, to explain a resource or judge a merge."""
+    return provenance(consolidation(spark, data_dir))
+
+
 def identifier_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `crosswalk`, the lookup from any current or deprecated id to the id of its resource."""
     lookup = identity_audit.crosswalk(id_redirects(spark, data_dir), _recorded_ids(spark, data_dir))
     return replace_table(lookup, output_or_scratch(spark, output_dir), "crosswalk")
 
 
-def replaced_patient_stubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An inactive Patient for each merged id, so that a client that asks for the old id is led to the new one."""
-    lookup = identity_audit.crosswalk(id_redirects(spark, data_dir), _recorded_ids(spark, data_dir))
-    return api_feed.replaced_patients(lookup)
+def replaced_patient_stubs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write `replaced_patients`, an inactive Patient for each merged id that leads a client on to the new one.
+
+    A redirected id that can have no such stub goes to `rejected_stubs`, with the reason.
+    """
+    run, output_dir = consolidation(spark, data_dir, spread=False), output_or_scratch(spark, output_dir)
+    merged = api_feed.merged_ids(run.redirects, run.master_ids)
+    replace_table(merged.where("reason IS NOT NULL"), output_dir, "rejected_stubs")
+    return replace_table(api_feed.stubs(merged), output_dir, "replaced_patients")
 
 
 def redirect_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patientfold.operators.api_feed import change_bundles
-from patientfold.plans.common import PINNED_SETTINGS, open_registry, output_or_scratch
+from patientfold.operators import api_feed
+from patientfold.operators.facts import redirects_after
+from patientfold.plans.common import PINNED_SETTINGS, consolidation, open_registry, output_or_scratch
 from patientfold.plans.registry_store import RegistryStore
 from patientfold.settings import RegistrySettings
 from patientfold.sources.extracts import UPDATES, read_table
 from patientfold.sources.files import replace_table
+from patientfold.sources.scratch import concurrently, materialize
 
 A_YEAR_LATER = RegistrySettings(run_date=date(2025, 1, 1))
 
@@ -27,20 +30,32 @@ def registry_incremental_merge(
 def registry_change_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = PINNED_SETTINGS
 ) -> DataFrame:
-    """Write `change_set`: the inserts, updates and deletes from the initial registry to the one with all messages."""
+    """Write `change_set`: the inserts, updates and deletes from the initial registry to the one with all messages.
+
+    Messages that the stored registry has not merged yet are worked out but not applied to it.
+    """
     output_dir = output_or_scratch(spark, output_dir)
     registry = open_registry(spark, data_dir, output_dir, settings)
-    registry.merge(read_table(spark, data_dir, UPDATES))
-    return replace_table(registry.changes(since=0), output_dir, "change_set")
+    return replace_table(registry.changes_with(read_table(spark, data_dir, UPDATES), since=0), output_dir, "change_set")
 
 
 def fhir_change_bundles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = PINNED_SETTINGS
 ) -> DataFrame:
-    """Write `change_bundles`: the change set as FHIR batch Bundles of a hundred requests, ready to be posted."""
-    output_dir = output_or_scratch(spark, output_dir)
-    bundles = change_bundles(registry_change_set(spark, data_dir, output_dir, settings))
-    return replace_table(bundles, output_dir, "change_bundles")
+    """Write `change_bundles`: the change set as FHIR batch Bundles of a hundred requests, ready to be posted.
+
+    A merged id is given its stub, as in `replaced_patient_stubs`, instead of being deleted. Changes under
+    an id that FHIR does not allow go to `rejected_changes`.
+    """
+    run, output_dir = consolidation(spark, data_dir, spread=False), output_or_scratch(spark, output_dir)
+    changes = registry_change_set(spark, data_dir, output_dir, settings)
+    later_links = redirects_after(run.redirects, read_table(spark, data_dir, UPDATES))
+    later_ids = run.master_ids.toDF("id").join(changes, "id", "full").where("change IS DISTINCT FROM 'delete'")
+    states = {"old_stubs": (run.redirects, run.master_ids), "new_stubs": (later_links, later_ids.select("id"))}
+    merged = concurrently({name: partial(api_feed.merged_ids, *state) for name, state in states.items()})
+    wanted = materialize(api_feed.requests(changes, *map(api_feed.stubs, merged.values())), "requests")
+    replace_table(wanted.where("NOT sendable").drop("sendable"), output_dir, "rejected_changes")
+    return replace_table(api_feed.change_bundles(wanted), output_dir, "change_bundles")
 
 
 def registry_version_history(
@@ -55,7 +70,7 @@ def registry_version_history(
 def active_flag_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: RegistrySettings = A_YEAR_LATER
 ) -> DataFrame:
-    """Move the stored registry to the run date of `settings`, and return the resources whose validity has ended.
+    """Move the stored registry on to the run date of `settings`, and return the resources whose validity has ended.
 
     If no registry is stored yet, it is first built for the pinned run date.
     """

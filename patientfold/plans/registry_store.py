@@ -1,158 +1,182 @@
 """A stored registry that is kept current by rebuilding only the patients that new messages affect."""
 
 from collections.abc import Sequence
+from dataclasses import astuple, replace
 from datetime import date
+from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patientfold.functions import fhir
-from patientfold.functions.dates import is_valid_on
-from patientfold.operators import facts, resources
+from patientfold.operators import facts, resources, versions
 from patientfold.operators.registry_reports import change_set
 from patientfold.settings import RegistrySettings
-from patientfold.sources.batch_store import BatchStore, Table
+from patientfold.sources.batch_store import Batch, BatchStore, Table
 from patientfold.sources.extracts import Extracts
-from patientfold.sources.scratch import materialize, temporary_scratch
+from patientfold.sources.literals import small_table
+from patientfold.sources.scratch import concurrently, materialize, temporary_scratch
 
-FACTS, RESOURCES, VERSIONS = "facts", "resources", "versions"
+FACTS, LINKS, RESOURCES, VERSIONS, SETTINGS = "facts", "links", "registry", "versions", "settings"
 
+# `LINKS` repeats the redirects among the facts, so that they can be found by their target too. In
+# `RESOURCES`, `day` is when a resource last changed, and `digest` a hash of it that is null for a delete.
 _TABLES = {
-    FACTS: Table(facts.FACT_SCHEMA),
-    RESOURCES: Table("id string, active boolean, valid_until date, patient_fhir string, digest bigint", keys=("id",)),
-    VERSIONS: Table(
-        "id string, version int, valid_from date, valid_to date, patient_fhir string", keys=("id", "version")
-    ),
+    FACTS: Table(facts.FACT_SCHEMA, by="source_id"),
+    LINKS: Table("source_id string, target_id string", by="target_id"),
+    RESOURCES: Table(f"{fhir.PATIENT_SCHEMA}, valid_until date, day date, digest bigint", keys=("id",), by="id"),
+    VERSIONS: Table(versions.VERSION_SCHEMA, keys=("id", "version"), by="id"),
+    SETTINGS: Table("run_date date, identifier_system string, opt_out_url string"),
 }
 
-# Of a backlog, this many deliveries are worked out from one scan of the store.
-_DELIVERIES_PER_SCAN = 10
+# Of a backlog, this many deliveries are worked out together.
+_DELIVERIES_AT_A_TIME = 10
 
 
 class RegistryStore:
-    """The facts received so far and the resources built from them, and on request every past version.
+    """The facts received so far and the typed registry built from them, and on request every past version.
 
-    After each batch the resources equal a full rebuild from the facts. The log of facts also tells which
-    messages have been applied, so every method may be repeated, or stopped and started again.
+    After each batch the registry equals a full rebuild from the facts under the store's own `settings`.
+    Their URIs never change, and their run date only moves forward, to that of `wanted`. The facts also
+    tell which messages have been applied, so every method may be repeated, or stopped and started again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: RegistrySettings):
-        self.spark, self.settings = spark, settings
+    def __init__(self, spark: SparkSession, path: str, wanted: RegistrySettings):
+        self.spark, self.wanted = spark, wanted
         self.tables = BatchStore(spark, path, _TABLES)
 
     def initialize(self, extracts: Extracts, keep_versions: bool = False) -> None:
         """Build the registry from the four extracts, unless the store already holds one.
 
-        A store that is built with `keep_versions` records the versions in every later batch.
+        Once asked to `keep_versions`, a store catches up on its past and records them in every later batch.
         """
-        if self.tables.last_batch() >= 0:
-            if keep_versions and not self.tables.holds(VERSIONS):
-                raise ValueError(f"The registry in {self.tables.path} was built without versions")
-            return
-        with self.tables.new_batch() as batch:
-            stored_facts = batch.write(FACTS, facts.extract_facts(extracts))
-            built = batch.write(RESOURCES, self._resources(facts.consolidate(stored_facts).patients))
-            if keep_versions:
-                first_version = ("1 AS version", "date(NULL) AS valid_from", "date(NULL) AS valid_to")
-                batch.write(VERSIONS, built.selectExpr("*", *first_version))
+        if self.tables.last_batch() < 0:
+            with self.tables.new_batch() as batch:
+                stored = batch.write(FACTS, facts.extract_facts(extracts))
+                patients = facts.consolidate(stored).patients.withColumn("day", F.expr("date(NULL)"))
+                registry, settings = _resources(patients, self.wanted), self._wanted_row()
+                _write(batch, {RESOURCES: registry, LINKS: facts.links_among(stored), SETTINGS: settings})
+        if keep_versions and not self.tables.holds(VERSIONS):
+            past = self.tables.written_after(RESOURCES, -1).withColumnRenamed("_batch", "step")
+            with self.tables.new_batch() as batch:
+                batch.write(VERSIONS, versions.from_changes(past.select("id", "day", "step", _document())))
+
+    def settings(self) -> RegistrySettings:
+        """What the stored resources were built with. Other URIs than the wanted ones are refused."""
+        stored = RegistrySettings(*self.tables.read(SETTINGS).orderBy(F.desc("run_date")).first())
+        if replace(stored, run_date=self.wanted.run_date) != self.wanted:
+            raise ValueError(f"The registry in {self.tables.path} was built with other URIs: {stored}")
+        return stored
 
     def merge_deliveries(self, updates: DataFrame) -> list[date]:
-        """Apply the messages not applied yet, as one batch per day of arrival, oldest first. Returns those days."""
-        with temporary_scratch(self.spark):
-            pending, days = self._pending(updates)
-            for next_days in batched(days, _DELIVERIES_PER_SCAN):
-                self._apply(pending.where(F.col("day").isin(*next_days)), next_days)
-        return days
+        """Apply the messages not applied yet, as one batch per day of arrival, oldest first. Returns those days.
 
-    def merge(self, updates: DataFrame) -> None:
-        """Apply the messages not applied yet as one batch, whenever they arrived."""
+        If the wanted run date is later than the store's, the whole registry is then moved to it.
+        """
+        settings = self.settings()
         with temporary_scratch(self.spark):
             pending, days = self._pending(updates)
-            if days:
-                self._apply(pending.withColumn("day", F.lit(days[-1])), days[-1:])
+            for next_days in batched(days, _DELIVERIES_AT_A_TIME):
+                deliveries = pending.where(F.col("day").isin(*next_days))
+                changed = self._changed_by(deliveries, settings)
+                self._commit(next_days, {RESOURCES: changed, FACTS: deliveries, LINKS: facts.links_among(deliveries)})
+            if settings.run_date < self.wanted.run_date:
+                self.refresh_active_flags()
+        return days
 
     def refresh_active_flags(self) -> DataFrame:
-        """Bring `active` up to the run date, rewriting only the resources that change, which are returned."""
-        today, before = self.settings.run_date, self.tables.last_batch()
-        active = is_valid_on(F.col("valid_until"), today)
-        document = fhir.to_document(F.from_json("patient_fhir", fhir.PATIENT_SCHEMA).withField("active", active))
-        stale = self.tables.read(RESOURCES).where(F.col("active") != active)
-        changes = _with_digest(stale.withColumns({"active": active, "patient_fhir": document, "day": F.lit(today)}))
-        if not stale.isEmpty():
-            self._commit([today], changes)
-        return self.tables.written_after(RESOURCES, before).select("id", "valid_until", "patient_fhir")
+        """Move on to the wanted run date, rewriting only the resources that have expired since, which are returned."""
+        earlier, today, before = self.settings().run_date, self.wanted.run_date, self.tables.last_batch()
+        if earlier < today:
+            valid_until = F.col("valid_until")
+            expired = self.tables.read(RESOURCES).where((valid_until >= earlier) & (valid_until < today))
+            rows = {RESOURCES: _with_digest(expired.withColumn("active", F.lit(False))), SETTINGS: self._wanted_row()}
+            self._commit([today], {table: part.withColumn("day", F.lit(today)) for table, part in rows.items()})
+        return self.tables.written_after(RESOURCES, before).select("id", "valid_until", _document())
+
+    def registry(self, as_of: int | None = None) -> DataFrame:
+        """The typed, nested Patient table that an API queries, now or as of an earlier batch."""
+        return self.tables.read(RESOURCES, as_of).select(*fhir.PATIENT_FIELDS)
 
     def documents(self, as_of: int | None = None) -> DataFrame:
         """The (id, patient_fhir) of every patient, now or as of an earlier batch."""
-        return self.tables.read(RESOURCES, as_of).select("id", "patient_fhir")
+        return _documents(self.tables.read(RESOURCES, as_of))
 
     def changes(self, since: int, as_of: int | None = None) -> DataFrame:
         """The change set between two batches. Only ids that were written in between are compared."""
-        written = self.tables.written_after(RESOURCES, since, as_of).select("id")
-        return change_set(self.tables.read(RESOURCES, since, written), self.tables.read(RESOURCES, as_of, written))
+        written = self.tables.written_after(RESOURCES, since, as_of)
+        return change_set(*(_documents(self.tables.read(RESOURCES, batch, written)) for batch in (since, as_of)))
+
+    def changes_with(self, updates: DataFrame, since: int) -> DataFrame:
+        """The change set from a batch to what the registry is once it has all `updates`. Nothing is stored."""
+        settings = self.settings()
+        pending, days = self._pending(updates)
+        if not days:
+            return self.changes(since)
+        coming = _documents(self._changed_by(pending.withColumn("day", F.lit(days[-1])), settings))
+        written = self.tables.written_after(RESOURCES, since).select("id")
+        old = _documents(self.tables.read(RESOURCES, since, written.union(coming.select("id"))))
+        settled = _documents(self.tables.read(RESOURCES, matching=written)).join(coming, "id", "anti")
+        return change_set(old, settled.union(coming))
 
     def versions(self) -> DataFrame:
         """Every version of every resource. `valid_from` is null for the initial state, `valid_to` while current."""
         return self.tables.read(VERSIONS)
 
+    def _wanted_row(self) -> DataFrame:
+        return small_table(self.spark, [astuple(self.wanted)], _TABLES[SETTINGS].schema)
+
     def _pending(self, updates: DataFrame) -> tuple[DataFrame, list[date]]:
-        """The messages that are not in the log yet, and the calendar days on which they arrived."""
-        applied = self.tables.read(FACTS).where("message_id IS NOT NULL")
+        """The messages that are not among the facts of their ids yet, and the calendar days on which they arrived."""
+        applied = self.tables.around(FACTS, facts.named_ids(updates)).where("message_id IS NOT NULL")
         unseen = facts.message_facts(updates).join(applied.select("message_id"), "message_id", "anti")
         pending = _by_day(unseen, "pending")
         return pending, sorted(day for (day,) in pending.select("day").distinct().collect())
 
-    def _apply(self, deliveries: DataFrame, days: Sequence[date]) -> None:
-        """Rebuild the affected patients. Stored resources are compared by digest, so their text is not read."""
-        log = self.tables.read(FACTS).unionByName(deliveries, allowMissingColumns=True)
-        scope = facts.scope_of(deliveries, log)
+    def _changed_by(self, deliveries: DataFrame, settings: RegistrySettings) -> DataFrame:
+        """Per day, the resources that differ from the day before. Of the stored ones only the digests are read."""
+        scope, log = facts.scope_of(deliveries, partial(self.tables.around, FACTS), partial(self.tables.around, LINKS))
         affected = scope.where("affected").selectExpr("day", "source_id AS id")
-        rebuilt = affected.join(self._resources(facts.patients_by_day(log, scope), "day"), ["day", "id"], "left")
-        stored = self.tables.read(RESOURCES, matching=affected.select("id")).select("id", "digest")
+        rebuilt = affected.join(_resources(facts.patients_by_day(log, scope), settings), ["day", "id"], "left")
+        stored = self.tables.read(RESOURCES, matching=affected).select("id", "digest")
         changes = (
             rebuilt.unionByName(stored, allowMissingColumns=True)
             .withColumn("previous", F.lag("digest").over(Window.partitionBy("id").orderBy("day")))
             .where("day IS NOT NULL AND digest IS DISTINCT FROM previous")
         )
-        self._commit(days, _by_day(changes, "changes"), deliveries)
-
-    def _resources(self, patients: DataFrame, *keep: str) -> DataFrame:
-        active = is_valid_on(F.col("valid_until"), self.settings.run_date).alias("active")
-        document = resources.document_column(self.settings)
-        return _with_digest(patients.select(F.col("master_id").alias("id"), active, "valid_until", document, *keep))
-
-    def _commit(self, days: Sequence[date], changes: DataFrame, deliveries: DataFrame | None = None) -> None:
-        """Write one batch per day: its messages, its changed resources (null for a delete) and their versions."""
-        versions = _by_day(self._version_changes(changes), "versions") if self.tables.holds(VERSIONS) else None
+        return _by_day(changes, "changes")
+
+    def _commit(self, days: Sequence[date], rows: dict[str, DataFrame]) -> None:
+        """Write one batch per day: that day's rows for each table, and the versions of its resources."""
+        if self.tables.holds(VERSIONS):
+            changes = rows[RESOURCES].select("id", "day", _document())
+            steps = versions.steps(self.tables.read(VERSIONS, matching=changes), changes)
+            rows = {**rows, VERSIONS: _by_day(steps, "versions")}
         for day in days:
-            on_that_day = F.col("day") == day
             with self.tables.new_batch() as batch:
-                batch.write(RESOURCES, changes.where(on_that_day), deleted_if="patient_fhir IS NULL")
-                for table, rows in ((FACTS, deliveries), (VERSIONS, versions)):
-                    if rows is not None:
-                        batch.write(table, rows.where(on_that_day))
-
-    def _version_changes(self, changes: DataFrame) -> DataFrame:
-        """Per day, the version that each change closes, if one was open, and the one it opens, unless it deletes."""
-        stored = self.tables.read(VERSIONS, matching=changes.select("id"))
-        in_order = Window.partitionBy("id").orderBy("day", "version")
-        number = F.zeroifnull(F.max("version").over(in_order)) + F.count_if("opens").over(in_order)
-        before = F.lag(F.struct("valid_from", "valid_to", "patient_fhir")).over(in_order)
-        steps = (
-            changes.selectExpr("id", "day", "day AS valid_from", "patient_fhir", "patient_fhir IS NOT NULL AS opens")
-            .unionByName(stored, allowMissingColumns=True)
-            .withColumns({"number": number.cast("int"), "before": before})
-            .where("day IS NOT NULL")
-        )
-        closed = "number - int(opens), before.valid_from, day, if(before.valid_to IS NULL, before.patient_fhir, NULL)"
-        opened = "number, day, NULL, patient_fhir"
-        both = f"stack(2, {closed}, {opened}) AS (version, valid_from, valid_to, patient_fhir)"
-        return steps.selectExpr("day", "id", both).where("patient_fhir IS NOT NULL")
+                _write(batch, {table: part.where(F.col("day") == day) for table, part in rows.items()})
+
+
+def _write(batch: Batch, rows: dict[str, DataFrame]) -> None:
+    deleted_if = {RESOURCES: "digest IS NULL"}
+    concurrently({table: partial(batch.write, table, rows[table], deleted_if.get(table, "false")) for table in rows})
+
+
+def _resources(patients: DataFrame, settings: RegistrySettings) -> DataFrame:
+    return _with_digest(patients.select(*resources.resource_columns(settings), "valid_until", "day"))
+
+
+def _with_digest(registry: DataFrame) -> DataFrame:
+    return registry.withColumn("digest", F.xxhash64(fhir.to_document(F.struct(*fhir.PATIENT_FIELDS))))
+
+
+def _document() -> Column:
+    return F.when(F.isnotnull("digest"), fhir.to_document(F.struct(*fhir.PATIENT_FIELDS))).alias("patient_fhir")
 
 
-def _with_digest(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("digest", F.xxhash64("patient_fhir"))
+def _documents(registry: DataFrame) -> DataFrame:
+    return registry.select("id", _document())
 
 
 def _by_day(rows: DataFrame, label: str) -> DataFrame:

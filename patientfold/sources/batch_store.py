@@ -1,34 +1,47 @@
 """Parquet tables that grow in numbered batches, for jobs that must not rewrite everything on each run.
 
-    <store>/<table>/<batch>/    the rows that a batch added to a table
-    <store>/_committed/<batch>  an empty marker, written last
+    <store>/<table>/_layer=<layer>/_bucket=<n>/   the rows that a batch added, or several folded into one
+    <store>/_committed/<layer>                    an empty marker, written last
 
-Readers see only marked batches, so all tables of a batch appear together or not at all. No batch is
-ever moved, overwritten or deleted, which also makes the layout safe on object stores. A store has one
-writer at a time.
+Readers see only marked layers, so all tables of a batch appear together or not at all. Rows are
+partitioned by a hash of their id and sorted by it, so a read for a few ids opens few files and skips most
+of their pages. No layer is ever moved, overwritten or deleted, which also makes the layout safe on object
+stores. A store has one writer at a time.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patientfold.sources.files import child, entries, touch
+from patientfold.sources.files import child, entries, exists, files_and_bytes, touch
+
+# How many buckets a new store gets; by default, as many as the cluster has cores. A store keeps its number.
+BUCKETS_SETTING = "spark.patientfold.storeBuckets"
+
+# No read opens more layers than this: the newest ones are folded together before there would be more.
+MAX_LAYERS = 12
 
 _COMMITTED = "_committed"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns. With `keys`, a row replaces the earlier row of its key; without, rows pile up."""
+    """A table's columns, and the id `by` which its rows are bucketed and looked up.
+
+    With `keys`, which must determine that id, a row replaces the earlier row of its key; without, rows pile up.
+    """
 
     schema: str
     keys: tuple[str, ...] = ()
+    by: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -36,20 +49,49 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
 
+class Layer(NamedTuple):
+    """One attempt at writing the batches from `first` to `last`."""
+
+    last: int
+    first: int
+    n_buckets: int
+    attempt: str
+
+    @classmethod
+    def named(cls, name: str) -> "Layer":
+        """The layer that a marker names."""
+        *numbers, attempt = name.split("-")
+        return cls(*map(int, numbers), attempt)
+
+    def __str__(self) -> str:
+        return f"{self.last:010d}-{self.first}-{self.n_buckets}-{self.attempt}"
+
+    def bucket(self, column: str | None) -> Column:
+        """The bucket of the id in `column`."""
+        return F.expr(f"int(pmod(xxhash64({column}), {self.n_buckets}))" if column else "0").alias("_bucket")
+
+
 @dataclass(frozen=True)
 class Batch:
     """A batch that is being written."""
 
     store: "BatchStore"
-    number: int
-    name: str
+    layer: Layer
 
     def write(self, table: str, rows: DataFrame, deleted_if: str = "false") -> DataFrame:
         """Add `rows` to `table` and return them as written. Rows that meet the SQL `deleted_if` delete their key."""
         columns = self.store.tables[table].columns
-        marked = rows.selectExpr(*columns, f"{self.number}L AS _batch", f"{deleted_if} AS _deleted")
-        marked.write.parquet(child(self.store.path, f"{table}/{self.name}"))
-        return self.store.scan(table, [self.name]).drop("_batch", "_deleted")
+        marks = (f"{self.layer.last}L AS _batch", f"{deleted_if} AS _deleted")
+        self.write_marked(table, rows.selectExpr(*columns, *marks))
+        return self.store.scan(table, [self.layer]).select(*columns)
+
+    def write_marked(self, table: str, rows: DataFrame) -> None:
+        """Write rows that have their `_batch` and `_deleted`. Rebalancing lets many tasks share a hot id's bucket."""
+        by = self.store.tables[table].by
+        rows = rows.select("*", self.layer.bucket(by))
+        if by:
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", by)
+        rows.write.parquet(self.store.folder(table, self.layer), partitionBy="_bucket")
 
 
 @dataclass(frozen=True)
@@ -62,78 +104,127 @@ class BatchStore:
 
     def last_batch(self) -> int:
         """The number of the newest committed batch, or -1 if there is none."""
-        return max(map(_number, self._committed()), default=-1)
+        return max((layer.last for layer in self._committed()), default=-1)
 
     def holds(self, table: str) -> bool:
         """Whether any committed batch has written to `table`."""
-        return bool(self._written(table, None))
+        return bool(self._having(table, self._layers()))
 
     @contextmanager
     def new_batch(self, number: int | None = None) -> Iterator[Batch]:
         """Write the next batch, or the one with the given `number`. It is committed if the block succeeds."""
-        last = self.last_batch()
+        layers = self._layers()
+        last = layers[-1].last if layers else -1
         number = last + 1 if number is None else number
         if number <= last:
             raise ValueError(f"Batch {number} is not newer than batch {last} of {self.path}")
-        with self._attempt(number, _CHANGES, last) as batch:
+        if len(layers) >= MAX_LAYERS:
+            layers = self._fold(layers, self._first_worth_folding(layers))
+        with self._attempt(number, number, layers) as batch:
             yield batch
 
     def read(self, table: str, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of `table`, now or `as_of` a batch; with `matching`, only those that agree with one of its rows.
-
-        The oldest batch is as a rule by far the largest. It is only filtered by the keys of the later ones.
-        """
-        names, keys = self._batches(table, as_of), list(self.tables[table].keys)
+        """The rows of `table`, now or `as_of` a batch; with `matching`, only those with an id that it has too."""
+        rows = self.around(table, matching, as_of)
+        if matching is None:
+            return rows
+        by = self.tables[table].by
+        return rows.join(matching.select(by).distinct(), by, "semi").select(*rows.columns)
 
-        def rows_of(batches: list[str]) -> DataFrame:
-            rows = self.scan(table, batches)
-            return rows if matching is None else rows.join(matching, matching.columns, "semi")
+    def around(self, table: str, ids: DataFrame | None, as_of: int | None = None) -> DataFrame:
+        """The rows with an id that `ids` has, and maybe others of their buckets; no other bucket is read.
 
-        if keys and len(names) > 1:
-            newest = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _batch DESC) AS _age"
-            later = rows_of(names[1:]).selectExpr("*", newest).where("_age = 1").drop("_age")
-            rows = rows_of(names[:1]).join(self.scan(table, names[1:]), keys, "anti").unionByName(later)
+        The oldest layer is as a rule by far the largest. It is only filtered by the keys of the later ones.
+        """
+        layers, spec = self._having(table, self._layers(as_of)), self.tables[table]
+        wanted = _near(ids, spec.by, layers[0]) if layers and ids is not None else F.lit(True)
+        if spec.keys and len(layers) > 1:
+            oldest, later = (self.scan(table, part, wanted) for part in (layers[:1], layers[1:]))
+            rows = oldest.join(later, list(spec.keys), "anti").unionByName(_newest(later, spec.keys))
         else:
-            rows = rows_of(names)
-        return rows.where("NOT _deleted").selectExpr(*self.tables[table].columns)
+            rows = self.scan(table, layers, wanted)
+        return rows.where("NOT _deleted").select(*spec.columns)
 
     def written_after(self, table: str, after: int, as_of: int | None = None) -> DataFrame:
-        """The rows, deleting ones included, that the batches `after` one batch and up to another wrote."""
-        names = [name for name in self._written(table, as_of) if _number(name) > after and _CHANGES in name]
-        return self.scan(table, names).drop("_batch", "_deleted")
+        """The rows that the batches `after` one batch and up to another wrote, with `_batch` and `_deleted`."""
+        single = [layer for layer in self._committed(as_of) if layer.first == layer.last > after]
+        return self.scan(table, self._having(table, single))
 
     def compact(self) -> None:
-        """Write the present state of every table as one snapshot, from which later reads start."""
-        last = self.last_batch()
-        if last > 0:
-            with self._attempt(last, _SNAPSHOT, last) as batch:
-                for table in filter(self.holds, self.tables):
-                    batch.write(table, self.read(table))
-
-    def scan(self, table: str, batches: list[str]) -> DataFrame:
-        """Every row that the named batches wrote to `table`, with `_batch` and `_deleted`."""
-        reader = self.spark.read.schema(f"{self.tables[table].schema}, _batch bigint, _deleted boolean")
-        return reader.parquet(*(child(self.path, f"{table}/{name}") for name in batches))
+        """Fold all layers into one. The store does so by itself once the changes rival its oldest layer in size."""
+        if len(layers := self._layers()) > 1:
+            self._fold(layers, 0)
+
+    def scan(self, table: str, layers: Sequence[Layer], wanted: Column | None = None) -> DataFrame:
+        """The rows of `table` in the given layers, with `_batch` and `_deleted`; `wanted` may test `_bucket`."""
+        own = "_batch bigint, _deleted boolean, _layer string, _bucket int"
+        reader = self.spark.read.schema(f"{self.tables[table].schema}, {own}")
+        if layers:
+            reader = reader.option("basePath", child(self.path, table))
+        rows = reader.parquet(*(self.folder(table, layer) for layer in layers))
+        return (rows if wanted is None else rows.where(wanted)).drop("_layer", "_bucket")
+
+    def folder(self, table: str, layer: Layer) -> str:
+        """Where a layer of a table lies."""
+        return child(self.path, f"{table}/_layer={layer}")
 
     @contextmanager
-    def _attempt(self, number: int, kind: str, last: int) -> Iterator[Batch]:
-        batch = Batch(self, number, f"{number:010d}-{kind}-{uuid4().hex}")
-        yield batch
-        if self.last_batch() != last:
+    def _attempt(self, first: int, last: int, layers: Sequence[Layer]) -> Iterator[Batch]:
+        for_new_store = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
+        layer = Layer(last, first, layers[0].n_buckets if layers else for_new_store, uuid4().hex)
+        yield Batch(self, layer)
+        if self._layers() != layers:
             raise RuntimeError(f"Another writer has committed to {self.path} meanwhile")
-        touch(self.spark, child(self.path, f"{_COMMITTED}/{batch.name}"))
-
-    def _committed(self) -> list[str]:
-        return entries(self.spark, child(self.path, _COMMITTED))
-
-    def _written(self, table: str, as_of: int | None) -> list[str]:
-        committed = [name for name in self._committed() if as_of is None or _number(name) <= as_of]
-        return sorted(set(committed) & set(entries(self.spark, child(self.path, table))))
-
-    def _batches(self, table: str, as_of: int | None) -> list[str]:
-        names = self._written(table, as_of)
-        return names[max((index for index, name in enumerate(names) if _SNAPSHOT in name), default=0) :]
-
-
-def _number(batch_name: str) -> int:
-    return int(batch_name.partition("-")[0])
+        touch(self.spark, child(self.path, f"{_COMMITTED}/{layer}"))
+
+    def _first_worth_folding(self, layers: Sequence[Layer]) -> int:
+        """An older layer is rewritten only if the newer ones have half its size, so a row is rewritten log n times."""
+        sizes = list(map(self._bytes_in, layers))
+        start = len(layers) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return start
+
+    def _bytes_in(self, layer: Layer) -> int:
+        folders = (self.folder(table, layer) for table in self.tables)
+        return sum(files_and_bytes(self.spark, folder)[1] for folder in folders if exists(self.spark, folder))
+
+    def _fold(self, layers: Sequence[Layer], start: int) -> list[Layer]:
+        with self._attempt(layers[start].first, layers[-1].last, layers) as batch:
+            for table, spec in self.tables.items():
+                if folded := self._having(table, layers[start:]):
+                    rows = _newest(self.scan(table, folded), spec.keys)
+                    batch.write_marked(table, rows if start else rows.where("NOT _deleted"))
+        return [*layers[:start], batch.layer]
+
+    def _committed(self, as_of: int | None = None) -> list[Layer]:
+        layers = map(Layer.named, entries(self.spark, child(self.path, _COMMITTED)))
+        return [layer for layer in layers if as_of is None or layer.last <= as_of]
+
+    def _layers(self, as_of: int | None = None) -> list[Layer]:
+        """The fewest layers that cover all batches, oldest first."""
+        chosen, covered_from = [], math.inf
+        for layer in sorted(self._committed(as_of), key=lambda layer: (-layer.last, layer.first)):
+            if layer.last < covered_from:
+                chosen.append(layer)
+                covered_from = layer.first
+        return chosen[::-1]
+
+    def _having(self, table: str, layers: Sequence[Layer]) -> list[Layer]:
+        return [layer for layer in layers if exists(self.spark, self.folder(table, layer))]
+
+
+def _near(ids: DataFrame, by: str, layer: Layer) -> Column:
+    """A filter that prunes to the buckets of `ids`, and to the ids themselves if they have a bucket each."""
+    spans = ids.groupBy(layer.bucket(by)).agg(F.min(by), F.max(by)).collect()
+    in_buckets = F.col("_bucket").isin([bucket for bucket, _, _ in spans])
+    if all(lowest == highest for _, lowest, highest in spans):
+        return in_buckets & F.col(by).isin([lowest for _, lowest, _ in spans])
+    return in_buckets
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        return rows
+    age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _batch DESC) AS _age"
+    return rows.selectExpr("*", age).where("_age = 1").drop("_age")

@@ -16,12 +16,12 @@ from patientfold.operators.skew import balanced_join
 from patientfold.plans.registry_store import RegistryStore
 from patientfold.sources.batch_store import Batch, BatchStore, Table
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, DATE_COLUMNS, EXTRACT_COLUMNS, PATIENTS, SCHEMAS, UPDATES
-from patientfold.sources.scratch import temporary_scratch
+from patientfold.sources.scratch import materialize, temporary_scratch
 from patientfold.streaming.feed import staged, start, start_batches
 
 QUARANTINE = "quarantine"
 
-_REDIRECTS = Table("source_id string, target_id string")
+_REDIRECTS = Table("source_id string, target_id string", by="source_id")
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def refresh_registry(feed: DataFrame, registry: RegistryStore, every: str | None
 
     def merge(rows: DataFrame, _micro_batch: int) -> None:
         with temporary_scratch(registry.spark):
-            registry.merge(staged(rows, registry.spark))
+            registry.merge_deliveries(staged(rows, registry.spark))
 
     query = start(registry.spark, feed.writeStream.foreachBatch(merge), registry.tables.path, every)
     return RunningJob(query, registry.tables, registry.documents)
@@ -107,13 +107,14 @@ def count_anomalies(feed: DataFrame, output_dir: str, every: str | None = None)
 
 def track_answers(feed: DataFrame, run: Consolidation, output_dir: str, every: str | None = None) -> RunningJob:
     """Keep each master id's deciding answer current, starting from the answers and the redirects of `run`."""
-    latest = Table(f"master_id string, {cleaning.ANSWER_SCHEMA}, n_messages bigint", keys=("master_id",))
+    latest = Table(f"master_id string, {cleaning.ANSWER_SCHEMA}, n_messages bigint", ("master_id",), "master_id")
     store = BatchStore(feed.sparkSession, output_dir, {"answers": latest, "redirects": _REDIRECTS})
     _seed(store, answers=lambda: run.latest_answers.selectExpr("*", "0L n_messages"), redirects=lambda: run.redirects)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        arrived = resolve(staged(rows, store.spark), store.read("redirects"))
-        stored = store.read("answers", matching=arrived.select("master_id").distinct())
+        rows = staged(rows, store.spark)
+        arrived = materialize(resolve(rows, store.around("redirects", rows)), "arrived")
+        stored = store.read("answers", matching=arrived)
         merged = (
             stored.unionByName(arrived.selectExpr("* EXCEPT (source_id)", "1L AS n_messages"))
             .groupBy("master_id")
@@ -132,14 +133,15 @@ def track_homes(feed: DataFrame, run: Consolidation, output_dir: str, every: str
     """
     place = f"array({', '.join(addresses.PLACE_COLUMNS)})"
     schema = f"master_id string, {cleaning.ADDRESS_SCHEMA}, first_place array<string>, has_news boolean"
-    tables = {"homes": Table(schema, keys=("master_id",)), "redirects": _REDIRECTS}
+    tables = {"homes": Table(schema, keys=("master_id",), by="master_id"), "redirects": _REDIRECTS}
     store = BatchStore(feed.sparkSession, output_dir, tables)
     at_first = ("*", f"{place} AS first_place", "false AS has_news")
     _seed(store, homes=lambda: run.homes.selectExpr(*at_first), redirects=lambda: run.redirects)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        arrived = addresses.homes(staged(rows, store.spark), store.read("redirects"))
-        stored = store.read("homes", matching=arrived.select("master_id"))
+        rows = staged(rows, store.spark)
+        arrived = materialize(addresses.homes(rows, store.around("redirects", rows)), "arrived")
+        stored = store.read("homes", matching=arrived)
         merged = (
             stored.unionByName(arrived, allowMissingColumns=True)
             .groupBy("master_id")
@@ -163,8 +165,10 @@ def flag_missing_answers(feed: DataFrame, output_dir: str, every: str | None = N
     none. So each admission meets two rows at most, even under an id that gets a third of the feed.
     """
     tables = {
-        "unanswered": Table("message_id bigint, source_id string, sent_at timestamp_ntz", keys=("message_id",)),
-        "answer_days": Table("source_id string, day date, earliest timestamp_ntz, latest timestamp_ntz"),
+        "unanswered": Table("message_id bigint, source_id string, sent_at timestamp_ntz", ("message_id",), "source_id"),
+        "answer_days": Table(
+            "source_id string, day date, earliest timestamp_ntz, latest timestamp_ntz", by="source_id"
+        ),
     }
     store = BatchStore(feed.sparkSession, output_dir, tables)
 
@@ -179,9 +183,9 @@ def flag_missing_answers(feed: DataFrame, output_dir: str, every: str | None = N
             "source_id", "date(sent_at) AS day", "sent_at AS earliest", "sent_at AS latest"
         )
         known = store.read("answer_days", matching=ids).union(batch.write("answer_days", per_day(answers)))
-        waiting = balanced_join(store.read("unanswered"), ids, ["source_id"], "semi").selectExpr("*", "true AS listed")
+        waiting = balanced_join(store.around("unanswered", ids), ids, ["source_id"], "semi")
         admitted = rows.where("is_admission").selectExpr("message_id", "source_id", "sent_at", "false AS listed")
-        asking = waiting.unionByName(admitted)
+        asking = waiting.selectExpr("*", "true AS listed").unionByName(admitted)
         asking = asking.selectExpr("*", "explode(array(date(sent_at), date(sent_at) + 1)) AS day")
         judged = (
             balanced_join(asking, per_day(known), ["source_id", "day"], "left")
@@ -205,12 +209,14 @@ def alert_on_deprecated_ids(feed: DataFrame, links: DataFrame, output_dir: str,
     Alerts are rare, so repeats are recognised from the alerts themselves and the stream needs no state.
     """
     schema = "message_id bigint, target_id string, source_id string, extract_name string, sent_at timestamp_ntz"
-    store = BatchStore(feed.sparkSession, output_dir, {"alerts": Table(schema), "redirects": _REDIRECTS})
+    tables = {"alerts": Table(schema, by="source_id"), "redirects": _REDIRECTS}
+    store = BatchStore(feed.sparkSession, output_dir, tables)
     _seed(store, redirects=lambda: links.where("source_id != target_id"))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        alerts = balanced_join(staged(rows, store.spark), store.read("redirects"), ["source_id"]).distinct()
-        batch.write("alerts", alerts.join(store.read("alerts"), "message_id", "anti"))
+        rows = staged(rows, store.spark)
+        alerts = balanced_join(rows, store.around("redirects", rows), ["source_id"]).distinct()
+        batch.write("alerts", alerts.join(store.around("alerts", rows), "message_id", "anti"))
 
     senders = _messages(feed, PATIENTS, ADDRESSES, ANSWERS)
     senders = senders.select("message_id", cleaning.source_id(), "extract_name", "sent_at")

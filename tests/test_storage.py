@@ -1,11 +1,12 @@
 """Batch stores and scratch tables."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from patientfold.sources import scratch
-from patientfold.sources.batch_store import BatchStore, Table
+from patientfold.sources.batch_store import MAX_LAYERS, BatchStore, Table
 from patientfold.sources.literals import small_table
 from tests.support import bag
 
@@ -14,7 +15,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return BatchStore(spark, str(tmp_path), {"keyed": Table(SCHEMA, keys=("key",)), "log": Table(SCHEMA)})
+    return BatchStore(spark, str(tmp_path), {"keyed": Table(SCHEMA, ("key",), "key"), "log": Table(SCHEMA)})
 
 
 def commit(store, *rows):
@@ -37,6 +38,20 @@ def test_later_batches_replace_and_delete_keys_and_earlier_states_stay_readable(
     assert not any("0000000000-" in path for path in store.read("keyed").inputFiles())
 
 
+def test_many_batches_leave_few_layers_to_read_and_do_not_rewrite_a_large_start(spark, store):
+    with store.new_batch() as batch:
+        batch.write("keyed", spark.range(200_000).selectExpr("string(id) AS key", "0 AS value"))
+    for number in range(1, 51):
+        with store.new_batch() as batch:
+            batch.write("keyed", small_table(spark, [(str(number % 7), number)], SCHEMA), deleted_if="value = 44")
+
+    layers = {re.search(r"_layer=(\d+-\d+)", path)[1] for path in store.read("keyed").inputFiles()}
+    assert len(layers) <= MAX_LAYERS and "0000000000-0" in layers
+    touched = small_table(spark, [(str(key), 0) for key in range(7)], SCHEMA)
+    assert bag(store.read("keyed", matching=touched)) == bag((str(number % 7), number) for number in range(45, 51))
+    assert bag(store.read("keyed", 20, touched)) == bag((str(number % 7), number) for number in range(14, 21))
+
+
 def test_a_batch_is_invisible_until_it_is_complete(store):
     commit(store, ("a", 1))
     with pytest.raises(InterruptedError), store.new_batch() as batch:

@@ -13,7 +13,19 @@ from patientfold.sources.extracts import UPDATES
 from patientfold.streaming import jobs
 from patientfold.streaming.feed import read_feed
 from tests.awkward_tables import awkward_tables
-from tests.support import answer, bag, message, patient, side_by_side, stated_rows, write_table, write_tables
+from tests.support import (
+    address,
+    answer,
+    bag,
+    message,
+    patient,
+    redirect,
+    side_by_side,
+    spark_activity,
+    stated_rows,
+    write_table,
+    write_tables,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -60,10 +72,32 @@ def test_no_message_is_lost_or_counted_twice(outcomes, name):
 
 
 def test_landed_tables_hold_the_raw_columns_of_their_own_extract(spark, outcomes):
-    landed = spark.read.parquet(str(outcomes[1] / "landing" / "opposition_recherche" / "*"))
+    landed = spark.read.parquet(str(outcomes[1] / "landing" / "opposition_recherche"))
     assert landed.columns[:6] == ["message_id", "sent_at", "received_at", "ipp", "opposition", "date_recueil"]
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_latest_opt_out", "stream_home_address", "stream_missing_answers", "stream_deprecated_id_alerts"]
+)
+def test_a_few_messages_for_one_id_read_a_small_part_of_the_stored_tables(spark, tmp_path, name):
+    def about(number, first_id):
+        rows = {"patients": patient(f"old{number}"), "adresses": address(f"old{number}")}
+        rows["opposition_recherche"] = answer(f"old{number}", "O")
+        return [message(first_id + at, *row, f"2024-01-0{1 + 3 * at} 12:00") for at, row in enumerate(rows.items())]
+
+    n_ids, session = 3000, spark.newSession()
+    session.conf.set(batch_store.BUCKETS_SETTING, "30")
+    links = [redirect(f"old{number}", f"new{number}") for number in range(n_ids)]
+    feed = [sent for number in range(n_ids) for sent in about(number, 3 * number)]
+    data_dir = write_tables(tmp_path / "in", identifiants_ipp=links, extract_updates=feed)
+    JOBS[name](session, data_dir, tmp_path)
+    write_table(tmp_path / "in" / f"{UPDATES}.parquet" / "later.parquet", UPDATES, about(7, 3 * n_ids))
+
+    with spark_activity(session) as activity:
+        JOBS[name](session, data_dir, tmp_path)
+    assert 0 < activity.rows_read() < n_ids / 5
+
+
 def test_a_late_answer_clears_the_admissions_of_the_24_hours_before_it(spark, tmp_path):
     sent = ["2024-01-01 11:59:59", "2024-01-01 12:00", "2024-01-02 12:00", "2024-01-02 12:00:01"]
     admissions = [message(number, "patients", patient("a"), time) for number, time in enumerate(sent)]
