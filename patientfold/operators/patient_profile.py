@@ -28,22 +28,25 @@ ELEMENTS = {
     "Attachment": """contentType: code, language: code, data: base64Binary, url: uri, size: unsignedInt,
         hash: base64Binary, title: string, creation: dateTime""",
     "Meta": "versionId: id, lastUpdated: instant, source: uri, profile: uri*, security: Coding*, tag: Coding*",
-    "Narrative": "status: code!, div: string!",
+    "Narrative": "status: code!, div: xhtml!",
     "Extension": """url: uri!, valueBoolean: boolean, valueInteger: integer, valuePositiveInt: positiveInt,
         valueUnsignedInt: unsignedInt, valueDecimal: decimal, valueString: string, valueMarkdown: string,
-        valueCode: code, valueId: id, valueUri: uri, valueUrl: uri, valueCanonical: uri, valueOid: uri,
-        valueUuid: uri, valueBase64Binary: base64Binary, valueDate: date, valueDateTime: dateTime,
+        valueCode: code, valueId: id, valueUri: uri, valueUrl: uri, valueCanonical: uri, valueOid: oid,
+        valueUuid: uuid, valueBase64Binary: base64Binary, valueDate: date, valueDateTime: dateTime,
         valueInstant: instant, valueTime: time, valueAddress: Address, valueAttachment: Attachment,
         valueCodeableConcept: CodeableConcept, valueCoding: Coding, valueContactPoint: ContactPoint,
         valueHumanName: HumanName, valueIdentifier: Identifier, valueMeta: Meta, valuePeriod: Period,
-        valueReference: Reference""",
+        valueReference: Reference, valueQuantity: Quantity, valueMoney: Money, valueRatio: Ratio""",
+    "Quantity": "value: decimal, comparator: code, unit: string, system: uri, code: code",
+    "Money": "value: decimal, currency: currency",
+    "Ratio": "numerator: Quantity, denominator: Quantity",
     "Element": "id: string, extension: Extension*",
 }
 
-# Further types that an extension may carry. Like a contained resource, they are only checked to be objects.
+# Further types that an extension may carry. Like a contained resource, they are reported as unchecked.
 OPAQUE_EXTENSION_TYPES = """Age Annotation ContactDetail Contributor Count DataRequirement Distance Dosage Duration
-    Expression Money ParameterDefinition Quantity Range Ratio RelatedArtifact SampledData Signature Timing
-    TriggerDefinition UsageContext""".split()
+    Expression ParameterDefinition Range RelatedArtifact SampledData Signature Timing TriggerDefinition
+    UsageContext""".split()
 
 # The codes of the required value sets.
 BINDINGS = {
@@ -58,6 +61,7 @@ BINDINGS = {
     "Address.use": ("home", "work", "temp", "old", "billing"),
     "Address.type": ("postal", "physical", "both"),
     "Narrative.status": ("generated", "extensions", "additional", "empty"),
+    "Quantity.comparator": ("<", "<=", ">=", ">"),
 }
 
 _YEAR, _MONTH, _DAY = "(?!0000)[0-9]{4}", "-(0[1-9]|1[0-2])", "-(0[1-9]|[12][0-9]|3[01])"
@@ -73,6 +77,10 @@ PRIMITIVES = {
     "instant": ("string", f"{_YEAR}{_MONTH}{_DAY}T{_TIME}{_ZONE}"),
     "time": ("string", _TIME),
     "uri": ("string", r"\S+"),
+    "uuid": ("string", "urn:uuid:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
+    "oid": ("string", r"urn:oid:[0-2](\.(0|[1-9][0-9]*))++"),
+    "currency": ("string", "[A-Z]{3}"),
+    "xhtml": ("string", r"""(?s)\s*<div\s[^>]*xmlns=["']http://www\.w3\.org/1999/xhtml["'].*</div>\s*"""),
     "id": ("string", "[A-Za-z0-9.-]{1,64}"),
     "base64Binary": ("string", r"(\s*+[0-9a-zA-Z+/=]{4}\s*+)++"),
     "boolean": ("boolean", "true|false"),

@@ -22,6 +22,8 @@ _DEFINITION_SCHEMA = "parent string, key string, type string, json_type string,
 # Enough for an ordinary Patient, so that only findings and unusually deep objects are ever written down.
 _LEVELS_PER_PASS = 3
 
+UNCHECKED = "unchecked"
+
 _SEEN = "seen"
 
 
@@ -30,10 +32,14 @@ def validate(documents: DataFrame) -> DataFrame:
 
     Checked are unknown and missing elements, lists, JSON types, empty values, the formats of primitive
     types, required value sets, choices, and the invariants that the profile states for these types.
+
+    Content that is not looked into is an `unchecked` issue: a contained resource, the markup inside a
+    narrative, or an extension of a rare type. If a document has no other issue, `valid` is then null.
     """
     issue = f"if(fault = '{_SEEN}', NULL, struct(path, fault AS rule))"
     found = _walk(documents).groupBy("id").agg(F.expr(f"sort_array(collect_list({issue})) AS issues"))
-    return found.selectExpr("id", "size(issues) = 0 AS valid", "issues")
+    valid = f"forall(issues, issue -> if(issue.rule = '{UNCHECKED}', NULL, false)) AS valid"
+    return found.selectExpr("id", valid, "issues")
 
 
 def _walk(documents: DataFrame) -> DataFrame:
@@ -123,6 +129,7 @@ def _broken_rules() -> Column:
         "wrong_type": F.expr(f"json_type = 'object' OR json_type != {found_type}"),
         "bad_format": ~well_formed | F.expr(out_of_range),
         "unknown_code": F.expr("NOT array_contains(codes, text)"),
+        UNCHECKED: (kind == "xhtml") & ~text.rlike(r"\A\s*<div xmlns=\S{30}>\s*+[^<&]+</div>\s*\z"),
     }
     value_rules = F.array_remove(F.array(F.coalesce("fault", first_that_applies(value_faults, otherwise=""))), "")
     object_rules = all_that_apply({rule: F.expr(test) for rule, test in _object_faults().items()})
@@ -136,6 +143,7 @@ def _object_faults() -> dict[str, str]:
         return "(" + " OR ".join(f"map_contains_key(fields, '{key}')" for key in keys) + ")"
 
     required = [(parent, name) for parent in ELEMENTS for name, (_, mark) in _elements(parent).items() if mark == "!"]
+    required.append(("Resource", "resourceType"))
     n_values = "regexp_count(array_join(map_keys(fields), ' '), '(^| )value')"
     start, end = (f"try_cast(fields['{key}'] AS string)" for key in ("start", "end"))
     return {
@@ -150,4 +158,8 @@ def _object_faults() -> dict[str, str]:
         "pat-1": f"type = 'Contact' AND NOT {has('name', 'telecom', 'address', 'organization')}",
         "cpt-2": f"type = 'ContactPoint' AND {has('value')} AND NOT {has('system')}",
         "att-1": f"type = 'Attachment' AND {has('data')} AND NOT {has('contentType')}",
+        "qty-3": f"type = 'Quantity' AND {has('code')} AND NOT {has('system')}",
+        "rat-1": f"type = 'Ratio' AND {has('numerator')} != {has('denominator')}",
+        "dom-2": f"type = 'Resource' AND {has('contained')}",
+        UNCHECKED: f"type NOT IN {tuple(ELEMENTS)}",
     }

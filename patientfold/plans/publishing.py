@@ -51,7 +51,7 @@ def fhir_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_profile_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line of another clinic's export with its verdict under the full Patient profile."""
+    """Each line of another clinic's export with its verdict under the Patient profile; null if unchecked."""
     lines = read_table(spark, data_dir, EXTERNAL_RESOURCES, spread=True)
     return profile_validation.validate(lines.toDF("id", "patient_fhir")).withColumnRenamed("id", "line_id")
 

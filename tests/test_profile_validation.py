@@ -14,7 +14,7 @@ NOTE = {"extension": [{"url": "urn:note", "valueString": "as spoken"}]}
 RICH = {
     "id": "a-1.2",
     "meta": {"lastUpdated": "2024-01-01T10:00:00.5+01:00", "tag": [{"code": "two words"}]},
-    "contained": [{"resourceType": "Organization", "anything": 1}],
+    "text": {"status": "generated", "div": '<div xmlns="http://www.w3.org/1999/xhtml">Ana</div>'},
     "identifier": [{"assigner": {"identifier": {"period": {"start": "2020-05-17", "end": "2020"}}}}],
     "name": [{"given": ["Ana", None], "_given": [None, NOTE]}],
     "birthDate": "1980-05",
@@ -55,6 +55,16 @@ CASES = [
     ({"contact": [{"gender": "male"}]}, [("contact[0]", "pat-1")]),
     ({"contact": [{"telecom": [{"value": "0"}]}]}, [("contact[0].telecom[0]", "cpt-2")]),
     ({"photo": [{"data": "AAAA"}]}, [("photo[0]", "att-1")]),
+    ({"contained": [{"bogus": None}]}, [("contained[0]", "missing_element"), ("contained[0]", "unchecked")]),
+    ({"contained": [{"resourceType": "Organization", "anything": 1}]}, [("contained[0]", "unchecked")]),
+    ({"text": {"status": "empty", "div": "not xhtml"}}, [("text.div", "bad_format")]),
+    ({"text": {"status": "empty", "div": RICH["text"]["div"].replace("Ana", "<b>")}}, [("text.div", "unchecked")]),
+    ({"extension": [{"url": "urn:x", "valueUuid": "nope"}]}, [("extension[0].valueUuid", "bad_format")]),
+    ({"extension": [{"url": "urn:x", "valueTiming": {"bogus": 1}}]}, [("extension[0].valueTiming", "unchecked")]),
+    (
+        {"extension": [{"url": "urn:x", "valueQuantity": {"bogus": ""}}]},
+        [("extension[0].valueQuantity.bogus", "unknown_element")],
+    ),
     ('{"id":"a","active":true}', [("", "missing_element")]),
     ('{"resourceType":"Patient"} x', [("", "malformed")]),
     ('{"resourceType":"Patient","id":"a","id":"b"}', [("", "malformed")]),
@@ -72,7 +82,8 @@ def verdicts(spark):
 @pytest.mark.parametrize("number", range(len(CASES)))
 def test_each_violation_is_found_at_its_path(verdicts, number):
     expected = [(f"Patient.{path}".rstrip("."), rule) for path, rule in CASES[number][1]]
-    assert (verdicts[number].valid, list(map(tuple, verdicts[number].issues))) == (not expected, expected)
+    valid = None if {rule for _, rule in expected} == {"unchecked"} else not expected
+    assert (verdicts[number].valid, list(map(tuple, verdicts[number].issues))) == (valid, expected)
 
 
 def test_the_export_breaks_the_profile_only_where_the_data_does(cluster_like, awkward_dir):
