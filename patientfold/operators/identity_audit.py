@@ -153,20 +153,27 @@ def conflicts(resolved_identities: DataFrame) -> DataFrame:
 
 
 def gap_suggestions(resolved_identities: DataFrame) -> DataFrame:
-    """The fields that a master record lacks and its other records agree on, with the ids that hold the value."""
-    offers = {
-        f"offer_{field}": F.expr(
-            f"named_struct('agreed', if(min({value}) = max({value}), min({value}), NULL),"
-            f" 'donors', collect_set(if({value} IS NULL, NULL, source_id)))"
-        )
+    """The fields that a master record lacks and its other records agree on, with the ids that hold the value.
+
+    The gaps are found first, by minima and maxima, so donors are gathered only for rows of the result.
+    """
+    agreed = {
+        f"agreed_{field}": F.expr(f"if(min({value}) = max({value}), min({value}), NULL)")
         for field, value in _FIELD_VALUES.items()
     }
-    fields = ", ".join(f"'{field}', offer_{field}, {value}" for field, value in _FIELD_VALUES.items())
+    fields = ", ".join(f"'{field}', agreed_{field}, {value}" for field, value in _FIELD_VALUES.items())
+    records = materialize(resolved_identities, "records")
+    gaps = (
+        _beside_survivor(records, agreed)
+        .selectExpr("master_id", f"stack({len(_FIELD_VALUES)}, {fields}) AS (field, suggested_value, kept_value)")
+        .where("kept_value IS NULL AND suggested_value IS NOT NULL")
+    )
+    held = " ".join(f"WHEN '{field}' THEN {value}" for field, value in _FIELD_VALUES.items())
     return (
-        _beside_survivor(resolved_identities, offers)
-        .selectExpr("master_id", f"stack({len(_FIELD_VALUES)}, {fields}) AS (field, offer, kept_value)")
-        .where("kept_value IS NULL AND offer.agreed IS NOT NULL")
-        .selectExpr("master_id", "field", "offer.agreed AS suggested_value", "sort_array(offer.donors) AS donor_ids")
+        balanced_join(records, materialize(gaps, "gaps"), ["master_id"])
+        .where(f"CASE field {held} END IS NOT NULL")
+        .groupBy("master_id", "field", "suggested_value")
+        .agg(F.expr("sort_array(collect_set(source_id)) AS donor_ids"))
     )
 
 

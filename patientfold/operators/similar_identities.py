@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patientfold.functions.similarity import trigrams
 from patientfold.operators.duplicates import equal_groups, member_pairs
-from patientfold.operators.skew import balanced_join, shuffle_partitions, with_group_totals
+from patientfold.operators.skew import balanced_join, shuffle_partitions, two_way_balanced_join, with_group_totals
 from patientfold.sources.scratch import materialize, materialize_and_count
 
 # Two identities are similar if this many of every hundred trigrams in either are in both.
@@ -17,11 +17,12 @@ _BANDS = 28
 _TRIGRAMS_PER_BAND = 5
 
 
-def similar_pairs(members: DataFrame, crowded_above: int = 64) -> DataFrame:
+def similar_pairs(members: DataFrame, crowded_above: int = 16) -> DataFrame:
     """Pairs of `trait_groups` members with similar text, and their exact Jaccard `similarity`.
 
     The text is the family key, the birth date and the given key. A bucket of more than `crowded_above`
-    texts, as a stand-in birth date causes, is split by rare trigrams in a way that loses none of its pairs.
+    texts, as a stand-in birth date or a common name causes, is split by pairs of rare trigrams in a
+    way that loses none of its pairs.
     """
     texts = materialize(
         members.where("master_id = group_id")
@@ -67,26 +68,30 @@ def _buckets(texts: DataFrame) -> DataFrame:
 def _pairs_by_rare_trigrams(crowded: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of a bucket that can qualify at all.
 
-    Put every text's trigrams in order of rarity. Two similar texts have so many in common that the
-    first of those comes early in both: within the share of the larger text that may go unmatched,
-    and within an even smaller share of the smaller text.
+    Put every text's trigrams in order of rarity. Two similar texts have so many in common that the first
+    two of those come early in both: within the share of the larger text that may go unmatched, and within
+    an even smaller share of the smaller text. There are only so many trigrams, but pairs of them stay rare.
     """
-    pieces = texts.join(crowded, "group_id", "semi").selectExpr(
-        "group_id", "size(pieces) AS size", "explode(pieces) AS piece"
-    )
-    ranked = (
+    pieces = texts.join(crowded, "group_id", "semi").selectExpr("group_id", "explode(pieces) AS piece")
+    by_rarity = (
         with_group_totals(materialize(pieces, "trigrams"), ["piece"], "count(*) AS frequency")
-        .selectExpr("*", "size + 1 - row_number() OVER (PARTITION BY group_id ORDER BY frequency, piece) AS n_left")
-        .where(f"n_left * 100 >= size * {MIN_PERCENT}")
+        .groupBy("group_id")
+        .agg(F.expr("sort_array(collect_list(struct(frequency, piece))).piece AS pieces"))
     )
-    early = materialize(ranked.join(crowded, "group_id"), "rare-trigrams")
-    very_early = early.where(f"n_left * {100 + MIN_PERCENT} >= size * {2 * MIN_PERCENT}")
-    larger, smaller = (
-        rows.selectExpr("bucket", "piece", f"struct(size, group_id, n_left) AS {name}")
-        for rows, name in ((early, "a"), (very_early, "b"))
+    last_second = f"size(pieces) + 1 - int(ceil(size(pieces) * {MIN_PERCENT} / 100))"
+    early = materialize(
+        by_rarity.join(crowded, "group_id")
+        .selectExpr("*", f"explode(sequence(1, least({last_second}, size(pieces) - 1))) AS second")
+        .selectExpr("*", "explode(slice(pieces, 1, second)) AS first")
+        .selectExpr(
+            "xxhash64(bucket, first, pieces[second]) AS key",
+            "struct(size(pieces) AS size, group_id, size(pieces) + 1 - second AS n_left) AS text",
+        ),
+        "rare-trigrams",
     )
+    very_early = early.where(f"text.n_left * {100 + MIN_PERCENT} >= text.size * {2 * MIN_PERCENT}")
     return (
-        larger.join(smaller, ["bucket", "piece"])
+        two_way_balanced_join(early.toDF("key", "a"), very_early.toDF("key", "b"), ["key"])
         .where(f"b < a AND least(a.n_left, b.n_left) * {100 + MIN_PERCENT} >= (a.size + b.size) * {MIN_PERCENT}")
         .selectExpr("least(a.group_id, b.group_id) AS id_a", "greatest(a.group_id, b.group_id) AS id_b")
     )

@@ -7,7 +7,8 @@ operators give the plain results while spreading every key over as many tasks as
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,7 +165,24 @@ def _with_local_totals(rows: DataFrame, keys: list[str], order: str, aggregates:
 def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the keys that alone would fill about half a shuffle partition, with their shares of the rows."""
     share = max(0.5 / shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
-    frequent = frequent_values(rows, _key_hash(keys), share).collect()
+    hashes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
+    plan = hashes._jdf.queryExecution().optimizedPlan().semanticHash()
+    return _frequent_hashes(_KeyScan(plan, hash(frozenset(hashes.inputFiles())), hashes), share)
+
+
+@dataclass(frozen=True)
+class _KeyScan:
+    """Equal to any other scan with the same plan over the same files."""
+
+    plan: int
+    files: int
+    hashes: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=32)
+def _frequent_hashes(scan: _KeyScan, share: float) -> dict[int, float]:
+    """A table's keys are scanned once however often it is joined. Hot keys steer the salting, never a result."""
+    frequent = frequent_values(scan.hashes, "key_hash", share).collect()
     return {key.value: key.n_rows / key.n_total for key in frequent if key.n_rows > 1}
 
 

@@ -1,10 +1,12 @@
 """The skew-proof operators give the plain results, and do spread a key that holds a third of the rows."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from patientfold.operators import skew
-from patientfold.operators.prefilter import possibly_among
+from patientfold.sources.scratch import materialize
 from tests.support import bag, plan_of
 
 N_ROWS = 6000
@@ -87,9 +89,11 @@ def test_running_aggregates_of_even_keys_need_no_slices(session):
     assert "Join" not in plan_of(running)
 
 
-@pytest.mark.parametrize("n_wanted", [0, 5000])
-def test_the_prefilter_keeps_every_wanted_row_and_few_others(session, n_wanted):
-    passed = possibly_among(session.range(100_000), session.range(n_wanted), "id")
-    wanted, others = passed.selectExpr(f"count_if(id < {n_wanted})", f"count_if(id >= {n_wanted})").first()
-    assert wanted == n_wanted
-    assert others < 100_000 / 25
+def test_the_keys_of_a_table_are_scanned_once_however_often_it_is_joined(session):
+    rows = materialize(lopsided(session), "lopsided")
+    with patch.object(skew, "frequent_values", wraps=skew.frequent_values) as scans:
+        skew.with_group_totals(rows, ["key"], "count(*) AS n")
+        skew.two_way_balanced_join(rows.toDF("key", "one"), rows.toDF("key", "other"), ["key"])
+        assert scans.call_count == 1
+        skew.with_group_totals(rows, ["value"], "count(*) AS n")
+        assert scans.call_count == 2
