@@ -1,3 +1,3 @@
 """Fold a hospital's overlapping identity extracts into one FHIR R4 Patient per real person."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
