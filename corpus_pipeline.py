@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept. All but the last return the columns of `documents`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from patientfold.llm.quality_classifier import fit_ordinal_model, graded_ratings
 from patientfold.llm.queries import END_ID, PACKING_TOKENIZER
 from patientfold.llm.substring_dedup import remove_repeated_passages
 from patientfold.llm.tables import broadcast_if_small, read_corpus_table, store
+from patientfold.sources.files import exists
+from patientfold.sources.scratch import temporary_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,15 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without words belong to no group and stay, as do rows without an id.
     """
-    classes = similarity_classes(docs)
-    affected = classes.where("doc_id != component_id OR n_rows > 1").selectExpr("doc_id", "doc_id = component_id AS stays")
-    affected = broadcast_if_small(affected, F.lit(32))
-    kept = _wrapped(docs).join(affected, "doc_id", "anti").select("document.*")
-    repeated = affected.where("stays")
+    affected = similarity_classes(docs).where("doc_id != component_id OR n_rows > 1")
+    unaffected = _wrapped(docs).join(broadcast_if_small(affected.select("doc_id"), F.lit(16)), "doc_id", "anti")
+    repeated = affected.where("doc_id = component_id")
     if repeated.isEmpty():
-        return kept
+        return unaffected.select("document.*")
     longest = F.expr("max_by(document, struct(length(text), text)) AS document")
-    return kept.union(_wrapped(docs).join(repeated, "doc_id", "semi").groupBy("doc_id").agg(longest).select("document.*"))
+    once = _wrapped(docs).join(repeated, "doc_id", "semi").groupBy("doc_id").agg(longest)
+    return unaffected.select("document.*").union(once.select("document.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +79,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line; its intermediate tables are removed at the end."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    if exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
+    with temporary_scratch(spark):
+        run(spark, arguments.input).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole `document`, whose columns they thus cannot overwrite."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
