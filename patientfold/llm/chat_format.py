@@ -69,7 +69,9 @@ class ChatTemplate:
         return [(_unescape_role(role), _unescape(text)) for role, text in turns]
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
+) -> DataFrame:
     """Turn rows of (conv_id, turn, role, text) into (conv_id, part, n_turns, formatted, loss_spans).
 
     `loss_spans` are the ranges of `formatted`, in code points, that hold the texts of the loss roles.
@@ -118,7 +120,8 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
     arrow_schema = to_arrow_schema(schema)
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for at in range(0, len(batch), 256) for part in batch[at : at + 256].to_pylist())
+        few_at_a_time = (batch[first : first + 256] for batch in batches for first in range(0, len(batch), 256))
+        parts = (part for few in few_at_a_time for part in few.to_pylist())
         conversations = groupby(parts, key=lambda part: part["conv_id"])
         audits = ({"conv_id": conv_id, **_digests(own, template)} for conv_id, own in conversations)
         return (pa.RecordBatch.from_pylist(list(rows), arrow_schema) for rows in batched(audits, 4096))

@@ -63,13 +63,16 @@ def negative_log_likelihood(
     return loss, -by_lower - by_upper, by_edge[1:-1]
 
 
-def _leeway(blocks: Sequence[SparseRows], levels: Sequence[np.ndarray], n_features: int, n_thresholds: int) -> np.ndarray:
+def _leeway(
+    blocks: Sequence[SparseRows], levels: Sequence[np.ndarray], n_features: int, n_thresholds: int
+) -> np.ndarray:
     """Each feature's largest smoothed log ratio of occurrences below a threshold to those above, against the mean."""
     ratios = []
     for threshold in range(1, n_thresholds + 1):
         seen = np.zeros((2, n_features))
         for block, own in zip(blocks, levels, strict=True):
-            np.add.at(seen.ravel(), np.repeat(own >= threshold, np.diff(block.offsets)) * n_features + block.columns, 1.0)
+            is_high = np.repeat(own >= threshold, np.diff(block.offsets))
+            np.add.at(seen.ravel(), is_high * n_features + block.columns, 1.0)
         low, high = seen / (seen.sum(axis=1, keepdims=True) / seen.sum()) + _IMAGINED_OCCURRENCES
         ratios.append(np.abs(np.log(low / high)))
     return _LEAST_LEEWAY + np.max(ratios, axis=0)

@@ -67,7 +67,9 @@ class SpacedSeeds:
 
     def __post_init__(self) -> None:
         placements = [
-            {shift + place for place in _places(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)
+            {shift + place for place in _places(mask)}
+            for mask in self.masks
+            for shift in range(self.window - len(mask) + 1)
         ]
         for changed in combinations(range(self.window), self.max_substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):

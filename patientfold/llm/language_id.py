@@ -118,7 +118,8 @@ def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     """The trigram vectors as bits, on which multiplying signs is an exclusive or."""
     bound = np.zeros((len(trigrams), dimensions // 64), np.uint64)
     for place in range(3):
-        letters, which = np.unique((trigrams >> place * _CODE_POINT_BITS) % (1 << _CODE_POINT_BITS), return_inverse=True)
+        code_points = (trigrams >> place * _CODE_POINT_BITS) % (1 << _CODE_POINT_BITS)
+        letters, which = np.unique(code_points, return_inverse=True)
         bound ^= np.roll(letter_vectors(letters, dimensions), place, axis=1)[which]
     return np.unpackbits(bound.view(np.uint8), axis=1)
 

@@ -71,8 +71,8 @@ def pack_documents(
     def merge_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         for group, own in groupby(rows, key=lambda row: row[0]):
-            pieces = (Piece(*row[1:]) for row in own)
-            yield from _as_batches(pack_online(pieces, sequence_length, MERGED_PARTITIONS * open_windows), 2 * group + 1)
+            windows = pack_online((Piece(*row[1:]) for row in own), sequence_length, MERGED_PARTITIONS * open_windows)
+            yield from _as_batches(windows, 2 * group + 1)
 
     schema = from_arrow_schema(_SCHEMA)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))

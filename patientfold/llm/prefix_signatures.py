@@ -43,7 +43,8 @@ class PrefixScheme:
         smallest_partner = -(-self.percent * size // 100)
         reaches: dict[int, int] = {}
         for power in range(smallest_partner.bit_length() - 1, size.bit_length()):
-            for signature, overlap in self._combinations(tokens, frequencies, self._n_groups(1 << power), smallest_partner):
+            n_groups = self._n_groups(1 << power)
+            for signature, overlap in self._combinations(tokens, frequencies, n_groups, smallest_partner):
                 reach = overlap * (100 + self.percent) // self.percent - size
                 reaches[signature] = max(reach, reaches.get(signature, 0))
         return reaches

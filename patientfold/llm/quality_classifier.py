@@ -98,7 +98,9 @@ def with_quality(
         unknown = F.lit(None).cast("double")
         return docs.withColumns({"expected_grade": unknown, "tail_probability": unknown, "kept": F.lit(True)})
     shared = share(docs.sparkSession, model)
-    scores = per_text(lambda texts: shared.value.predict(texts, min_grade), "expected_grade double, tail_probability double")
+    scores = per_text(
+        lambda texts: shared.value.predict(texts, min_grade), "expected_grade double, tail_probability double"
+    )
     scored = docs.withColumns({name: scores[name] for name in ("expected_grade", "tail_probability")})
     return scored.withColumn("kept", F.col("tail_probability") >= min_probability)
 

@@ -50,7 +50,10 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Each document's size in bytes and in tokens, and whether it exceeds the context of 4096."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return with_token_counts(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)).selectExpr(
-        "doc_id", "bigint(coalesce(octet_length(text), 0)) AS n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit"
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {TOKEN_LIMIT} AS over_limit",
     )
 
 
@@ -89,6 +92,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of them is `held_out` of training, to measure accuracy on."""
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 3 <=> 1"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", F.expr("crc32(string(doc_id)) % 3 <=> 1"))
     profiles = learn_profiles(docs.where("NOT held_out"))
     return with_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")

@@ -49,7 +49,8 @@ def shard_rows(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     sizes = dict(sorted(permuted.groupBy("block").count().collect()))
     matrix = communication_matrix(list(sizes.values()), n_shards, np.random.default_rng(seed))
     cuts = json.dumps([{"block": block, "ends": ends} for block, ends in zip(sizes, matrix.cumsum(axis=1).tolist())])
-    ends = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(cuts), "array<struct<block long, ends array<long>>>")))
+    cuts = F.from_json(F.lit(cuts), "array<struct<block long, ends array<long>>>")
+    ends = rows.sparkSession.range(1).select(F.inline(cuts))
     shard = F.expr("size(filter(ends, end -> end <= rank))")
     dealt = permuted.join(F.broadcast(ends), "block").withColumn("shard", shard).select(*carried, "place", "shard")
 

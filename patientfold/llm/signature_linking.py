@@ -73,7 +73,8 @@ def _open_buckets(entries: DataFrame) -> DataFrame:
 
 def _work_left(members: DataFrame) -> tuple[int, int]:
     """How many members there are, and about how many pairs `_outsider_pairs` would give."""
-    per_bucket = members.groupBy("signature").agg(F.expr("count(*) AS n"), F.expr("count_if(is_outsider) AS n_outsiders"))
+    counts = (F.expr("count(*) AS n"), F.expr("count_if(is_outsider) AS n_outsiders"))
+    per_bucket = members.groupBy("signature").agg(*counts)
     return per_bucket.agg(F.sum("n"), F.expr("sum(double(n - 1) * n_outsiders)")).first()
 
 
@@ -88,7 +89,7 @@ def _outsider_pairs(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The labels of the pairs whose sets are similar enough. Each pair is compared once, however many buckets it is in."""
+    """The labels of the pairs whose sets are similar enough. A pair in many buckets is compared once."""
     ends = pairs.selectExpr("sort_array(array(struct(one.node, one.label), struct(other.node, other.label))) AS ends")
     columns = (f"ends[{end}].{field} AS {field}_{end}" for end in (0, 1) for field in ("node", "label"))
     candidates = with_sets = store(ends.selectExpr(*columns).distinct(), "candidates")

@@ -34,7 +34,7 @@ def document_key() -> tuple[Column, Column]:
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
-    """Have a stored table broadcast if its `row_bytes` add up to `BROADCAST_BYTES` at most; a larger one is shuffled."""
+    """Broadcast a stored table if its `row_bytes` add up to `BROADCAST_BYTES` at most; a larger one is shuffled."""
     return F.broadcast(table) if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES else table
 
 

@@ -3,7 +3,6 @@
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame

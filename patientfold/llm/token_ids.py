@@ -68,7 +68,7 @@ class TextEncoder:
 
 
 def _is_word_wise(definition: dict) -> bool:
-    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -77,5 +77,5 @@ def _is_word_wise(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
     )
