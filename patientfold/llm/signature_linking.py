@@ -1,12 +1,13 @@
 """From shared signatures to the connected components of a similarity graph, without listing a group's pairs.
 
 The sets that share a signature form a bucket. Comparing each member with one pivot joins a group of near
-copies at linear cost, and a bucket whose members all lie in one component has nothing more to add. Pivot
-passes go on while they pay. Then the members still outside their bucket's largest component are compared
-with the others, so that no link between two components is lost.
+copies at linear cost, and a bucket whose members all lie in one component has nothing more to add. The
+first pivots are the most typical members. Later ones are drawn anew for each bucket, so that a set meets
+many; such passes go on while they pay. Then the members still outside their bucket's largest component
+are compared with the others, so that no link between two components is lost.
 """
 
-import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from patientfold.llm.tables import store
 from patientfold.operators.graph import connected_components
 from patientfold.operators.skew import balanced_join, two_way_balanced_join
 
-_MEMBER = "struct(n_private, node, size, reach, label)"
+# Another pivot pass is made if over this many pairs per member are left, and the last merged this share of the labels.
+_PAIRS_PER_MEMBER, _MERGED_SHARE = 4, 0.05
+
+_MEMBER = "struct(rank, node, size, reach, label)"
 _COULD_LINK = "one.label != other.label AND one.size <= other.reach AND other.size <= one.reach"
 
 
@@ -24,23 +28,24 @@ def merge_steps(entries: DataFrame, sets: DataFrame, percent: int) -> list[DataF
 
     `entries` has (signature, node, size, n_private, reach), and `sets` has (node, size, tokens).
     """
-    steps, pairs_before = [], math.inf
-    entries = entries.withColumn("label", F.col("node"))
-    while True:
+    steps, pivots_pay = [], True
+    entries = entries.withColumnRenamed("n_private", "rank").withColumn("label", F.col("node"))
+    for passes in count():
         members = store(_open_buckets(entries), "buckets")
         n_members, n_pairs = _work_left(members)
         if not n_pairs:
             return steps
-        by_pivot = n_members < n_pairs <= pairs_before / 2
+        by_pivot = pivots_pay and n_pairs > _PAIRS_PER_MEMBER * n_members
         pairs = (_pivot_pairs(members) if by_pivot else _outsider_pairs(members)).where(_COULD_LINK)
         links = store(_verified(pairs, sets, percent), "verified")
-        entries = members.where("node != pivot.node").select(*entries.columns)
-        if not links.isEmpty():
+        if n_links := links.count():
             steps.append(store(connected_components(links).selectExpr("id AS label", "cluster_id AS merged"), "merged"))
-            entries = relabelled(entries, steps[-1]) if by_pivot else entries
         if not by_pivot:
             return steps
-        entries, pairs_before = store(entries, "entries"), n_pairs
+        pivots_pay = not passes or n_links >= _MERGED_SHARE * members.select("label").distinct().count()
+        entries = members.where("node != pivot.node").withColumn("rank", F.xxhash64("signature", "node"))
+        entries = entries.drop("pivot", "is_outsider")
+        entries = store(relabelled(entries, steps[-1]) if n_links else entries, "entries")
 
 
 def relabelled(rows: DataFrame, step: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import pytest
@@ -100,14 +100,32 @@ def test_odd_rows_have_their_defined_results(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
 
-def test_large_groups_and_shared_passages_cost_few_comparisons(spark, monkeypatch):
-    chance, compared, verified = random.Random(17), [], signature_linking._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of sets each pass verifies."""
+    counts, verified = [], signature_linking._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.select("one.node", "other.node").distinct().count())
+        counts.append(pairs.select("one.node", "other.node").distinct().count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(signature_linking, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_without_a_centre_is_joined_without_most_of_its_pairs(spark, compared):
+    """Every way to fill the four gaps of a form. Only those that differ in a single gap are linked."""
+    form = prose(random.Random(23), 70)
+    texts = [
+        " ".join(f"gap{filling[at // 15]}" if at % 15 == 10 else word for at, word in enumerate(form))
+        for filling in product(range(8), repeat=4)
+    ]
+    assert bag(similarity_classes(documents(spark, enumerate(texts))).select("component_id")) == {(0,): len(texts)}
+    assert sum(compared) < len(texts) ** 2 / 2 / 10
+
+
+def test_large_groups_and_shared_passages_cost_few_comparisons(spark, compared):
+    chance = random.Random(17)
     original, passage = prose(chance, 120), prose(chance, 90)
     texts = [original] * 1000 + [[*original[: at % 119], f"edit{at}", *original[at % 119 + 1 :]] for at in range(1000)]
     texts += [passage + prose(chance, 16, "0123456789xyz") for _ in range(1000)]
