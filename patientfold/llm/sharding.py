@@ -19,6 +19,9 @@ from patientfold.operators.skew import shuffle_partitions
 # The matrix and the lane offsets are broadcast, and neither has more cells than this.
 MAX_CELLS = 1 << 20
 
+# The matrix has at most this many columns, so that it leaves room for 65,536 partitions.
+_MAX_DESTINATIONS = 16
+
 # `monotonically_increasing_id` numbers the rows of a partition in this many low bits, below the partition's number.
 _RANK_BITS = 33
 
@@ -34,29 +37,33 @@ def shard_rows(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     partitions give the same result. The permuted partitions are stored, so a retried task sees the rows
     that were counted.
     """
-    if not 1 <= n_shards <= MAX_CELLS:
-        raise ValueError(f"n_shards must lie between 1 and {MAX_CELLS}")
+    if n_shards < 1:
+        raise ValueError("n_shards must be positive")
     rows = rows.drop("shard", "slot")
     carried = [f"column_{place}" for place in range(len(rows.columns))]
-    permuted = store(
-        rows.toDF(*carried)
-        .coalesce(MAX_CELLS // n_shards)
-        .sortWithinPartitions(F.rand(seed))
-        .withColumn("place", F.monotonically_increasing_id()),
-        "permuted",
-    ).withColumns({"block": F.shiftright("place", _RANK_BITS), "rank": F.col("place") % (1 << _RANK_BITS)})
+    n_destinations = min(n_shards, _MAX_DESTINATIONS)
+    # Read slot by slot, the destinations are one uniform permutation, which deals out into any number of shards.
+    position = f"(slot * {n_destinations} + shard)"
+    shuffled = _shuffle(rows.toDF(*carried), n_destinations, seed)
+    dealt_out = shuffled.selectExpr(*carried, f"int({position} % {n_shards})", f"{position} DIV {n_shards}")
+    return dealt_out.toDF(*rows.columns, "shard", "slot")
+
+
+def _shuffle(rows: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    locally_permuted = rows.coalesce(MAX_CELLS // n_shards).sortWithinPartitions(F.rand(seed))
+    permuted = store(locally_permuted.withColumn("place", F.monotonically_increasing_id()), "permuted").withColumns(
+        {"block": F.shiftright("place", _RANK_BITS), "rank": F.col("place") % (1 << _RANK_BITS)}
+    )
 
     sizes = dict(sorted(permuted.groupBy("block").count().collect()))
     matrix = communication_matrix(list(sizes.values()), n_shards, np.random.default_rng(seed))
     cuts = json.dumps([{"block": block, "ends": ends} for block, ends in zip(sizes, matrix.cumsum(axis=1).tolist())])
     cuts = F.from_json(F.lit(cuts), "array<struct<block long, ends array<long>>>")
-    ends = rows.sparkSession.range(1).select(F.inline(cuts))
-    shard = F.expr("size(filter(ends, end -> end <= rank))")
-    dealt = permuted.join(F.broadcast(ends), "block").withColumn("shard", shard).select(*carried, "place", "shard")
+    dealt = permuted.join(F.broadcast(rows.sparkSession.range(1).select(F.inline(cuts))), "block")
+    dealt = dealt.selectExpr(*rows.columns, "place", "size(filter(ends, end -> end <= rank)) AS shard")
 
     all_lanes = min(max(8 * shuffle_partitions(rows), sum(sizes.values()) // _ROWS_PER_LANE), MAX_CELLS)
-    slotted = _permute_shards(dealt, max(all_lanes // n_shards, 1), seed)
-    return slotted.select(*carried, "shard", "slot").toDF(*rows.columns, "shard", "slot")
+    return _permute_shards(dealt, max(all_lanes // n_shards, 1), seed)
 
 
 def communication_matrix(block_sizes: Sequence[int], n_shards: int, random: np.random.Generator) -> np.ndarray:

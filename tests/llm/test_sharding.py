@@ -34,7 +34,7 @@ def test_the_margins_are_exact_and_the_spread_is_right_for_billions_of_rows():
     assert matrix.std() == pytest.approx(math.sqrt(4e8 * 3 / 16), rel=0.2)
 
 
-@pytest.mark.parametrize(("n_rows", "n_shards"), [(0, 4), (3, 16), (500, 7), (20, 1)])
+@pytest.mark.parametrize(("n_rows", "n_shards"), [(0, 4), (3, 16), (500, 7), (20, 1), (203, 50)])
 def test_every_row_arrives_once_in_shards_of_exact_sizes(spark, n_rows, n_shards):
     rows = [(None if at % 3 else at % 9, ODD_TEXTS[at % len(ODD_TEXTS)]) for at in range(n_rows)]
     docs = with_clashes(documents(spark, rows, 5), "shard", "place", "key", "column_0", "odd name.")
