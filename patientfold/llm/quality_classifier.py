@@ -30,7 +30,9 @@ class OrdinalModel:
 
     def predict(self, texts: pa.Array, min_grade: float) -> pa.Array:
         """(expected_grade, tail_probability) for each text, the latter being that of `min_grade` or more."""
-        scores = hashed_features(texts, len(self.weights).bit_length() - 1).times(self.weights)
+        features = hashed_features(texts, len(self.weights).bit_length() - 1)
+        has_words = np.diff(features.offsets) > 1
+        scores = np.where(has_words, features.times(self.weights), np.finfo(float).min)
         reaches = sigmoid(scores[:, None] - np.concatenate([[-np.inf], self.thresholds, [np.inf]]))
         return as_structs(
             expected_grade=-np.diff(reaches, axis=1) @ self.grades,
@@ -91,8 +93,9 @@ def with_quality(
 ) -> DataFrame:
     """Add `expected_grade`, `tail_probability` of `min_grade` or more, and `kept`, in place of columns so named.
 
-    Each row is scored alone on its whole text, a null one as empty, and nothing is shuffled. Without a
-    model there is no ground to reject anything: both scores are null and every row is kept.
+    Each row is scored alone on its whole text, and nothing is shuffled. A text that is null or has no
+    word gets the lowest grade. Without a model there is no ground to reject anything: both scores are
+    null and every row is kept.
     """
     if model is None:
         unknown = F.lit(None).cast("double")

@@ -69,7 +69,7 @@ def test_every_odd_row_is_scored_and_the_end_of_a_long_text_counts(spark, model)
     assert all(
         1 <= round(row.expected_grade, 9) <= 5 and row.kept in (True, False) and row.scores == "mine" for row in scored
     )
-    assert grades[0] == grades[1] and grades[None] == grades[4] and grades[-1] < grades[-2]
+    assert grades[0] == grades[1] == grades[3] == 1 and grades[None] == grades[4] and grades[-1] < grades[-2]
 
 
 def test_without_ratings_all_is_kept_and_a_single_grade_is_given_to_all(spark):
