@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -73,11 +74,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="patientfold-"))
-        shared = context.getCheckpointDir()
-    return child(shared, _own_folder.get())
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return child(shared or _single_machine_folder(), _own_folder.get())
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='patientfold-')}"
