@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from patientfold.llm.arrays import ranges, text_buffers
 from patientfold.llm.batches import map_slices, slices, valid_text
 from patientfold.llm.gear_chunks import GEAR_WORDS, GearChunker
-from patientfold.llm.tables import broadcast_if_small, document_key, store, with_findings
+from patientfold.llm.tables import document_key, store, with_findings
 from patientfold.llm.words import Words, hash_windows, split_words
 from patientfold.operators.skew import balanced_join
 
@@ -38,6 +38,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     passage nor owns one.
 
     Digests are reduced with `min`, so a passage that a third of all documents share is no hot group.
+    What is found grows with the corpus, so it is never broadcast: the texts stream past it in hash joins.
     """
     if min_words < GEAR_WORDS + 3:
         raise ValueError(f"min_words must be {GEAR_WORDS + 3} at least")
@@ -50,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     sharing = balanced_join(chunks, edges.select("digest").distinct(), ["digest"], "semi")
     asked = store(sharing.groupBy(*_KEY).agg(F.collect_set("start").alias("starts")), "asked")
-    asked = texts.join(broadcast_if_small(asked, 48 + 4 * F.size("starts")), _KEY)
+    asked = texts.join(asked.hint("shuffle_hash"), _KEY)
     windows = store(map_slices(asked, partial(_window_rows, chunker, min_words), _PIECE_SCHEMA), "windows")
     per_document = (
         edges.union(_repeats(windows))
@@ -65,9 +66,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def columns(found: Column) -> dict[str, Column]:
         affected_text = valid_text(F.when(found.isNotNull(), F.col("text")))
         cut = F.arrow_udf(cut_batch, from_arrow_type(_CUT_TYPE))(affected_text, found["runs"])
-        return {"text": F.coalesce(cut["text"], "text"), "n_removed_words": cut["n_words"], "removed_spans": cut["spans"]}
+        text = F.coalesce(cut["text"], "text")
+        return {"text": text, "n_removed_words": cut["n_words"], "removed_spans": cut["spans"]}
 
-    return with_findings(docs, broadcast_if_small(store(per_document, "repeats"), 100 + 32 * F.size("runs")), columns)
+    return with_findings(docs, store(per_document, "repeats").hint("shuffle_hash"), columns)
 
 
 def _chunk_rows(chunker: GearChunker, batch: pa.RecordBatch) -> dict:
