@@ -12,6 +12,8 @@ from patientfold.llm.words import Words, hash_sequences
 GEAR_SHIFT = 16
 GEAR_WORDS = 64 // GEAR_SHIFT
 
+_WINDOWS_AT_A_TIME = 1 << 14
+
 
 @dataclass(frozen=True)
 class Chunks:
@@ -56,8 +58,9 @@ class GearChunker:
         """What lies between two cuts of one text."""
         lowest = firsts = np.flatnonzero(words.remaining() >= self.margin)
         if len(firsts):
-            warmed_up = firsts + GEAR_WORDS - 1
-            lowest = warmed_up + sliding_window_view(gear_hashes(hashes), self.longest).argmin(axis=1)[warmed_up]
+            windows = sliding_window_view(gear_hashes(hashes), self.longest)
+            blocks = np.array_split(firsts + GEAR_WORDS - 1, len(firsts) // _WINDOWS_AT_A_TIME + 1)
+            lowest = np.concatenate([block + windows[block].argmin(axis=1) for block in blocks])
         is_new = run_starts(lowest)
         cuts, firsts = lowest[is_new] + 1, firsts[is_new]
         rows = np.searchsorted(words.offsets, firsts, "right") - 1

@@ -65,7 +65,7 @@ def _open_buckets(entries: DataFrame) -> DataFrame:
             F.expr("min(size) AS least_size"),
             F.expr("max(reach) AS most_reach"),
             F.expr("max(struct(n, label)).label AS main_label"),
-            F.expr("min(struct(n, best)).best AS pivot"),
+            F.expr("min(best) AS pivot"),
         )
         .where("n_labels > 1")
     )
