@@ -17,6 +17,9 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 512
 
+# Spark holds each Arrow batch several times over, off the heap and in the worker, and by default it may have 64 MiB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def valid_text(column: str | Column = "text") -> Column:
     """The text with null as empty and with malformed UTF-8 replaced."""
@@ -30,6 +33,7 @@ def share(spark: SparkSession, model: object) -> Broadcast:
         def __reduce__(self) -> tuple:
             return pickle.loads, (cloudpickle.dumps(model),)
 
+    _prefer_small_batches(spark)
     return spark.sparkContext.broadcast(WithCode())
 
 
@@ -46,13 +50,16 @@ def sliced(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in slices(text_buffers(batch["text"])[1], slice_bytes):
             yield batch[rows]
+    _release_memory()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """A column with one value for each `valid_text`, which `function` computes a slice at a time."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(text_buffers(texts)[1], slice_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[rows]) for rows in slices(text_buffers(texts)[1], slice_bytes)])
+        _release_memory()
 
     return F.arrow_udf(apply, result_type)(valid_text())
 
@@ -63,6 +70,7 @@ def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], sche
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(function(batch)) for batch in sliced(batches))
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.withColumn("text", valid_text()).mapInArrow(apply, schema)
 
 
@@ -70,3 +78,15 @@ def rows_to_batches(rows: Iterable[tuple], schema: pa.Schema, batch_rows: int) -
     """A stream of rows as Arrow batches."""
     for some in batched(rows, batch_rows):
         yield pa.record_batch([list(column) for column in zip(*some, strict=True)], schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has chosen a bound itself."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers idle between tasks, so they hand back what Arrow and numpy have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -14,7 +14,7 @@ from patientfold.llm.fragments import FragmentMemo, read_tokenizer, split_fragme
 
 _WORD_MARK = "▁"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 6 << 20
 
 
 def with_token_counts(docs: DataFrame, model_path: str | Path) -> DataFrame:
