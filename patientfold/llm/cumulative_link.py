@@ -30,11 +30,17 @@ def fit_cumulative_link(
     """
     n_thresholds = levels.max()
     cuts = np.cumsum([len(block.offsets) - 1 for block in blocks])[:-1]
-    leeway = _leeway(blocks, np.split(levels, cuts), n_features, n_thresholds)
+    is_seen = np.zeros(n_features, bool)
+    for block in blocks:
+        is_seen[block.columns] = True
+    seen = np.flatnonzero(is_seen)
+    leeway = _leeway(blocks, np.split(levels, cuts), n_features, n_thresholds)[seen]
 
     def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         steps = np.concatenate([parameters[:1], np.exp(parameters[1:n_thresholds].clip(-20, 20))])
-        return parameters[n_thresholds:] * leeway, steps.cumsum()
+        weights = np.zeros(n_features)
+        weights[seen] = parameters[n_thresholds:] * leeway
+        return weights, steps.cumsum()
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(parameters)
@@ -45,9 +51,9 @@ def fit_cumulative_link(
             block.add_rows_to(by_weight, factors)
         by_step = by_threshold[::-1].cumsum()[::-1] * np.concatenate([[1], np.diff(thresholds)])
         free = parameters[n_thresholds:]
-        return loss + penalty * free @ free / 2, np.concatenate([by_step, by_weight * leeway + penalty * free])
+        return loss + penalty * (free @ free) / 2, np.concatenate([by_step, by_weight[seen] * leeway + penalty * free])
 
-    return unpack(_minimize(objective, np.zeros(n_thresholds + n_features), iterations))
+    return unpack(_minimize(objective, np.zeros(n_thresholds + len(seen)), iterations))
 
 
 def negative_log_likelihood(
