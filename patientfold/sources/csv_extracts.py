@@ -15,6 +15,9 @@ from patientfold.sources.extracts import CSV_OPTIONS, EXTRACT_COLUMNS, Extracts,
 from patientfold.sources.files import child, exists
 from patientfold.sources.scratch import concurrently, materialize_and_count
 
+# Unless it is named, the parser takes NUL for this escape character, and drops it from quoted values.
+_OPTIONS = {**CSV_OPTIONS, "charToEscapeQuoteEscaping": '"'}
+
 
 class DeliveryError(ValueError):
     """A delivery lacks an extract, or one of its files has a header that cannot be trusted."""
@@ -38,7 +41,7 @@ def read_csv_extracts(
     def read(name: str, layout: Row) -> DataFrame:
         columns = _columns(name, layout)
         line_end = "\r\n" if layout.quotes_last_cr and layout.header.endswith("\r") else "\n"
-        reader = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{column} string" for column in columns))
+        reader = spark.read.options(**_OPTIONS).schema(", ".join(f"{column} string" for column in columns))
         rows = reader.csv(paths[name], multiLine=multi_line, lineSep=line_end)
         if len(layouts[name]) > 1:
             rows = rows.where(F.col("_metadata.file_path").isin(layout.files))

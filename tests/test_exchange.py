@@ -113,10 +113,10 @@ def test_files_with_nothing_but_a_header_give_an_empty_export(spark, tmp_path):
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_NOTNULL, csv.QUOTE_MINIMAL])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("last", ["ends in\r", "nul\x00 inside"])
+@pytest.mark.parametrize("last", ["ends in\r", "nul\x00"])
 def test_csv_values_are_read_as_written(spark, tmp_path, line_end, quoting, last):
     values = ["007", "  padded ", "#not a comment", 'a "b", c', "two\nlines", "cr\rlf\r\nend", "back\\", '\\"']
-    values += ["é" * 5000, "\r\n", '"', '""', " ", "ipp", last]
+    values += ["é" * 5000, "\r\n", '"', '""', '"",",\x00"\n"', " ", "ipp", last]
     columns = EXTRACT_COLUMNS[ADDRESSES]
     rows = [dict.fromkeys(columns, value) for value in [*values, None, ""]]
     write_csv(tmp_path / "adresses.csv", columns, rows, line_end, quoting)
