@@ -4,18 +4,18 @@ All grades share one weight per hashed text feature, and ordered thresholds cut
 grades. That gives each document an expected grade, and a probability of reaching the grade asked for.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patientfold.llm.arrays import as_lists, as_structs, offsets_of
-from patientfold.llm.batches import map_slices, per_text, share
+from patientfold.llm.arrays import as_structs
+from patientfold.llm.batches import per_text, share, sliced, valid_text
 from patientfold.llm.cumulative_link import fit_cumulative_link, sigmoid
-from patientfold.llm.hashed_features import SparseRows, hashed_features
+from patientfold.llm.hashed_features import hashed_features
 
 TOXIC, POOR, GOOD = 0, 1, 2
 
@@ -59,33 +59,26 @@ def fit_ordinal_model(
     """Fit on the documents that have a `grade` in `ratings`; None if there is none.
 
     The fit uses a sample of them, taken in the order of a hash of their texts, that ends at `max_examples`
-    texts or with the text that passes `max_example_bytes`. Only that sample's features are collected.
+    texts or with the text that passes `max_example_bytes`. One task fits it; only the model is collected.
     Null ids and grades are no ratings. Equal texts are one example, with the lowest of their grades.
     """
 
-    def features(batch: pa.RecordBatch) -> dict:
-        rows = hashed_features(batch["text"], feature_bits)
-        lists = {"columns": as_lists(rows.columns, rows.offsets), "values": as_lists(rows.values, rows.offsets)}
-        return {"grade": batch["grade"], **lists}
-
-    sample = _sample(docs, ratings, max_examples, max_example_bytes)
-    schema = "grade double, columns array<int>, values array<float>"
-    examples = map_slices(sample, features, schema).toArrow()
-    if not len(examples):
-        return None
-    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
-    if len(grades) == 1:
-        return OrdinalModel(grades, np.zeros(0), np.zeros(1 << feature_bits))
-    blocks = [
-        SparseRows(
-            offsets_of(pc.list_value_length(batch["columns"]).to_numpy()),
-            batch["columns"].flatten().to_numpy(),
-            batch["values"].flatten().to_numpy(),
-        )
-        for batch in examples.to_batches(max_chunksize=256)
-    ]
-    weights, thresholds = fit_cumulative_link(blocks, levels, 1 << feature_bits, penalty, iterations)
-    return OrdinalModel(grades, thresholds, weights)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, rated = [], []
+        for batch in sliced(batches):
+            blocks.append(hashed_features(batch["text"], feature_bits))
+            rated += batch["grade"].to_pylist()
+        grades, levels = np.unique(rated, return_inverse=True)
+        weights, thresholds = np.zeros(1 << feature_bits), np.zeros(0)
+        if len(grades) > 1:
+            weights, thresholds = fit_cumulative_link(blocks, levels, len(weights), penalty, iterations)
+        if len(grades):
+            yield pa.record_batch({"grades": [grades], "thresholds": [thresholds], "weights": [weights]})
+
+    sample = _sample(docs, ratings, max_examples, max_example_bytes).repartition(1).sortWithinPartitions("draw")
+    schema = "grades array<double>, thresholds array<double>, weights array<double>"
+    fitted = sample.select("grade", valid_text().alias("text")).mapInArrow(fit, schema).toArrow()
+    return OrdinalModel(*(column[0].values.to_numpy() for column in fitted.columns)) if len(fitted) else None
 
 
 def with_quality(
@@ -109,7 +102,7 @@ def with_quality(
 
 
 def _sample(docs: DataFrame, ratings: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
-    """(draw, grade, text), ordered by draw. The sample is chosen on hashes and sizes, so only its own texts move."""
+    """(draw, grade, text). The sample is chosen on hashes and sizes, so only its own texts move."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
     lowest = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
     chosen = (
@@ -122,4 +115,4 @@ def _sample(docs: DataFrame, ratings: DataFrame, max_examples: int, max_bytes: i
         .withColumn("bytes_before", F.sum("n_bytes").over(Window.orderBy("draw")) - F.col("n_bytes"))
         .where(F.col("bytes_before") < max_bytes)
     )
-    return keyed.join(F.broadcast(chosen), "draw").select("draw", "grade", "text").distinct().orderBy("draw")
+    return keyed.join(F.broadcast(chosen), "draw").select("draw", "grade", "text").distinct()
