@@ -44,11 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that earlier documents hold, correct `n_chars`, and drop what nothing is left of."""
-    cut = remove_repeated_passages(_wrapped(docs)).where("n_removed_words = 0 OR text != ''")
+    cut = remove_repeated_passages(_wrapped(docs))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.expr("if(n_removed_words = 0, document.n_chars, length(text))"))
-    return cut.select(document.alias("document")).select("document.*")
+    # A filter would be pushed below the cutting, and have a second Python worker repeat it.
+    if_any_left = F.when(F.expr("n_removed_words = 0 OR text != ''"), F.array(document))
+    return cut.select(F.explode(if_any_left).alias("document")).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

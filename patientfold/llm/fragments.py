@@ -19,7 +19,7 @@ from patientfold.llm.arrays import as_strings, text_buffers
 # A tokenizer is broadcast, so a larger file is refused. Public ones have a few megabytes.
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_MEMO_BYTES = 40 << 20
+_MEMO_BYTES = 24 << 20
 
 # The last byte but one, in UTF-8, of all white space beyond ASCII and of the word mark U+2581.
 _MAY_BE_BLANK = (0x80, 0x81, 0x96, 0x9A, 0xC2)

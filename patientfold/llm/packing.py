@@ -21,7 +21,7 @@ from patientfold.llm.token_ids import TextEncoder
 MERGED_PARTITIONS = 16
 
 _ID_TYPE = np.dtype("<u4")
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 5 << 19
 
 # A sequence id is the number of the partition or merge group that made it, a bit that tells which, and a serial.
 _SERIAL_BITS = 32
