@@ -96,17 +96,22 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
 
 def bundle(texts: pa.Array, groups: np.ndarray, n_groups: int, dimensions: int) -> np.ndarray:
-    """For each group of texts, the sum of the vectors of all their trigrams. Each distinct trigram is bound once."""
+    """For each group of texts, the sum of the vectors of all their trigrams.
+
+    Each distinct trigram is bound once. They are counted and added a block at a time, since a text in a
+    large alphabet has nearly as many as it has letters.
+    """
     trigrams, rows = _trigrams(texts)
     encoded = pa.array(trigrams).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    cells = encoded.indices.to_numpy().astype(np.int64) * n_groups + groups[rows]
-    counts = np.bincount(cells, minlength=len(distinct) * n_groups).reshape(-1, n_groups)
+    distinct, owners = encoded.dictionary.to_numpy(), groups[rows]
+    cells = np.sort(encoded.indices.to_numpy().astype(np.int64) * n_groups + owners)
     negative = np.zeros((n_groups, dimensions))
     for first in range(0, len(distinct), _TRIGRAMS_PER_BLOCK):
-        block = slice(first, first + _TRIGRAMS_PER_BLOCK)
-        negative += counts[block].T.astype(np.float32) @ _bind(distinct[block], dimensions).astype(np.float32)
-    return counts.sum(axis=0)[:, None] - 2 * negative
+        block = distinct[first : first + _TRIGRAMS_PER_BLOCK]
+        low, high = first * n_groups, (first + len(block)) * n_groups
+        counts = np.bincount(cells[slice(*cells.searchsorted([low, high]))] - low, minlength=high - low)
+        negative += counts.reshape(-1, n_groups).T.astype(np.float32) @ _bind(block, dimensions).astype(np.float32)
+    return np.bincount(owners, minlength=n_groups)[:, None] - 2 * negative
 
 
 def letter_vectors(code_points: np.ndarray, dimensions: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Hyperdimensional profiles against their definition, and on held-out documents. The texts are made up."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -39,6 +40,23 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
     found = bundle(pa.array(["Été, 12 étés!", "", "?", "a", "abc"]), np.array([0, 1, 1, 2, 2]), 3, 256)
     assert found.tolist() == [profile(" été étés ").tolist(), [0] * 256, (profile(" a ") + profile(" abc ")).tolist()]
 
+    varied = [" ".join(prose(random.Random(seed), 200)) for seed in range(2)]
+    found = bundle(pa.array(varied), np.arange(2), 2, 256)
+    assert found.tolist() == [profile(f" {text} ").tolist() for text in varied]
+
+
+def test_a_long_text_in_a_large_alphabet_among_many_short_ones_needs_little_memory():
+    ideographs = "".join(map(chr, random.Random(24).choices(range(0x4E00, 0x5E00), k=150_000)))
+    texts = pa.array(["short"] * 400 + [ideographs])
+    tracemalloc.start()
+    try:
+        together = bundle(texts, np.arange(len(texts)), len(texts), 256)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 32 << 20
+    assert together[-2:].tolist() == bundle(texts[-2:], np.arange(2), 2, 256).tolist()
+
 
 def test_whole_texts_are_told_apart_and_a_tie_goes_to_the_first_language(spark, profiles):
     chance = random.Random(19)
