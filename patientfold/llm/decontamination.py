@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,16 +93,16 @@ class SpacedSeeds:
         places, seeds = np.concatenate(found, axis=1)
 
         rows = np.searchsorted(words.offsets, places, "right") - 1
-        first, after = words.offsets[rows], words.offsets[rows + 1]
-        around = places[:, None] + np.arange(min(map(len, self.masks)) - self.window, self.window)
-        short_hashes = (hashes.take(around, mode="clip") | 1).astype(np.int32)
-        context = np.where((first[:, None] <= around) & (around < after[:, None]), short_hashes, 0)
+        n_before = self.window - min(map(len, self.masks))
+        width = n_before + self.window
+        kept_apart = np.insert((hashes | 1).astype(np.int32), np.repeat(words.offsets, width), 0)
+        context = sliding_window_view(kept_apart, width)[places - n_before + (rows + 1) * width]
         return {
             **{name: batch[name].take(rows) for name in batch.column_names if name != "text"},
             "seed": seeds,
-            "first_word": around[:, 0] - first,
-            "context": as_lists(context.ravel(), np.arange(len(rows) + 1) * around.shape[1]),
-            "n_words": after - first,
+            "first_word": places - n_before - words.offsets[rows],
+            "context": as_lists(context.ravel(), np.arange(len(rows) + 1) * width),
+            "n_words": np.diff(words.offsets)[rows],
         }
 
 
@@ -144,7 +145,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     By default a document is contaminated if 13 consecutive words of it equal 13 of a benchmark item in
     all but two places, whatever the case and the punctuation. A shorter item must appear whole and
     unchanged, and one of under 8 words, the shortest mask, is too short to be evidence. A null or empty
-    text matches nothing. Every row is judged by its own text, also if its id is null or repeated.
+    text matches nothing. Every row is judged by its own text, also if its id is null or repeated. A
+    passage that several items share word for word is reported under the lowest of their ids.
     """
     per_document = (
         benchmark_overlaps(docs, benchmark, seeds)

@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from patientfold.llm import tables
@@ -75,6 +77,17 @@ def test_empty_tables_give_no_findings(spark):
     ).first().contaminated
 
 
+def test_a_text_in_which_every_seed_hits_needs_little_more_memory_than_its_seeds():
+    batch = pa.record_batch({"text": [" ".join(prose(random.Random(25), 20) * 2500)]})
+    tracemalloc.start()
+    try:
+        seeds = SpacedSeeds().seeds_of(batch)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 2.5 * pa.record_batch(seeds).nbytes
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     SpacedSeeds(window=8, max_substitutions=1, masks=("####",))
     with pytest.raises(ValueError, match="No mask fits"):
