@@ -19,7 +19,7 @@ from patientfold.llm.arrays import as_lists, row_numbers
 from patientfold.llm.batches import map_slices, rows_to_batches
 from patientfold.llm.prefix_signatures import PrefixScheme
 from patientfold.llm.shingles import ShingleSets
-from patientfold.llm.signature_linking import merge_steps, relabelled
+from patientfold.llm.signature_linking import every_link, merge_steps, relabelled
 from patientfold.llm.tables import broadcast_if_small, store
 from patientfold.operators.skew import balanced_join
 
@@ -39,6 +39,40 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, scheme: PrefixSc
     `n_rows` rows with one id are one document; if their texts differ, the largest set stands for it.
     Other columns are ignored.
     """
+    documents, sets, entries = _index(docs, shingle_words, scheme)
+    labelled = documents.withColumn("label", F.col("same_set_id"))
+    for step in merge_steps(entries, sets, scheme.percent):
+        labelled = store(relabelled(labelled, step), "labelled")
+    return labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id"), "same_set_id", "n_rows")
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind `similarity_classes`, which says what links and what becomes of odd rows.
+
+    The first table has (doc_id_a, doc_id_b, jaccard) for each two different sets that link, a set being
+    named by its lowest document. The second has (doc_id, same_set_id, n_links) for each document: the name
+    of its set, and how many other documents it links with. Exact copies thus add no pairs, but n different
+    near copies have up to n (n - 1) / 2 of them, so deduplicate with `similarity_classes`.
+    """
+    documents, sets, entries = _index(docs, shingle_words, scheme)
+    pairs = store(every_link(entries, sets, scheme.percent).toDF("doc_id_a", "doc_id_b", "jaccard"), "pairs")
+    copies = documents.where("n_shingles > 0").groupBy("same_set_id").agg(F.count("*").alias("n_links"))
+    both_ways = pairs.selectExpr("stack(2, doc_id_a, doc_id_b, doc_id_b, doc_id_a) AS (same_set_id, partner)")
+    per_set = (
+        balanced_join(both_ways, copies.withColumnRenamed("same_set_id", "partner"), ["partner"])
+        .select(*copies.columns)
+        .union(copies.withColumn("n_links", F.col("n_links") - 1))
+        .groupBy("same_set_id")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    counted = balanced_join(documents, per_set, ["same_set_id"], "left")
+    return pairs, counted.selectExpr("doc_id", "same_set_id", "coalesce(n_links, 0) AS n_links")
+
+
+def _index(docs: DataFrame, shingle_words: int, scheme: PrefixScheme) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of the documents, of the distinct sets that may have partners, and of their signatures."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sets_of = partial(ShingleSets.of, shingle_words=shingle_words)
     documents = store(_with_representatives(texts, sets_of), "documents")
@@ -55,10 +89,7 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, scheme: PrefixSc
     entries = sets.select("node", "size", "tokens", "frequencies").mapInArrow(
         lambda batches: rows_to_batches(signature_rows(batches), _ENTRY_SCHEMA, 16384), from_arrow_schema(_ENTRY_SCHEMA)
     )
-    labelled = documents.withColumn("label", F.col("same_set_id"))
-    for step in merge_steps(store(entries, "entries"), sets, scheme.percent):
-        labelled = store(relabelled(labelled, step), "labelled")
-    return labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id"), "same_set_id", "n_rows")
+    return documents, sets, store(entries, "entries")
 
 
 def _with_representatives(texts: DataFrame, sets_of: _SetsOf) -> DataFrame:

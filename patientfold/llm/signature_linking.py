@@ -37,7 +37,7 @@ def merge_steps(entries: DataFrame, sets: DataFrame, percent: int) -> list[DataF
             return steps
         by_pivot = pivots_pay and n_pairs > _PAIRS_PER_MEMBER * n_members
         pairs = (_pivot_pairs(members) if by_pivot else _outsider_pairs(members)).where(_COULD_LINK)
-        links = store(_verified(pairs, sets, percent), "verified")
+        links = store(_verified(pairs, sets, percent).select("label_0", "label_1").distinct(), "verified")
         if n_links := links.count():
             steps.append(store(connected_components(links).selectExpr("id AS label", "cluster_id AS merged"), "merged"))
         if not by_pivot:
@@ -48,6 +48,14 @@ def merge_steps(entries: DataFrame, sets: DataFrame, percent: int) -> list[DataF
         entries = store(relabelled(entries, steps[-1]) if n_links else entries, "entries")
 
 
+def every_link(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node_0, node_1, jaccard) for each two similar sets, the lower node first; the inputs are as in `merge_steps`."""
+    member = F.expr("struct(node, size, reach, node AS label)")
+    sides = (entries.select("signature", member.alias(side)) for side in ("one", "other"))
+    pairs = two_way_balanced_join(*sides, ["signature"]).where("one.node < other.node").where(_COULD_LINK)
+    return _verified(pairs, sets, percent).select("node_0", "node_1", "jaccard")
+
+
 def relabelled(rows: DataFrame, step: DataFrame) -> DataFrame:
     """Apply one of the `merge_steps` to the column `label`."""
     joined = balanced_join(rows, step, ["label"], "left")
@@ -94,12 +102,15 @@ def _outsider_pairs(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The labels of the pairs whose sets are similar enough. A pair in many buckets is compared once."""
+    """The nodes, labels and `jaccard` of the pairs that are similar enough. A pair in many buckets is compared once."""
     ends = pairs.selectExpr("sort_array(array(struct(one.node, one.label), struct(other.node, other.label))) AS ends")
     columns = (f"ends[{end}].{field} AS {field}_{end}" for end in (0, 1) for field in ("node", "label"))
     candidates = with_sets = store(ends.selectExpr(*columns).distinct(), "candidates")
     for end in (1, 0):
         own = sets.selectExpr(*(f"{field} AS {field}_{end}" for field in ("node", "size", "tokens")))
         with_sets = balanced_join(with_sets, own, [f"node_{end}"], keys_like=candidates)
-    similar = f"{100 + percent}L * size(array_intersect(tokens_0, tokens_1)) >= {percent} * (size_0 + size_1)"
-    return with_sets.where(similar).select("label_0", "label_1").distinct()
+    return (
+        with_sets.withColumn("n_shared", F.size(F.array_intersect("tokens_0", "tokens_1")))
+        .where(f"{100 + percent}L * n_shared >= {percent} * (size_0 + size_1)")
+        .selectExpr(*candidates.columns, "n_shared / (size_0 + size_1 - n_shared) AS jaccard")
+    )

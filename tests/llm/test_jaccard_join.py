@@ -10,7 +10,7 @@ import pytest
 
 from patientfold import plain_sql
 from patientfold.llm import signature_linking, tables
-from patientfold.llm.jaccard_join import similarity_classes
+from patientfold.llm.jaccard_join import similar_pairs, similarity_classes
 from patientfold.llm.prefix_signatures import PrefixScheme
 from patientfold.llm.queries import near_duplicate_classes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
@@ -100,6 +100,32 @@ def test_odd_rows_have_their_defined_results(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
 
+def test_the_pairs_and_the_numbers_of_links_are_those_of_all_pairs(cluster_like):
+    chance = random.Random(26)
+    vocabulary = prose(chance, 40)
+    family = [chance.choices(vocabulary, k=length) for length in (4, 30, 90, 200)]
+    for _ in range(250):
+        family.append(edited(chance, chance.choice(family), chance.randrange(3), vocabulary))
+    rows = list(enumerate([*map(" ".join, family), *ODD_TEXTS, *ODD_TEXTS]))
+    sets = {doc_id: shingles(text, 5) for doc_id, text in rows}
+    lowest = {doc_id: min(other for other in sets if sets[other] == own) for doc_id, own in sets.items() if own}
+    links = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(lowest, 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    n_links = Counter(doc_id for link in links for doc_id in link)
+    expected = [(a, b, jaccard) for (a, b), jaccard in links.items() if (a, b) == (lowest[a], lowest[b])]
+
+    docs = with_clashes(documents(cluster_like, [*rows, rows[0], (None, rows[1][1])]), "jaccard", "n_links")
+    pairs, members = similar_pairs(docs, scheme=PrefixScheme(80, (2, 6)))
+
+    assert 50 < len(expected) < len(links)
+    assert bag(pairs) == bag(expected)
+    assert bag(members) == bag((doc_id, lowest.get(doc_id, doc_id), n_links[doc_id]) for doc_id in sets)
+    assert [table.collect() for table in similar_pairs(documents(cluster_like, []))] == [[], []]
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """How many pairs of sets each pass verifies."""
