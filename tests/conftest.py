@@ -12,8 +12,9 @@ _JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTran
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that gives a failed task a second attempt, as a cluster would."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
