@@ -2,10 +2,13 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from patientfold.sources.literals import small_table
+from tests.support import bag
 
 # Texts that tend to break tokenizers and byte-level code.
 ODD_TEXTS = [
@@ -47,6 +50,22 @@ def with_clashes(rows, *names):
     return rows.withColumns({name: F.lit("mine") for name in names})
 
 
+def assert_exact_places(rows, n_shards):
+    """The shards are as equal as can be, the larger ones first, and their slots have no gaps."""
+    assert bag((row.shard, row.slot) for row in rows) == bag((at % n_shards, at // n_shards) for at in range(len(rows)))
+
+
+def sequence_sizes(pieces, capacity):
+    """The number of tokens in each sequence, after checking that its pieces fit and leave no gaps."""
+    sequences = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        sequences[piece.sequence_id].append(piece)
+    for own in sequences.values():
+        *offsets, size = accumulate((piece.length for piece in own), initial=0)
+        assert [piece.offset for piece in own] == offsets and size <= capacity
+        yield size
+
+
 def runs_python(plans):
     """Whether any of the physical plans hands rows to Python."""
     return any(node in plan for plan in plans for node in ("Python", "Arrow", "Pandas", "RDD"))

@@ -2,8 +2,6 @@
 
 import random
 import zlib
-from collections import defaultdict
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +15,7 @@ from patientfold.llm.packing import Piece, pack_documents, pack_online
 from patientfold.llm.queries import PACKING_TOKENIZER, packed_pieces
 from patientfold.llm.tables import read_corpus_table
 from patientfold.llm.token_ids import TextEncoder
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sequence_sizes, with_clashes
 from tests.support import bag
 
 SPACES = st.sampled_from(
@@ -36,16 +34,6 @@ def ids_of():
     return lambda text: np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
 
-def sequence_sizes(pieces, capacity):
-    sequences = defaultdict(list)
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        sequences[piece.sequence_id].append(piece)
-    for own in sequences.values():
-        *offsets, size = accumulate((piece.length for piece in own), initial=0)
-        assert [piece.offset for piece in own] == offsets and size <= capacity
-        yield size
-
-
 def packed_lengths(lengths, capacity, open_windows):
     windows = pack_online((Piece(0, 0, length, length, b"") for length in lengths), capacity, open_windows)
     return [([piece.length for piece in pieces], left_open) for pieces, left_open in windows]

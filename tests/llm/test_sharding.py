@@ -10,14 +10,10 @@ import pytest
 from patientfold.llm.queries import document_shards
 from patientfold.llm.sharding import communication_matrix, shard_rows
 from patientfold.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, documents, runs_python, with_clashes
+from tests.llm.corpus import ODD_TEXTS, assert_exact_places, documents, runs_python, with_clashes
 from tests.support import bag, spark_activity
 
 
-def assert_exact_places(rows, n_shards):
-    assert bag((row.shard, row.slot) for row in rows) == bag((at % n_shards, at // n_shards) for at in range(len(rows)))
-
-
 def test_a_matrix_is_as_likely_as_under_a_uniform_permutation():
     random, n_draws = np.random.default_rng(0), 6000
     seen = Counter(tuple(communication_matrix([3, 0, 4, 1], 3, random).ravel()) for _ in range(n_draws))
