@@ -64,20 +64,23 @@ def with_broken_rules(raw: DataFrame, name: str, run_date: date) -> DataFrame:
     return _CLEANERS[name](raw, *columns).select(*columns, "source_id", computed_once(rules.alias("rules")))
 
 
-def accepted_rows(raw: DataFrame, name: str, run_date: date) -> DataFrame:
-    """The raw rows of an extract that break no rule."""
-    return with_broken_rules(raw, name, run_date).where("size(rules) = 0").select(*EXTRACT_COLUMNS[name])
+def checked_extracts(extracts: Extracts, run_date: date) -> Extracts:
+    """Each of the `CHECKED_EXTRACTS` `with_broken_rules`."""
+    return {name: with_broken_rules(extracts[name], name, run_date) for name in CHECKED_EXTRACTS}
 
 
-def quarantined_rows(extracts: Extracts, run_date: date) -> DataFrame:
-    """Each row that breaks a rule, once, as (extract_name, source_id, rules, raw_values)."""
+def accepted_rows(checked: Extracts) -> Extracts:
+    """The raw rows of each of the `checked_extracts` that break no rule."""
+    return {name: rows.where("size(rules) = 0").select(*EXTRACT_COLUMNS[name]) for name, rows in checked.items()}
+
+
+def quarantined_rows(checked: Extracts) -> DataFrame:
+    """Each row of the `checked_extracts` that breaks a rule, once, as (extract_name, source_id, rules, raw_values)."""
     return _union(
-        with_broken_rules(extracts[name], name, run_date)
-        .where("size(rules) > 0")
-        .select(
+        rows.where("size(rules) > 0").select(
             F.lit(name).alias("extract_name"), "source_id", "rules", F.array(*EXTRACT_COLUMNS[name]).alias("raw_values")
         )
-        for name in CHECKED_EXTRACTS
+        for name, rows in checked.items()
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patientfold.operators import external
 from patientfold.operators.addresses import timeline
 from patientfold.operators.consolidation import Consolidation
-from patientfold.operators.quality import broken_rules, built_stages, quarantined_rows, stage_counts
+from patientfold.operators.quality import broken_rules, built_stages, checked_extracts, quarantined_rows, stage_counts
 from patientfold.operators.registry_reports import audit_view
 from patientfold.settings import RegistrySettings
 from patientfold.sources.csv_extracts import parse_once, read_csv_extracts
@@ -63,11 +63,12 @@ def load_delivery(
     """
     extracts, row_counts = parse_once(read_csv_extracts(spark, input_dir, multi_line))
     run = Consolidation.of(extracts)
+    checked = checked_extracts(extracts, (settings or RegistrySettings()).run_date)
     tables = {
         **{f"{name}.parquet": rows for name, rows in extracts.items()},
         "patient_audit_view": audit_view(run.masters, run.resolved_addresses, run.latest_answers),
         "address_timeline": timeline(run.kept_addresses),
-        "extract_quarantine": broken_rules(quarantined_rows(extracts, (settings or RegistrySettings()).run_date)),
+        "extract_quarantine": broken_rules(quarantined_rows(checked)),
     }
     concurrently({name: partial(replace_table, rows, output_dir, name) for name, rows in tables.items()})
     return _logged(row_counts)

@@ -1,5 +1,7 @@
 """Data-quality jobs on the raw extracts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patientfold.operators import csv_records, quality, sketches
@@ -7,7 +9,7 @@ from patientfold.plans.common import PINNED_SETTINGS, output_or_scratch
 from patientfold.settings import RegistrySettings
 from patientfold.sources.extracts import CSV_RECORDS, EXTRACT_COLUMNS, read_extract_tables, read_table
 from patientfold.sources.files import replace_table
-from patientfold.sources.scratch import materialize
+from patientfold.sources.scratch import concurrently, materialize
 
 
 def csv_record_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,11 +28,12 @@ def extract_quarantine(
 ) -> DataFrame:
     """Split the extracts into `accepted_<extract>` and `quarantine`; return one row per suspect row and rule."""
     output_dir = output_or_scratch(spark, output_dir)
-    extracts = read_extract_tables(spark, data_dir, spread=True)
-    for name in quality.CHECKED_EXTRACTS:
-        replace_table(quality.accepted_rows(extracts[name], name, settings.run_date), output_dir, f"accepted_{name}")
-    quarantine = replace_table(quality.quarantined_rows(extracts, settings.run_date), output_dir, "quarantine")
-    return quality.broken_rules(quarantine)
+    checked = quality.checked_extracts(read_extract_tables(spark, data_dir, spread=True), settings.run_date)
+    checked = concurrently({name: partial(materialize, rows, "checked") for name, rows in checked.items()})
+    tables = {f"accepted_{name}": rows for name, rows in quality.accepted_rows(checked).items()}
+    tables["quarantine"] = quality.quarantined_rows(checked)
+    written = concurrently({name: partial(replace_table, rows, output_dir, name) for name, rows in tables.items()})
+    return quality.broken_rules(written["quarantine"])
 
 
 def anomaly_counters(spark: SparkSession, data_dir: str, settings: RegistrySettings = PINNED_SETTINGS) -> DataFrame:

@@ -8,7 +8,7 @@ from patientfold.catalog import JOBS
 from patientfold.operators.quality import CHECKED_EXTRACTS
 from patientfold.operators.registry_reports import STRUCTURE_RULES
 from patientfold.sources.extracts import EXTRACT_COLUMNS, read_table
-from tests.support import answer, bag, patient, side_by_side, stated_rows, write_tables
+from tests.support import answer, bag, patient, side_by_side, spark_activity, stated_rows, write_tables
 
 ROWS_WHEN_EMPTY = {
     "stage_row_counts": 7,
@@ -32,6 +32,12 @@ def test_accepted_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, t
         assert suspect + bag(written(f"accepted_{name}")) == bag(read_table(spark, awkward_dir, name))
 
 
+def test_the_quarantine_checks_each_extract_once(spark, awkward_dir, tmp_path):
+    with spark_activity(spark) as activity:
+        JOBS["extract_quarantine"](spark, awkward_dir, tmp_path)
+    assert [sum(f"{name}.parquet" in plan for plan in activity.plans) for name in CHECKED_EXTRACTS] == [1, 1, 1]
+
+
 def test_each_csv_record_lands_in_one_table_however_often_it_is_loaded(spark, awkward_dir, tmp_path, written):
     JOBS["csv_record_load"](spark, awkward_dir, tmp_path)
     records = JOBS["csv_record_load"](spark, awkward_dir, tmp_path).collect()
