@@ -6,6 +6,7 @@ operators give the plain results while spreading every key over as many tasks as
 """
 
 import math
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -27,12 +28,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimiser's estimate of the size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def frequent_values(rows: DataFrame, value: str, share: float, per: Sequence[str] = ()) -> DataFrame:
     """(`per`, value, n_rows, n_total) for the values of an SQL expression that hold `share` of the rows or more.
 
@@ -62,7 +57,7 @@ def balanced_join(
     partition they come from, which also parts exact copies, and only their matches are replicated.
     Where `rows` is costly to compute, `keys_like` names a cheaper table to scan that has the same keys.
     """
-    hot = {} if fits_broadcast(other) else _hot_key_shares(rows if keys_like is None else keys_like, keys)
+    hot = {} if _is_broadcast(other, keys) else _hot_key_shares(rows if keys_like is None else keys_like, keys)
     if not hot:
         return rows.join(other, list(keys), how)
     rows, other = _salt_and_replicate(rows, other, keys, hot, "_salt")
@@ -71,7 +66,7 @@ def balanced_join(
 
 def two_way_balanced_join(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner `balanced_join` in which either side may have hot keys. A key that is hot in both is cut into tiles."""
-    if fits_broadcast(one) or fits_broadcast(other):
+    if _is_broadcast(one, keys) or _is_broadcast(other, keys):
         return one.join(other, list(keys))
     hot = {"_one_salt": _hot_key_shares(one, keys), "_other_salt": _hot_key_shares(other, keys)}
     if hot["_one_salt"]:
@@ -162,12 +157,24 @@ def _with_local_totals(rows: DataFrame, keys: list[str], order: str, aggregates:
     return numbered.withColumns(totals).drop("_place")
 
 
+def _is_broadcast(side: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether Spark plans to broadcast `side`. It is asked about a left join, in which no other side can be."""
+    probe = side.sparkSession.range(1).toDF("_probe")
+    outermost = re.search(r"\w+Join", _plan_text(probe.join(side, F.expr(f"_probe = {_key_hash(keys)}"), "left")))
+    return not outermost or outermost[0].startswith("Broadcast")
+
+
+def _plan_text(rows: DataFrame) -> str:
+    """The physical plan, without the serial numbers by which equal plans differ. No job is run."""
+    (plan,) = rows.sparkSession.sql("EXPLAIN TABLE {rows}", rows=rows).first()
+    return re.sub(r"(#|plan_id=)\d+", "", plan)
+
+
 def _hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the keys that alone would fill about half a shuffle partition, with their shares of the rows."""
     share = max(0.5 / shuffle_partitions(rows), _SMALLEST_HOT_SHARE)
     hashes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash")
-    plan = hashes._jdf.queryExecution().optimizedPlan().semanticHash()
-    return _frequent_hashes(_KeyScan(plan, hash(frozenset(hashes.inputFiles())), hashes), share)
+    return _frequent_hashes(_KeyScan(hash(_plan_text(hashes)), hash(frozenset(hashes.inputFiles())), hashes), share)
 
 
 @dataclass(frozen=True)
