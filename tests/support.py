@@ -123,9 +123,9 @@ def spark_activity(spark):
 
     before = latest()
     yield activity
-    runs = [
-        run.get() for number in range(before + 1, latest() + 1) if (run := executions.execution(number)).isDefined()
-    ]
+    remembered = [executions.execution(number) for number in range(before + 1, latest() + 1)]
+    assert all(run.isDefined() for run in remembered), "spark.sql.ui.retainedExecutions is too low for this block"
+    runs = [run.get() for run in remembered]
     activity.plans = [run.physicalPlanDescription() for run in runs]
     stages = {int(stage) for run in runs for stage in run.stages().mkString(" ").split()}
     activity.rows_read = lambda: sum(map(rows_read_by, stages))
