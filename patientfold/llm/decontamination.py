@@ -2,10 +2,13 @@
 
 A mask such as `####-###` hashes the words under its `#` and ignores the others. The masks are chosen so
 that, wherever the substitutions fall in a window, one of them fits around them. Equal seeds of test and
-training texts are joined, and the words around each hit are then compared.
+training texts are joined, and the words around each hit are then compared. An item that is shorter than
+the window is a window of its own, with a mask for its length.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -30,6 +33,24 @@ def _places(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
 
 
+def _missed(masks: Sequence[str], width: int, n_substitutions: int) -> tuple[int, ...] | None:
+    """Places of substitutions among `width` words around which no mask fits, if there are any."""
+    placements = [
+        {shift + place for place in _places(mask)} for mask in masks for shift in range(width - len(mask) + 1)
+    ]
+    changes = combinations(range(width), n_substitutions)
+    return next((changed for changed in changes if not any(fit.isdisjoint(changed) for fit in placements)), None)
+
+
+@cache
+def _short_mask(width: int, n_substitutions: int) -> str:
+    """Of the evenly spaced masks that miss nothing among `width` words, the one that hashes the most of them."""
+    sizes = range(1, width + 1)
+    masks = ((("#" * run + "-") * width)[:length].rstrip("-") for length in sizes for run in sizes)
+    heaviest_first = sorted(masks, key=lambda mask: -mask.count("#"))
+    return next(mask for mask in heaviest_first if _missed([mask], width, n_substitutions) is None)
+
+
 @dataclass(frozen=True)
 class SeedSieve:
     """A bitmap that every test seed passes and few others do, so that tasks emit few training seeds."""
@@ -67,33 +88,41 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("####-###", "###-##--##", "##-#--#-###")
 
     def __post_init__(self) -> None:
-        placements = [
-            {shift + place for place in _places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.max_substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"No mask fits around substitutions at the places {changed}")
-
-    def seeds_of(self, batch: pa.RecordBatch, sieve: SeedSieve | None = None) -> dict:
+        if (changed := _missed(self.masks, self.window, self.max_substitutions)) is not None:
+            raise ValueError(f"No mask fits around substitutions at the places {changed}")
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """The masks for `width` words, which are allowed their share of a window's substitutions, rounded down."""
+        if width == self.window:
+            return self.masks
+        return (_short_mask(width, self.max_substitutions * width // self.window),)
+
+    def seeds_of(
+        self, batch: pa.RecordBatch, sieve: SeedSieve | None = None, widths: Sequence[int] | None = None
+    ) -> dict:
         """A row for each seed of each `text`, with the other columns of its row.
 
+        The seeds are those that find items of the given `widths`; without any, each text is an item itself.
         `context` holds short hashes of all words that can share a window with the seed, from the word
         number `first_word` on; it is 0 beyond the ends of the text.
         """
         words = plain_words(batch["text"])
-        hashes, remaining = words.hashes(), words.remaining()
-        found = []
-        for mask in self.masks:
+        hashes, remaining, n_words = words.hashes(), words.remaining(), np.diff(words.offsets)
+        if widths is None:
+            own = np.repeat(np.minimum(n_words, self.window), n_words)
+            searches = [(mask, own == width) for width in np.unique(own).tolist() for mask in self.masks_for(width)]
+        else:
+            searches = [(mask, True) for mask in sorted({mask for width in widths for mask in self.masks_for(width)})]
+        found = [np.zeros((2, 0), np.int64)]
+        for mask, applies in searches:
             seeds = hash_windows(hashes, _places(mask)).view(np.int64)
-            places = np.flatnonzero(remaining >= len(mask))
+            places = np.flatnonzero((remaining >= len(mask)) & applies)
             places = sieve.passing(seeds, places) if sieve else places
             found.append([places, seeds[places]])
         places, seeds = np.concatenate(found, axis=1)
 
         rows = np.searchsorted(words.offsets, places, "right") - 1
-        n_before = self.window - min(map(len, self.masks))
+        n_before = max(size - len(mask) for size in range(1, self.window + 1) for mask in self.masks_for(size))
         width = n_before + self.window
         kept_apart = np.insert((hashes | 1).astype(np.int32), np.repeat(words.offsets, width), 0)
         context = sliding_window_view(kept_apart, width)[places - n_before + (rows + 1) * width]
@@ -102,7 +131,7 @@ class SpacedSeeds:
             "seed": seeds,
             "first_word": places - n_before - words.offsets[rows],
             "context": as_lists(context.ravel(), np.arange(len(rows) + 1) * width),
-            "n_words": np.diff(words.offsets)[rows],
+            "n_words": n_words[rows],
         }
 
 
@@ -118,10 +147,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         "test-seeds",
     )
     sieve = share(docs.sparkSession, SeedSieve.of(test_seeds))
-    schema = f"doc_id long, text_check int, {_SEED_COLUMNS}"
-    passing = map_slices(docs.select(*document_key(), "text"), lambda batch: seeds.seeds_of(batch, sieve.value), schema)
+    widths = [width for (width,) in test_seeds.select("width").distinct().collect()]
+    passing = map_slices(
+        docs.select(*document_key(), "text"),
+        lambda batch: seeds.seeds_of(batch, sieve.value, widths),
+        f"doc_id long, text_check int, {_SEED_COLUMNS}",
+    )
 
-    allowed = f"if(width = {seeds.window}, {seeds.max_substitutions}, 0)"
+    allowed = f"{seeds.max_substitutions} * width DIV {seeds.window}"
     cost = f"CASE WHEN found = 0 OR wanted = 0 THEN {seeds.window} WHEN found = wanted THEN 0 ELSE 1 END"
     agrees = f"aggregate(slice(costs, shift + 1, width), 0, (total, cost) -> total + cost) <= {allowed}"
     return (
@@ -143,10 +176,11 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     """Add `contaminated`, `n_overlap_words` and the `item_ids` met, in place of columns so named.
 
     By default a document is contaminated if 13 consecutive words of it equal 13 of a benchmark item in
-    all but two places, whatever the case and the punctuation. A shorter item must appear whole and
-    unchanged, and one of under 8 words, the shortest mask, is too short to be evidence. A null or empty
-    text matches nothing. Every row is judged by its own text, also if its id is null or repeated. A
-    passage that several items share word for word is reported under the lowest of their ids.
+    all but two places, whatever the case and the punctuation. A shorter item must appear whole: with at
+    most one word changed if it has 7 to 12, and unchanged if it has fewer, so an item of one word flags
+    every text with that word. A null or empty text matches nothing. Every row is judged by its own text,
+    also if its id is null or repeated. A passage that several items share word for word is reported under
+    the lowest of their ids.
     """
     per_document = (
         benchmark_overlaps(docs, benchmark, seeds)

@@ -3,6 +3,7 @@
 import random
 import re
 import tracemalloc
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -20,8 +21,8 @@ def overlaps(text, items):
     words, covered, met = re.findall(r"\w+", text.lower()), set(), set()
     for item_id, item in items:
         item = item.split()
-        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-        for at in range(len(words) - width + 1) if width >= 8 else ():
+        width, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
+        for at in range(len(words) - width + 1):
             for start in range(len(item) - width + 1):
                 if sum(a != b for a, b in zip(words[at : at + width], item[start : start + width])) <= allowed:
                     covered.update(range(at, at + width))
@@ -50,6 +51,24 @@ def test_exactly_the_overlaps_with_few_substitutions_are_found(request, monkeypa
     ) == bag(expected)
 
 
+def test_short_items_of_every_length_are_found_whole_and_with_their_share_of_substitutions(spark):
+    items = [(size, " ".join(f"item{size}word{at}" for at in range(size))) for size in range(1, 13)]
+    rows, expected = [], []
+    for size, item in items:
+        for changed in (places for count in range(3) for places in combinations(range(size), count)):
+            passage = " ".join("swapped" if at in changed else word for at, word in enumerate(item.split()))
+            finding = (True, size, [size]) if len(changed) <= int(size >= 7) else (False, 0, [])
+            for text in (passage, f"some words before, {passage.upper()}; and after"):
+                expected.append((len(rows), *finding))
+                rows.append((len(rows), text))
+        expected.append((len(rows), False, 0, []))
+        rows.append((len(rows), " ".join(item.split()[:-1])))
+
+    flagged = with_contamination(documents(spark, rows), small_table(spark, items, ITEMS))
+
+    assert bag(flagged.drop("text")) == bag(expected)
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     chance = random.Random(7)
     item, nameless = (" ".join(prose(chance, 20)) for _ in range(2))
