@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patientfold.functions.similarity import trigrams
+from patientfold.operators.blocks import DIRECT_BLOCK, both_sides, crowded_blocks, pairs_within, probe
 from patientfold.operators.duplicates import equal_groups, member_pairs
-from patientfold.operators.skew import balanced_join, shuffle_partitions, two_way_balanced_join, with_group_totals
+from patientfold.operators.skew import shuffle_partitions, two_way_balanced_join, with_group_totals
 from patientfold.sources.scratch import materialize, materialize_and_count
 
 # Two identities are similar if this many of every hundred trigrams in either are in both.
@@ -16,30 +17,39 @@ MIN_PERCENT = 70
 _BANDS = 28
 _TRIGRAMS_PER_BAND = 5
 
+# Each trigram flips one of 64 bits, so two sketches differ in no more bits than their texts differ in trigrams.
+_SKETCH = "aggregate(pieces, 0L, (bits, piece) -> bits ^ shiftleft(1L, hash(piece) & 63))"
+_MAY_QUALIFY = f"bit_count(sketch_a ^ sketch_b) * {100 + MIN_PERCENT} <= (size_a + size_b) * {100 - MIN_PERCENT}"
 
-def similar_pairs(members: DataFrame, crowded_above: int = 16) -> DataFrame:
+
+def similar_pairs(members: DataFrame, crowded_above: int = DIRECT_BLOCK) -> DataFrame:
     """Pairs of `trait_groups` members with similar text, and their exact Jaccard `similarity`.
 
     The text is the family key, the birth date and the given key. A bucket of more than `crowded_above`
     texts, as a stand-in birth date or a common name causes, is split by pairs of rare trigrams in a
-    way that loses none of its pairs.
+    way that loses none of its pairs. A pair leaves its bucket only if a sketch of both texts lets it qualify.
     """
-    texts = materialize(
+    texts, (n_texts,) = materialize_and_count(
         members.where("master_id = group_id")
         .selectExpr("group_id", "group_size", "concat(family, replace(string(birth_date), '-'), given) AS text")
         .repartition(shuffle_partitions(members), "group_id")
-        .select("group_id", "group_size", trigrams("text").alias("pieces")),
+        .select("group_id", "group_size", trigrams("text").alias("pieces"))
+        .selectExpr("*", "size(pieces) AS size", f"{_SKETCH} AS sketch"),
         "texts",
+        "true",
+    )
+    filed = _buckets(texts)
+    crowded, n_crowded = crowded_blocks(_buckets(probe(texts, crowded_above)), "bucket", crowded_above)
+    if n_crowded:
+        filed = materialize(filed, "buckets")
+    candidates = (
+        pairs_within(filed.join(crowded, "bucket", "anti") if n_crowded else filed, "bucket", n_texts * _BANDS)
+        .where(f"{_MAY_QUALIFY} AND group_id_a < group_id_b")
+        .selectExpr("group_id_a AS id_a", "group_id_b AS id_b")
     )
-    filed = materialize(_buckets(texts), "buckets")
-    sizes = materialize(filed.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
-    shared = balanced_join(filed, sizes, ["bucket"])
-    shared, (n_crowded,) = materialize_and_count(shared, "shared-buckets", f"count > {crowded_above}")
-    small, crowded = (shared.where(f"count {test} {crowded_above}").drop("count") for test in ("<=", ">"))
-    candidates = small.toDF("bucket", "id_a").join(small.toDF("bucket", "id_b"), "bucket").where("id_a < id_b")
-    candidates = candidates.drop("bucket")
     if n_crowded:
-        candidates = candidates.union(_pairs_by_rare_trigrams(crowded, texts))
+        in_crowds = filed.join(crowded, "bucket", "semi").select("bucket", "group_id", "sketch")
+        candidates = candidates.union(_pairs_by_rare_trigrams(materialize(in_crowds, "crowds"), texts))
 
     def side(name: str) -> DataFrame:
         return texts.selectExpr(
@@ -62,7 +72,7 @@ def similar_pairs(members: DataFrame, crowded_above: int = 16) -> DataFrame:
 def _buckets(texts: DataFrame) -> DataFrame:
     first_few = f"slice(sort_array(transform(pieces, piece -> xxhash64(band, piece))), 1, {_TRIGRAMS_PER_BAND})"
     bands = texts.selectExpr("*", f"explode(sequence(1L, {_BANDS})) AS band")
-    return bands.selectExpr(f"xxhash64({first_few}) AS bucket", "group_id")
+    return bands.selectExpr(f"xxhash64({first_few}) AS bucket", "group_id", "size", "sketch")
 
 
 def _pairs_by_rare_trigrams(crowded: DataFrame, texts: DataFrame) -> DataFrame:
@@ -85,13 +95,18 @@ def _pairs_by_rare_trigrams(crowded: DataFrame, texts: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(slice(pieces, 1, second)) AS first")
         .selectExpr(
             "xxhash64(bucket, first, pieces[second]) AS key",
-            "struct(size(pieces) AS size, group_id, size(pieces) + 1 - second AS n_left) AS text",
+            "size(pieces) AS size",
+            "group_id",
+            "sketch",
+            "size(pieces) + 1 - second AS n_left",
         ),
         "rare-trigrams",
     )
-    very_early = early.where(f"text.n_left * {100 + MIN_PERCENT} >= text.size * {2 * MIN_PERCENT}")
+    larger, smaller = both_sides(early, "key")
+    very_early = smaller.where(f"n_left_b * {100 + MIN_PERCENT} >= size_b * {2 * MIN_PERCENT}")
     return (
-        two_way_balanced_join(early.toDF("key", "a"), very_early.toDF("key", "b"), ["key"])
-        .where(f"b < a AND least(a.n_left, b.n_left) * {100 + MIN_PERCENT} >= (a.size + b.size) * {MIN_PERCENT}")
-        .selectExpr("least(a.group_id, b.group_id) AS id_a", "greatest(a.group_id, b.group_id) AS id_b")
+        two_way_balanced_join(larger, very_early, ["key"])
+        .where(f"{_MAY_QUALIFY} AND (size_b < size_a OR (size_b = size_a AND group_id_b < group_id_a))")
+        .where(f"least(n_left_a, n_left_b) * {100 + MIN_PERCENT} >= (size_a + size_b) * {MIN_PERCENT}")
+        .selectExpr("least(group_id_a, group_id_b) AS id_a", "greatest(group_id_a, group_id_b) AS id_b")
     )

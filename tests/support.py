@@ -106,7 +106,7 @@ def plan_of(rows):
 
 @contextmanager
 def spark_activity(spark):
-    """Record what Spark runs during the block: `plans`, writes included, and the `rows_read()` from files."""
+    """Record what Spark runs during the block: `plans`, writes included, `rows_read()` and any metric `per_stage`."""
     context, activity = spark.sparkContext._jsc.sc(), SimpleNamespace()
     executions = spark._jsparkSession.sharedState().statusStore()
 
@@ -115,10 +115,10 @@ def spark_activity(spark):
         count = executions.executionsCount()
         return executions.executionsList(count - 1, 1).head().executionId() if count else -1
 
-    def rows_read_by(stage):
+    def measured(stage, metric):
         # Spark soon forgets the stages that it skipped.
         with suppress(Py4JJavaError):
-            return context.statusStore().lastStageAttempt(stage).inputRecords()
+            return getattr(context.statusStore().lastStageAttempt(stage), metric)()
         return 0
 
     before = latest()
@@ -128,7 +128,8 @@ def spark_activity(spark):
     runs = [run.get() for run in remembered]
     activity.plans = [run.physicalPlanDescription() for run in runs]
     stages = {int(stage) for run in runs for stage in run.stages().mkString(" ").split()}
-    activity.rows_read = lambda: sum(map(rows_read_by, stages))
+    activity.per_stage = lambda metric: [measured(stage, metric) for stage in stages]
+    activity.rows_read = lambda: sum(activity.per_stage("inputRecords"))
 
 
 def python_match_key(text):
