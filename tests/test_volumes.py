@@ -1,7 +1,10 @@
 """How many rows the jobs shuffle and write. All people and towns are made up for the tests."""
 
 from patientfold.catalog import JOBS
-from tests.support import patient, spark_activity, write_tables
+from patientfold.operators.evidence import Evidence
+from patientfold.operators.person_resolution import candidates
+from patientfold.sources.literals import small_table
+from tests.support import bag, patient, spark_activity, write_tables
 
 N = 1000
 IDS = [str(number) for number in range(N)]
@@ -20,3 +23,16 @@ def test_the_similarity_search_stores_no_row_per_band(spark, tmp_path):
     with spark_activity(spark) as activity:
         assert JOBS["approx_similar_identities"](spark, data_dir).collect()
     assert max(activity.per_stage("outputRecords")) == 200
+
+
+def test_strangers_in_one_block_are_never_shuffled_as_pairs(spark, cluster_like):
+    records = [(key, spelt(key), None, None, None, "1980-05-17", None, None) for key in IDS[:200]]
+    records += [(key, key, None, "YSOLINE", None, "1956-07-05", None, None) for key in ("QUERBAULT", "QUERBAUT")]
+    columns = ("id", "family", "usual", "given", "middle", "birth_date", "gender", "death_date")
+    rows = small_table(cluster_like, records, ", ".join(f"{column} string" for column in columns))
+    evidence = Evidence.of_records(rows, count_holders=True)
+    members = evidence.equal_identities(rows.select("id").limit(0))
+    with spark_activity(spark) as activity:
+        assert bag(candidates(members, evidence.values, len(records), N)) == bag([("QUERBAULT", "QUERBAUT")])
+    n_signatures = max(activity.per_stage("outputRecords"))
+    assert max(activity.per_stage("shuffleWriteRecords")) <= n_signatures < 200 * 199 / 2
