@@ -19,12 +19,16 @@ from patientfold.sources.extracts import ADDRESSES, ANSWERS, LIFE_CYCLE, PATIENT
 
 @dataclass(frozen=True, eq=False)
 class Consolidation:
-    """Every stage of a registry run as a lazy DataFrame. A job pays only for the stages it uses."""
+    """Every stage of a registry run as a lazy DataFrame. A job pays only for the stages it uses.
+
+    If the rows are `reduced`, no id repeats an open address, so there is nothing to collapse before a shuffle.
+    """
 
     identities: DataFrame
     redirects: DataFrame
     addresses: DataFrame
     answers: DataFrame
+    reduced: bool = False
 
     @classmethod
     def of(cls, extracts: Extracts) -> "Consolidation":
@@ -64,7 +68,8 @@ class Consolidation:
     @cached_property
     def kept_addresses(self) -> DataFrame:
         """The address rows that the registry publishes."""
-        return addresses.drop_repeated_open_periods(self.resolved_addresses)
+        resolved = self.resolved_addresses
+        return addresses.drop_repeated_open_periods(resolved.repartition("master_id") if self.reduced else resolved)
 
     @cached_property
     def homes(self) -> DataFrame:

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 VERSION_SCHEMA = "id string, version int, valid_from date, valid_to date, patient_fhir string"
 
 
+def from_first_state(changes: DataFrame) -> DataFrame:
+    """`from_changes` for the starting state alone, which deletes nothing: each resource is an open first version."""
+    return changes.selectExpr("*", "1 AS version", "day AS valid_from", "date(NULL) AS valid_to")
+
+
 def from_changes(changes: DataFrame) -> DataFrame:
     """All versions, from all changes so far in the order of their `step`."""
     in_order = Window.partitionBy("id").orderBy("step")

@@ -53,14 +53,16 @@ class RegistryStore:
         """
         if self.tables.last_batch() < 0:
             with self.tables.new_batch() as batch:
-                stored = batch.write(FACTS, facts.extract_facts(extracts))
-                patients = facts.consolidate(stored).patients.withColumn("day", F.expr("date(NULL)"))
+                stored = batch.write(FACTS, facts.extract_facts(extracts), bulk=True)
+                run = replace(facts.consolidate(stored), reduced=True)
+                patients = run.patients.withColumn("day", F.expr("date(NULL)"))
                 registry, settings = _resources(patients, self.wanted), self._wanted_row()
-                _write(batch, {RESOURCES: registry, LINKS: facts.links_among(stored), SETTINGS: settings})
+                _write(batch, {RESOURCES: registry, LINKS: facts.links_among(stored), SETTINGS: settings}, bulk=True)
         if keep_versions and not self.tables.holds(VERSIONS):
             past = self.tables.written_after(RESOURCES, -1).withColumnRenamed("_batch", "step")
+            history = versions.from_changes if self.tables.last_batch() else versions.from_first_state
             with self.tables.new_batch() as batch:
-                batch.write(VERSIONS, versions.from_changes(past.select("id", "day", "step", _document())))
+                batch.write(VERSIONS, history(past.select("id", "day", "step", _document())), bulk=True)
 
     def settings(self) -> RegistrySettings:
         """What the stored resources were built with. Other URIs than the wanted ones are refused."""
@@ -158,9 +160,9 @@ class RegistryStore:
                 _write(batch, {table: part.where(F.col("day") == day) for table, part in rows.items()})
 
 
-def _write(batch: Batch, rows: dict[str, DataFrame]) -> None:
-    deleted_if = {RESOURCES: "digest IS NULL"}
-    concurrently({table: partial(batch.write, table, rows[table], deleted_if.get(table, "false")) for table in rows})
+def _write(batch: Batch, rows: dict[str, DataFrame], bulk: bool = False) -> None:
+    deleted_if, write = {RESOURCES: "digest IS NULL"}, partial(batch.write, bulk=bulk)
+    concurrently({table: partial(write, table, rows[table], deleted_if.get(table, "false")) for table in rows})
 
 
 def _resources(patients: DataFrame, settings: RegistrySettings) -> DataFrame:

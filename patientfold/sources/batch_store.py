@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patientfold.operators.skew import narrowed, sparse_join
 from patientfold.sources.files import child, entries, exists, files_and_bytes, touch
 
 # How many buckets a new store gets; by default, as many as the cluster has cores. A store keeps its number.
@@ -29,6 +30,9 @@ BUCKETS_SETTING = "spark.patientfold.storeBuckets"
 # No read opens more layers than this: the newest ones are folded together before there would be more.
 MAX_LAYERS = 12
 
+# With no more buckets than this, each task of a bulk load can write a file of useful size to every one of them.
+_FEW_BUCKETS = 64
+
 _COMMITTED = "_committed"
 
 
@@ -78,20 +82,24 @@ class Batch:
     store: "BatchStore"
     layer: Layer
 
-    def write(self, table: str, rows: DataFrame, deleted_if: str = "false") -> DataFrame:
-        """Add `rows` to `table` and return them as written. Rows that meet the SQL `deleted_if` delete their key."""
+    def write(self, table: str, rows: DataFrame, deleted_if: str = "false", bulk: bool = False) -> DataFrame:
+        """Add `rows` to `table` and return them as written. Rows that meet the SQL `deleted_if` delete their key.
+
+        A `bulk` load, such as a whole starting state, is written from where its rows lie if the buckets are few.
+        """
         columns = self.store.tables[table].columns
         marks = (f"{self.layer.last}L AS _batch", f"{deleted_if} AS _deleted")
-        self.write_marked(table, rows.selectExpr(*columns, *marks))
+        self.write_marked(table, rows.selectExpr(*columns, *marks), bulk)
         return self.store.scan(table, [self.layer]).select(*columns)
 
-    def write_marked(self, table: str, rows: DataFrame) -> None:
+    def write_marked(self, table: str, rows: DataFrame, bulk: bool = False) -> None:
         """Write rows that have their `_batch` and `_deleted`. Rebalancing lets many tasks share a hot id's bucket."""
         by = self.store.tables[table].by
         rows = rows.select("*", self.layer.bucket(by))
         if by:
-            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", by)
-        rows.write.parquet(self.store.folder(table, self.layer), partitionBy="_bucket")
+            in_place = bulk and self.layer.n_buckets <= _FEW_BUCKETS
+            rows = (rows if in_place else rows.hint("rebalance", "_bucket")).sortWithinPartitions("_bucket", by)
+        rows.write.parquet(self.store.folder(table, self.layer), partitionBy="_bucket", compression="zstd")
 
 
 @dataclass(frozen=True)
@@ -138,11 +146,17 @@ class BatchStore:
         """
         layers, spec = self._having(table, self._layers(as_of)), self.tables[table]
         wanted = _near(ids, spec.by, layers[0]) if layers and ids is not None else F.lit(True)
+
+        def scanned(part: Sequence[Layer]) -> DataFrame:
+            rows = self.scan(table, part, wanted)
+            return narrowed(rows, ids, [spec.by]) if part and ids is not None else rows
+
         if spec.keys and len(layers) > 1:
-            oldest, later = (self.scan(table, part, wanted) for part in (layers[:1], layers[1:]))
-            rows = oldest.join(later, list(spec.keys), "anti").unionByName(_newest(later, spec.keys))
+            oldest, later = scanned(layers[:1]), scanned(layers[1:])
+            untouched = sparse_join(oldest, later.select(*spec.keys), spec.keys, "anti", balanced=False)
+            rows = untouched.unionByName(_newest(later, spec.keys))
         else:
-            rows = self.scan(table, layers, wanted)
+            rows = scanned(layers)
         return rows.where("NOT _deleted").select(*spec.columns)
 
     def written_after(self, table: str, after: int, as_of: int | None = None) -> DataFrame:

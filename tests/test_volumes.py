@@ -1,10 +1,13 @@
 """How many rows the jobs shuffle and write. All people and towns are made up for the tests."""
 
+import pytest
+
 from patientfold.catalog import JOBS
 from patientfold.operators.evidence import Evidence
 from patientfold.operators.person_resolution import candidates
+from patientfold.plans.common import PINNED_SETTINGS, open_registry
 from patientfold.sources.literals import small_table
-from tests.support import bag, patient, spark_activity, write_tables
+from tests.support import address, answer, bag, message, patient, redirect, spark_activity, write_tables
 
 N = 1000
 IDS = [str(number) for number in range(N)]
@@ -36,3 +39,22 @@ def test_strangers_in_one_block_are_never_shuffled_as_pairs(spark, cluster_like)
         assert bag(candidates(members, evidence.values, len(records), N)) == bag([("QUERBAULT", "QUERBAUT")])
     n_signatures = max(activity.per_stage("outputRecords"))
     assert max(activity.per_stage("shuffleWriteRecords")) <= n_signatures < 200 * 199 / 2
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    return write_tables(
+        tmp_path_factory.mktemp("tables"),
+        patients=list(map(patient, IDS)),
+        adresses=list(map(address, IDS)),
+        identifiants_ipp=[redirect("998", "999")],
+        extract_updates=[message(int(key), "opposition_recherche", answer(key, "O"), "2024-01-01") for key in IDS[:50]],
+    )
+
+
+def test_the_first_versions_are_written_without_a_shuffle(spark, data_dir, tmp_path):
+    open_registry(spark, data_dir, tmp_path, PINNED_SETTINGS)
+    with spark_activity(spark) as activity:
+        registry = open_registry(spark, data_dir, tmp_path, PINNED_SETTINGS, keep_versions=True)
+    assert whole_shuffles(activity) == 0
+    assert registry.versions().where("version = 1 AND valid_to IS NULL").count() == N - 1
