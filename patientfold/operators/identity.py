@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patientfold.functions.rules import nulls_last
 from patientfold.operators.cleaning import IDENTITY_COLUMNS
-from patientfold.operators.skew import balanced_join
+from patientfold.operators.skew import sparse_join
 
 
 def redirects(life_cycle: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def resolve(rows: DataFrame, links: DataFrame, reduced: bool = False) -> DataFra
     One hop is followed. A row whose id has several targets belongs to each, and a row without an id to
     nobody. Rows that are already `reduced` to a few per id need no search for catch-all ids.
     """
-    join = DataFrame.join if reduced else balanced_join
+    join = DataFrame.join if reduced else sparse_join
     linked = join(rows.where("source_id IS NOT NULL"), links, ["source_id"], "left")
     return linked.selectExpr("coalesce(target_id, source_id) AS master_id", "* EXCEPT (target_id)")
 

@@ -5,7 +5,7 @@ import pytest
 from patientfold.catalog import JOBS
 from patientfold.operators.evidence import Evidence
 from patientfold.operators.person_resolution import candidates
-from patientfold.plans.common import PINNED_SETTINGS, open_registry
+from patientfold.plans.common import PINNED_SETTINGS, consolidation, open_registry
 from patientfold.sources.literals import small_table
 from tests.support import address, answer, bag, message, patient, redirect, spark_activity, write_tables
 
@@ -58,3 +58,10 @@ def test_the_first_versions_are_written_without_a_shuffle(spark, data_dir, tmp_p
         registry = open_registry(spark, data_dir, tmp_path, PINNED_SETTINGS, keep_versions=True)
     assert whole_shuffles(activity) == 0
     assert registry.versions().where("version = 1 AND valid_to IS NULL").count() == N - 1
+
+
+def test_only_redirected_rows_are_shuffled_to_find_their_patient(cluster_like, data_dir):
+    with spark_activity(cluster_like) as activity:
+        rows = consolidation(cluster_like, data_dir).resolved_addresses.collect()
+    assert whole_shuffles(activity) == 0
+    assert sorted(row.master_id for row in rows) == sorted([*IDS[:-2], "999", "999"])
