@@ -6,6 +6,7 @@ from patientfold.catalog import JOBS
 from patientfold.operators.evidence import Evidence
 from patientfold.operators.person_resolution import candidates
 from patientfold.plans.common import PINNED_SETTINGS, consolidation, open_registry
+from patientfold.sources.extracts import UPDATES, read_table
 from patientfold.sources.literals import small_table
 from tests.support import address, answer, bag, message, patient, redirect, spark_activity, write_tables
 
@@ -65,3 +66,15 @@ def test_only_redirected_rows_are_shuffled_to_find_their_patient(cluster_like, d
         rows = consolidation(cluster_like, data_dir).resolved_addresses.collect()
     assert whole_shuffles(activity) == 0
     assert sorted(row.master_id for row in rows) == sorted([*IDS[:-2], "999", "999"])
+
+
+@pytest.fixture
+def registry(spark, cluster_like, data_dir, tmp_path):
+    open_registry(spark, data_dir, tmp_path, PINNED_SETTINGS)
+    return open_registry(cluster_like, data_dir, tmp_path, PINNED_SETTINGS)
+
+
+def test_a_change_set_shuffles_only_the_patients_that_change(registry, data_dir):
+    with spark_activity(registry.spark) as activity:
+        assert len(registry.changes_with(read_table(registry.spark, data_dir, UPDATES), since=0).collect()) == 50
+    assert whole_shuffles(activity) == 0
