@@ -78,3 +78,10 @@ def test_a_change_set_shuffles_only_the_patients_that_change(registry, data_dir)
     with spark_activity(registry.spark) as activity:
         assert len(registry.changes_with(read_table(registry.spark, data_dir, UPDATES), since=0).collect()) == 50
     assert whole_shuffles(activity) == 0
+
+
+def test_a_micro_batch_shuffles_only_the_patients_that_it_affects(registry, data_dir, tmp_path):
+    with spark_activity(registry.spark) as activity:
+        documents = JOBS["stream_registry_refresh"](registry.spark, data_dir, tmp_path)
+    assert whole_shuffles(activity) == 0
+    assert documents.where("patient_fhir LIKE '%valueBoolean%'").count() == 50
