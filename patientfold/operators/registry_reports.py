@@ -15,11 +15,16 @@ STRUCTURE_RULES = ("bad_id", "empty_name", "period_reversed", "death_before_birt
 
 
 def audit_view(masters: DataFrame, resolved_addresses: DataFrame, latest_answers: DataFrame) -> DataFrame:
-    """One flat line per patient that shows what was merged and attached."""
-    histories = (
-        places(resolved_addresses)
-        .groupBy("master_id")
-        .agg(F.expr("sum(n_kept) AS n_addresses"), F.expr("min(newest).city AS home_city"))
+    """One flat line per patient that shows what was merged and attached.
+
+    A caller who has the `timeline` of the addresses may pass that instead, which spares sorting them out again.
+    """
+    if "address_rank" in resolved_addresses.columns:
+        rows, n_addresses, home_city = resolved_addresses, "count(*)", "max(if(address_rank = 1, city, NULL))"
+    else:
+        rows, n_addresses, home_city = places(resolved_addresses), "sum(n_kept)", "min(newest).city"
+    histories = rows.groupBy("master_id").agg(
+        F.expr(f"{n_addresses} AS n_addresses"), F.expr(f"{home_city} AS home_city")
     )
     answers = latest_answers.selectExpr("master_id", "opted_out", "true AS answered")
     return (

@@ -66,11 +66,12 @@ def load_delivery(
     checked = checked_extracts(extracts, (settings or RegistrySettings()).run_date)
     tables = {
         **{f"{name}.parquet": rows for name, rows in extracts.items()},
-        "patient_audit_view": audit_view(run.masters, run.resolved_addresses, run.latest_answers),
         "address_timeline": timeline(run.kept_addresses),
         "extract_quarantine": broken_rules(quarantined_rows(checked)),
     }
-    concurrently({name: partial(replace_table, rows, output_dir, name) for name, rows in tables.items()})
+    written = concurrently({name: partial(replace_table, rows, output_dir, name) for name, rows in tables.items()})
+    audit = audit_view(run.masters, written["address_timeline"], run.latest_answers)
+    replace_table(audit, output_dir, "patient_audit_view")
     return _logged(row_counts)
 
 

@@ -5,10 +5,11 @@ import pytest
 from patientfold.catalog import JOBS
 from patientfold.operators.evidence import Evidence
 from patientfold.operators.person_resolution import candidates
+from patientfold.operators.registry_reports import audit_view
 from patientfold.plans.common import PINNED_SETTINGS, consolidation, open_registry
 from patientfold.sources.extracts import UPDATES, read_table
 from patientfold.sources.literals import small_table
-from tests.support import address, answer, bag, message, patient, redirect, spark_activity, write_tables
+from tests.support import address, answer, bag, message, patient, redirect, spark_activity, stated_rows, write_tables
 
 N = 1000
 IDS = [str(number) for number in range(N)]
@@ -85,3 +86,10 @@ def test_a_micro_batch_shuffles_only_the_patients_that_it_affects(registry, data
         documents = JOBS["stream_registry_refresh"](registry.spark, data_dir, tmp_path)
     assert whole_shuffles(activity) == 0
     assert documents.where("patient_fhir LIKE '%valueBoolean%'").count() == 50
+
+
+def test_the_audit_view_reuses_the_ranks_of_a_timeline(spark, awkward_dir):
+    run = consolidation(spark, awkward_dir)
+    ranked = JOBS["address_timeline"](spark, awkward_dir).select("master_id", "address_rank", "city")
+    view = audit_view(run.masters, ranked, run.latest_answers)
+    assert bag(view) == bag(stated_rows(awkward_dir, "patient_audit_view"))
