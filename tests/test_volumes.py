@@ -93,3 +93,10 @@ def test_the_audit_view_reuses_the_ranks_of_a_timeline(spark, awkward_dir):
     ranked = JOBS["address_timeline"](spark, awkward_dir).select("master_id", "address_rank", "city")
     view = audit_view(run.masters, ranked, run.latest_answers)
     assert bag(view) == bag(stated_rows(awkward_dir, "patient_audit_view"))
+
+
+def test_merging_and_reading_back_leave_untouched_patients_in_place(registry, data_dir):
+    with spark_activity(registry.spark) as activity:
+        registry.merge_deliveries(read_table(registry.spark, data_dir, UPDATES))
+        assert len(registry.documents().collect()) == N - 1
+    assert whole_shuffles(activity) == 0
