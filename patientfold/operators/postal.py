@@ -8,6 +8,7 @@ from patientfold.functions.rules import first_that_applies
 from patientfold.functions.similarity import MAX_EDITS, edit_signatures
 from patientfold.functions.text import match_key
 from patientfold.operators.cleaning import address_columns
+from patientfold.operators.skew import shuffle_partitions
 from patientfold.sources.scratch import materialize
 
 # One side of the join is the directory, so coarse signatures cannot make it quadratic.
@@ -54,21 +55,29 @@ def check_postcodes(localities: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def suggest_cities(localities: DataFrame, directory: DataFrame) -> DataFrame:
-    """For each city that the directory lacks, the nearest town within two edits, if there is one."""
+    """For each city that the directory lacks, the nearest town within two edits, if there is one.
+
+    Most towns that share a signature with a city are too far from it. They are dropped as they meet.
+    """
     towns = _towns(directory).groupBy("key").agg(F.min("town").alias("town")).where("key IS NOT NULL")
     cities = localities.groupBy("city", "key").agg(F.expr("sum(n_rows) AS n_rows"))
     unlisted = materialize(cities, "cities").where("key IS NOT NULL").join(towns, "key", "anti")
 
     signature = F.explode(edit_signatures("key", _LONGEST_SPELT_OUT)).alias("signature")
     town_signatures = towns.select("town", F.col("key").alias("town_key"), signature)
-    return (
-        unlisted.select("*", signature)
-        .join(town_signatures, "signature", "left")
+    nearest = (
+        unlisted.select("key")
+        .repartition(shuffle_partitions(unlisted), "key")
+        .distinct()
+        .select("key", signature)
+        .join(town_signatures, "signature")
         .withColumn("distance", F.levenshtein("key", "town_key", MAX_EDITS))
-        .groupBy("city", "n_rows")
-        .agg(F.expr("min(if(distance >= 0, struct(distance, town), NULL)) AS nearest"))
-        .selectExpr("city", "nearest.town AS suggested_city", "nearest.distance", "n_rows")
+        .where("distance >= 0")
+        .groupBy("key")
+        .agg(F.expr("min(struct(distance, town)) AS nearest"))
     )
+    suggested = unlisted.join(nearest, "key", "left")
+    return suggested.selectExpr("city", "nearest.town AS suggested_city", "nearest.distance", "n_rows")
 
 
 def _towns(directory: DataFrame) -> DataFrame:

@@ -100,3 +100,13 @@ def test_merging_and_reading_back_leave_untouched_patients_in_place(registry, da
         registry.merge_deliveries(read_table(registry.spark, data_dir, UPDATES))
         assert len(registry.documents().collect()) == N - 1
     assert whole_shuffles(activity) == 0
+
+
+def test_distant_towns_are_dropped_by_the_join_that_finds_them(spark, tmp_path):
+    towns = [{"code_postal": "10000", "ville": f"Saint-{spelt(key)}"} for key in IDS]
+    homes = [address("1", ville="Saint-Aaabbbccx"), address("2", ville="Saint-Xxxyyyzzz")]
+    data_dir = write_tables(tmp_path, adresses=homes, postal_directory=towns)
+    with spark_activity(spark) as activity:
+        rows = JOBS["city_spelling_suggestions"](spark, data_dir).collect()
+    assert bag(row[1:] for row in rows) == bag([("Saint-AAABBBCCC", 1, 1), (None, None, 1)])
+    assert any("Join" in line and "levenshtein" in line for line in activity.plans[-1].splitlines())
