@@ -28,24 +28,21 @@ def provenance(run: Consolidation) -> DataFrame:
         .join(master_ids, "master_id", "semi")
         .selectExpr("master_id", "'identity' AS element", "1 AS position", "array(master_id) AS source_ids", "n_rows")
     )
-    addresses = timeline(balanced_join(run.kept_addresses, master_ids, ["master_id"], "semi"))
+    addresses = timeline(run.kept_addresses)
     addresses = materialize(addresses.selectExpr("*", "'address' AS element", "address_rank AS position"), "addresses")
     answers = run.latest_answers.where("opted_out IS NOT NULL").join(master_ids, "master_id", "semi")
     answers = answers.selectExpr("*", "'opt_out' AS element", "1 AS position")
 
-    traced = identities.union(_traced(addresses, run.resolved_addresses, ADDRESS_COLUMNS))
+    of_any_id = _traced(addresses, run.resolved_addresses, ADDRESS_COLUMNS)
+    traced = identities.union(balanced_join(of_any_id, master_ids, ["master_id"], "semi", keys_like=addresses))
     traced = traced.union(_traced(materialize(answers, "answers"), run.resolved_answers, ANSWER_COLUMNS))
     return traced.withColumn("inherited", F.expr("NOT array_contains(source_ids, master_id)"))
 
 
 def _traced(elements: DataFrame, resolved: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The elements with their sources. Repeats are counted first, so an id is gathered once per value."""
+    """The elements with their sources. An id is gathered once per value, so its repeats collapse before the shuffle."""
     value, keys = F.struct(*columns).alias("value"), ["master_id", "value"]
-    sources = (
-        resolved.groupBy("master_id", value, "source_id")
-        .count()
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(source_id)) AS source_ids"), F.expr("sum(count) AS n_rows"))
-    )
+    totals = ("sort_array(collect_set(source_id)) AS source_ids", "count(*) AS n_rows")
+    sources = resolved.groupBy("master_id", value).agg(*map(F.expr, totals))
     joined = balanced_join(elements.select("*", value), sources, keys)
     return joined.select("master_id", "element", "position", "source_ids", "n_rows")

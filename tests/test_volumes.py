@@ -110,3 +110,10 @@ def test_distant_towns_are_dropped_by_the_join_that_finds_them(spark, tmp_path):
         rows = JOBS["city_spelling_suggestions"](spark, data_dir).collect()
     assert bag(row[1:] for row in rows) == bag([("Saint-AAABBBCCC", 1, 1), (None, None, 1)])
     assert any("Join" in line and "levenshtein" in line for line in activity.plans[-1].splitlines())
+
+
+def test_provenance_sorts_out_the_addresses_once(cluster_like, data_dir):
+    with spark_activity(cluster_like) as activity:
+        rows = JOBS["patient_provenance"](cluster_like, data_dir).collect()
+    assert bag(row for row in rows if row.n_rows > 1) == bag([("999", "address", 1, ["998", "999"], 2, False)])
+    assert sum("is_history" in plan for plan in activity.plans) == 1
