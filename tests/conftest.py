@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.ui.retainedExecutions", "2000")
         .config("spark.sql.session.timeZone", "Europe/Paris")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
