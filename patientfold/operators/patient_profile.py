@@ -1,5 +1,7 @@
 """The Patient resource and its data types as FHIR R4 defines them."""
 
+import re
+
 from patientfold.functions.fhir import GENDERS
 
 # The elements of each type as "name: type". A star marks a list, and an exclamation mark a required element.
@@ -64,6 +66,20 @@ BINDINGS = {
     "Quantity.comparator": ("<", "<=", ">=", ">"),
 }
 
+# The elements of a Patient that exclude each other.
+CHOICES = (("deceasedBoolean", "deceasedDateTime"), ("multipleBirthBoolean", "multipleBirthInteger"))
+
+# A contact has at least one of these.
+CONTACT_DETAILS = ("name", "telecom", "address", "organization")
+
+# The invariants by which one element of a type calls for another.
+COMPANIONS = {
+    "cpt-2": ("ContactPoint", {"value": "system"}),
+    "att-1": ("Attachment", {"data": "contentType"}),
+    "qty-3": ("Quantity", {"code": "system"}),
+    "rat-1": ("Ratio", {"numerator": "denominator", "denominator": "numerator"}),
+}
+
 _YEAR, _MONTH, _DAY = "(?!0000)[0-9]{4}", "-(0[1-9]|1[0-2])", "-(0[1-9]|[12][0-9]|3[01])"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:([0-5][0-9]|60)(\.[0-9]+)?"
 _ZONE = "(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))"
@@ -89,3 +105,15 @@ PRIMITIVES = {
     "unsignedInt": ("number", "[0-9]{1,10}"),
     "decimal": ("number", ".+"),
 }
+
+
+def elements_of(parent: str) -> dict[str, tuple[str, str]]:
+    """The elements of a type, with those that every type has, as name to (type, mark)."""
+    listed = re.findall(r"(\w+): (\w+)([*!]?)", f"{ELEMENTS['Element']}, {ELEMENTS[parent]}")
+    return {name: (kind, mark) for name, kind, mark in listed}
+
+
+def runs_backwards(start: str, end: str) -> str:
+    """SQL for whether a period ends before it starts, given SQL for the texts of its bounds."""
+    return f"""if(least(length({start}), length({end})) > 10,
+        try_cast({start} AS timestamp) > try_cast({end} AS timestamp), left({start}, length({end})) > {end})"""

@@ -1,10 +1,10 @@
 """Validating JSON documents against the FHIR R4 Patient profile.
 
-The documents are opened one level at a time. The keys of each level are joined to the table of element
-definitions, so any depth of nesting is covered, and nothing is shuffled but ids and findings.
+One pass over its text checks a document against the whole profile. Those that it cannot prove valid are
+opened one level at a time, to find each issue and its path. The keys of each level are joined to the table
+of element definitions, so any depth of nesting is covered, and nothing is shuffled but ids and findings.
 """
 
-import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -13,9 +13,20 @@ from pyspark.sql import functions as F
 
 from patientfold.functions.json_text import is_json_object
 from patientfold.functions.rules import all_that_apply, computed_once, first_that_applies
-from patientfold.operators.patient_profile import BINDINGS, ELEMENTS, OPAQUE_EXTENSION_TYPES, PRIMITIVES
+from patientfold.operators.patient_profile import (
+    BINDINGS,
+    CHOICES,
+    COMPANIONS,
+    CONTACT_DETAILS,
+    ELEMENTS,
+    OPAQUE_EXTENSION_TYPES,
+    PRIMITIVES,
+    elements_of,
+    runs_backwards,
+)
+from patientfold.operators.profile_grammar import is_provably_valid
 from patientfold.sources.literals import small_table
-from patientfold.sources.scratch import materialize_and_count
+from patientfold.sources.scratch import materialize, materialize_and_count
 
 _DEFINITION_SCHEMA = "parent string, key string, type string, json_type string, repeats boolean, codes array<string>"
 
@@ -36,8 +47,12 @@ def validate(documents: DataFrame) -> DataFrame:
     Content that is not looked into is an `unchecked` issue: a contained resource, the markup inside a
     narrative, or an extension of a rare type. If a document has no other issue, `valid` is then null.
     """
+    proofs = documents.select("id", "patient_fhir", computed_once(is_provably_valid("patient_fhir").alias("proven")))
+    checked = materialize(proofs.selectExpr("id", "proven", "if(proven, NULL, patient_fhir) patient_fhir"), "checked")
+    seen = checked.where("proven").selectExpr("id", f"'{_SEEN}' AS fault")
+    faults = _walk(checked.where("NOT proven")).unionByName(seen, allowMissingColumns=True)
     issue = f"if(fault = '{_SEEN}', NULL, struct(path, fault AS rule))"
-    found = _walk(documents).groupBy("id").agg(F.expr(f"sort_array(collect_list({issue})) AS issues"))
+    found = faults.groupBy("id").agg(F.expr(f"sort_array(collect_list({issue})) AS issues"))
     valid = f"forall(issues, issue -> if(issue.rule = '{UNCHECKED}', NULL, false)) AS valid"
     return found.selectExpr("id", valid, "issues")
 
@@ -63,16 +78,10 @@ def _walk(documents: DataFrame) -> DataFrame:
             return rows
 
 
-def _elements(parent: str) -> dict[str, tuple[str, str]]:
-    """The elements of a type, with those that every type has, as name to (type, mark)."""
-    listed = re.findall(r"(\w+): (\w+)([*!]?)", f"{ELEMENTS['Element']}, {ELEMENTS[parent]}")
-    return {name: (kind, mark) for name, kind, mark in listed}
-
-
 def _definitions() -> Iterator[tuple]:
     """A primitive element has a twin, named with a leading underscore, that holds its extensions."""
     for parent in ELEMENTS:
-        for name, (kind, mark) in _elements(parent).items():
+        for name, (kind, mark) in elements_of(parent).items():
             json_type = PRIMITIVES[kind][0] if kind in PRIMITIVES else "object"
             yield parent, name, kind, json_type, mark == "*", BINDINGS.get(f"{parent}.{name}")
             if kind in PRIMITIVES:
@@ -142,24 +151,22 @@ def _object_faults() -> dict[str, str]:
     def has(*keys: str) -> str:
         return "(" + " OR ".join(f"map_contains_key(fields, '{key}')" for key in keys) + ")"
 
-    required = [(parent, name) for parent in ELEMENTS for name, (_, mark) in _elements(parent).items() if mark == "!"]
+    def lacks_one(needs: dict[str, str]) -> str:
+        return " OR ".join(f"({has(name)} AND NOT {has(needed)})" for name, needed in needs.items())
+
+    required = [(kind, name) for kind in ELEMENTS for name, (_, mark) in elements_of(kind).items() if mark == "!"]
     required.append(("Resource", "resourceType"))
     n_values = "regexp_count(array_join(map_keys(fields), ' '), '(^| )value')"
     start, end = (f"try_cast(fields['{key}'] AS string)" for key in ("start", "end"))
+    both_choices = " OR ".join(f"({has(one)} AND {has(other)})" for one, other in CHOICES)
     return {
         "empty_element": f"size(fields) = int({has('id')})",
         "missing_element": " OR ".join(f"(type = '{parent}' AND NOT {has(name)})" for parent, name in required),
-        "several_choices": f"""(type = 'Extension' AND {n_values} > 1) OR (type = 'Patient' AND (
-            ({has("deceasedBoolean")} AND {has("deceasedDateTime")})
-            OR ({has("multipleBirthBoolean")} AND {has("multipleBirthInteger")})))""",
-        "per-1": f"""type = 'Period' AND if(least(length({start}), length({end})) > 10,
-            try_cast({start} AS timestamp) > try_cast({end} AS timestamp), left({start}, length({end})) > {end})""",
+        "several_choices": f"(type = 'Extension' AND {n_values} > 1) OR (type = 'Patient' AND ({both_choices}))",
+        "per-1": f"type = 'Period' AND {runs_backwards(start, end)}",
         "ext-1": f"type = 'Extension' AND ({n_values} > 0) = {has('extension')}",
-        "pat-1": f"type = 'Contact' AND NOT {has('name', 'telecom', 'address', 'organization')}",
-        "cpt-2": f"type = 'ContactPoint' AND {has('value')} AND NOT {has('system')}",
-        "att-1": f"type = 'Attachment' AND {has('data')} AND NOT {has('contentType')}",
-        "qty-3": f"type = 'Quantity' AND {has('code')} AND NOT {has('system')}",
-        "rat-1": f"type = 'Ratio' AND {has('numerator')} != {has('denominator')}",
+        "pat-1": f"type = 'Contact' AND NOT {has(*CONTACT_DETAILS)}",
+        **{rule: f"type = '{kind}' AND ({lacks_one(needs)})" for rule, (kind, needs) in COMPANIONS.items()},
         "dom-2": f"type = 'Resource' AND {has('contained')}",
         UNCHECKED: f"type NOT IN {tuple(ELEMENTS)}",
     }

@@ -1,13 +1,16 @@
 """Validation against the Patient profile. The resources, valid and corrupted, are made up for the test."""
 
 import json
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from patientfold.operators import profile_validation
 from patientfold.operators.profile_validation import validate
 from patientfold.plans.publishing import external_profile_validation, fhir_profile_validation
 from patientfold.sources.literals import small_table
-from tests.support import stated_rows
+from tests.support import bag, stated_rows
 
 NOTE = {"extension": [{"url": "urn:note", "valueString": "as spoken"}]}
 
@@ -102,3 +105,60 @@ def test_external_lines_with_structural_faults_fail_the_profile_too(spark, sampl
     invalid = {row.line_id for row in external_profile_validation(spark, sample_dir).where("NOT valid").collect()}
     assert {line for line, rule in faults if rule not in ("duplicate_id", "bad_id")} <= invalid
     assert invalid <= {line for line, _ in faults}
+
+
+ORDINARY = {
+    "id": "a-1",
+    "identifier": [{"system": "urn:ids", "use": "usual", "type": {"coding": [{"code": "MR"}]}}],
+    "name": [{"id": "n", "given": ["Ana", "Zoé"]}],
+    "birthDate": "1980-05-17",
+    "deceasedBoolean": False,
+    "multipleBirthInteger": 2,
+    "address": [{"line": ['"Le Clos" {B}\n1\\2'], "period": {"end": "2021-03-31", "start": "2020-01-01"}}],
+    "contact": [{"gender": "male", "telecom": [{"system": "phone", "value": "0", "rank": 1}]}],
+    "photo": [{"data": "AAAA", "contentType": "image/png"}],
+    "link": [{"other": {"display": "type"}, "type": "refer"}],
+    "extension": [
+        {"url": "urn:flag", "valueBoolean": True},
+        {"url": "urn:x", "valueRatio": {"numerator": {"code": "g", "system": "urn:u"}, "denominator": {"unit": "d"}}},
+    ],
+    "resourceType": "Patient",
+}
+
+ODD_VALUES = [None, True, 0, -1, 1.5, 2**31, [], {}, ["x"], {"id": "x"}, "", " ", "\n", "a\tb", "a  b", "\b", '"', "\\"]
+ODD_VALUES += ["2019", "2022", "2020-02-29", "2021-02-29", "2020-04-31", "2020-06-01T10:00:00Z", 'x","use":"old']
+ODD_MEMBERS = {"id": "x", "bogus": 1, "valueString": "x", "deceasedDateTime": "2020", "multipleBirthBoolean": True}
+
+
+def mutations(value):
+    """Copies of a JSON value in which one thing is replaced, left out or added."""
+    yield from ODD_VALUES
+    if isinstance(value, list):
+        for place, item in enumerate(value):
+            yield from ([*value[:place], other, *value[place + 1 :]] for other in mutations(item))
+    if isinstance(value, dict):
+        yield from ({key: other, **value} for key, other in (ODD_MEMBERS | NOTE).items())
+        for key, item in value.items():
+            yield {name: other for name, other in value.items() if name != key}
+            yield from ({**value, key: other} for other in mutations(item))
+
+
+def test_ordinary_valid_documents_are_not_taken_apart(spark):
+    long_history = {**ORDINARY, "address": ORDINARY["address"] * 5000}
+    texts = [json.dumps(doc, ensure_ascii=False, indent=1) for doc in (ORDINARY, long_history, {**ORDINARY, "id": "?"})]
+    with patch.object(profile_validation, "_walk", wraps=profile_validation._walk) as walk:
+        rows = validate(small_table(spark, enumerate(texts), "id int, patient_fhir string"))
+    assert bag(rows) == bag([(0, True, []), (1, True, []), (2, False, [("Patient.id", "bad_format")])])
+    assert bag(walk.call_args.args[0].select("id")) == bag([(2,)])
+
+
+def test_the_issues_are_those_found_by_opening_every_document(spark):
+    text, *texts = (json.dumps(doc, ensure_ascii=False) for doc in (ORDINARY, *mutations(ORDINARY)))
+    texts += [text + ending for ending in ("\\n", "\r\n", "{}", ",", "\f")]
+    texts += [text[:-1] + ending for ending in (",}", ',"id":"b"}', "")]
+    texts += [text.replace("Ana", other) for other in ("A\tna", "\\u0001", "\\u0020", "\\x", "\\/")]
+    texts += [text.replace('{"end": "2021', '{"id": "p", "end": "2019'), text.replace(": 2,", ": 02,")]
+    documents = small_table(spark, enumerate(texts), "id int, patient_fhir string")
+    with patch.object(profile_validation, "is_provably_valid", return_value=F.lit(False)):
+        opened = bag(validate(documents))
+    assert bag(validate(documents)) == opened
