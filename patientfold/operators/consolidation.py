@@ -21,7 +21,7 @@ from patientfold.sources.extracts import ADDRESSES, ANSWERS, LIFE_CYCLE, PATIENT
 class Consolidation:
     """Every stage of a registry run as a lazy DataFrame. A job pays only for the stages it uses.
 
-    If the rows are `reduced`, no id repeats an open address, so there is nothing to collapse before a shuffle.
+    If the rows are `reduced`, no id often repeats an open address, so there is little to collapse before a shuffle.
     """
 
     identities: DataFrame

@@ -6,7 +6,7 @@ id supersedes all its other identity facts, and likewise for its life cycle.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from patientfold.operators.addresses import drop_repeated_open_periods
 from patientfold.operators.consent import latest_by
 from patientfold.operators.consolidation import Consolidation
 from patientfold.operators.identity import best_records, redirects
-from patientfold.operators.skew import balanced_join
+from patientfold.operators.skew import balanced_join, split_crowded
 from patientfold.sources.extracts import ADDRESSES, ANSWERS, LIFE_CYCLE, PATIENTS, Extracts
 from patientfold.sources.scratch import materialize
 
@@ -33,21 +33,30 @@ _FACT_COLUMNS = {
 }
 _SUPERSEDING = (PATIENTS, LIFE_CYCLE)
 
+# An id with no more identities or addresses than this has too few repeats to be worth a shuffle.
+_FEW_ROWS = 64
+
 # Gives the stored rows for the ids of a table, and maybe some others.
 LookUp = Callable[[DataFrame], DataFrame]
 
 
 def extract_facts(extracts: Extracts) -> DataFrame:
-    """The facts of the four extracts, without those that lose to another row of their own id.
+    """The facts of the four extracts, without most of those that lose to another row of their own id.
 
     Such a row can never win again, however ids are merged later. Leaving it out keeps a catch-all id,
-    which every delivery touches, from dragging its endless repeats into each of them.
+    which every delivery touches, from dragging its endless repeats into each of them. An id's few
+    identities and addresses stay as and where they are, since each consolidation sorts them out anyway.
     """
+
+    def thinned(rows: DataFrame, winners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        crowded, others = split_crowded(rows, "source_id", _FEW_ROWS)
+        return winners(crowded).unionByName(others)
+
     run = Consolidation.of({name: rows.where("trim(ipp) != ''") for name, rows in extracts.items()})
     cleaned = {
-        PATIENTS: best_records(run.identities),
+        PATIENTS: thinned(run.identities, best_records),
         LIFE_CYCLE: run.redirects,
-        ADDRESSES: drop_repeated_open_periods(run.addresses, "source_id"),
+        ADDRESSES: thinned(run.addresses, partial(drop_repeated_open_periods, key="source_id")),
         ANSWERS: latest_by(run.answers, "source_id"),
     }
     tagged = (rows.withColumn("extract_name", F.lit(name)) for name, rows in cleaned.items())

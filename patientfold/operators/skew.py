@@ -89,6 +89,18 @@ def narrowed(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
     return rows if hashes is None else rows.join(hashes, F.expr(f"_hash = {_key_hash(keys)}"), "semi")
 
 
+def split_crowded(rows: DataFrame, key: str, most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that have over `most` rows, and maybe of some more keys; and all the other rows.
+
+    Only keys and their counts are shuffled. The rows of a key are never parted.
+    """
+    crowded = materialize(rows.groupBy(key).count().where(F.col("count") > most), "crowded")
+    if (hashes := _broadcast_hashes(crowded, [key])) is None:
+        return rows, rows.limit(0)
+    key_filter = hashes, F.expr(f"_hash = {_key_hash([key])}")
+    return rows.join(*key_filter, "semi"), rows.join(*key_filter, "anti")
+
+
 def sparse_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, balanced: bool = True) -> DataFrame:
     """A left or anti join in which few `rows` have a match. Only those are shuffled, unless the keys are too many.
 

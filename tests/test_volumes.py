@@ -1,13 +1,16 @@
 """How many rows the jobs shuffle and write. All people and towns are made up for the tests."""
 
+from hashlib import shake_128
+
 import pytest
 
 from patientfold.catalog import JOBS
 from patientfold.operators.evidence import Evidence
+from patientfold.operators.facts import extract_facts
 from patientfold.operators.person_resolution import candidates
 from patientfold.operators.registry_reports import audit_view
 from patientfold.plans.common import PINNED_SETTINGS, consolidation, open_registry
-from patientfold.sources.extracts import UPDATES, read_table
+from patientfold.sources.extracts import UPDATES, read_extract_tables, read_table
 from patientfold.sources.literals import small_table
 from tests.support import address, answer, bag, message, patient, redirect, spark_activity, stated_rows, write_tables
 
@@ -117,3 +120,14 @@ def test_provenance_sorts_out_the_addresses_once(cluster_like, data_dir):
         rows = JOBS["patient_provenance"](cluster_like, data_dir).collect()
     assert bag(row for row in rows if row.n_rows > 1) == bag([("999", "address", 1, ["998", "999"], 2, False)])
     assert sum("is_history" in plan for plan in activity.plans) == 1
+
+
+def test_only_the_rows_of_crowded_ids_are_shuffled_to_become_facts(spark, tmp_path):
+    texts = {key: shake_128(key.encode()).hexdigest(250) for key in IDS}
+    patients = [patient(key, text) for key, text in texts.items()] + [patient("crowded")] * 100
+    homes = [address(key, text) for key, text in texts.items()] + [address("crowded")] * 100
+    extracts = read_extract_tables(spark, write_tables(tmp_path, patients=patients, adresses=homes))
+    with spark_activity(spark) as activity:
+        rows = extract_facts(extracts).collect()
+    assert sorted(row.source_id for row in rows) == sorted([*IDS, "crowded"] * 2)
+    assert sum(activity.per_stage("shuffleWriteBytes")) < sum(map(len, texts.values())) / 4
