@@ -22,9 +22,11 @@ SKETCH_GROUPS = 256
 # A key with a smaller share of the rows than this is left to adaptive execution.
 _SMALLEST_HOT_SHARE = 0.001
 
-# The most keys of a large table that are broadcast, as hashes, to spare a larger one its shuffle. Each takes 64 bytes.
+# The keys of a large table are broadcast as a bitmap, to spare a larger one its shuffle. With this many keys, 6% of
+# the other rows get through; with more keys that share grows, but the bitmap does not.
 BROADCAST_KEYS_SETTING = "spark.patientfold.maxBroadcastKeys"
 _BROADCAST_KEYS = 4_000_000
+_KEYS_PER_WORD = 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -83,10 +85,9 @@ def two_way_balanced_join(one: DataFrame, other: DataFrame, keys: Sequence[str])
 def narrowed(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose `keys` are in `other` and maybe some more, found without a shuffle of `rows`.
 
-    The keys must have the same types on both sides. All rows stay if they are few, or the keys too many.
+    The keys must have the same types on both sides. All rows stay if they are few.
     """
-    hashes = None if _is_broadcast(rows, keys) else _broadcast_hashes(other, keys)
-    return rows if hashes is None else rows.join(hashes, F.expr(f"_hash = {_key_hash(keys)}"), "semi")
+    return rows if _is_broadcast(rows, keys) else rows.join(*_key_filter(other, keys), "semi")
 
 
 def split_crowded(rows: DataFrame, key: str, most: int) -> tuple[DataFrame, DataFrame]:
@@ -95,14 +96,12 @@ def split_crowded(rows: DataFrame, key: str, most: int) -> tuple[DataFrame, Data
     Only keys and their counts are shuffled. The rows of a key are never parted.
     """
     crowded = materialize(rows.groupBy(key).count().where(F.col("count") > most), "crowded")
-    if (hashes := _broadcast_hashes(crowded, [key])) is None:
-        return rows, rows.limit(0)
-    key_filter = hashes, F.expr(f"_hash = {_key_hash([key])}")
+    key_filter = _key_filter(crowded, [key])
     return rows.join(*key_filter, "semi"), rows.join(*key_filter, "anti")
 
 
 def sparse_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, balanced: bool = True) -> DataFrame:
-    """A left or anti join in which few `rows` have a match. Only those are shuffled, unless the keys are too many.
+    """A left or anti join in which few `rows` have a match. Only those, and a small share of the rest, are shuffled.
 
     Both sides are read more than once, and the keys must have the same types on both. The join need not
     be `balanced` if no key is frequent in `rows`.
@@ -110,9 +109,8 @@ def sparse_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     if _is_broadcast(other, keys):
         return rows.join(other, list(keys), how)
     join = partial(balanced_join, keys_like=rows) if balanced else type(rows).join
-    if (hashes := _broadcast_hashes(other, keys)) is None:
-        return join(rows, other, list(keys), how)
-    matched, rest = (rows.join(hashes, F.expr(f"_hash = {_key_hash(keys)}"), part) for part in ("semi", "anti"))
+    key_filter = _key_filter(other, keys)
+    matched, rest = (rows.join(*key_filter, part) for part in ("semi", "anti"))
     return join(matched, other, list(keys), how).unionByName(rest, allowMissingColumns=True)
 
 
@@ -197,12 +195,13 @@ def _with_local_totals(rows: DataFrame, keys: list[str], order: str, aggregates:
     return numbered.withColumns(totals).drop("_place")
 
 
-def _broadcast_hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The distinct `_hash`es of the keys, marked for broadcast; None if they exceed `BROADCAST_KEYS_SETTING`."""
-    hashes = rows.selectExpr(f"{_key_hash(keys)} AS _hash")
-    (n_keys,) = hashes.select(F.approx_count_distinct("_hash")).first()
-    most = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, None) or _BROADCAST_KEYS)
-    return F.broadcast(hashes.distinct()) if n_keys <= most else None
+def _key_filter(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A broadcast bitmap of the keys, and a join condition that all those keys meet, and few others."""
+    sized_for = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, None) or _BROADCAST_KEYS)
+    word = f"pmod(shiftright({_key_hash(keys)}, 6), {max(sized_for // _KEYS_PER_WORD, 1)})"
+    bit = f"shiftleft(1L, int({_key_hash(keys)} & 63))"
+    bitmap = rows.selectExpr(f"{word} AS _word", f"{bit} AS _bit").groupBy("_word").agg(F.expr("bit_or(_bit) AS _bits"))
+    return F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {bit}) != 0")
 
 
 def _is_broadcast(side: DataFrame, keys: Sequence[str]) -> bool:

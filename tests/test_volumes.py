@@ -9,6 +9,7 @@ from patientfold.operators.evidence import Evidence
 from patientfold.operators.facts import extract_facts
 from patientfold.operators.person_resolution import candidates
 from patientfold.operators.registry_reports import audit_view
+from patientfold.operators.skew import BROADCAST_KEYS_SETTING, narrowed, sparse_join
 from patientfold.plans.common import PINNED_SETTINGS, consolidation, open_registry
 from patientfold.sources.extracts import UPDATES, read_extract_tables, read_table
 from patientfold.sources.literals import small_table
@@ -131,3 +132,16 @@ def test_only_the_rows_of_crowded_ids_are_shuffled_to_become_facts(spark, tmp_pa
         rows = extract_facts(extracts).collect()
     assert sorted(row.source_id for row in rows) == sorted([*IDS, "crowded"] * 2)
     assert sum(activity.per_stage("shuffleWriteBytes")) < sum(map(len, texts.values())) / 4
+
+
+def test_more_keys_than_the_filter_is_sized_for_still_leave_most_rows_in_place(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_KEYS_SETTING, "40")
+    stored, named = (session.range(n_ids).selectExpr("string(id) AS id") for n_ids in (N, 100))
+    near = {row.id for row in narrowed(stored, named, ["id"]).collect()}
+    assert set(IDS[:100]) < near and len(near) < N / 3
+    with spark_activity(session) as activity:
+        untouched = sparse_join(stored, named, ["id"], "anti", balanced=False).collect()
+    assert sorted(row.id for row in untouched) == sorted(IDS[100:])
+    assert whole_shuffles(activity) == 0
