@@ -17,6 +17,7 @@ from patientfold.sources.batch_store import Batch, BatchStore, Table
 from patientfold.sources.extracts import Extracts
 from patientfold.sources.literals import small_table
 from patientfold.sources.scratch import concurrently, materialize, temporary_scratch
+from patientfold.sources.session import unless_set
 
 FACTS, LINKS, RESOURCES, VERSIONS, SETTINGS = "facts", "links", "registry", "versions", "settings"
 
@@ -33,6 +34,10 @@ _TABLES = {
 # Of a backlog, this many deliveries are worked out together.
 _DELIVERIES_AT_A_TIME = 10
 
+# Spark sizes tasks by compressed bytes. Patient data grows more than tenfold while it is sorted and nested, so
+# tasks of the default sizes would spill.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 class RegistryStore:
     """The facts received so far and the typed registry built from them, and on request every past version.
@@ -52,7 +57,7 @@ class RegistryStore:
         Once asked to `keep_versions`, a store catches up on its past and records them in every later batch.
         """
         if self.tables.last_batch() < 0:
-            with self.tables.new_batch() as batch:
+            with unless_set(self.spark, _SMALL_TASKS), self.tables.new_batch() as batch:
                 stored = batch.write(FACTS, facts.extract_facts(extracts), bulk=True)
                 run = replace(facts.consolidate(stored), reduced=True)
                 patients = run.patients.withColumn("day", F.expr("date(NULL)"))
@@ -77,7 +82,7 @@ class RegistryStore:
         If the wanted run date is later than the store's, the whole registry is then moved to it.
         """
         settings = self.settings()
-        with temporary_scratch(self.spark):
+        with unless_set(self.spark, _SMALL_TASKS), temporary_scratch(self.spark):
             pending, days = self._pending(updates)
             for next_days in batched(days, _DELIVERIES_AT_A_TIME):
                 deliveries = pending.where(F.col("day").isin(*next_days))
@@ -113,10 +118,11 @@ class RegistryStore:
     def changes_with(self, updates: DataFrame, since: int) -> DataFrame:
         """The change set from a batch to what the registry is once it has all `updates`. Nothing is stored."""
         settings = self.settings()
-        pending, days = self._pending(updates)
-        if not days:
-            return self.changes(since)
-        coming = _documents(self._changed_by(pending.withColumn("day", F.lit(days[-1])), settings))
+        with unless_set(self.spark, _SMALL_TASKS):
+            pending, days = self._pending(updates)
+            if not days:
+                return self.changes(since)
+            coming = _documents(self._changed_by(pending.withColumn("day", F.lit(days[-1])), settings))
         written = self.tables.written_after(RESOURCES, since).select("id")
         old = _documents(self.tables.read(RESOURCES, since, written.union(coming.select("id"))))
         settled = _documents(self.tables.read(RESOURCES, matching=written)).join(coming, "id", "anti")

@@ -1,8 +1,7 @@
 """Reading the update feed, and running a stream so that each micro-batch takes effect exactly once."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from patientfold.sources.batch_store import Batch, BatchStore
 from patientfold.sources.extracts import SCHEMAS, UPDATES
 from patientfold.sources.files import child, is_file
 from patientfold.sources.scratch import is_local, scratch_folder, temporary_scratch
+from patientfold.sources.session import unless_set
 
 # The ids of the messages seen are remembered for good, so state belongs on disk.
 _STATE_ON_DISK = {
@@ -41,7 +41,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, every:
     if is_local(spark):
         # Each shuffle partition gets a state store of its own, and nothing coalesces them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _unless_set(spark, defaults):
+    # A stream copies the settings when it starts.
+    with _lending, unless_set(spark, defaults):
         return writer.option("checkpointLocation", child(output_dir, "_checkpoint")).start()
 
 
@@ -66,17 +67,3 @@ def staged(rows: DataFrame, spark: SparkSession) -> DataFrame:
     path = scratch_folder(spark, "micro-batch")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings it has not chosen itself. A stream copies them when it starts."""
-    with _lending:
-        lent = [setting for setting in defaults if spark.conf.get(setting, None) is None]
-        for setting in lent:
-            spark.conf.set(setting, defaults[setting])
-        try:
-            yield
-        finally:
-            for setting in lent:
-                spark.conf.unset(setting)

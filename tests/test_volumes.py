@@ -1,6 +1,7 @@
 """How many rows the jobs shuffle and write. All people and towns are made up for the tests."""
 
 from hashlib import shake_128
+from unittest.mock import patch
 
 import pytest
 
@@ -11,6 +12,7 @@ from patientfold.operators.person_resolution import candidates
 from patientfold.operators.registry_reports import audit_view
 from patientfold.operators.skew import BROADCAST_KEYS_SETTING, narrowed, sparse_join
 from patientfold.plans.common import PINNED_SETTINGS, consolidation, open_registry
+from patientfold.sources import batch_store
 from patientfold.sources.extracts import UPDATES, read_extract_tables, read_table
 from patientfold.sources.literals import small_table
 from tests.support import address, answer, bag, message, patient, redirect, spark_activity, stated_rows, write_tables
@@ -145,3 +147,18 @@ def test_more_keys_than_the_filter_is_sized_for_still_leave_most_rows_in_place(s
         untouched = sparse_join(stored, named, ["id"], "anti", balanced=False).collect()
     assert sorted(row.id for row in untouched) == sorted(IDS[100:])
     assert whole_shuffles(activity) == 0
+
+
+def test_the_registry_is_built_and_merged_in_small_tasks_unless_the_session_sizes_them(spark, data_dir, tmp_path):
+    session, touch, sizes = spark.newSession(), batch_store.touch, []
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    session.conf.set(settings[0], "1g")
+
+    def commit(*arguments):
+        sizes.append([session.conf.get(setting) for setting in settings])
+        touch(*arguments)
+
+    with patch.object(batch_store, "touch", commit):
+        JOBS["registry_incremental_merge"](session, data_dir, tmp_path)
+    assert sizes == [["1g", "8m"]] * 2
+    assert [session.conf.get(setting, None) for setting in settings] == ["1g", None]
